@@ -1,0 +1,135 @@
+"""The postings store as a Parquet table in Spark's catalog."""
+
+import math
+import re
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.operators.constraints import require_valid
+from hirelake.operators.skew import estimated_bytes, shuffle_partitions
+from hirelake.schema import POSTING_COLUMNS, POSTING_SCHEMA
+from hirelake.sources import files
+from hirelake.sources.store import PostingStore
+from hirelake.workspace import new_folder, unique_name
+
+BYTES_PER_BUCKET = 512 * 1024 * 1024
+MAX_BUCKETS = 100_000
+
+_VERSION_NAME = re.compile(r"version(\d+)_buckets(\d+)")
+_COMPLETE = "_COMPLETE"
+
+
+def buckets_for(postings: DataFrame) -> int:
+    """A number of buckets that suits a store of this size and keeps every core busy."""
+    needed = math.ceil(estimated_bytes(postings) / BYTES_PER_BUCKET)
+    return min(max(needed, postings.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
+
+
+class _Version(NamedTuple):
+    number: int
+    buckets: int
+
+
+@dataclass(frozen=True)
+class ParquetStore(PostingStore):
+    """A table that is bucketed by id, so that a load shuffles its own rows and never the store.
+
+    Appends add files to the current version's folder. A rewrite fills a new folder, and the table
+    is pointed at it only when it is complete, so a failed rewrite changes nothing. Earlier versions
+    stay in place for readers that are still running.
+
+    Attributes:
+        name: `table` or `schema.table`.
+        location: The folder that holds the versions. It is enough to attach the store to a catalog
+            that does not know it.
+        buckets: For a new store; by default the session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
+    name: str
+    location: str
+    buckets: int | None = None
+
+    @classmethod
+    def copy_of(cls, postings: DataFrame) -> "ParquetStore":
+        """A new store in the shared working folder that starts with the rows of another."""
+        spark, buckets = postings.sparkSession, buckets_for(postings)
+        store = cls(spark, unique_name("postings"), new_folder(spark, "store"), buckets)
+        store.restore(postings)
+        return store
+
+    def create(self) -> None:
+        if schema := self.name.rpartition(".")[0]:
+            self.spark.sql(
+                "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+                {"name": schema, "folder": f"{self.location}/schema"},
+            )
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+            return
+        first = _Version(0, self.buckets or shuffle_partitions(self.spark))
+        current = next(filter(self._is_complete, reversed(self._versions())), first)
+        self._mark_complete(current)
+        self._define_table(self.name, current)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def merge(self, postings: DataFrame) -> None:
+        """Add postings, each in place of any stored row with its id. This rewrites the store."""
+        require_valid(postings)
+        incoming = postings.select(*POSTING_COLUMNS)
+        kept = self.read().join(incoming.select("id"), "id", "left_anti")
+        self._rewrite(self._in_buckets(kept).unionByName(self._in_buckets(incoming)))
+
+    def compact(self) -> None:
+        """Rewrite the store with one file per bucket; every append has added another."""
+        self._rewrite(self._in_buckets(self.read()))
+
+    def _write(self, postings: DataFrame) -> None:
+        self._in_buckets(postings).write.insertInto(self.name)
+
+    def _rewrite(self, postings: DataFrame) -> None:
+        version = _Version(self._versions()[-1].number + 1, self._bucket_count())
+        # Bucketed files can only be written through a table. Dropping this one keeps its files.
+        draft = unique_name(self.name)
+        self._define_table(draft, version)
+        try:
+            postings.write.insertInto(draft)
+        finally:
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": draft})
+        self.spark.sql(
+            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
+            {"name": self.name, "folder": self._folder(version)},
+        )
+        self.spark.catalog.refreshTable(self.name)
+        self._mark_complete(version)
+
+    def _in_buckets(self, postings: DataFrame) -> DataFrame:
+        """One task and so one file per bucket. Rows read from the store need no shuffle for it."""
+        return postings.repartition(self._bucket_count(), "id")
+
+    def _define_table(self, name: str, version: _Version) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({POSTING_SCHEMA.toDDL()}) USING parquet"
+            f" CLUSTERED BY (id) SORTED BY (id) INTO {version.buckets} BUCKETS LOCATION :folder",
+            {"name": name, "folder": self._folder(version)},
+        )
+
+    def _bucket_count(self) -> int:
+        return self._versions()[-1].buckets
+
+    def _versions(self) -> list[_Version]:
+        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))
+        return sorted(_Version(*map(int, match.groups())) for match in matches if match)
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.location}/version{version.number:06d}_buckets{version.buckets}"
+
+    def _is_complete(self, version: _Version) -> bool:
+        return files.exists(self.spark, f"{self._folder(version)}/{_COMPLETE}")
+
+    def _mark_complete(self, version: _Version) -> None:
+        files.touch(self.spark, f"{self._folder(version)}/{_COMPLETE}")
