@@ -1,0 +1,29 @@
+"""Pre-aggregation for streams.
+
+Streaming deduplication and custom state shuffle every input row to the task of its key, so one busy
+key would swamp one task. This step goes before them and does what partial aggregation does in batch.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
+
+
+def combine_in_tasks(
+    stream: DataFrame, keys: Sequence[str], extremes_of: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key from each Arrow batch, with `<column>_min` and `_max` for `extremes_of`."""
+    keys = list(keys)
+    extremes = [(column, end) for column in extremes_of for end in ("min", "max")]
+    types = {field.name: field.dataType for field in stream.schema}
+    sources = {key: key for key in keys} | {f"{column}_{end}": column for column, end in extremes}
+    schema = StructType([StructField(name, types[source]) for name, source in sources.items()])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            yield from grouped.aggregate(extremes).select(list(sources)).to_batches()
+
+    return stream.select(*keys, *extremes_of).mapInArrow(combine, schema)

@@ -1,0 +1,128 @@
+"""Durable outputs for streams. Each keeps its checkpoint beside its output, in one folder."""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from hirelake.sources import files
+
+# These streams remember ids for ever, which only works with the state off the JVM heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class AppendSink:
+    """Parquet files to which each row of a stream is added exactly once."""
+
+    spark: SparkSession
+    folder: str
+    partition_by: Sequence[str] = ()
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the checkpoint: at an interval like `1 minute`, or over what has landed."""
+        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        return _start(self.spark, writer.partitionBy(*self.partition_by), self.folder, every)
+
+    def read(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+
+
+@dataclass(frozen=True)
+class FiguresSink:
+    """Running aggregates, published as JSON lines in a new folder after every micro-batch.
+
+    Spark's file sink only takes rows that are final, and an aggregate that waits for late rows never
+    is. Here the executors write each batch's figures, and a reader takes the latest for each key. A
+    batch that is run again writes the same files.
+
+    Attributes:
+        mode: `update` publishes the rows that changed, `complete` all rows.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+    mode: str = "update"
+
+    def start(self, figures: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the checkpoint: at an interval like `1 minute`, or over what has landed."""
+        files.make_folder(self.spark, self._batches)
+        lines = figures.select(F.to_json(F.struct("*")).alias("line"))
+        line_writer = _line_writer(files.full_uri(self.spark, self._batches))
+        writer = lines.writeStream.outputMode(self.mode).foreach(line_writer)
+        return _start(self.spark, writer, self.folder, every)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The latest published row of every key."""
+        published = self.spark.read.schema(StructType([*schema]).add("batch", "long"))
+        return (
+            published.json(self._batches)
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*schema.fieldNames()), "batch").alias("latest"))
+            .select("latest.*")
+        )
+
+    @property
+    def _batches(self) -> str:
+        return f"{self.folder}/figures"
+
+
+def _line_writer(folder_uri: str):
+    """A `foreach` writer that makes each task's file visible only when it is whole."""
+    arrow_uri = folder_uri.replace("s3a://", "s3://", 1)
+
+    class LineWriter:
+        def open(self, partition_id: int, batch_id: int) -> bool:
+            self.system, root = FileSystem.from_uri(arrow_uri)
+            self.folder = f"{root}/batch={batch_id}"
+            self.draft = f"{self.folder}/.{uuid.uuid4().hex}"
+            self.final = f"{self.folder}/part-{partition_id:05d}.json"
+            self.output = None
+            return True
+
+        def process(self, row: Row) -> None:
+            if self.output is None:
+                self.system.create_dir(self.folder)
+                self.output = self.system.open_output_stream(self.draft)
+            self.output.write(f"{row.line}\n".encode())
+
+        def close(self, error: Exception | None) -> None:
+            if self.output is not None:
+                self.output.close()
+                if error is None:
+                    self.system.move(self.draft, self.final)
+
+    return LineWriter()
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _defaults(spark, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
