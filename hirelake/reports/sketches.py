@@ -56,6 +56,8 @@ def flooding_companies(listings: DataFrame) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(accumulated.alias("sketch"), F.count("*").alias("total_rows"))
+        # One group of everything, but none without rows: Spark fails to combine zero sketches.
+        .groupBy(F.lit(True))
         .agg(combined.alias("sketch"), F.sum("total_rows").alias("total_rows"))
         .select(F.inline(estimates).alias("company", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * FLOODING_SHARE)

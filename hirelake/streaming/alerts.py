@@ -13,10 +13,10 @@ from hirelake.operators.listings import PER_FEED_ID, with_id
 from hirelake.schema import FEED_DAY
 from hirelake.streaming.combiner import combine_in_tasks
 
-_PAY_ALERT_SCHEMA = (
-    "feed string, id string, run_date date,"
-    " old_min double, old_max double, new_min double, new_max double"
+_PAY_ALERT_COLUMNS = {"feed": "string", "id": "string", "run_date": "date"} | dict.fromkeys(
+    ("old_min", "old_max", "new_min", "new_max"), "double"
 )
+_PAY_ALERT_SCHEMA = ", ".join(map(" ".join, _PAY_ALERT_COLUMNS.items()))
 _LAST_RANGE_SCHEMA = "run_date date, salary_min double, salary_max double"
 
 
@@ -85,7 +85,7 @@ def pay_changes(listings: DataFrame) -> DataFrame:
         if last:
             state.update(last)
         if alerts:
-            yield pd.DataFrame(alerts)
+            yield pd.DataFrame(alerts, columns=list(_PAY_ALERT_COLUMNS))
 
     bounds = {name: salary_amount(F.col(name)) for name in ("salary_min", "salary_max")}
     priced = with_id(listings).withColumns(bounds).dropna(subset=list(bounds))
