@@ -45,6 +45,10 @@ class Feed:
     def staged_schema(self) -> StructType:
         return _text_columns(self.snapshot_columns).add("run_date", DateType())
 
+    def is_source(self) -> Column:
+        """Whether a row's `feed` is this one."""
+        return F.col("feed") == self.name
+
 
 ENVELOPE = Feed(
     name="envelope",
@@ -90,7 +94,7 @@ FEEDS = (ENVELOPE, ARRAY)
 
 def by_feed(value_of: Callable[[Feed], Column]) -> Column:
     """The value that belongs to each row's `feed`."""
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, value_of(feed)) for feed in FEEDS))
+    return F.coalesce(*(F.when(feed.is_source(), value_of(feed)) for feed in FEEDS))
 
 
 def feed_rank() -> Column:
@@ -103,6 +107,11 @@ def load_turn() -> Column:
     return F.unix_date("run_date") * len(FEEDS) + feed_rank()
 
 
+def latest_day_first() -> Column:
+    """A number that orders snapshots from the latest `run_date` back, and then by feed."""
+    return -F.unix_date("run_date") * len(FEEDS) + feed_rank()
+
+
 def union_feeds(rows_of: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """The rows of all `feeds` as one table."""
     return reduce(DataFrame.unionByName, map(rows_of, feeds))

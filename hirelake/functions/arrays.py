@@ -1,0 +1,17 @@
+"""Small array helpers."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A long array as one constant; `F.lit` would make calls into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -9,7 +9,7 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 # Spark's casts take many more spellings than the feeds are allowed, so these patterns go first.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _LEADING_DAY = rf"\A *({_DAY})(?:[T ]|\z)"
-_ISO_INSTANT = rf"\A{_DAY}T\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+_ISO_INSTANT = rf"\A{_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def date_as_written(text: Column) -> Column:
@@ -17,9 +17,12 @@ def date_as_written(text: Column) -> Column:
     return F.regexp_extract(text, _LEADING_DAY, 1).try_cast("date")
 
 
-def iso_instant(text: Column) -> Column:
-    """The instant of `yyyy-MM-ddTHH:mm:ss` plus `Z` or an offset. Any other text gives null."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+def utc_date_of_iso_text(text: Column) -> Column:
+    """The UTC day of `yyyy-MM-ddTHH:mm:ss` plus `Z` or an offset. Any other text gives null."""
+    # Most texts are in UTC already, and reading an offset costs more than all the rest.
+    in_utc, converted = text.try_cast("date"), utc_date(text.try_cast("timestamp"))
+    day = F.when(text.endswith("+00:00"), in_utc).otherwise(converted)
+    return F.when(text.rlike(_ISO_INSTANT), day)
 
 
 def utc_date(instant: Column) -> Column:
@@ -32,10 +35,6 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
 
 
-def utc_date_of_iso_text(text: Column) -> Column:
-    return utc_date(iso_instant(text))
-
-
 def utc_midnight(day: Column) -> Column:
     """The instant at which a day starts in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

@@ -19,8 +19,10 @@ def industry_text(snapshot_tags: Column) -> Column:
     Every ampersand is escaped, even one that already starts an entity. That is how the existing
     rows were written, and new rows have to group with them.
     """
-    escaped = F.replace(F.trim(snapshot_tags), F.lit("&"), F.lit("&amp;"))
-    return F.translate(F.lower(escaped), LIST_MARKS, "")
+    text = F.lower(F.replace(F.trim(snapshot_tags), F.lit("&"), F.lit("&amp;")))
+    for mark in LIST_MARKS:
+        text = F.replace(text, F.lit(mark))
+    return text
 
 
 def posting_tags() -> Column:

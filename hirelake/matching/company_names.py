@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import fold, squeeze_spaces
 from hirelake.operators.components import connected_components, star_edges
-from hirelake.operators.skew import lookup, spread
-from hirelake.reports.dashboard import count_jobs
+from hirelake.operators.ranking import count_jobs
+from hirelake.operators.sizing import spread
+from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
 # Shorter names that are one letter apart are too often different companies.

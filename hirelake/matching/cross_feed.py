@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import ARRAY, ENVELOPE, Feed, load_turn
 from hirelake.functions.text import fold
-from hirelake.operators.listings import PER_FEED_ID, earliest_listings, settled_sightings
+from hirelake.operators.listings import PER_FEED_ID
 from hirelake.operators.normalize import normalize
+from hirelake.operators.sightings import earliest_listings
+from hirelake.operators.sizing import measured
 from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
@@ -20,14 +22,14 @@ def id_collisions(listings: DataFrame) -> DataFrame:
     """
 
     def first_listing(feed: Feed) -> Column:
-        listing = F.struct("run_date", "content.position_title", "content.company")
-        return F.min(F.when(_is_from(feed), listing)).alias(feed.name)
+        listing = F.struct("run_date", "position_title", "company")
+        return F.min(F.when(feed.is_source(), listing)).alias(feed.name)
 
     def agree(field: str) -> Column:
         return fold(F.col(ENVELOPE.name)[field]).eqNullSafe(fold(F.col(ARRAY.name)[field]))
 
     return (
-        settled_sightings(listings)
+        earliest_listings(listings, PER_FEED_ID)
         .groupBy("id")
         .agg(
             first_listing(ENVELOPE),
@@ -64,7 +66,7 @@ def same_vacancy(listings: DataFrame, max_days_apart: int = MAX_DAYS_APART) -> D
     )
     matches = _nearest_envelope_posting(postings).where(F.abs("days_apart") <= max_days_apart)
     matched = lookup(
-        postings.where(_is_from(ARRAY)), materialize(matches, "matches"), ["vacancy", "date_posted"]
+        postings.where(ARRAY.is_source()), measured(matches, "matches"), ["vacancy", "date_posted"]
     )
     return matched.select(
         F.col("id").alias("array_id"),
@@ -77,8 +79,8 @@ def same_vacancy(listings: DataFrame, max_days_apart: int = MAX_DAYS_APART) -> D
 def _nearest_envelope_posting(postings: DataFrame) -> DataFrame:
     """One row per vacancy and day with array postings. The window has a row per day at most."""
     days = postings.groupBy("vacancy", "date_posted").agg(
-        F.min(F.when(_is_from(ENVELOPE), F.struct("id", "date_posted"))).alias("offer"),
-        F.bool_or(_is_from(ARRAY)).alias("sought"),
+        F.min(F.when(ENVELOPE.is_source(), F.struct("id", "date_posted"))).alias("offer"),
+        F.bool_or(ARRAY.is_source()).alias("sought"),
     )
 
     def candidate(order: Column) -> Column:
@@ -97,7 +99,3 @@ def _nearest_envelope_posting(postings: DataFrame) -> DataFrame:
         .where("sought")
         .select("vacancy", "date_posted", "nearest.envelope_id", "nearest.days_apart")
     )
-
-
-def _is_from(feed: Feed) -> Column:
-    return F.col("feed") == feed.name

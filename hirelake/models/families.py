@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import words
 from hirelake.models.holdout import tokens
-from hirelake.operators.skew import spread
+from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
 # Title words that tell how senior a job is, and not what it is about.

@@ -14,7 +14,7 @@ from hirelake.functions.salary import is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold
 from hirelake.models.holdout import report_quality, split_by_date, tokens
-from hirelake.operators.skew import spread
+from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
 VOCABULARY_SIZE = 500

@@ -12,7 +12,7 @@ from hirelake.functions.salary import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, is_pl
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold, words
 from hirelake.models.holdout import report_quality, split_by_date, tokens
-from hirelake.operators.skew import spread
+from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
 # With so few inputs the regression is solved exactly, in a single pass over the postings.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import words
 from hirelake.models.holdout import report_quality, split_by_date
-from hirelake.operators.skew import lookup, spread
+from hirelake.operators.sizing import spread
+from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize, save_table
 
 # Every title has this cue, so its rule, the commonest tag, serves when no other applies.

@@ -7,7 +7,7 @@ from hirelake.feeds import Feed
 from hirelake.functions import json_text
 from hirelake.functions.tags import tag_list_text
 from hirelake.functions.text import empty_to_null
-from hirelake.operators.skew import spread
+from hirelake.operators.sizing import spread
 from hirelake.schema import FEED_DAY, LISTING_FIELDS
 
 FIRST_ERROR_STATUS = 400

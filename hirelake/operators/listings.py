@@ -1,14 +1,13 @@
-"""Listings: snapshot rows under common names, and the choice of one row among an id's many."""
+"""Listings: the rows of all feeds' snapshots under common names."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.feeds import Feed, feed_rank, load_turn
+from hirelake.feeds import Feed
 from hirelake.functions.text import empty_to_null
-from hirelake.schema import CONTENT_FIELDS, FEED_DAY, LISTING_FIELDS
+from hirelake.schema import FEED_DAY, LISTING_FIELDS
 
 # The feeds share one id space in the store, but each has its own history of an id.
 PER_ID = ("id",)
@@ -24,7 +23,7 @@ def to_listings(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def to_staged(listings: DataFrame, feed: Feed) -> DataFrame:
     """A feed's listings under the names in its snapshots."""
-    rows = listings.where(F.col("feed") == feed.name).select(*LISTING_FIELDS, "run_date")
+    rows = listings.where(feed.is_source()).select(*LISTING_FIELDS, "run_date")
     return rows.toDF(*feed.staged_schema.fieldNames())
 
 
@@ -51,55 +50,3 @@ def snapshot_calendar(listings: DataFrame) -> DataFrame:
             }
         )
     )
-
-
-def daily_sightings(listings: DataFrame) -> DataFrame:
-    """One row per feed, day and id: its `content`, and whether all its rows `agree` on that.
-
-    Rows agree exactly if their least and greatest content are the same. Both are found before the
-    shuffle as far as possible, so an id with any number of rows sends one row per task.
-    """
-    content = F.struct(*CONTENT_FIELDS)
-    least, greatest = F.min(content), F.max(content)
-    return (
-        with_id(listings)
-        .groupBy("id", *FEED_DAY)
-        .agg(least.alias("content"), (least == greatest).alias("agree"))
-    )
-
-
-def settled_sightings(listings: DataFrame) -> DataFrame:
-    """The daily sightings that leave no doubt about their content."""
-    return daily_sightings(listings).where("agree").drop("agree")
-
-
-def earliest_listings(listings: DataFrame, per: Sequence[str]) -> DataFrame:
-    """For each key, the settled listing that the daily loads come to first."""
-    return _first_by(settled_sightings(listings), per, load_turn())
-
-
-def latest_listings(listings: DataFrame, per: Sequence[str]) -> DataFrame:
-    """For each key, the settled listing of the latest day. On equal days the first feed wins."""
-    return _first_by(
-        settled_sightings(listings), per, F.struct(-F.unix_date("run_date"), feed_rank())
-    )
-
-
-def supplied_by_earlier_load(insertable: Column) -> Column:
-    """Whether an earlier load has an `insertable` row for this id.
-
-    For tables with one row per id and load, where the calendar bounds the size of the window.
-    """
-    turn = load_turn()
-    first_turn = F.min(F.when(insertable, turn)).over(Window.partitionBy("id"))
-    return F.coalesce(first_turn < turn, F.lit(False))
-
-
-def _first_by(sightings: DataFrame, per: Sequence[str], order: Column) -> DataFrame:
-    others = [name for name in sightings.columns if name not in per]
-    return (
-        sightings.groupBy(*per)
-        .agg(F.min_by(F.struct(*others), order).alias("first"))
-        .select(*per, "first.*")
-        .select(*FEED_DAY, "id", "content.*")
-    )

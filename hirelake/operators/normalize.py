@@ -1,6 +1,7 @@
 """Cleaning: from listings to postings. Row by row, so it never shuffles and works on streams."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,8 @@ def normalize(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A date or salary that cannot be read becomes null. Ids and company names stay as written.
     """
-    cleaned = listings.withColumns(
-        {
-            "date_posted": by_feed(lambda feed: feed.read_date(F.col("date_posted"))),
-            "salary_min": salary_amount(F.col("salary_min")),
-            "salary_max": salary_amount(F.col("salary_max")),
-            "job_industry": industry_text(F.col("tags")),
-            "job_title": F.lower("position_title"),
-            "location": F.lower("location"),
-        }
-    )
-    derived = derived_columns(F.col("job_title"), F.col("location"))
-    return cleaned.withColumns(derived).select(*POSTING_COLUMNS, *keep)
+    cleaned, derived = _cleaning_steps()
+    return listings.withColumns(cleaned).withColumns(derived).select(*POSTING_COLUMNS, *keep)
 
 
 def derived_columns(lower_title: Column, lower_location: Column) -> dict[str, Column]:
@@ -38,3 +29,17 @@ def derived_columns(lower_title: Column, lower_location: Column) -> dict[str, Co
         "remote": remote_flag(lower_location),
         "average_salary": midpoint(F.col("salary_min"), F.col("salary_max")),
     }
+
+
+@cache
+def _cleaning_steps() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Built once, because that takes hundreds of calls into the JVM."""
+    cleaned = {
+        "date_posted": by_feed(lambda feed: feed.read_date(F.col("date_posted"))),
+        "salary_min": salary_amount(F.col("salary_min")),
+        "salary_max": salary_amount(F.col("salary_max")),
+        "job_industry": industry_text(F.col("tags")),
+        "job_title": F.lower("position_title"),
+        "location": F.lower("location"),
+    }
+    return cleaned, derived_columns(F.col("job_title"), F.col("location"))

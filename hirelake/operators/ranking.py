@@ -1,4 +1,4 @@
-"""Numbered rankings."""
+"""Counts of postings, and numbered rankings."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_jobs(postings: DataFrame, *keys: Column | str) -> DataFrame:
+    """`job_count` per value of the keys, as written. Null is a value like any other."""
+    return postings.groupBy(*keys).agg(F.count("*").alias("job_count"))
+
+
 def most_jobs_first(label: str) -> list[Column]:
     """By `job_count` downwards. Ties go by `label`, null last, so that a rerun ranks the same."""
     return [F.desc("job_count"), F.asc_nulls_last(label)]

@@ -2,38 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many of the most frequent keys are salted. Any other key has a smaller share than 1 in so many.
-HOT_KEY_COUNT = 1000
-MAX_LANES = 2000
-COPIES_PER_CHUNK = 10_000
-# Spark does not cut files into splits of less than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from hirelake.operators.sizing import fits_broadcast, shuffle_partitions
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of `rows`, which for a written table comes from its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal a small input over all cores ahead of costly row work. A large one has splits enough."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+# So many keys can be salted. Any further key has less than one in so many of the rows.
+MAX_HOT_KEYS = 1000
+# A key is hot if it alone would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.5
+# Lanes fall on partitions at random, so it takes more lanes than partitions to fill them evenly.
+LANES_PER_PARTITION = 4
+MAX_LANES = 4000
+COPIES_PER_CHUNK = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,29 +25,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     is repeated in every lane. Other keys keep a single lane, so the table hardly grows.
 
     Args:
-        table: Best a written table, whose size is known. The planner overrates most others.
+        table: Best a written or `measured` table. Spark overrates the size of most others.
         how: `inner`, `left`, `left_semi` or `left_anti`.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how, _hot_keys(rows, keys))
+    return repeated_lookup(rows, table, keys, how)(table)
 
 
 def repeated_lookup(
-    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str]
+    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
-    """An inner `lookup` of the same rows in many tables, none larger than `sized_like`.
+    """A `lookup` of the same rows in many tables, none larger than `sized_like`.
 
     The size is checked, and the hot keys are found, only once.
     """
     if fits_broadcast(sized_like):
-        return lambda table: rows.join(F.broadcast(table), list(keys))
-    hot = materialize(_hot_keys(rows, keys), "hot_keys")
-    return lambda table: _salted_join(rows, table, keys, "inner", hot)
+        return lambda table: rows.join(F.broadcast(table), list(keys), how)
+    if hot := _hot_key_hashes(rows, keys):
+        return lambda table: _salted_join(rows, table, keys, how, hot)
+    return lambda table: rows.join(table, list(keys), how)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive column `times` says. A large count is shared among tasks."""
+    """Each row as often as its positive column `times` says. Tasks share a large count."""
     first_copies = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_CHUNK))
     chunks = rows.withColumn("first_copy", F.explode(first_copies))
     in_chunk = F.least(F.col(times) - F.col("first_copy"), F.lit(COPIES_PER_CHUNK))
@@ -77,24 +57,21 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the most frequent keys of `rows`: `HOT_KEY_COUNT` at most."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    return counts.orderBy(F.desc("count"), "hot_key").limit(HOT_KEY_COUNT).select("hot_key")
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Count the keys by their hashes. The rollup adds the count of all rows, under a null hash."""
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+    partition_rows = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [key for key, count in largest.items() if count > HOT_PARTITION_SHARE * partition_rows]
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
 ) -> DataFrame:
-    hot_lanes = min(shuffle_partitions(rows.sparkSession), MAX_LANES)
-    lanes = F.when(F.col("hot_key").isNull(), 1).otherwise(hot_lanes)
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("hot_key"), "left")
-        return marked.withColumn("lane", lane).drop("hot_key")
-
+    hot_lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
+    lanes = F.when(F.xxhash64(*keys).isin(hot), hot_lanes).otherwise(1)
     # The partition id parts identical rows; unlike a random salt, it is the same in a retried task.
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    dealt = with_lane(rows, F.pmod(salt, lanes).cast("int"))
-    repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = rows.withColumn("lane", F.pmod(salt, lanes).cast("int"))
+    repeated = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [*keys, "lane"], how).drop("lane")

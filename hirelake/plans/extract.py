@@ -1,17 +1,18 @@
 """The extract job: from landed responses to daily CSV snapshots."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.feeds import FEEDS, Feed, union_feeds
+from hirelake.concurrency import together
+from hirelake.feeds import Feed, union_feeds
 from hirelake.functions.dates import utc_date
 from hirelake.operators.decode import decode_payloads, is_bad, once_per_payload, payload_listings
-from hirelake.operators.listings import to_listings, to_staged
+from hirelake.operators.listings import to_staged
 from hirelake.schema import FEED_DAY
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
@@ -30,7 +31,13 @@ def extract(
 
     Bad payloads go to the quarantine. A rerun replaces the snapshots of its days.
     """
-    return _write_snapshots(_decode(payloads, rejects, run_dates), snapshots)
+    decoded = _decode(payloads, run_dates)
+    staged_days, _ = together(
+        snapshots.spark,
+        partial(_write_snapshots, decoded, payloads.keys(), snapshots),
+        partial(rejects.quarantine, decoded.where(is_bad())),
+    )
+    return staged_days
 
 
 def restage_late_days(
@@ -41,53 +48,55 @@ def restage_late_days(
     A payload is late if it was fetched after its `run_date`. Returns, per feed day, the rows in the
     snapshot after each pass and whether the second pass `replaced` it.
     """
-    decoded = _decode(payloads, rejects)
+    decoded = _decode(payloads)
     late = utc_date(F.col("fetched_at")) > F.col("run_date")
     adds_rows = F.count_if(late & (F.col("record_count") > 0)) > 0
     days = decoded.groupBy(*FEED_DAY).agg(adds_rows.alias("replaced"))
 
-    _write_snapshots(decoded.where(~late), snapshots)
+    together(
+        snapshots.spark,
+        partial(_write_snapshots, decoded.where(~late), payloads.keys(), snapshots),
+        partial(rejects.quarantine, decoded.where(is_bad())),
+    )
     days = materialize(_with_row_count(days, snapshots, "first_rows"), "first_pass")
 
+    # One row per feed and day, so the calendar bounds it.
     affected = F.broadcast(days.where("replaced"))
-    _write_snapshots(decoded.join(affected, list(FEED_DAY), "left_semi"), snapshots)
+    _write_snapshots(decoded.join(affected, [*FEED_DAY], "left_semi"), payloads.keys(), snapshots)
     days = _with_row_count(days, snapshots, "final_rows")
     return days.select(*FEED_DAY, "first_rows", "final_rows", "replaced")
 
 
 def _decode(
-    payloads: Mapping[Feed, DataFrame],
-    rejects: RejectsFolder,
-    run_dates: Sequence[date] | None = None,
+    payloads: Mapping[Feed, DataFrame], run_dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Parse every body once, for the quarantine and the snapshots to share."""
-    decoded = union_feeds(lambda feed: decode_payloads(payloads[feed], feed), payloads)
-    if run_dates is not None:
-        decoded = decoded.where(F.col("run_date").isin(list(run_dates)))
-    decoded = materialize(once_per_payload(decoded), "decoded")
-    rejects.quarantine(decoded.where(is_bad()))
-    return decoded
+    wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
+    decoded = union_feeds(lambda feed: decode_payloads(payloads[feed].where(wanted), feed), payloads)
+    return materialize(once_per_payload(decoded), "decoded")
 
 
-def _write_snapshots(decoded: DataFrame, snapshots: SnapshotFolder) -> dict[Feed, list[date]]:
-    """Write one snapshot for each feed day that has a payload, even if none of them has a record."""
-    totals = decoded.groupBy(*FEED_DAY).agg(
+def _write_snapshots(
+    decoded: DataFrame, feeds: Collection[Feed], snapshots: SnapshotFolder
+) -> dict[Feed, list[date]]:
+    """Write one snapshot for each feed day that has a payload, even if it has no records."""
+    listings = payload_listings(decoded)
+    per_day = decoded.groupBy(*FEED_DAY).agg(
         F.sum("record_count").alias("records"), F.count_if(is_bad()).alias("bad")
     )
-    filled, empty = defaultdict(list), defaultdict(list)
-    for day in sorted(totals.collect()):
-        (filled if day.records else empty)[day.feed].append(day.run_date)
-        if day.bad:
-            log.info("Quarantined %d %s payloads of %s", day.bad, day.feed, day.run_date)
+    writes = (partial(snapshots.write, feed, to_staged(listings, feed)) for feed in feeds)
+    totals, *_ = together(snapshots.spark, per_day.collect, *writes)
 
-    for feed in FEEDS:
-        if filled[feed.name]:
-            snapshots.write(feed, to_staged(payload_listings(decoded), feed))
-        snapshots.write_empty(feed, empty[feed.name])
-    return {feed: sorted(filled[feed.name] + empty[feed.name]) for feed in FEEDS}
+    staged_days = {}
+    for feed in feeds:
+        days = sorted(day for day in totals if day.feed == feed.name)
+        snapshots.write_empty(feed, [day.run_date for day in days if not day.records])
+        staged_days[feed] = [day.run_date for day in days]
+        if bad := sum(day.bad for day in days):
+            log.warning("%d bad payloads of the %s feed gave no rows", bad, feed.name)
+    return staged_days
 
 
 def _with_row_count(days: DataFrame, snapshots: SnapshotFolder, name: str) -> DataFrame:
-    listings = union_feeds(lambda feed: to_listings(snapshots.read(feed), feed))
-    counted = days.join(listings.groupBy(*FEED_DAY).count(), list(FEED_DAY), "left")
+    counted = days.join(snapshots.listings().groupBy(*FEED_DAY).count(), [*FEED_DAY], "left")
     return counted.withColumn(name, F.zeroifnull("count")).drop("count")

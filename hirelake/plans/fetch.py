@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed, feed_rank
+from hirelake.operators.sizing import measured
 from hirelake.operators.skew import lookup
 from hirelake.sources.http import Transport, call_endpoints
 from hirelake.sources.landing import LandingFolder
-from hirelake.workspace import materialize, save_table
+from hirelake.workspace import save_table
 
 
 def fetch(endpoints: DataFrame, transport: Transport, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def land_responses(
         {"payload_id": F.xxhash64("endpoint_id", "fetched_at"), "run_date": F.lit(run_date)}
     )
     for feed, landing in landings.items():
-        landing.land(payloads.where(F.col("feed") == feed.name))
+        landing.land(payloads.where(feed.is_source()))
 
 
 def with_recordings(endpoints: DataFrame, calls: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def with_recordings(endpoints: DataFrame, calls: DataFrame) -> DataFrame:
     ranked = calls.withColumn("recency", recency)
     latest = ranked.groupBy("endpoint_id").agg(F.max("recency").alias("recency"))
     recordings = (
-        lookup(ranked, materialize(latest, "latest_calls"), ["endpoint_id", "recency"])
+        lookup(ranked, measured(latest, "latest_calls"), ["endpoint_id", "recency"])
         .select(
             "endpoint_id",
             F.col("http_status").alias("recorded_status"),

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.operators.listings import PER_ID, latest_listings
+from hirelake.concurrency import together
+from hirelake.operators.listings import PER_ID
 from hirelake.operators.normalize import derived_columns, normalize
+from hirelake.operators.sightings import latest_listings
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import files
 from hirelake.sources.parquet_store import ParquetStore
@@ -68,8 +70,11 @@ def export_by_month(postings: DataFrame, folder: str) -> DataFrame:
     spark = postings.sparkSession
     month = F.coalesce(F.date_format("date_posted", "yyyy-MM"), F.lit(UNDATED))
     monthly = postings.select(*POSTING_COLUMNS, month.alias("posted_month"))
-    expected = _checksums(monthly)
-    replacing_partitions(monthly, "posted_month").parquet(folder)
+    expected, _ = together(
+        spark,
+        lambda: _checksums(monthly),
+        lambda: replacing_partitions(monthly, "posted_month").parquet(folder),
+    )
 
     # An earlier export may have months whose postings have all been given other dates since.
     for vacated in set(files.partition_values(spark, folder, "posted_month")) - expected.keys():

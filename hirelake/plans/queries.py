@@ -1,6 +1,6 @@
 """The jobs of this package, run over a folder of tables.
 
-The tables are only read. A job that writes works on its own copy of the store, in a new folder
+The tables are only read. A job that writes works on its own branch of the store, in a new folder
 inside the cluster's shared one.
 """
 
@@ -21,6 +21,7 @@ from hirelake.plans.level_summary import LevelSummary, load_and_summarize
 from hirelake.plans.resumable_load import load_pending_days
 from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import as_one_table
+from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.database_store import DatabaseStore
 from hirelake.sources.http import replay_transport
 from hirelake.sources.ledger import Ledger
@@ -120,7 +121,7 @@ def run_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = ingest.ingest_and_publish(
         tables.payloads_by_feed(),
         _new_snapshots(spark),
-        ParquetStore.copy_of(tables.postings()),
+        BranchStore.of(tables.postings()),
         _new_rejects(spark),
         new_folder(spark, "reports"),
     )
@@ -130,7 +131,7 @@ def run_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_days_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily loads under the strict key. Gives the outcome of each."""
     tables = FeedTables(spark, data_dir)
-    return load_all_or_nothing(tables.listings(), ParquetStore.copy_of(tables.postings()))
+    return load_all_or_nothing(tables.listings(), BranchStore.of(tables.postings()))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the final store.
     """
     tables = FeedTables(spark, data_dir)
-    listings, store = tables.listings(), ParquetStore.copy_of(tables.postings())
+    listings, store = tables.listings(), BranchStore.of(tables.postings())
     ledger, rejects = Ledger(spark, new_folder(spark, "ledger")), _new_rejects(spark)
     half = max(math.ceil(len(run_dates_of(listings)) / 2), 1)
 
@@ -161,7 +162,8 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FeedTables(spark, data_dir)
     url = f"jdbc:derby:memory:{unique_name('hirelake')};create=true"
     store = DatabaseStore(spark, url, "jobs.postings")
-    store.restore(tables.postings())
+    store.create()
+    store.append_unseen(tables.postings())
     load.load_listings(tables.listings(), store, _new_rejects(spark))
     return store.read()
 
@@ -169,20 +171,20 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest staged versions. Gives the final store with each row's `action`."""
     tables = FeedTables(spark, data_dir)
-    store = ParquetStore.copy_of(tables.postings())
+    store = BranchStore.of(tables.postings())
     actions = maintenance.upsert_latest(tables.listings(), store).select("id", "action")
     return store.read().join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
 def repair_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix stale levels, remote flags and midpoints. Gives the old and new values."""
-    return maintenance.repair_derived(ParquetStore.copy_of(FeedTables(spark, data_dir).postings()))
+    return maintenance.repair_derived(BranchStore.of(FeedTables(spark, data_dir).postings()))
 
 
 def refresh_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged days. Gives the by-level figures as of each of them."""
     tables = FeedTables(spark, data_dir)
-    store = ParquetStore.copy_of(tables.postings())
+    store = BranchStore.of(tables.postings())
     summary = LevelSummary(spark, new_folder(spark, "level_summary"))
     load_and_summarize(tables.listings(), store, summary, _new_rejects(spark))
     return summary.read()
@@ -204,16 +206,16 @@ def _extract(tables: FeedTables, feed: Feed) -> DataFrame:
 def _load(tables: FeedTables, feed: Feed) -> DataFrame:
     snapshots, rejects = _new_snapshots(tables.spark), _new_rejects(tables.spark)
     snapshots.write(feed, tables.staged(feed))
-    store = ParquetStore.copy_of(tables.postings())
-    inserted = load.load_snapshots(snapshots, store, {feed: snapshots.days(feed)}, rejects)
-    return store.read_back(inserted)
+    store = BranchStore.of(tables.postings())
+    load.load_snapshots(snapshots, store, {feed: snapshots.days(feed)}, rejects)
+    return store.own_rows()
 
 
 def _ingest(tables: FeedTables, feed: Feed) -> DataFrame:
     snapshots, rejects = _new_snapshots(tables.spark), _new_rejects(tables.spark)
-    store = ParquetStore.copy_of(tables.postings())
-    inserted = ingest.ingest({feed: tables.payloads(feed)}, snapshots, store, rejects)
-    return store.read_back(inserted)
+    store = BranchStore.of(tables.postings())
+    ingest.ingest({feed: tables.payloads(feed)}, snapshots, store, rejects)
+    return store.own_rows()
 
 
 def _new_snapshots(spark: SparkSession) -> SnapshotFolder:

@@ -2,19 +2,25 @@
 
 A repeated id only offends while it is unseen, so the fate of a load hangs on that of earlier ones.
 Running the loads one by one would scan the store once for each. Instead the verdicts are worked out
-from one pass over the listings, and all accepted loads are appended together.
+from the ids alone, and all accepted loads are appended together.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.feeds import load_turn
-from hirelake.operators.listings import supplied_by_earlier_load
+from hirelake.functions.arrays import array_literal
 from hirelake.operators.normalize import normalize
-from hirelake.schema import CONTENT_FIELDS, FEED_DAY
+from hirelake.operators.sizing import measured
+from hirelake.operators.skew import lookup
+from hirelake.schema import FEED_DAY
 from hirelake.sources.store import PostingStore
 from hirelake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def load_all_or_nothing(listings: DataFrame, store: PostingStore) -> DataFrame:
     """Load each feed day in turn, unless its unseen rows have a null or a repeated id.
@@ -23,52 +29,58 @@ def load_all_or_nothing(listings: DataFrame, store: PostingStore) -> DataFrame:
     `staged_rows`, `unseen_rows`, `status` (`loaded` or `refused`) and `inserted_rows`.
     """
     store.create()
-    # An accepted load has just one row for each unseen id, so any row's content will do.
-    candidates = materialize(
-        listings.groupBy("id", *FEED_DAY)
-        .agg(F.count("*").alias("row_count"), F.min(F.struct(*CONTENT_FIELDS)).alias("content"))
-        .join(store.ids(), "id", "left_anti"),
-        "candidates",
-    )
-    accepted = ~F.array_contains(_turn_array(_refused_turns(candidates)), load_turn())
-    unseen = candidates.withColumn("supplied", supplied_by_earlier_load(accepted)).where(
-        ~F.col("supplied")
-    )
-    store.append_unseen(normalize(unseen.where(accepted).select("feed", "id", "content.*")))
+    listings = listings.withColumn("turn", load_turn())
+    candidates = materialize(_candidates(listings, store.ids()), "candidates")
+    refused = _refused_turns(candidates)
+    if refused:
+        log.warning("%d daily loads are refused for null or repeated ids", len(refused))
+
+    accepted = ~F.array_contains(_turn_array(refused), F.col("turn"))
+    unseen = candidates.where(F.size(F.array_except("listed_before", _turn_array(refused))) == 0)
+    inserted = measured(unseen.where(accepted).select("id", "turn"), "inserted")
+    rows = lookup(listings.where(accepted), inserted, ["id", "turn"], "left_semi")
+    store.append_unseen(normalize(rows))
 
-    staged_counts = listings.groupBy(*FEED_DAY).agg(F.count("*").alias("staged_rows"))
-    unseen_counts = unseen.groupBy(*FEED_DAY).agg(F.sum("row_count").alias("unseen_rows"))
+    staged_counts = listings.groupBy(*FEED_DAY, "turn").agg(F.count("*").alias("staged_rows"))
+    unseen_counts = unseen.groupBy("turn").agg(F.sum("row_count").alias("unseen_rows"))
     unseen_rows = F.zeroifnull("unseen_rows")
-    return staged_counts.join(unseen_counts, list(FEED_DAY), "left").withColumns(
-        {
-            "unseen_rows": unseen_rows,
-            "status": F.when(accepted, "loaded").otherwise("refused"),
-            "inserted_rows": F.when(accepted, unseen_rows).otherwise(0),
-        }
+    return staged_counts.join(unseen_counts, "turn", "left").select(
+        *FEED_DAY,
+        "staged_rows",
+        unseen_rows.alias("unseen_rows"),
+        F.when(accepted, "loaded").otherwise("refused").alias("status"),
+        F.when(accepted, unseen_rows).otherwise(0).alias("inserted_rows"),
     )
 
 
-def _refused_turns(candidates: DataFrame) -> set[int]:
-    """The `load_turn` of each refused load.
+def _candidates(listings: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Per load and id that is not stored: its rows, and the loads that have `listed_before` it.
 
-    A load is in doubt if it has a null or repeated id. The loads that list that id before it are
-    its `excuses`. It is refused if all excuses for some id are refused, and accepted if each such
-    id has an accepted one. Every sweep settles at least the earliest load in doubt, and mostly many.
+    An id has one row per load here, so the calendar bounds the window and the array.
     """
     earlier = Window.partitionBy("id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    has_id = F.col("id").isNotNull()
-    doubts = materialize(
-        candidates.withColumn("turn", load_turn())
-        .withColumn("excuses", F.collect_list(F.when(has_id, F.col("turn"))).over(earlier))
-        .where(~has_id | (F.col("row_count") > 1))
-        .select("turn", "excuses")
-        .distinct(),
-        "doubts",
+    listed_before = F.collect_list(F.when(F.col("id").isNotNull(), F.col("turn"))).over(earlier)
+    return (
+        listings.groupBy("id", "turn")
+        .agg(F.count("*").alias("row_count"))
+        .join(stored_ids, "id", "left_anti")
+        .withColumn("listed_before", listed_before)
     )
+
+
+def _refused_turns(candidates: DataFrame) -> set[int]:
+    """The turn of each refused load.
+
+    A load is in doubt if it has a null or repeated id. It is refused if all earlier loads with one
+    such id are refused, and accepted if each such id is in an earlier load that is accepted. Every
+    sweep settles at least the earliest load in doubt, and mostly many.
+    """
+    offending = candidates.where(F.col("id").isNull() | (F.col("row_count") > 1))
+    doubts = materialize(offending.select("turn", "listed_before").distinct(), "doubts")
     refused: set[int] = set()
     in_doubt = {row.turn for row in doubts.select("turn").distinct().collect()}
     while in_doubt:
-        not_refused = F.array_except("excuses", _turn_array(refused))
+        not_refused = F.array_except("listed_before", _turn_array(refused))
         accepted = F.array_except(not_refused, _turn_array(in_doubt))
         verdicts = doubts.groupBy("turn").agg(
             F.bool_or(F.size(not_refused) == 0).alias("refused"),
@@ -81,4 +93,4 @@ def _refused_turns(candidates: DataFrame) -> set[int]:
 
 
 def _turn_array(turns: set[int]) -> Column:
-    return F.lit(sorted(turns)).cast("array<int>")
+    return array_literal(sorted(turns), "int")

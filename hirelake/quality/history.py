@@ -6,23 +6,18 @@ An id's rows are reduced to one per day before any window runs, so the calendar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.listings import (
-    PER_FEED_ID,
-    earliest_listings,
-    settled_sightings,
-    snapshot_calendar,
-    with_id,
-)
+from hirelake.operators.listings import PER_FEED_ID, snapshot_calendar, with_id
 from hirelake.operators.normalize import normalize
-from hirelake.schema import FEED_DAY
+from hirelake.operators.sightings import earliest_listings, settled_listings
+from hirelake.schema import CONTENT_FIELDS, FEED_DAY
 
 
 def version_history(listings: DataFrame) -> DataFrame:
     """Each version of each posting, from the day it was first listed until the next version was."""
     in_order = Window.partitionBy(*PER_FEED_ID).orderBy("run_date")
-    content = F.col("content")
+    content = F.struct(*CONTENT_FIELDS)
     return (
-        settled_sightings(listings)
+        settled_listings(listings)
         .withColumn("edited", ~content.eqNullSafe(F.lag(content).over(in_order)))
         .where("edited")
         .select(
@@ -30,7 +25,7 @@ def version_history(listings: DataFrame) -> DataFrame:
             F.row_number().over(in_order).alias("version"),
             F.col("run_date").alias("valid_from"),
             F.lead("run_date").over(in_order).alias("valid_to"),
-            "content.*",
+            *CONTENT_FIELDS,
         )
     )
 

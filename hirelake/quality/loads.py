@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.listings import PER_FEED_ID, latest_listings, supplied_by_earlier_load
+from hirelake.operators.listings import PER_FEED_ID
 from hirelake.operators.normalize import normalize
+from hirelake.operators.sightings import latest_listings, supplied_by_earlier_load
 from hirelake.schema import FEED_DAY, LISTING_FIELDS
 
 # The stored columns that come from a feed; the others follow from these.

@@ -7,8 +7,8 @@ from hirelake.functions.labels import is_remote
 from hirelake.functions.salary import paid_salary
 from hirelake.operators.ordered import with_previous
 from hirelake.operators.percentiles import exact_percentiles
-from hirelake.operators.ranking import most_jobs_first, top_per_group
-from hirelake.reports.dashboard import TOP_COMPANIES, count_jobs
+from hirelake.operators.ranking import count_jobs, most_jobs_first, top_per_group
+from hirelake.reports.dashboard import TOP_COMPANIES
 
 VACANCY = ("company", "job_title", "location")
 

@@ -1,41 +1,53 @@
-"""The four standing reports of the dashboard."""
+"""The four standing reports of the dashboard.
+
+Three of them are views of `level_figures`. When one is run alone, Spark drops the figures that it
+does not show, and reads only the columns behind the rest.
+"""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import together
 from hirelake.functions.labels import CHARTED_LEVELS, level_rank
-from hirelake.operators.ranking import most_jobs_first, top, with_place
-from hirelake.workspace import save_table
+from hirelake.operators.ranking import count_jobs, most_jobs_first, top, with_place
+from hirelake.workspace import materialize, save_table
 
 TOP_COMPANIES = 5
 LEVEL_ORDER = ("level_rank", "level")
 
 
-def count_jobs(postings: DataFrame, *keys: str) -> DataFrame:
-    """`job_count` per value of the keys, as written. Null is a value like any other."""
-    return postings.groupBy(*keys).agg(F.count("*").alias("job_count"))
+def level_figures(postings: DataFrame) -> DataFrame:
+    """Per level: postings, the lowest salary floor and ceiling, and the mean midpoint.
+
+    Zeros count like any other amount. `postings` may be a stream.
+    """
+    return postings.groupBy("level").agg(
+        F.count("*").alias("job_count"),
+        F.min("salary_min").alias("salary_min"),
+        F.min("salary_max").alias("salary_max"),
+        F.avg("average_salary").alias("average_salary"),
+    )
 
 
-def jobs_by_level(postings: DataFrame) -> DataFrame:
+def jobs_by_level(figures: DataFrame) -> DataFrame:
     """The number of postings at each charted level that has any."""
-    charted = postings.where(F.col("level").isin(*CHARTED_LEVELS))
-    return _in_level_order(count_jobs(charted, "level"))
+    return _in_level_order(figures.where(F.col("level").isin(*CHARTED_LEVELS)), "job_count")
 
 
-def min_salary_by_level(postings: DataFrame) -> DataFrame:
+def min_salary_by_level(figures: DataFrame) -> DataFrame:
     """The lowest salary floor and the mean midpoint of every level."""
-    return _lowest_by_level(postings, "salary_min")
+    return _in_level_order(figures, "salary_min", "average_salary")
 
 
-def max_salary_by_level(postings: DataFrame) -> DataFrame:
+def max_salary_by_level(figures: DataFrame) -> DataFrame:
     """The *lowest* salary ceiling and the mean midpoint of every level.
 
     That is what the dashboard has always charted; `salary_spread_by_level` has the highest.
     """
-    return _lowest_by_level(postings, "salary_max")
+    return _in_level_order(figures, "salary_max", "average_salary")
 
 
 def top_companies(postings: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
@@ -45,10 +57,15 @@ def top_companies(postings: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
 
 def publish_dashboard(postings: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the four reports to `folder`, in place of earlier ones, and return them by name."""
-    reports = (jobs_by_level, min_salary_by_level, max_salary_by_level, top_companies)
-    return {
-        report.__name__: save_table(report(postings), folder, report.__name__) for report in reports
+    figures = materialize(level_figures(postings), "level_figures")
+    reports = {
+        "jobs_by_level": jobs_by_level(figures),
+        "min_salary_by_level": min_salary_by_level(figures),
+        "max_salary_by_level": max_salary_by_level(figures),
+        "top_companies": top_companies(postings),
     }
+    writes = (partial(save_table, report, folder, name) for name, report in reports.items())
+    return dict(zip(reports, together(postings.sparkSession, *writes), strict=True))
 
 
 def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,19 +81,13 @@ def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
         placed = report if "place" in report.columns else with_place(report, LEVEL_ORDER)
         return placed.withColumnsRenamed(common_names).withColumn("report", F.lit(name))
 
-    stacked = reduce(
+    rows = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
         (in_common_form(name, report) for name, report in reports.items()),
     )
-    return stacked.select("report", "place", "label", "job_count", "lowest_salary", "average_salary")
-
-
-def _lowest_by_level(postings: DataFrame, bound: str) -> DataFrame:
-    figures = postings.groupBy("level").agg(
-        F.min(bound).alias(bound), F.avg("average_salary").alias("average_salary")
-    )
-    return _in_level_order(figures)
+    return rows.select("report", "place", "label", "job_count", "lowest_salary", "average_salary")
 
 
-def _in_level_order(report: DataFrame) -> DataFrame:
-    return report.withColumn("level_rank", level_rank(F.col("level"))).orderBy(*LEVEL_ORDER)
+def _in_level_order(figures: DataFrame, *columns: str) -> DataFrame:
+    rank = level_rank(F.col("level")).alias("level_rank")
+    return figures.select("level", *columns, rank).orderBy(*LEVEL_ORDER)

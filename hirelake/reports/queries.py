@@ -9,17 +9,20 @@ from hirelake.workspace import new_folder
 
 def jobs_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings at each of the six charted seniority levels."""
-    return dashboard.jobs_by_level(FeedTables(spark, data_dir).postings())
+    figures = dashboard.level_figures(FeedTables(spark, data_dir).postings())
+    return dashboard.jobs_by_level(figures)
 
 
 def min_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest salary floor and the mean midpoint per level."""
-    return dashboard.min_salary_by_level(FeedTables(spark, data_dir).postings())
+    figures = dashboard.level_figures(FeedTables(spark, data_dir).postings())
+    return dashboard.min_salary_by_level(figures)
 
 
 def max_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest salary ceiling and the mean midpoint per level."""
-    return dashboard.max_salary_by_level(FeedTables(spark, data_dir).postings())
+    figures = dashboard.level_figures(FeedTables(spark, data_dir).postings())
+    return dashboard.max_salary_by_level(figures)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:

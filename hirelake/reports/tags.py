@@ -7,8 +7,7 @@ from hirelake.functions.salary import paid_salary
 from hirelake.functions.tags import posting_tags
 from hirelake.operators.itemsets import frequent_itemsets
 from hirelake.operators.periods import count_in_period_before
-from hirelake.operators.ranking import most_jobs_first, top_per_group
-from hirelake.reports.dashboard import count_jobs
+from hirelake.operators.ranking import count_jobs, most_jobs_first, top_per_group
 from hirelake.reports.trends import dated
 from hirelake.workspace import materialize
 

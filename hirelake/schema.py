@@ -56,6 +56,7 @@ LISTING_SCHEMA = StructType(
         *(StructField(name, StringType()) for name in LISTING_FIELDS),
     ]
 )
+LISTING_COLUMNS = tuple(LISTING_SCHEMA.fieldNames())
 
 POSTING_SCHEMA = StructType(
     [

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.constraints import require_valid
-from hirelake.operators.skew import estimated_bytes, shuffle_partitions
+from hirelake.operators.sizing import estimated_bytes, shuffle_partitions
 from hirelake.schema import POSTING_COLUMNS, POSTING_SCHEMA
 from hirelake.sources import files
 from hirelake.sources.store import PostingStore
-from hirelake.workspace import new_folder, unique_name
+from hirelake.workspace import unique_name
 
 BYTES_PER_BUCKET = 512 * 1024 * 1024
 MAX_BUCKETS = 100_000
@@ -52,14 +52,6 @@ class ParquetStore(PostingStore):
     location: str
     buckets: int | None = None
 
-    @classmethod
-    def copy_of(cls, postings: DataFrame) -> "ParquetStore":
-        """A new store in the shared working folder that starts with the rows of another."""
-        spark, buckets = postings.sparkSession, buckets_for(postings)
-        store = cls(spark, unique_name("postings"), new_folder(spark, "store"), buckets)
-        store.restore(postings)
-        return store
-
     def create(self) -> None:
         if schema := self.name.rpartition(".")[0]:
             self.spark.sql(
@@ -69,8 +61,7 @@ class ParquetStore(PostingStore):
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
             return
-        first = _Version(0, self.buckets or shuffle_partitions(self.spark))
-        current = next(filter(self._is_complete, reversed(self._versions())), first)
+        current = self._current_version()
         self._mark_complete(current)
         self._define_table(self.name, current)
 
@@ -119,7 +110,12 @@ class ParquetStore(PostingStore):
         )
 
     def _bucket_count(self) -> int:
-        return self._versions()[-1].buckets
+        return self._current_version().buckets
+
+    def _current_version(self) -> _Version:
+        """The latest complete version, or the one that a new store starts with."""
+        first = _Version(0, self.buckets or shuffle_partitions(self.spark))
+        return next(filter(self._is_complete, reversed(self._versions())), first)
 
     def _versions(self) -> list[_Version]:
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))

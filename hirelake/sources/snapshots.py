@@ -1,12 +1,13 @@
 """Daily CSV snapshots, the hand-over point between extracting and loading."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.feeds import Feed
+from hirelake.feeds import FEEDS, Feed, union_feeds
+from hirelake.operators.listings import to_listings
 from hirelake.sources import files
 from hirelake.sources.partitions import replacing_partitions
 
@@ -59,6 +60,11 @@ class SnapshotFolder:
         )
         return reader.csv([self._day_folder(feed, day) for day in sorted(wanted)])
 
+    def listings(self, days: Mapping[Feed, Sequence[date] | None] | None = None) -> DataFrame:
+        """The given days of each given feed, or all snapshots, under the common names."""
+        days = days or dict.fromkeys(FEEDS)
+        return union_feeds(lambda feed: to_listings(self.read(feed, days[feed]), feed), days)
+
     def _no_rows(self, feed: Feed) -> DataFrame:
         return self.spark.createDataFrame([], feed.staged_schema).limit(0)
 

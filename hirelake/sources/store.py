@@ -25,27 +25,16 @@ class PostingStore(ABC):
     def ids(self) -> DataFrame:
         return self.read().select("id")
 
-    def read_back(self, postings: DataFrame) -> DataFrame:
-        """The stored rows for the ids of `postings`."""
-        return self.read().join(postings.select("id"), "id", "left_semi")
-
     def append(self, postings: DataFrame) -> None:
         """Add postings, or raise `ConstraintError` and add none."""
         require_valid(postings, self.ids())
         self._write(postings.select(*POSTING_COLUMNS))
 
     def append_unseen(self, postings: DataFrame) -> None:
-        """`append` for ids that the caller has just found absent, which spares a scan of the store."""
+        """`append` for ids that the caller has just found absent. It spares a scan of the store."""
         require_valid(postings)
         self._write(postings.select(*POSTING_COLUMNS))
 
-    def restore(self, backup: DataFrame) -> None:
-        """Create a new store and fill it with the rows of another, which were checked there."""
-        self.create()
-        if not self.ids().isEmpty():
-            raise ValueError("Only an empty store can be restored from a backup")
-        self._write(backup.select(*POSTING_COLUMNS))
-
     @abstractmethod
     def _write(self, postings: DataFrame) -> None:
         """Add rows that are known to be valid and have the store's columns in its order."""

@@ -6,21 +6,11 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_hour
 from hirelake.operators.decode import call_error
 from hirelake.operators.listings import with_id
-from hirelake.operators.ranking import most_jobs_first
-from hirelake.reports.dashboard import TOP_COMPANIES, count_jobs
+from hirelake.operators.ranking import count_jobs, most_jobs_first
+from hirelake.reports.dashboard import TOP_COMPANIES
 from hirelake.streaming.combiner import combine_in_tasks
 
 
-def level_figures(postings: DataFrame) -> DataFrame:
-    """Per level: postings, the lowest salary floor and ceiling, and the mean midpoint."""
-    return postings.groupBy("level").agg(
-        F.count("*").alias("job_count"),
-        F.min("salary_min").alias("salary_min"),
-        F.min("salary_max").alias("salary_max"),
-        F.avg("average_salary").alias("average_salary"),
-    )
-
-
 def leading_companies(listings: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
     """The companies with the most distinct ids so far. Needs the `complete` output mode."""
     postings = combine_in_tasks(with_id(listings), ["company", "id"]).dropDuplicates()

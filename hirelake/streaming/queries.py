@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from hirelake.feeds import ARRAY, ENVELOPE, FEEDS, Feed, union_feeds
 from hirelake.operators.listings import to_listings
 from hirelake.operators.ranking import most_jobs_first, top
-from hirelake.reports.dashboard import TOP_COMPANIES
-from hirelake.sources.parquet_store import ParquetStore
+from hirelake.reports.dashboard import TOP_COMPANIES, level_figures
+from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.tables import FeedTables
 from hirelake.streaming import alerts, live_figures
@@ -23,7 +23,7 @@ from hirelake.workspace import new_folder
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest both feeds as their responses land. Gives the final store."""
     tables = FeedTables(spark, data_dir)
-    store = ParquetStore.copy_of(tables.postings())
+    store = BranchStore.of(tables.postings())
     rejects = RejectsFolder(spark, new_folder(spark, "rejects"))
     progress_folder = new_folder(spark, "ingest")
     replay = Replay(tables.payloads_by_feed())
@@ -57,7 +57,7 @@ def stream_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live by-level figures once all stored postings have streamed in."""
     replay = Replay({"postings": FeedTables(spark, data_dir).postings()}, "date_posted")
     sink = FiguresSink(spark, new_folder(spark, "level_figures"), keys=["level"])
-    return replay.into(sink, live_figures.level_figures(replay.stream("postings")))
+    return replay.into(sink, level_figures(replay.stream("postings")))
 
 
 def stream_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
