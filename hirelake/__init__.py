@@ -1,3 +1,10 @@
 """Job-posting feeds on Spark: fetch, stage, clean, load, monitor and report."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,21 +6,19 @@ the parsing stays in the JVM.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "hirelake: end of text"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def parse(text: Column, schema: StructType | str) -> Column:
+def parse(text: Column, type_name: str) -> Column:
     """`from_json` without its extensions to the JSON grammar."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, type_name, _STRICT)
 
 
 def parse_whole(text: Column, type_name: str) -> Column:
@@ -39,7 +37,8 @@ def parse_whole(text: Column, type_name: str) -> Column:
         sound = parsed["error"].isNull() & parsed["ended"] & (F.size(parsed["pair"]) == 2)
         return F.when(sound, F.get(parsed["pair"], 0))
 
-    return _once(document, value_if_sound)
+    # As the element of an array, the document is parsed once however often it is mentioned.
+    return F.get(F.transform(F.array(document), value_if_sound), 0)
 
 
 def is_json(text: Column) -> Column:
@@ -48,55 +47,44 @@ def is_json(text: Column) -> Column:
     return F.slice(pair, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
 
 
-def quote_fractions(text: Column, keys: Iterable[str]) -> Column:
-    """Put fractional numbers under `keys` in quotes, so that they are read as they were written.
+def may_be_respelled(value: Column) -> Column:
+    """Whether a value that was parsed as text looks like the parser's spelling of a fraction.
 
-    The parser would respell them: `12500000.50` as `1.25000005E7`.
+    It makes `1.25000005E7` of `12500000.50`, and `"Infinity"` of `1e999`.
     """
+    return value.rlike(r'\A(?:-?\d++\.\d|"-?Infinity")')
+
+
+def quote_fractions(text: Column, keys: Iterable[str]) -> Column:
+    """Put fractional numbers under `keys` in quotes, so that they are read as they were written."""
     names = "|".join(map(re.escape, keys))
-    pattern = rf'"(?=\s*+:\s*+-?\d++[.eE])(?<="(?:{names})")(\s*+:\s*+)({_FRACTIONAL_NUMBER})'
-    return F.regexp_replace(text, pattern, '"$1"$2"')
+    after_key = rf':(?=\s*+-?\d++[.eE])(?<="(?:{names})"\s{{0,99}}:)'
+    return F.regexp_replace(text, rf"{after_key}(\s*+)({_FRACTIONAL_NUMBER})", ':$1"$2"')
 
 
-def may_quote_an_object(text: Column) -> Column:
-    """False if no string in a JSON text starts with a brace. Far cheaper than a parse."""
-    return text.contains('"{') | text.contains("\\u007")
+def may_quote(text: Column, opener: str) -> Column:
+    """False if no string in a JSON text starts with the character. Far cheaper than a parse."""
+    start_of_escape = f"\\u{ord(opener):04x}"[:-1]
+    return text.contains(f'"{opener}') | text.contains(start_of_escape)
 
 
 def pad_quoted_objects(text: Column) -> Column:
-    """Put a space at the start of each string that opens with a brace, to tell it from an object."""
+    """Start each string that opens with a brace with a space, to tell it from an object."""
     return F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
 
 
-def key_types(compact_object: Column) -> Column:
-    """The own keys of a JSON object without whitespace, as `(json_key, json_type)` structs.
+def pad_string_values(text: Column) -> Column:
+    """Start each string that is the value of a key with a space, for `type_name` to go by.
 
-    A repeated key counts with its last value. String values are emptied before parsing, so that the
-    first character of any value gives its type away.
+    Where a string merely ends in a colon, the space falls outside it and changes nothing.
     """
-    string_and_value = rf'("{_STRING_CONTENT}")(?:(:"){_STRING_CONTENT}("))?'
-    emptied = F.regexp_replace(compact_object, string_and_value, "$1$2$3")
-    return F.transform(
-        _once(parse(emptied, "map<string,string>"), _last_entries),
-        lambda entry: F.struct(
-            entry["key"].alias("json_key"), _type_name(entry["value"]).alias("json_type")
-        ),
-    )
+    return F.regexp_replace(text, r':\s*+"', "$0 ")
 
 
-def _last_entries(pairs: Column) -> Column:
-    keys, entries = F.map_keys(pairs), F.map_entries(pairs)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
-
-
-def _type_name(value: Column) -> Column:
+def type_name(value: Column) -> Column:
+    """The JSON type of a value that was parsed as text after `pad_string_values`."""
     return (
-        F.when(value == "", "string")
+        F.when(value.startswith(" "), "string")
         .when(value.isNull(), "null")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
@@ -105,6 +93,12 @@ def _type_name(value: Column) -> Column:
     )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated one time however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def last_entries(members: Column) -> Column:
+    """The entries of an object that was parsed as a map. A repeated key has its last value."""
+    keys, entries = F.map_keys(members), F.map_entries(members)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)

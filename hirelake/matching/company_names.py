@@ -48,8 +48,7 @@ def _typo_edges(names: DataFrame) -> DataFrame:
         F.left(name, cut).alias("head"), F.substr(name, cut + F.col("gap") + 1).alias("tail")
     )
     patterns = (
-        spread(names.where(F.length(name) >= SHORTEST_WITH_TYPOS), ["node"])
-        .distinct()
+        spread(names.where(F.length(name) >= SHORTEST_WITH_TYPOS).distinct())
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) - F.col("gap"))))
         .select(name, pattern.alias("pattern"), F.xxhash64(pattern).alias("pattern_hash"))

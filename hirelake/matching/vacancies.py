@@ -29,14 +29,14 @@ def vacancy_groups(listings: DataFrame) -> DataFrame:
     )
 
     # Each posting is represented by its least signature, or by its own name if it has none.
-    name = F.concat_ws(":", *PER_FEED_ID)
+    name = F.concat_ws(":", "feed", "id")
     postings = materialize(
         signed.groupBy(*PER_FEED_ID).agg(F.coalesce(F.min("source"), name).alias("node")),
         "postings",
     )
     edges = lookup(signed, postings, PER_FEED_ID).select("source", F.col("node").alias("target"))
     members = lookup(postings, connected_components(edges), ["node"], "left").select(
-        *PER_FEED_ID, F.coalesce("component", "node").alias("vacancy")
+        "feed", "id", F.coalesce("component", "node").alias("vacancy")
     )
     groups = members.groupBy("vacancy").agg(
         F.min(name).alias("group_key"), F.count("*").alias("group_size")

@@ -45,7 +45,7 @@ def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES)
     """
     role_words = F.array_except(words(F.col("job_title")), F.lit(SENIORITY_WORDS))
     described = materialize(
-        spread(postings, ["id"]).select("id", role_words.alias("words"), posting_tags().alias("tags")),
+        spread(postings).select("id", role_words.alias("words"), posting_tags().alias("tags")),
         "described",
     )
     tagged = described.where(F.size("tags") > 0)

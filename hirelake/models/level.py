@@ -30,7 +30,7 @@ def infer_unknown_level(postings: DataFrame, cutoff: date, folder: str) -> DataF
     """
     level = F.col("level")
     relevant = postings.where(level.isin(*CHARTED_LEVELS, UNKNOWN_LEVEL))
-    examples = materialize(level_inputs(spread(relevant, ["id"])), "level_inputs")
+    examples = materialize(level_inputs(spread(relevant)), "level_inputs")
     training, others = split_by_date(examples, level != UNKNOWN_LEVEL, cutoff)
     counts = dict(training.groupBy(level).count().collect())
     if not counts:

@@ -28,7 +28,7 @@ def predict_missing_salary(postings: DataFrame, cutoff: date, folder: str) -> Da
     The model and its held-out error, beside that of the training median, are saved in `folder`.
     """
     salary = F.col("average_salary")
-    examples = materialize(salary_inputs(spread(postings, ["id"]), cutoff), "salary_inputs")
+    examples = materialize(salary_inputs(spread(postings), cutoff), "salary_inputs")
     training, others = split_by_date(examples, is_plausible(salary), cutoff)
     median = training.agg(F.percentile_approx(salary, 0.5)).first()[0]
     if median is None:

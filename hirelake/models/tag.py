@@ -59,7 +59,7 @@ def _learn_rules(training: DataFrame) -> DataFrame:
     """One row per cue. Postings are also counted under the null tag, which gives a cue's total."""
     tag, postings = F.col("tag"), F.col("postings")
     per_title = (
-        spread(training.select("id", "job_title", "tags"), ["id"])
+        spread(training.select("job_title", "tags"))
         .select("job_title", F.explode(F.array_append("tags", F.lit(None))).alias("tag"))
         .groupBy("job_title", tag)
         .count()

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.bits import WORD_BITS, single_bit
+
 BITS_PER_KEY = 12
-WORD_BITS = 64
 WORDS = tuple(f"word_{number}" for number in range(8))
 
 
@@ -45,5 +46,4 @@ def _block(key: str, block_count: int) -> Column:
 
 
 def _bit(key: str, word: str) -> Column:
-    position = F.pmod(F.xxhash64(F.lit(word), key), F.lit(WORD_BITS)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return single_bit(F.pmod(F.xxhash64(F.lit(word), key), F.lit(WORD_BITS)))

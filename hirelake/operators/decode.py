@@ -1,4 +1,10 @@
-"""From landed HTTP responses to the rows of a snapshot."""
+"""From landed HTTP responses to the rows of a snapshot.
+
+A sound body is parsed once. Only a faulty or ambiguous one is read again, to tell what it holds.
+"""
+
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,91 +35,128 @@ def is_bad() -> Column:
 
 
 def classify_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Judge every response and split the good ones into records.
+    """Add `feed`, `outcome` and, for a good payload, `record_count`.
 
-    Adds `feed`, `outcome`, `record_count` and `records`, the JSON text of each record. A bad payload
-    has no records; a good one has no `body` any more, so that bodies never travel further than the
-    scan. The outcome is the first that applies of `no_response`, `http_error`, `not_json`,
-    `wrong_shape` (no array of records), `bad_record` (one is no object), `empty` and `ok`.
+    The outcome is the first that applies of `no_response`, `http_error`, `not_json`, `wrong_shape`
+    (no array of records), `bad_record` (one is no object), `empty` and `ok`. Only a bad payload
+    keeps its `body`, so that the others never travel further than the scan.
     """
-    return _classify(payloads, feed, F.col("body"))
+    records = _records(F.col("body"), feed, "struct<id:string>")
+    return _judge(payloads, feed, records).drop("records")
 
 
 def decode_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """As `classify_payloads`, with each record cut down to a struct of the eight listing fields."""
-    classified = _classify(payloads, feed, json_text.quote_fractions(F.col("body"), feed.json_keys))
-    parsed = F.transform("records", lambda text: json_text.parse(text, feed.record_schema))
-    records = F.zip_with("records", parsed, lambda text, record: _listing(text, record, feed))
-    return classified.withColumn("records", records)
+    """As `classify_payloads`, with the `records` of a good payload as structs of listing fields."""
+    return _judge(payloads, feed, *_decoding_steps(feed))
+
+
+def describe_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """As `classify_payloads`, with `records` as maps from each of their keys to its JSON type."""
+    members = _records(json_text.pad_string_values(F.col("body")), feed, "map<string,string>")
+
+    def key_types(record: Column) -> Column:
+        return F.transform_values(record, lambda _, value: json_text.type_name(value))
+
+    return _judge(payloads, feed, F.transform(members, key_types))
 
 
 def once_per_payload(classified: DataFrame) -> DataFrame:
     """Drop the copies of responses that landed more than once."""
-    return classified.dropDuplicates(["feed", *PAYLOAD_KEY])
+    return classified.dropDuplicates([*PAYLOAD_KEY, "feed"])
 
 
-def payload_listings(decoded: DataFrame) -> DataFrame:
-    """One listing per record of the decoded payloads."""
-    return decoded.select(*FEED_DAY, F.inline("records"))
+def payload_listings(decoded: DataFrame, *keep: str) -> DataFrame:
+    """One listing per record of the decoded payloads, followed by the columns in `keep`."""
+    fields = (empty_to_null(F.col(name)).alias(name) for name in LISTING_FIELDS)
+    return decoded.select(*FEED_DAY, *keep, F.inline("records")).select(*FEED_DAY, *fields, *keep)
 
 
-def _classify(payloads: DataFrame, feed: Feed, json_source: Column) -> DataFrame:
-    body, records = F.col("body"), F.col("records")
-    failure = call_error(F.col("http_status"))
-    outcome = (
-        F.when(failure.isNotNull(), failure)
-        .when(records.isNull() & json_text.is_json(body), "wrong_shape")
-        .when(records.isNull(), "not_json")
-        .when(~_only_objects(records, body, feed), "bad_record")
-        .when(F.size(records) == 0, "empty")
-        .otherwise("ok")
-    )
-    bad = is_bad()
+def _judge(
+    payloads: DataFrame, feed: Feed, parsed: Column, refined: Column | None = None
+) -> DataFrame:
+    """Judge by the `parsed` records. `refined` then replaces them, while the body is at hand."""
+    bad, records = is_bad(), F.col("records")
     return (
-        spread(payloads, PAYLOAD_KEY)
-        .withColumn("records", F.when(failure.isNull(), _record_texts(json_source, feed)))
-        .withColumn("outcome", outcome)
+        spread(payloads)
+        .withColumn("records", F.when(F.col("http_status") < FIRST_ERROR_STATUS, parsed))
+        .withColumn("outcome", _outcome(feed))
         .withColumns(
             {
                 "feed": F.lit(feed.name),
-                "body": F.when(bad, body),
-                "records": F.when(~bad, records),
+                "body": F.when(bad, F.col("body")),
+                "records": F.when(~bad, records if refined is None else refined),
                 "record_count": F.when(~bad, F.size(records).cast("long")),
             }
         )
     )
 
 
-def _record_texts(body: Column, feed: Feed) -> Column:
-    """The text of each record, or null unless the body is JSON of the feed's shape."""
+@cache
+def _outcome(feed: Feed) -> Column:
+    body, records = F.col("body"), F.col("records")
+    of_body = (
+        F.when(F.size(records) == 0, "empty")
+        .when(F.forall(records, F.isnotnull), "ok")
+        .when(_elements(body, feed, "string").isNotNull(), "bad_record")
+        .when(json_text.is_json(body), "wrong_shape")
+        .otherwise("not_json")
+    )
+    return F.coalesce(call_error(F.col("http_status")), of_body)
+
+
+def _records(body: Column, feed: Feed, record_type: str) -> Column:
+    """The parsed records. Unless all are objects, the array is null or has a null element."""
+    at_once = _elements(body, feed, record_type)
+    if not feed.preamble:
+        return at_once
+    # The preamble need not parse as a record. Then the records are parsed one by one.
+    one_by_one = F.transform(
+        _elements(body, feed, "string"), lambda text: _object(text, record_type)
+    )
+    return F.coalesce(at_once, F.when(~_has_quoted_object(body, feed), one_by_one))
+
+
+def _elements(body: Column, feed: Feed, element_type: str) -> Column:
+    """The elements after the preamble, or null unless the body is JSON of that shape."""
     if feed.records_key is None:
-        elements = json_text.parse_whole(body, "array<string>")
+        elements = json_text.parse_whole(body, f"array<{element_type}>")
     else:
-        envelope = json_text.parse_whole(body, f"struct<`{feed.records_key}`:array<string>>")
-        elements = envelope[feed.records_key]
+        envelope_type = f"struct<`{feed.records_key}`:array<{element_type}>>"
+        elements = json_text.parse_whole(body, envelope_type)[feed.records_key]
     return F.filter(elements, lambda _, position: position >= feed.preamble)
 
 
-def _only_objects(records: Column, body: Column, feed: Feed) -> Column:
-    """String elements come without their quotes, so a body with a string like "{}" is read again."""
-    unmistakable = F.when(
-        json_text.may_quote_an_object(body),
-        _record_texts(json_text.pad_quoted_objects(body), feed),
-    ).otherwise(records)
-    return F.forall(unmistakable, lambda text: text.isNotNull() & text.startswith("{"))
+def _object(text: Column, record_type: str) -> Column:
+    return F.when(text.startswith("{"), json_text.parse(text, record_type))
 
 
-def _listing(text: Column, record: Column, feed: Feed) -> Column:
-    values = {name: record[key] for name, key in zip(LISTING_FIELDS, feed.json_keys, strict=True)}
-    tag_array = _tag_array(text, values["tags"], feed.tags_key)
-    fields = {name: empty_to_null(value) for name, value in values.items()}
-    fields["tags"] = F.coalesce(tag_list_text(tag_array), fields["tags"])
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _has_quoted_object(body: Column, feed: Feed) -> Column:
+    """Whether an element is a string like "{}", which as text cannot be told from an object."""
+    padded = _elements(json_text.pad_quoted_objects(body), feed, "string")
+    return json_text.may_quote(body, "{") & F.exists(padded, lambda text: text.startswith(" "))
 
 
-def _tag_array(record_text: Column, tags: Column, key: str) -> Column:
-    """The tags if they came as an array, not as a string that merely looks like one."""
-    from_record = json_text.parse(record_text, f"`{key}` array<string>")[key]
-    in_doubt = record_text.contains(f'"{key}":"[')
-    elements = F.when(in_doubt, from_record).otherwise(json_text.parse(tags, "array<string>"))
-    return F.when(tags.startswith("["), elements)
+@cache
+def _decoding_steps(feed: Feed) -> tuple[Column, Column]:
+    """The records as parsed, and as listings. Cached, as it takes hundreds of calls to the JVM."""
+    body, records = F.col("body"), F.col("records")
+
+    def parsed(text: Column) -> Column:
+        return _records(text, feed, feed.record_schema.simpleString())
+
+    def has_fraction(record: Column) -> Column:
+        return reduce(or_, (json_text.may_be_respelled(record[key]) for key in feed.json_keys))
+
+    def listing(record: Column, telling: Column) -> Column:
+        fields = dict(zip(LISTING_FIELDS, (record[key] for key in feed.json_keys), strict=True))
+        is_array = telling[feed.tags_key].startswith("[")
+        as_list = tag_list_text(json_text.parse(fields["tags"], "array<string>"))
+        fields["tags"] = F.when(is_array, as_list).otherwise(fields["tags"])
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    quoted = parsed(json_text.quote_fractions(body, feed.json_keys))
+    as_written = F.when(F.exists(records, has_fraction), quoted).otherwise(records)
+    # Tags that are a string which merely looks like an array have to stay as they are.
+    padded = parsed(json_text.pad_string_values(body))
+    unmistakable = F.when(json_text.may_quote(body, "["), padded).otherwise(records)
+    return parsed(body), F.zip_with(as_written, unmistakable, listing)

@@ -10,8 +10,9 @@ from hirelake.functions.text import empty_to_null
 from hirelake.schema import FEED_DAY, LISTING_FIELDS
 
 # The feeds share one id space in the store, but each has its own history of an id.
+# The id leads, because a sort is fastest when its first column decides.
 PER_ID = ("id",)
-PER_FEED_ID = ("feed", "id")
+PER_FEED_ID = ("id", "feed")
 
 
 def to_listings(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -31,6 +32,12 @@ def with_id(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("id").isNotNull())
 
 
+def with_stored(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Add whether each row's id is `stored`, for rows that are partitioned by id anyway."""
+    marked = rows.join(stored_ids.withColumn("stored", F.lit(True)), "id", "left")
+    return marked.withColumn("stored", F.col("stored").isNotNull())
+
+
 def run_dates_of(rows: DataFrame) -> list[date]:
     """The distinct values of `run_date` in order; the calendar bounds their number."""
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())

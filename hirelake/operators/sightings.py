@@ -2,6 +2,9 @@
 
 A *sighting* is all rows of one id in one snapshot. It is *settled* if they agree. If they differ,
 nobody can tell which is right, and the id has to be taken from another day.
+
+The listings are shuffled once, by id. All windows here, and any later join or grouping on the id,
+reuse that partitioning. An id that would swamp its task is aggregated before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,70 +14,83 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import latest_day_first, load_turn
 from hirelake.operators.listings import with_id
-from hirelake.operators.sizing import measured
-from hirelake.operators.skew import lookup
+from hirelake.operators.skew import hot_key_condition
 from hirelake.schema import CONTENT_FIELDS, FEED_DAY, LISTING_COLUMNS
-from hirelake.workspace import materialize
+
+SIGHTING = ("id", *FEED_DAY)
 
 
-def first_sightings(listings: DataFrame, per: Sequence[str], order: Column) -> DataFrame:
-    """For each key, a listing of its first sighting, and whether that sighting is `settled`.
+def with_settled(listings: DataFrame, per: Sequence[str], turn: Column) -> DataFrame:
+    """Add `turn`, and whether the row's sighting is `settled`. One without an id never is.
 
-    Rows agree exactly if the least and the greatest of them are the same. Both are found before the
-    shuffle as far as possible, so a key with any number of rows sends one row per task.
+    The seven other fields come as the struct `content`. Of a hot id, only the least and the
+    greatest row of each sighting remain, marked `condensed`: they are equal exactly if all rows
+    are. `unsettled_listings` brings the others back.
 
     Args:
-        order: A number for each snapshot. The lowest comes first.
+        per: The key that later windows go by, so that they need no sort of their own.
+        turn: A number for each snapshot. The lowest comes first.
     """
-    listing = F.struct(*(name for name in (*FEED_DAY, *CONTENT_FIELDS) if name not in per))
-    least = F.min(F.struct(order, listing.alias("listing")))["listing"]
-    greatest = F.max(F.struct(-order, listing.alias("listing")))["listing"]
+    sighting = Window.partitionBy(*per, "turn")
+    agree = F.min("content").over(sighting) == F.max("content").over(sighting)
     return (
-        with_id(listings)
-        .groupBy(*per)
-        .agg(least.alias("listing"), (least == greatest).alias("settled"))
-        .select(*per, "listing.*", "settled")
-        .select(*LISTING_COLUMNS, "settled")
+        _condense_hot_ids(listings.select(*SIGHTING, F.struct(*CONTENT_FIELDS).alias("content")))
+        .repartition("id")
+        .withColumn("turn", turn)
+        .withColumn("settled", F.col("id").isNotNull() & agree)
     )
 
 
-def only_settled(sightings: DataFrame) -> DataFrame:
-    return sightings.where("settled").drop("settled")
-
-
-def settled_listings(listings: DataFrame) -> DataFrame:
-    """One listing for each settled sighting."""
-    return only_settled(first_sightings(listings, ("id", *FEED_DAY), F.lit(0)))
-
-
-def first_settled(listings: DataFrame, per: Sequence[str], order: Column) -> DataFrame:
-    """For each key, the listing of its first settled sighting. This shuffles every row twice."""
-    return only_settled(first_sightings(settled_listings(listings), per, order))
+def until_settled(listings: DataFrame, per: Sequence[str], turn: Column) -> DataFrame:
+    """For each key, one row of its first settled sighting and the unsettled rows before it."""
+    earlier = Window.partitionBy(*per).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        with_settled(listings, per, turn)
+        .withColumn("settled_before", F.count_if("settled").over(earlier))
+        .where(F.col("settled_before") == 0)
+        .drop("turn", "settled_before")
+    )
 
 
 def earliest_listings(listings: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each key, the settled listing that the daily loads come to first."""
-    return _choose(listings, per, load_turn())
+    return settled_listings(until_settled(with_id(listings), per, load_turn()))
 
 
 def latest_listings(listings: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each key, the settled listing of the latest day. On equal days the first feed wins."""
-    return _choose(listings, per, latest_day_first())
+    return settled_listings(until_settled(with_id(listings), per, latest_day_first()))
+
 
+def settled_listings(marked: DataFrame) -> DataFrame:
+    return _as_listings(marked.where("settled"))
 
-def supplied_by_earlier_load(insertable: Column) -> Column:
-    """Whether an earlier load has an `insertable` row for this id.
 
-    For tables with one row per id and load, where the calendar bounds the size of the window.
+def unsettled_listings(marked: DataFrame, listings: DataFrame) -> DataFrame:
+    """All distinct `listings` of the unsettled sightings in `marked`.
+
+    Unless one of those sightings is condensed, Spark does not read `listings` at all.
     """
-    turn = load_turn()
-    first_turn = F.min(F.when(insertable, turn)).over(Window.partitionBy("id"))
-    return F.coalesce(first_turn < turn, F.lit(False))
+    unsettled, sighting = marked.where(~F.col("settled")), F.struct(*SIGHTING).alias("sighting")
+    # There are few hot ids by definition, and each has two rows per snapshot.
+    condensed = F.broadcast(unsettled.where("condensed").select(sighting))
+    restored = listings.select("*", sighting).join(condensed, "sighting", "left_semi")
+    return _as_listings(unsettled).unionByName(restored.select(*LISTING_COLUMNS)).distinct()
+
+
+def _condense_hot_ids(rows: DataFrame) -> DataFrame:
+    whole = rows.withColumn("condensed", F.lit(False))
+    hot = hot_key_condition(rows, ["id"])
+    if hot is None:
+        return whole
+    extremes = (
+        rows.where(hot)
+        .groupBy(*SIGHTING)
+        .agg(F.array(F.min("content"), F.max("content")).alias("extremes"))
+        .select(*SIGHTING, F.explode("extremes").alias("content"), F.lit(True).alias("condensed"))
+    )
+    return whole.where(~hot).unionByName(extremes)
 
 
-def _choose(listings: DataFrame, per: Sequence[str], order: Column) -> DataFrame:
-    """`first_settled` with one shuffle: only keys whose first sighting is unsettled take two."""
-    firsts = materialize(first_sightings(listings, per, order), "first_sightings")
-    unsettled = measured(firsts.where(~F.col("settled")).select(*per), "unsettled")
-    second_look = first_settled(lookup(listings, unsettled, per, "left_semi"), per, order)
-    return only_settled(firsts).unionByName(second_look)
+def _as_listings(marked: DataFrame) -> DataFrame:
+    return marked.select(*FEED_DAY, "id", "content.*")

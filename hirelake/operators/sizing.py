@@ -33,9 +33,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of costly row work. A large one has splits enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)

@@ -2,21 +2,33 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.frequent import frequent_values
 from hirelake.operators.sizing import fits_broadcast, shuffle_partitions
 
-# So many keys can be salted. Any further key has less than one in so many of the rows.
-MAX_HOT_KEYS = 1000
 # A key is hot if it alone would fill this much of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.5
+# A key with less than this share of all rows is a fair load for one core of a large cluster.
+LEAST_HOT_SHARE = 1e-4
 # Lanes fall on partitions at random, so it takes more lanes than partitions to fill them evenly.
-LANES_PER_PARTITION = 4
+LANES_PER_PARTITION = 16
 MAX_LANES = 4000
 COPIES_PER_CHUNK = 1000
 
 
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the rows of all keys that would swamp a task; None if there are none.
+
+    This scans the key columns at once. Only the hashes of the hot keys are collected.
+    """
+    key_hash = F.xxhash64(*keys)
+    share = max(HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession), LEAST_HOT_SHARE)
+    hot = frequent_values(rows, key_hash, share, error=share / 2).collect()
+    return key_hash.isin([key.value for key in hot]) if hot else None
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may dominate, to a `table` with one row per key.
 
@@ -40,9 +52,10 @@ def repeated_lookup(
     """
     if fits_broadcast(sized_like):
         return lambda table: rows.join(F.broadcast(table), list(keys), how)
-    if hot := _hot_key_hashes(rows, keys):
-        return lambda table: _salted_join(rows, table, keys, how, hot)
-    return lambda table: rows.join(table, list(keys), how)
+    hot = hot_key_condition(rows, keys)
+    if hot is None:
+        return lambda table: rows.join(table, list(keys), how)
+    return lambda table: _salted_join(rows, table, keys, how, hot)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -57,21 +70,13 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Count the keys by their hashes. The rollup adds the count of all rows, under a null hash."""
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-    partition_rows = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in largest.items() if count > HOT_PARTITION_SHARE * partition_rows]
-
-
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Column
 ) -> DataFrame:
-    hot_lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
-    lanes = F.when(F.xxhash64(*keys).isin(hot), hot_lanes).otherwise(1)
-    # The partition id parts identical rows; unlike a random salt, it is the same in a retried task.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    dealt = rows.withColumn("lane", F.pmod(salt, lanes).cast("int"))
-    repeated = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
+    # The partition id parts identical rows. Unlike a random salt, it is the same in a retried task.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
+    dealt = rows.withColumn("lane", F.when(hot, salt).otherwise(0))
+    last_lane = F.when(hot, lanes - 1).otherwise(0)
+    repeated = table.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
     return dealt.join(repeated, [*keys, "lane"], how).drop("lane")

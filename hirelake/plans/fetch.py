@@ -31,7 +31,7 @@ def land_responses(
 
 
 def with_recordings(endpoints: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add each endpoint's latest recorded response, for `replay_transport` to answer with.
+    """Add each endpoint's latest recorded response, for the transport `recorded_answer`.
 
     The latest call is chosen without reading any body, so only the chosen bodies are shuffled.
     """

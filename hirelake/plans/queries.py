@@ -23,7 +23,7 @@ from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import as_one_table
 from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.database_store import DatabaseStore
-from hirelake.sources.http import replay_transport
+from hirelake.sources.http import recorded_answer
 from hirelake.sources.ledger import Ledger
 from hirelake.sources.parquet_store import ParquetStore, buckets_for
 from hirelake.sources.rejects import RejectsFolder
@@ -36,7 +36,7 @@ def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call every endpoint once, with its latest recorded response standing in for the network."""
     tables = FeedTables(spark, data_dir)
     endpoints = fetch.with_recordings(tables.endpoints(), tables.calls())
-    responses = fetch.fetch(endpoints, replay_transport(), new_folder(spark, "fetch"))
+    responses = fetch.fetch(endpoints, recorded_answer, new_folder(spark, "fetch"))
     return responses.select("endpoint_id", "url", "http_status", "body", "error")
 
 

@@ -6,15 +6,14 @@ from the ids alone, and all accepted loads are appended together.
 """
 
 import logging
+from collections.abc import Set
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.feeds import load_turn
-from hirelake.functions.arrays import array_literal
-from hirelake.operators.normalize import normalize
-from hirelake.operators.sizing import measured
-from hirelake.operators.skew import lookup
+from hirelake.operators.listings import with_stored
+from hirelake.plans.load import plan_load
 from hirelake.schema import FEED_DAY
 from hirelake.sources.store import PostingStore
 from hirelake.workspace import materialize
@@ -35,16 +34,12 @@ def load_all_or_nothing(listings: DataFrame, store: PostingStore) -> DataFrame:
     if refused:
         log.warning("%d daily loads are refused for null or repeated ids", len(refused))
 
-    accepted = ~F.array_contains(_turn_array(refused), F.col("turn"))
-    unseen = candidates.where(F.size(F.array_except("listed_before", _turn_array(refused))) == 0)
-    inserted = measured(unseen.where(accepted).select("id", "turn"), "inserted")
-    rows = lookup(listings.where(accepted), inserted, ["id", "turn"], "left_semi")
-    store.append_unseen(normalize(rows))
+    accepted = ~F.col("turn").isin(sorted(refused))
+    store.append_unseen(plan_load(listings.where(accepted), store.ids()).inserts)
 
     staged_counts = listings.groupBy(*FEED_DAY, "turn").agg(F.count("*").alias("staged_rows"))
-    unseen_counts = unseen.groupBy("turn").agg(F.sum("row_count").alias("unseen_rows"))
     unseen_rows = F.zeroifnull("unseen_rows")
-    return staged_counts.join(unseen_counts, "turn", "left").select(
+    return staged_counts.join(_unseen_counts(candidates, refused), "turn", "left").select(
         *FEED_DAY,
         "staged_rows",
         unseen_rows.alias("unseen_rows"),
@@ -54,18 +49,18 @@ def load_all_or_nothing(listings: DataFrame, store: PostingStore) -> DataFrame:
 
 
 def _candidates(listings: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Per load and id that is not stored: its rows, and the loads that have `listed_before` it.
+    """Per id that is not stored, null included: its `loads` in order, each with its `row_count`.
 
-    An id has one row per load here, so the calendar bounds the window and the array.
+    The rows are counted per load first, so the calendar bounds the array.
     """
-    earlier = Window.partitionBy("id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    listed_before = F.collect_list(F.when(F.col("id").isNotNull(), F.col("turn"))).over(earlier)
-    return (
+    per_id = (
         listings.groupBy("id", "turn")
         .agg(F.count("*").alias("row_count"))
-        .join(stored_ids, "id", "left_anti")
-        .withColumn("listed_before", listed_before)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "row_count"))).alias("loads"))
     )
+    unseen = with_stored(per_id, stored_ids).where(~F.col("stored"))
+    return unseen.select(F.col("id").isNull().alias("null_id"), "loads")
 
 
 def _refused_turns(candidates: DataFrame) -> set[int]:
@@ -75,16 +70,24 @@ def _refused_turns(candidates: DataFrame) -> set[int]:
     such id are refused, and accepted if each such id is in an earlier load that is accepted. Every
     sweep settles at least the earliest load in doubt, and mostly many.
     """
-    offending = candidates.where(F.col("id").isNull() | (F.col("row_count") > 1))
-    doubts = materialize(offending.select("turn", "listed_before").distinct(), "doubts")
+    earlier_loads = F.when(F.col("null_id"), 0).otherwise(F.col("place"))
+    doubts = materialize(
+        candidates.select("*", F.posexplode("loads").alias("place", "load"))
+        .where(F.col("null_id") | (F.col("load.row_count") > 1))
+        .select("load.turn", F.slice("loads.turn", 1, earlier_loads).alias("listed_before"))
+        .distinct(),
+        "doubts",
+    )
+
+    def only_listed_in(turns: Set[int]) -> Column:
+        return F.forall("listed_before", lambda turn: turn.isin(sorted(turns)))
+
     refused: set[int] = set()
     in_doubt = {row.turn for row in doubts.select("turn").distinct().collect()}
     while in_doubt:
-        not_refused = F.array_except("listed_before", _turn_array(refused))
-        accepted = F.array_except(not_refused, _turn_array(in_doubt))
         verdicts = doubts.groupBy("turn").agg(
-            F.bool_or(F.size(not_refused) == 0).alias("refused"),
-            F.bool_and(F.size(accepted) > 0).alias("accepted"),
+            F.bool_or(only_listed_in(refused)).alias("refused"),
+            F.bool_and(~only_listed_in(refused | in_doubt)).alias("accepted"),
         )
         settled = verdicts.where(F.col("refused") | F.col("accepted")).collect()
         refused |= {row.turn for row in settled if row.refused}
@@ -92,5 +95,14 @@ def _refused_turns(candidates: DataFrame) -> set[int]:
     return refused
 
 
-def _turn_array(turns: set[int]) -> Column:
-    return array_literal(sorted(turns), "int")
+def _unseen_counts(candidates: DataFrame, refused: Set[int]) -> DataFrame:
+    """Per turn, the rows whose id is null or in no earlier load that is accepted."""
+    accepted = F.filter("loads.turn", lambda turn: ~turn.isin(sorted(refused)))
+    inserted_in = F.col("inserted_in")
+    return (
+        candidates.withColumn("inserted_in", F.when(~F.col("null_id"), F.array_min(accepted)))
+        .select(inserted_in, F.inline("loads"))
+        .where(inserted_in.isNull() | (F.col("turn") <= inserted_in))
+        .groupBy("turn")
+        .agg(F.sum("row_count").alias("unseen_rows"))
+    )

@@ -1,27 +1,27 @@
-"""The life of a posting on its feed, of which the insert-only store only keeps the first day.
-
-An id's rows are reduced to one per day before any window runs, so the calendar bounds each window.
-"""
+"""The life of a posting on its feed, of which the insert-only store only keeps the first day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.feeds import load_turn
 from hirelake.operators.listings import PER_FEED_ID, snapshot_calendar, with_id
 from hirelake.operators.normalize import normalize
-from hirelake.operators.sightings import earliest_listings, settled_listings
+from hirelake.operators.sightings import earliest_listings, with_settled
 from hirelake.schema import CONTENT_FIELDS, FEED_DAY
 
 
 def version_history(listings: DataFrame) -> DataFrame:
     """Each version of each posting, from the day it was first listed until the next version was."""
-    in_order = Window.partitionBy(*PER_FEED_ID).orderBy("run_date")
+    in_order = Window.partitionBy(*PER_FEED_ID).orderBy("turn")
     content = F.struct(*CONTENT_FIELDS)
     return (
-        settled_listings(listings)
+        with_settled(with_id(listings), PER_FEED_ID, load_turn())
+        .where("settled")
         .withColumn("edited", ~content.eqNullSafe(F.lag(content).over(in_order)))
         .where("edited")
         .select(
-            *PER_FEED_ID,
+            "feed",
+            "id",
             F.row_number().over(in_order).alias("version"),
             F.col("run_date").alias("valid_from"),
             F.lead("run_date").over(in_order).alias("valid_to"),
@@ -31,7 +31,10 @@ def version_history(listings: DataFrame) -> DataFrame:
 
 
 def listing_spells(listings: DataFrame) -> DataFrame:
-    """Each unbroken run of a feed's snapshots that list an id. A missing snapshot breaks none."""
+    """Each unbroken run of a feed's snapshots that list an id. A missing snapshot breaks none.
+
+    An id's rows are reduced to one per day first, so the calendar bounds each window.
+    """
     posting = Window.partitionBy(*PER_FEED_ID)
     snapshots_missed = F.col("snapshot") - F.row_number().over(posting.orderBy("snapshot"))
     return (
@@ -48,7 +51,7 @@ def listing_spells(listings: DataFrame) -> DataFrame:
             F.bool_or("is_latest").alias("still_listed"),
         )
         .withColumn("spell", F.row_number().over(posting.orderBy("first_seen")))
-        .select(*PER_FEED_ID, "spell", "first_seen", "last_seen", "snapshots", "still_listed")
+        .select("feed", "id", "spell", "first_seen", "last_seen", "snapshots", "still_listed")
     )
 
 

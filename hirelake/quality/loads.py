@@ -1,11 +1,12 @@
 """What the insert-only load does with the listings, and what it passes over."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.listings import PER_FEED_ID
+from hirelake.feeds import load_turn
+from hirelake.operators.listings import PER_FEED_ID, with_stored
 from hirelake.operators.normalize import normalize
-from hirelake.operators.sightings import latest_listings, supplied_by_earlier_load
+from hirelake.operators.sightings import latest_listings
 from hirelake.schema import FEED_DAY, LISTING_FIELDS
 
 # The stored columns that come from a feed; the others follow from these.
@@ -26,19 +27,24 @@ def load_audit(listings: DataFrame, stored_ids: DataFrame) -> DataFrame:
     `repeated_rows` are further copies of a row, `null_id_rows` have no id, `known_rows` have an id
     that is stored by then, `conflict_rows` differ under one id, and the rest are `inserted_rows`.
     """
-    variants = F.col("variants")
+    sightings = (
+        listings.groupBy(*FEED_DAY, *LISTING_FIELDS)
+        .count()
+        .groupBy(*FEED_DAY, "id")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+        .withColumn("turn", load_turn())
+    )
+    variants, turn = F.col("variants"), F.col("turn")
+    # An id has one row per load by now, so the calendar bounds the window.
+    supplied_in = F.min(F.when(variants == 1, turn)).over(Window.partitionBy("id"))
     fate = (
         F.when(F.col("id").isNull(), "null_id")
-        .when(F.col("stored").isNotNull() | supplied_by_earlier_load(variants == 1), "known")
+        .when(F.col("stored") | (supplied_in < turn), "known")
         .when(variants > 1, "conflict")
         .otherwise("inserted")
     )
     return (
-        listings.groupBy(*FEED_DAY, *LISTING_FIELDS)
-        .count()
-        .groupBy(*FEED_DAY, "id")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
-        .join(stored_ids.withColumn("stored", F.lit(True)), "id", "left")
+        with_stored(sightings, stored_ids)
         .withColumn("fate", fate)
         .groupBy(*FEED_DAY)
         .agg(

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed, by_feed, union_feeds
-from hirelake.functions.json_text import key_types
-from hirelake.operators.decode import call_error, classify_payloads, is_bad, once_per_payload
+from hirelake.functions.json_text import last_entries
+from hirelake.operators.decode import (
+    call_error,
+    classify_payloads,
+    describe_payloads,
+    is_bad,
+    once_per_payload,
+)
 from hirelake.operators.ordered import with_running_total
 from hirelake.operators.skew import lookup
+from hirelake.schema import FEED_DAY
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.workspace import materialize
 
 
 def triage(payloads: Mapping[Feed, DataFrame], rejects: RejectsFolder) -> DataFrame:
     """The `outcome` and `record_count` of every response. The bad ones go to the quarantine."""
-    judged = materialize(once_per_payload(_classify(payloads).drop("records")), "triage")
+    classified = union_feeds(lambda feed: classify_payloads(payloads[feed], feed), payloads)
+    judged = materialize(once_per_payload(classified), "triage")
     rejects.quarantine(judged.where(is_bad()))
     return judged.select("feed", "payload_id", "run_date", "outcome", "record_count")
 
@@ -26,10 +34,12 @@ def schema_drift(payloads: Mapping[Feed, DataFrame]) -> DataFrame:
 
     A renamed field shows as a key that is not `extracted`; the load would just find it null.
     """
-    typed = _classify(payloads).withColumn("keys", F.flatten(F.transform("records", key_types)))
+    described = union_feeds(lambda feed: describe_payloads(payloads[feed], feed), payloads)
+    own_keys = F.inline(last_entries(F.col("record"))).alias("json_key", "json_type")
     return (
-        once_per_payload(typed)
-        .select("feed", "run_date", F.inline("keys"))
+        once_per_payload(described)
+        .select(*FEED_DAY, F.explode("records").alias("record"))
+        .select(*FEED_DAY, own_keys)
         .groupBy("feed", "json_key", "json_type")
         .agg(
             F.count("*").alias("record_count"),
@@ -68,7 +78,3 @@ def endpoint_outages(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
         "failed_calls",
         "recovered_at",
     )
-
-
-def _classify(payloads: Mapping[Feed, DataFrame]) -> DataFrame:
-    return union_feeds(lambda feed: classify_payloads(payloads[feed], feed), payloads)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.feeds import FEEDS
+from hirelake.functions.bits import WORD_BITS, single_bit
 from hirelake.functions.labels import (
     UNKNOWN_LEVEL,
     level_keywords,
@@ -12,7 +13,10 @@ from hirelake.functions.labels import (
 )
 from hirelake.operators.listings import snapshot_calendar, with_id
 from hirelake.operators.normalize import normalize
-from hirelake.schema import CONTENT_FIELDS, FEED_DAY
+from hirelake.schema import FEED_DAY, LISTING_FIELDS
+from hirelake.workspace import materialize
+
+SNAPSHOTS_PER_BLOCK = WORD_BITS
 
 
 def missing_snapshots(listings: DataFrame) -> DataFrame:
@@ -64,35 +68,35 @@ def field_quality(listings: DataFrame) -> DataFrame:
 def day_diff(listings: DataFrame) -> DataFrame:
     """Per snapshot: the ids added, removed, changed and unchanged since the feed's previous one.
 
-    An id is unchanged if each of its distinct rows is in both snapshots. A row's content is shuffled
-    once, with the set of snapshots that have it; from there on only flags are.
+    An id is unchanged if each of its distinct rows is in both snapshots. Sets of snapshots are held
+    as bits, so a row that recurs for weeks is one row after the first shuffle, and an id is one
+    after the second.
     """
-    calendar = snapshot_calendar(listings)
-    snapshots, number = F.col("snapshots"), F.col("snapshot")
-    following = F.transform(snapshots, lambda snapshot: snapshot + 1)
-    in_this, in_last = F.array_contains(snapshots, number), F.array_contains(snapshots, number - 1)
+    calendar = materialize(snapshot_calendar(listings), "calendar")
+    listed, was_listed = F.col("listed"), F.col("was_listed")
     per_id = (
-        with_id(listings)
-        .join(F.broadcast(calendar), list(FEED_DAY))
-        .groupBy("feed", "id", *CONTENT_FIELDS)
-        .agg(F.collect_set(number).alias("snapshots"))
-        .withColumn("snapshot", F.explode(F.array_union(snapshots, following)))
-        .groupBy("feed", "id", "snapshot")
+        _snapshot_bits(with_id(listings).join(F.broadcast(calendar), list(FEED_DAY)))
+        .groupBy("feed", "block", "id")
         .agg(
-            F.bool_or(in_this).alias("listed"),
-            F.bool_or(in_last).alias("was_listed"),
-            F.bool_and(in_this & in_last).alias("same"),
+            F.bit_or(listed).alias("listed"),
+            F.bit_or(was_listed).alias("was_listed"),
+            F.bit_or(listed.bitwiseXOR(was_listed)).alias("differs"),
         )
     )
-    listed, was_listed, same = F.col("listed"), F.col("was_listed"), F.col("same")
+    now, before, differs = (F.getbit(bits, "bit") == 1 for bits in (listed, was_listed, "differs"))
     kinds = {
-        "added": ~was_listed,
-        "removed": ~listed,
-        "changed": listed & was_listed & ~same,
-        "unchanged": same,
+        "added": now & ~before,
+        "removed": before & ~now,
+        "changed": now & before & differs,
+        "unchanged": now & ~differs,
     }
-    counts = per_id.groupBy("feed", "snapshot").agg(
-        *(F.count_if(holds).alias(kind) for kind, holds in kinds.items())
+    ids = {kind: F.sum(F.when(holds, F.col("count"))) for kind, holds in kinds.items()}
+    counts = (
+        per_id.groupBy("feed", "block", listed, was_listed, "differs")
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SNAPSHOTS_PER_BLOCK - 1))))
+        .groupBy("feed", (F.col("block") * SNAPSHOTS_PER_BLOCK + F.col("bit")).alias("snapshot"))
+        .agg(*(total.alias(kind) for kind, total in ids.items()))
     )
     return calendar.join(counts, ["feed", "snapshot"], "left").select(
         *FEED_DAY, "previous_date", *(F.zeroifnull(kind).alias(kind) for kind in kinds)
@@ -101,17 +105,35 @@ def day_diff(listings: DataFrame) -> DataFrame:
 
 def level_rule_conflicts(listings: DataFrame) -> DataFrame:
     """The titles that hold several level keywords, or whose level comes from part of a word."""
-    title, keywords = F.col("job_title"), F.col("keywords")
+    title = F.col("job_title")
+    keywords, level, strict = level_keywords(title), seniority_level(title), whole_word_level(title)
+    finding = F.struct(
+        F.array_join(keywords, ",").alias("keywords"),
+        level.alias("level"),
+        strict.alias("whole_word_level"),
+    )
+    # Spark would move a filter ahead of the grouping, and so test every row, not every title.
+    findings = F.when((F.size(keywords) > 1) | (level != strict), F.array(finding))
     return (
         listings.groupBy(F.lower("position_title").alias("job_title"))
         .agg(F.count("*").alias("row_count"))
-        .select(
-            title,
-            level_keywords(title).alias("keywords"),
-            seniority_level(title).alias("level"),
-            whole_word_level(title).alias("whole_word_level"),
-            "row_count",
-        )
-        .where((F.size(keywords) > 1) | (F.col("level") != F.col("whole_word_level")))
-        .withColumn("keywords", F.array_join(keywords, ","))
+        .select(title, F.inline(findings), "row_count")
+    )
+
+
+def _snapshot_bits(numbered: DataFrame) -> DataFrame:
+    """Per distinct row and `block` of snapshots: in which it is `listed`, and `was_listed` last."""
+    own, following = F.col("snapshot"), F.col("snapshot") + 1
+
+    def block(snapshot: Column) -> Column:
+        return F.floor(snapshot / SNAPSHOTS_PER_BLOCK)
+
+    def bits(snapshot: Column) -> Column:
+        in_block = block(snapshot) == F.col("block")
+        return F.bit_or(F.when(in_block, single_bit(snapshot % SNAPSHOTS_PER_BLOCK)).otherwise(0))
+
+    return (
+        numbered.withColumn("block", F.explode(F.sequence(block(own), block(following))))
+        .groupBy("feed", "block", *LISTING_FIELDS)
+        .agg(bits(own).alias("listed"), bits(following).alias("was_listed"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.bloom import build_bloom_filter, might_contain
+from hirelake.operators.frequent import frequent_values
 from hirelake.operators.listings import with_id
 from hirelake.schema import FEED_DAY
 from hirelake.sources.partitions import replacing_partitions
@@ -13,12 +14,9 @@ ALL_FEEDS = "both"
 # 2^14 registers: 16 KB at most per sketch, and a standard error of 0.8 percent.
 DISTINCT_PRECISION = 14
 
-# A frequent-items sketch of this size is off by under 0.03 percent of the rows it has seen.
-TRACKED_COMPANIES = 10_000
-# With that error, this share reports all companies above 0.5 percent and none below 0.4 percent.
+# This share and error report all companies above 0.5 percent and none below 0.4 percent.
 FLOODING_SHARE = 0.0045
-# The sketches of all tasks are merged in so many groups first, and not by a single task.
-MERGE_GROUPS = 256
+FLOODING_ERROR = 0.0003
 
 
 def save_daily_sketches(listings: DataFrame, folder: str) -> DataFrame:
@@ -47,21 +45,8 @@ def weekly_distinct_counts(daily_sketches: DataFrame) -> DataFrame:
 
 def flooding_companies(listings: DataFrame) -> DataFrame:
     """The companies with half a percent of all listings or more, without a count for every one."""
-    tracked, most_reported = F.lit(TRACKED_COMPANIES), F.lit(int(2 / FLOODING_SHARE))
-    accumulated = F.call_function("approx_top_k_accumulate", "company", tracked)
-    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
-    estimates = F.call_function("approx_top_k_estimate", "sketch", most_reported)
-    return (
-        listings.where(F.col("company").isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(accumulated.alias("sketch"), F.count("*").alias("total_rows"))
-        # One group of everything, but none without rows: Spark fails to combine zero sketches.
-        .groupBy(F.lit(True))
-        .agg(combined.alias("sketch"), F.sum("total_rows").alias("total_rows"))
-        .select(F.inline(estimates).alias("company", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * FLOODING_SHARE)
-    )
+    found = frequent_values(listings, F.col("company"), FLOODING_SHARE, FLOODING_ERROR)
+    return found.withColumnRenamed("value", "company")
 
 
 def save_id_filter(stored_ids: DataFrame, folder: str) -> DataFrame:

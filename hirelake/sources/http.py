@@ -4,6 +4,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -19,9 +20,11 @@ from hirelake.schema import ENDPOINT_SCHEMA
 HEADERS = {"User-Agent": f"hirelake/{__version__}"}
 TIMEOUT_SECONDS = 10
 
+Endpoint = Mapping[str, Any]
+Answer = tuple[int, str | None]
 # Takes an endpoint's row, the headers and a timeout. Gives the status and the body of the answer,
 # whatever the status is, and raises if no answer comes.
-Transport = Callable[[Mapping[str, Any], Mapping[str, str], float], tuple[int, str | None]]
+Transport = Callable[[Endpoint, Mapping[str, str], float], Answer]
 
 _RESPONSE_SCHEMA = (
     StructType([*ENDPOINT_SCHEMA])
@@ -32,32 +35,24 @@ _RESPONSE_SCHEMA = (
 )
 
 
-def network_transport() -> Transport:
-    """One plain GET of the endpoint's `url`."""
+def http_get(endpoint: Endpoint, headers: Mapping[str, str], timeout: float) -> Answer:
+    """The transport that makes one plain GET of the endpoint's `url`."""
+    if not endpoint["url"].lower().startswith(("http://", "https://")):
+        raise ValueError("Only http and https addresses are called")
+    request = urllib.request.Request(endpoint["url"], headers=dict(headers), method="GET")
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            charset = response.headers.get_content_charset("utf-8")
+            return response.status, response.read().decode(charset, errors="replace")
+    except urllib.error.HTTPError as refusal:
+        return refusal.code, None
 
-    def get(endpoint, headers, timeout):
-        if not endpoint["url"].lower().startswith(("http://", "https://")):
-            raise ValueError("Only http and https addresses are called")
-        request = urllib.request.Request(endpoint["url"], headers=dict(headers), method="GET")
-        try:
-            with urllib.request.urlopen(request, timeout=timeout) as response:
-                charset = response.headers.get_content_charset("utf-8")
-                return response.status, response.read().decode(charset, errors="replace")
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, None
 
-    return get
-
-
-def replay_transport() -> Transport:
-    """Answers with the endpoint's own columns `recorded_status` and `recorded_body`."""
-
-    def replay(endpoint, headers, timeout):
-        if endpoint["recorded_status"] is None:
-            raise TimeoutError(f"No answer within {timeout} seconds")
-        return endpoint["recorded_status"], endpoint["recorded_body"]
-
-    return replay
+def recorded_answer(endpoint: Endpoint, headers: Mapping[str, str], timeout: float) -> Answer:
+    """The transport that answers with the endpoint's `recorded_status` and `recorded_body`."""
+    if endpoint["recorded_status"] is None:
+        raise TimeoutError(f"No answer within {timeout} seconds")
+    return endpoint["recorded_status"], endpoint["recorded_body"]
 
 
 def call_endpoints(endpoints: DataFrame, transport: Transport) -> DataFrame:
@@ -66,27 +61,27 @@ def call_endpoints(endpoints: DataFrame, transport: Transport) -> DataFrame:
     Gives `fetched_at`, `http_status`, `error`, the `body` of a call without error, and the `detail`
     of one without answer. Every action on the result makes the calls anew, so write it out first.
     """
-    arrow_schema = to_arrow_schema(_RESPONSE_SCHEMA)
-
-    def call(endpoint: dict[str, Any]) -> dict[str, Any]:
-        response = {**endpoint, "fetched_at": datetime.now(UTC)}
-        try:
-            response["http_status"], response["body"] = transport(
-                endpoint, HEADERS, TIMEOUT_SECONDS
-            )
-        except Exception as failure:
-            response["detail"] = repr(failure)
-        return response
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for endpoint in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([call(endpoint)], arrow_schema)
-
     cores = endpoints.sparkSession.sparkContext.defaultParallelism
     error = call_error(F.col("http_status"))
     return (
         endpoints.repartition(cores, "endpoint_id")
-        .mapInArrow(call_all, _RESPONSE_SCHEMA)
+        .mapInArrow(partial(_call_each, transport), _RESPONSE_SCHEMA)
         .withColumns({"error": error, "body": F.when(error.isNull(), F.col("body"))})
     )
+
+
+def _call_each(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each response is handed on by itself, so a task holds one body at a time."""
+    schema = to_arrow_schema(_RESPONSE_SCHEMA)
+    for batch in batches:
+        for endpoint in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([_call(transport, endpoint)], schema)
+
+
+def _call(transport: Transport, endpoint: Endpoint) -> dict[str, Any]:
+    response = {**endpoint, "fetched_at": datetime.now(UTC)}
+    try:
+        response["http_status"], response["body"] = transport(endpoint, HEADERS, TIMEOUT_SECONDS)
+    except Exception as failure:
+        response["detail"] = repr(failure)
+    return response

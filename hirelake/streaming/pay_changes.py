@@ -1,0 +1,112 @@
+"""Alerts for postings whose salary range changes.
+
+The last range of every posting is streaming state. Calling Python once per posting would cost far
+more than the comparison itself, so postings are hashed into shards of a few thousand, and each call
+compares one shard in a few column operations.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hirelake.functions.salary import salary_amount
+from hirelake.operators.listings import with_id
+from hirelake.streaming.combiner import combine_in_tasks
+
+POSTINGS_PER_SHARD = 10_000
+FEWEST_SHARDS = 32
+
+_BOUNDS = ["floor", "ceiling"]
+_EXTREMES = {f"{bound}_{end}": end for bound in _BOUNDS for end in ("min", "max")}
+_RANGE_TYPES = {"id": "string[pyarrow]", "day": "int32", "floor": "float64", "ceiling": "float64"}
+_STATE_SCHEMA = (
+    "shards long, ids array<string>, days array<int>, floors array<double>, ceilings array<double>"
+)
+_CHANGE_SCHEMA = (
+    "feed string, id string, day int, floor double, ceiling double,"
+    " old_floor double, old_ceiling double"
+)
+
+
+def shards_for(postings: int) -> int:
+    """The number of shards for a stream that is expected to see so many postings in its life."""
+    return max(math.ceil(postings / POSTINGS_PER_SHARD), FEWEST_SHARDS)
+
+
+def pay_changes(listings: DataFrame, shards: int) -> DataFrame:
+    """Each day on which a posting's salary range differs from the last one seen for it.
+
+    Whole days must come in order; a day that comes again raises nothing. Rows without both bounds
+    are ignored, and so is a day on which a posting's rows disagree about them.
+
+    Args:
+        listings: A stream.
+        shards: From `shards_for`. The stream fails if it is restarted with another number.
+    """
+    priced = with_id(listings).select(
+        "feed",
+        "id",
+        F.unix_date("run_date").alias("day"),
+        salary_amount(F.col("salary_min")).alias("floor"),
+        salary_amount(F.col("salary_max")).alias("ceiling"),
+    )
+    return (
+        combine_in_tasks(priced.dropna(subset=_BOUNDS), ["feed", "id", "day"], extremes_of=_BOUNDS)
+        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        .groupBy("shard", "feed")
+        .applyInPandasWithState(
+            partial(_compare_shard, shards),
+            _CHANGE_SCHEMA,
+            _STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .select(
+            "feed",
+            "id",
+            F.date_from_unix_date("day").alias("run_date"),
+            F.col("old_floor").alias("old_min"),
+            F.col("old_ceiling").alias("old_max"),
+            F.col("floor").alias("new_min"),
+            F.col("ceiling").alias("new_max"),
+        )
+    )
+
+
+def _compare_shard(
+    shards: int, key: tuple[int, str], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    known, sighted = _recall(state, shards), _agreed_ranges(chunks)
+    replayed = sighted["day"] <= sighted["id"].map(known.set_index("id")["day"])
+    history = pd.concat([known, sighted[~replayed]]).sort_values("day", ignore_index=True)
+    latest = history.drop_duplicates("id", keep="last")
+    state.update((shards, *(latest[name].tolist() for name in _RANGE_TYPES)))
+
+    old = history.groupby("id", sort=False)[_BOUNDS].shift()
+    changed = old["floor"].notna() & (old != history[_BOUNDS]).any(axis="columns")
+    if changed.any():
+        changes = history.join(old.add_prefix("old_"))[changed]
+        yield changes.astype({"id": object}).assign(feed=key[1])
+
+
+def _recall(state: GroupState, shards: int) -> pd.DataFrame:
+    started_with, *columns = state.getOption or (shards, [], [], [], [])
+    if started_with != shards:
+        raise ValueError(f"This stream was started with {started_with} shards, not {shards}")
+    return pd.DataFrame(dict(zip(_RANGE_TYPES, columns, strict=True))).astype(_RANGE_TYPES)
+
+
+def _agreed_ranges(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """The range of each posting and day whose rows agree. Chunks are folded in one at a time."""
+    ends = None
+    for chunk in chunks:
+        rows = pd.concat([ends, chunk.astype({"id": _RANGE_TYPES["id"]})])
+        ends = rows.groupby(["id", "day"], sort=False, as_index=False).agg(_EXTREMES)
+    agree = (ends["floor_min"] == ends["floor_max"]) & (ends["ceiling_min"] == ends["ceiling_max"])
+    ranges = ends[agree].rename(columns={f"{bound}_min": bound for bound in _BOUNDS})
+    return ranges[list(_RANGE_TYPES)].astype(_RANGE_TYPES)

@@ -15,6 +15,7 @@ from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.tables import FeedTables
 from hirelake.streaming import alerts, live_figures
 from hirelake.streaming.ingest import ingest_landed
+from hirelake.streaming.pay_changes import pay_changes, shards_for
 from hirelake.streaming.replay import Replay
 from hirelake.streaming.sinks import AppendSink, FiguresSink
 from hirelake.workspace import new_folder
@@ -48,8 +49,9 @@ def stream_cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pay_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for postings whose salary range has changed."""
-    replay = _replay_staged(FeedTables(spark, data_dir))
-    stream = alerts.pay_changes(_listings(replay, *FEEDS))
+    tables = FeedTables(spark, data_dir)
+    replay = _replay_staged(tables)
+    stream = pay_changes(_listings(replay, *FEEDS), shards_for(tables.listings().count()))
     return replay.into(AppendSink(spark, new_folder(spark, "pay_changes")), stream)
 
 

@@ -1,11 +1,13 @@
 """Playing recorded tables through a streaming job, with a stop and a restart halfway."""
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from statistics import median_low
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import together
 from hirelake.sources.landing import LandingFolder
 from hirelake.streaming.sinks import AppendSink, FiguresSink
 from hirelake.workspace import new_folder
@@ -15,10 +17,11 @@ class Replay[Name]:
     """A new landing folder for each table, which is filled in two parts along a date column."""
 
     def __init__(self, tables: Mapping[Name, DataFrame], day_column: str = "run_date"):
+        self._spark = next(iter(tables.values())).sparkSession
         self._tables = tables
         self._day = F.col(day_column)
         self.landings = {
-            name: LandingFolder(rows.sparkSession, new_folder(rows.sparkSession, "in"), rows.schema)
+            name: LandingFolder(self._spark, new_folder(self._spark, "landing"), rows.schema)
             for name, rows in tables.items()
         }
         for landing in self.landings.values():
@@ -29,18 +32,21 @@ class Replay[Name]:
 
     def run(self, job: Callable[[], object]) -> None:
         """Land the earlier half of the days and run `job`; land all other rows and run it again."""
-        days = {
-            row[0]
-            for rows in self._tables.values()
-            for row in rows.select(self._day).dropna().distinct().collect()
-        }
-        early = self._day <= median_low(days) if days else F.lit(False)
+        day_columns = (rows.select(self._day) for rows in self._tables.values())
+        days = reduce(DataFrame.union, day_columns).dropna().distinct().collect()
+        early = self._day <= median_low(days)[0] if days else F.lit(False)
         for part in (early, ~early | self._day.isNull()):
-            for name, rows in self._tables.items():
-                self.landings[name].land(rows.where(part))
+            self._land(part)
             job()
 
     def into(self, sink: AppendSink | FiguresSink, stream: DataFrame) -> DataFrame:
         """Run a stream over the landing folders, and return what `sink` holds in the end."""
         self.run(lambda: sink.start(stream).awaitTermination())
         return sink.read(stream.schema)
+
+    def _land(self, part: Column) -> None:
+        landings = (
+            partial(self.landings[name].land, rows.where(part))
+            for name, rows in self._tables.items()
+        )
+        together(self._spark, *landings)

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from hirelake.sources import files
 
-# These streams remember ids for ever, which only works with the state off the JVM heap.
 STATE_SETTINGS = {
+    # These streams remember ids for ever, which only works with the state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so old state can just as well go with the next rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -60,7 +62,7 @@ class FiguresSink:
         """Go on from the checkpoint: at an interval like `1 minute`, or over what has landed."""
         files.make_folder(self.spark, self._batches)
         lines = figures.select(F.to_json(F.struct("*")).alias("line"))
-        line_writer = _line_writer(files.full_uri(self.spark, self._batches))
+        line_writer = _LineWriter(files.full_uri(self.spark, self._batches))
         writer = lines.writeStream.outputMode(self.mode).foreach(line_writer)
         return _start(self.spark, writer, self.folder, every)
 
@@ -79,32 +81,31 @@ class FiguresSink:
         return f"{self.folder}/figures"
 
 
-def _line_writer(folder_uri: str):
+class _LineWriter:
     """A `foreach` writer that makes each task's file visible only when it is whole."""
-    arrow_uri = folder_uri.replace("s3a://", "s3://", 1)
 
-    class LineWriter:
-        def open(self, partition_id: int, batch_id: int) -> bool:
-            self.system, root = FileSystem.from_uri(arrow_uri)
-            self.folder = f"{root}/batch={batch_id}"
-            self.draft = f"{self.folder}/.{uuid.uuid4().hex}"
-            self.final = f"{self.folder}/part-{partition_id:05d}.json"
-            self.output = None
-            return True
+    def __init__(self, folder_uri: str):
+        self._root_uri = folder_uri.replace("s3a://", "s3://", 1)
 
-        def process(self, row: Row) -> None:
-            if self.output is None:
-                self.system.create_dir(self.folder)
-                self.output = self.system.open_output_stream(self.draft)
-            self.output.write(f"{row.line}\n".encode())
+    def open(self, partition_id: int, batch_id: int) -> bool:
+        self._system, root = FileSystem.from_uri(self._root_uri)
+        self._folder = f"{root}/batch={batch_id}"
+        self._draft = f"{self._folder}/.{uuid.uuid4().hex}"
+        self._final = f"{self._folder}/part-{partition_id:05d}.json"
+        self._output = None
+        return True
 
-        def close(self, error: Exception | None) -> None:
-            if self.output is not None:
-                self.output.close()
-                if error is None:
-                    self.system.move(self.draft, self.final)
+    def process(self, row: Row) -> None:
+        if self._output is None:
+            self._system.create_dir(self._folder)
+            self._output = self._system.open_output_stream(self._draft)
+        self._output.write(f"{row.line}\n".encode())
 
-    return LineWriter()
+    def close(self, error: Exception | None) -> None:
+        if self._output is not None:
+            self._output.close()
+            if error is None:
+                self._system.move(self._draft, self._final)
 
 
 def _start(
@@ -112,7 +113,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaults(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
