@@ -12,12 +12,35 @@ HIGHEST_PLAUSIBLE = 1_000_000.0
 # A plain cast would also accept `NaN`, `Infinity`, `10d` and hexadecimal.
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# An amount as people write it: `72,000`, `60 000` or `85k`, alone or as a range, with a currency.
+_WRITTEN_AMOUNT = r"(\d{1,3}(?:[, ]\d{3})+|\d+(?:\.\d+)?k?)"
+_CURRENCY = "[$€£]"
+_WRITTEN_RANGE = (
+    rf"\A{_CURRENCY}? ?{_WRITTEN_AMOUNT}(?: ?- ?{_CURRENCY}?{_WRITTEN_AMOUNT})? ?{_CURRENCY}?\z"
+)
+
 
 def salary_amount(text: Column) -> Column:
     """A decimal number with optional sign, exponent and outer spaces; else null."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def written_range(text: Column) -> Column:
+    """A lenient reading of a salary as `low`, `high` and `currency`; null for any other text."""
+    folded = F.lower(F.trim(text))
+
+    def amount(group: int) -> Column:
+        digits = F.translate(F.regexp_extract(folded, _WRITTEN_RANGE, group), ", ", "")
+        return F.replace(digits, F.lit("k"), F.lit("e3")).try_cast("double")
+
+    reading = F.struct(
+        amount(1).alias("low"),
+        F.coalesce(amount(2), amount(1)).alias("high"),
+        F.regexp_substr(text, F.lit(_CURRENCY)).alias("currency"),
+    )
+    return F.when(folded.rlike(_WRITTEN_RANGE), reading)
+
+
 def midpoint(floor: Column, ceiling: Column) -> Column:
     """Null if either bound is. Zeros and inverted ranges are taken as they come."""
     return (floor + ceiling) / 2

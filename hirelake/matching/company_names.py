@@ -17,8 +17,8 @@ SHORTEST_WITH_TYPOS = 8
 def company_name_groups(postings: DataFrame) -> DataFrame:
     """Each company name with the `main_name`, the most used spelling, of its group.
 
-    Names are linked if they differ only in case and spacing, or by one inserted, deleted or replaced
-    character. A group is all names connected through any number of links.
+    Names are linked if they differ only in case and spacing, or by one inserted, deleted or
+    replaced character. A group is all names connected through any number of links.
     """
     named = postings.where(F.col("company").isNotNull())
     companies = materialize(

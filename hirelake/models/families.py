@@ -6,14 +6,13 @@ described by the tags it attracts, and those profiles are clustered. A posting t
 that its words, and to a lesser degree its own tags, point to most.
 """
 
-import json
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.arrays import array_literal, dot
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import words
 from hirelake.models.holdout import tokens
@@ -34,6 +33,8 @@ ASSUMED_POSTINGS = 20
 # More clusters are sought than there are families, and those that point the same way are merged.
 MAX_FAMILIES = 32
 SAME_FAMILY_COSINE = 0.45
+# A family with less than this share of the evidence is a chance meeting of rare words and tags.
+LEAST_FAMILY_SHARE = 0.01
 TAGS_IN_NAME = 3
 UNCLASSIFIED = "unclassified"
 
@@ -44,10 +45,8 @@ def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES)
     Family 0 is for postings whose title and tags point to none.
     """
     role_words = F.array_except(words(F.col("job_title")), F.lit(SENIORITY_WORDS))
-    described = materialize(
-        spread(postings).select("id", role_words.alias("words"), posting_tags().alias("tags")),
-        "described",
-    )
+    description = (role_words.alias("words"), posting_tags().alias("tags"))
+    described = materialize(spread(postings).select("id", *description), "described")
     tagged = described.where(F.size("tags") > 0)
     tag_counts = dict(_commonest(tagged, "tags", MODEL_TAGS).collect())
     tags = list(tag_counts)
@@ -59,11 +58,12 @@ def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES)
         )
 
     names = [", ".join(tags[i] for i in np.argsort(-centre)[:TAGS_IN_NAME]) for centre in centres]
+    cues = tokens(word=F.col("words"), tag=F.col("tags"))
     scores = F.array(*(F.sum(F.col("leaning")[family]) for family in range(len(centres))))
     best = F.array_max("scores")
     family_id = F.when(best > 0, F.array_position("scores", best).cast("int")).otherwise(0)
     return (
-        described.select("id", F.explode_outer(_cues("words", "tags")).alias("cue"))
+        described.select("id", F.explode_outer(cues).alias("cue"))
         .join(F.broadcast(_leanings(profiles, tags, centres)), "cue", "left")
         .groupBy("id")
         .agg(scores.alias("scores"))
@@ -80,8 +80,8 @@ def _commonest(described: DataFrame, column: str, count: int) -> DataFrame:
 def _word_profiles(tagged: DataFrame, tag_counts: dict[str, int]) -> DataFrame:
     """Per word, how much more often than usual its postings carry each tag, in standard units."""
     model_words = _commonest(tagged, "words", MODEL_WORDS).toDF("word", "postings")
-    model_tags = _constant(list(tag_counts), "array<string>")
-    usual_rates = _constant(list(np.array([*tag_counts.values()]) / tagged.count()), "array<double>")
+    model_tags = array_literal(tag_counts, "string")
+    usual_rates = array_literal(np.array([*tag_counts.values()]) / tagged.count(), "double")
     postings = F.col("postings")
 
     def excess(tag: Column, rate: Column) -> Column:
@@ -98,7 +98,7 @@ def _word_profiles(tagged: DataFrame, tag_counts: dict[str, int]) -> DataFrame:
         .groupBy("word", postings)
         .agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("tag_counts"))
         .select("word", postings, F.zip_with(model_tags, usual_rates, excess).alias("profile"))
-        .withColumn("weight", F.sqrt(postings) * _dot(F.col("profile"), F.col("profile")))
+        .withColumn("weight", F.sqrt(postings) * dot(F.col("profile"), F.col("profile")))
     )
 
 
@@ -107,7 +107,8 @@ def _family_centres(profiles: DataFrame, max_families: int) -> list[np.ndarray]:
     telling = profiles.where(F.col("weight") > 0).withColumn("features", array_to_vector("profile"))
     if telling.isEmpty():
         return []
-    model = KMeans(k=max_families, distanceMeasure="cosine", weightCol="weight", seed=0).fit(telling)
+    k_means = KMeans(k=max_families, distanceMeasure="cosine", weightCol="weight", seed=0)
+    model = k_means.fit(telling)
     weights = dict(model.transform(telling).groupBy("prediction").sum("weight").collect())
     clusters = model.clusterCenters()
 
@@ -119,38 +120,24 @@ def _family_centres(profiles: DataFrame, max_families: int) -> list[np.ndarray]:
             families[np.argmax(likeness)] += pull
         else:
             families.append(pull)
-    return [_unit(family) for family in families]
+    least_weight = LEAST_FAMILY_SHARE * sum(map(np.linalg.norm, families))
+    return [_unit(family) for family in families if np.linalg.norm(family) >= least_weight]
 
 
 def _leanings(profiles: DataFrame, tags: list[str], centres: list[np.ndarray]) -> DataFrame:
     """How far each word and each tag of the model points towards each family."""
     matrix = np.array(centres)
-    towards = _constant(matrix.tolist(), "array<array<double>>")
+    towards = array_literal(matrix.tolist(), "array<double>")
     of_words = profiles.select(
         F.explode(tokens(word=F.array("word"))).alias("cue"),
-        F.transform(towards, lambda centre: _dot(centre, F.col("profile"))).alias("leaning"),
+        F.transform(towards, lambda centre: dot(centre, F.col("profile"))).alias("leaning"),
     )
     by_tag = F.map_from_arrays(
-        tokens(tag=_constant(tags, "array<string>")),
-        _constant(matrix.T.tolist(), "array<array<double>>"),
+        tokens(tag=array_literal(tags, "string")), array_literal(matrix.T.tolist(), "array<double>")
     )
     of_tags = profiles.sparkSession.tvf.explode(by_tag).toDF("cue", "leaning")
     return of_words.unionByName(of_tags)
 
 
-def _cues(words_column: str, tags_column: str) -> Column:
-    return tokens(word=F.col(words_column), tag=F.col(tags_column))
-
-
-def _constant(value: list, type_name: str) -> Column:
-    """A long array as one literal; `F.lit` would make a call into the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(value)), type_name)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _unit(vector: np.ndarray) -> np.ndarray:
     return vector / np.linalg.norm(vector)

@@ -1,4 +1,4 @@
-"""What the predictive models share: a split by date, their inputs, and a report of their quality."""
+"""What the predictive models share: a split by date, their inputs, and a quality report."""
 
 import logging
 from datetime import date
@@ -11,7 +11,9 @@ from hirelake.workspace import save_table
 log = logging.getLogger(__name__)
 
 
-def split_by_date(postings: DataFrame, labelled: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def split_by_date(
+    postings: DataFrame, labelled: Column, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     """The labelled postings from before `cutoff` to learn from, and all others to predict.
 
     Among the others, those with a label are marked `held_out`. They are the more recent ones, so

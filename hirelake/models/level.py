@@ -70,7 +70,7 @@ def level_inputs(postings: DataFrame) -> DataFrame:
 
 
 def suggest_level(inputs: DataFrame, folder: str) -> DataFrame:
-    """Add `predicted_level` and `confidence` to `level_inputs`, from the model saved in `folder`."""
+    """Add `predicted_level` and `confidence` to `level_inputs`, from the model in `folder`."""
     scored = PipelineModel.load(f"{folder}/model").transform(inputs)
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 

@@ -2,8 +2,8 @@
 
 The logarithm of pay is modelled as a title effect plus a company effect. A ridge penalty pulls the
 effects of companies with few postings towards zero; titles have none. For given company effects the
-best title effects are plain means, which leaves a linear system in the companies alone. It is solved
-by conjugate gradients over tables, as there may be more titles and companies than one machine holds.
+best title effects are plain means, which leaves a linear system in the companies alone. It is
+solved by conjugate gradients over tables, as titles and companies may outgrow any one machine.
 """
 
 from collections.abc import Callable

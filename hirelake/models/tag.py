@@ -1,8 +1,8 @@
 """Suggesting a tag from a job title, with a decision list (Yarowsky, 1994).
 
 Every word and pair of words in a title is a cue. A cue's rule names the tag that its postings carry
-most often, and a title follows the most reliable rule among its cues. The model is a table, so there
-is no limit on the number of cues or tags.
+most often, and a title follows the most reliable rule among its cues. The model is a table, so
+there is no limit on the number of cues or tags.
 """
 
 from datetime import date

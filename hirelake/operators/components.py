@@ -15,7 +15,7 @@ ENDS = ("source", "target")
 
 
 def star_edges(pairs: DataFrame, node: str, via: str) -> DataFrame:
-    """Edges that connect all nodes sharing a value of `via`: from each to the least, not all pairs."""
+    """Edges that connect the nodes sharing a value of `via`: each to the least, not all pairs."""
     hubs = (
         pairs.groupBy(via)
         .agg(F.min(node).alias("target"), F.count(node).alias("nodes"))

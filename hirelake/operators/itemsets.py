@@ -34,7 +34,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
         candidates = branches.select("basket", "weight", "prefix", F.explode("items").alias("item"))
         counts = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("support"))
         frequent = materialize(counts.where(F.col("support") >= min_support), "itemsets")
-        found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("itemset"), "support"))
+        itemset = F.array_append("prefix", F.col("item"))
+        found.append(frequent.select(itemset.alias("itemset"), "support"))
         if size < max_size:
             kept = lookup(candidates, frequent, ["prefix", "item"], "left_semi")
             branches = _grow(kept)

@@ -16,14 +16,10 @@ def most_jobs_first(label: str) -> list[Column]:
     return [F.desc("job_count"), F.asc_nulls_last(label)]
 
 
-def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows of a finished report from 1, as `place`. This takes a single task."""
-    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
-
-
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows with their `place`. Each task passes on only its own best."""
-    return with_place(rows.orderBy(*order).limit(count), order).orderBy("place")
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return rows.orderBy(*order).limit(count).select(place, "*").orderBy("place")
 
 
 def top_per_group(

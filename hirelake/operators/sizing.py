@@ -1,7 +1,5 @@
 """How large a table is, and the choices that hang on that."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.workspace import materialize

@@ -72,7 +72,8 @@ def _decode(
 ) -> DataFrame:
     """Parse every body once, for the quarantine and the snapshots to share."""
     wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
-    decoded = union_feeds(lambda feed: decode_payloads(payloads[feed].where(wanted), feed), payloads)
+    chosen = {feed: rows.where(wanted) for feed, rows in payloads.items()}
+    decoded = union_feeds(lambda feed: decode_payloads(chosen[feed], feed), chosen)
     return materialize(once_per_payload(decoded), "decoded")
 
 

@@ -39,7 +39,7 @@ def upsert_latest(listings: DataFrame, store: ParquetStore) -> DataFrame:
 
 
 def repair_derived(store: ParquetStore) -> DataFrame:
-    """Recompute level, remote flag and midpoint. Returns old and new values of the rows it fixed."""
+    """Recompute level, remote flag and midpoint. Returns the fixed rows' old and new values."""
     fresh = derived_columns(F.lower("job_title"), F.lower("location"))
     derived = F.struct(*fresh)
     repaired = materialize(

@@ -10,7 +10,6 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.feeds import ARRAY, ENVELOPE, Feed
 from hirelake.operators.constraints import column_profile, offending_rows
@@ -128,6 +127,12 @@ def run_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_one_table(reports)
 
 
+def set_aside_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that a load of both feeds would set aside, each with its reason."""
+    tables = FeedTables(spark, data_dir)
+    return load.plan_load(tables.listings(), tables.postings().select("id")).set_aside
+
+
 def load_days_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily loads under the strict key. Gives the outcome of each."""
     tables = FeedTables(spark, data_dir)
@@ -160,8 +165,7 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     `DatabaseStore` the address of a shared one.
     """
     tables = FeedTables(spark, data_dir)
-    url = f"jdbc:derby:memory:{unique_name('hirelake')};create=true"
-    store = DatabaseStore(spark, url, "jobs.postings")
+    store = DatabaseStore.embedded(spark, "jobs.postings")
     store.create()
     store.append_unseen(tables.postings())
     load.load_listings(tables.listings(), store, _new_rejects(spark))

@@ -7,13 +7,13 @@ from hirelake.feeds import load_turn
 from hirelake.operators.listings import PER_FEED_ID, snapshot_calendar, with_id
 from hirelake.operators.normalize import normalize
 from hirelake.operators.sightings import earliest_listings, with_settled
-from hirelake.schema import CONTENT_FIELDS, FEED_DAY
+from hirelake.schema import FEED_DAY
 
 
 def version_history(listings: DataFrame) -> DataFrame:
     """Each version of each posting, from the day it was first listed until the next version was."""
     in_order = Window.partitionBy(*PER_FEED_ID).orderBy("turn")
-    content = F.struct(*CONTENT_FIELDS)
+    content = F.col("content")
     return (
         with_settled(with_id(listings), PER_FEED_ID, load_turn())
         .where("settled")
@@ -25,7 +25,7 @@ def version_history(listings: DataFrame) -> DataFrame:
             F.row_number().over(in_order).alias("version"),
             F.col("run_date").alias("valid_from"),
             F.lead("run_date").over(in_order).alias("valid_to"),
-            *CONTENT_FIELDS,
+            "content.*",
         )
     )
 
@@ -55,6 +55,33 @@ def listing_spells(listings: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market(listings: DataFrame) -> DataFrame:
+    """Per feed, the `surviving_share` of postings that stay listed for more than `days_listed`.
+
+    This is the Kaplan-Meier estimate. A posting that is still listed is `at_risk` up to its age so
+    far, but not `delisted`. Those in a feed's first snapshot are of unknown age, and are left out.
+    """
+    feed, seen = Window.partitionBy("feed"), F.col("run_date")
+    longest_first = feed.orderBy(F.desc("days_listed"))
+    surviving = F.product(1 - F.col("delisted") / F.col("at_risk"))
+    return (
+        with_id(listings)
+        .join(F.broadcast(snapshot_calendar(listings)), list(FEED_DAY))
+        .groupBy(*PER_FEED_ID)
+        .agg(
+            (F.datediff(F.max(seen), F.min(seen)) + 1).alias("days_listed"),
+            F.min("snapshot").alias("first_snapshot"),
+            F.bool_or("is_latest").alias("still_listed"),
+        )
+        .where(F.col("first_snapshot") > 1)
+        .groupBy("feed", "days_listed")
+        .agg(F.count("*").alias("postings"), F.count_if(~F.col("still_listed")).alias("delisted"))
+        .withColumn("at_risk", F.sum("postings").over(longest_first))
+        .withColumn("surviving_share", surviving.over(feed.orderBy("days_listed")))
+        .select("feed", "days_listed", "at_risk", "delisted", "surviving_share")
+    )
+
+
 def arrival_lag(listings: DataFrame) -> DataFrame:
     """Per feed, the distribution of the days from a posting's date to its first snapshot."""
     lag = F.col("lag_days")

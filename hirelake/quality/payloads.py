@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed, by_feed, union_feeds
@@ -10,10 +10,12 @@ from hirelake.functions.json_text import last_entries
 from hirelake.operators.decode import (
     call_error,
     classify_payloads,
+    decode_payloads,
     describe_payloads,
     is_bad,
     once_per_payload,
 )
+from hirelake.operators.listings import with_stored
 from hirelake.operators.ordered import with_running_total
 from hirelake.operators.skew import lookup
 from hirelake.schema import FEED_DAY
@@ -78,3 +80,38 @@ def endpoint_outages(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
         "failed_calls",
         "recovered_at",
     )
+
+
+def endpoint_yield(
+    payloads: Mapping[Feed, DataFrame], endpoints: DataFrame, stored_ids: DataFrame
+) -> DataFrame:
+    """What each listed endpoint has brought in, to show which are worth calling.
+
+    Of its `distinct_ids`, `new_ids` are not stored. Of those, `exclusive_ids` came from no other
+    endpoint, so they are what dropping this one would have lost.
+    """
+    decoded = union_feeds(lambda feed: decode_payloads(payloads[feed], feed), payloads)
+    calls = materialize(
+        once_per_payload(decoded.withColumn("ids", F.col("records.id")).drop("records", "body")),
+        "delivered_ids",
+    )
+    per_call = calls.groupBy("endpoint_id").agg(
+        F.count("*").alias("calls"),
+        F.count_if(is_bad()).alias("bad_calls"),
+        F.sum("record_count").alias("records"),
+    )
+    delivered = calls.select("endpoint_id", F.explode("ids").alias("id")).where(F.col("id") != "")
+    new = ~F.col("stored")
+    per_id = (
+        with_stored(delivered.distinct(), stored_ids)
+        # An id has one row per endpoint by now, so the list of endpoints bounds the window.
+        .withColumn("sources", F.count("*").over(Window.partitionBy("id")))
+        .groupBy("endpoint_id")
+        .agg(
+            F.count("*").alias("distinct_ids"),
+            F.count_if(new).alias("new_ids"),
+            F.count_if(new & (F.col("sources") == 1)).alias("exclusive_ids"),
+        )
+    )
+    figures = per_call.join(per_id, "endpoint_id", "left")
+    return endpoints.join(figures, "endpoint_id", "left").fillna(0)

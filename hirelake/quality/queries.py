@@ -25,6 +25,13 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.endpoint_outages(tables.calls(), tables.endpoints())
 
 
+def endpoint_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each endpoint brings in, and how much of it no other one does."""
+    tables = FeedTables(spark, data_dir)
+    stored_ids = tables.postings().select("id")
+    return payloads.endpoint_yield(tables.payloads_by_feed(), tables.endpoints(), stored_ids)
+
+
 def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of both feeds, with the days that have no snapshot marked."""
     return snapshots.missing_snapshots(FeedTables(spark, data_dir).listings())
@@ -35,6 +42,11 @@ def snapshot_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.field_quality(FeedTables(spark, data_dir).listings())
 
 
+def unreadable_salary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary texts that cleaning loses, with a lenient reading of each."""
+    return snapshots.unreadable_salaries(FeedTables(spark, data_dir).listings())
+
+
 def snapshot_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot compared with the feed's previous one."""
     return snapshots.day_diff(FeedTables(spark, data_dir).listings())
@@ -56,6 +68,11 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.listing_spells(FeedTables(spark, data_dir).listings())
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed's postings that are still listed after so many days."""
+    return history.time_on_market(FeedTables(spark, data_dir).listings())
+
+
 def posting_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late postings reach each feed."""
     return history.arrival_lag(FeedTables(spark, data_dir).listings())

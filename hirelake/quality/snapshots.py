@@ -11,6 +11,7 @@ from hirelake.functions.labels import (
     seniority_level,
     whole_word_level,
 )
+from hirelake.functions.salary import salary_amount, written_range
 from hirelake.operators.listings import snapshot_calendar, with_id
 from hirelake.operators.normalize import normalize
 from hirelake.schema import FEED_DAY, LISTING_FIELDS
@@ -20,7 +21,7 @@ SNAPSHOTS_PER_BLOCK = WORD_BITS
 
 
 def missing_snapshots(listings: DataFrame) -> DataFrame:
-    """Each feed and day from the first staged day to the last: its rows, and the latest with any."""
+    """Each feed and day of the staged period: its rows, and the latest day that had any."""
     counts = listings.groupBy(*FEED_DAY).count()
     calendar = (
         counts.agg(F.sequence(F.min("run_date"), F.max("run_date")).alias("days"))
@@ -65,6 +66,19 @@ def field_quality(listings: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_salaries(listings: DataFrame) -> DataFrame:
+    """Each salary text that cleaning turns into null: how often it comes, and what it may mean."""
+    text = F.col("salary_text")
+    return (
+        listings.select(F.explode(F.array("salary_min", "salary_max")).alias("salary_text"))
+        .where(text.isNotNull() & salary_amount(text).isNull())
+        .groupBy(text)
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("reading", written_range(text))
+        .select(text, "occurrences", "reading.*")
+    )
+
+
 def day_diff(listings: DataFrame) -> DataFrame:
     """Per snapshot: the ids added, removed, changed and unchanged since the feed's previous one.
 

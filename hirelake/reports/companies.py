@@ -25,7 +25,7 @@ def top_companies_by_level(postings: DataFrame, count: int = TOP_COMPANIES) -> D
 
 
 def company_hiring_profile(postings: DataFrame) -> DataFrame:
-    """Per company: volume, distinct titles, hiring period, usual level, remote share, median pay."""
+    """Per company: volume, titles, hiring period, usual level, remote share and median pay."""
     named = postings.where(F.col("company").isNotNull())
     per_level = named.groupBy("company", "level").agg(
         F.count("*").alias("jobs"),
@@ -59,7 +59,7 @@ def company_hiring_profile(postings: DataFrame) -> DataFrame:
 
 
 def repost_pay_changes(postings: DataFrame) -> DataFrame:
-    """For each repost of a vacancy: the days since its previous posting, and the ratio of their pay.
+    """For each repost of a vacancy: the days since its previous posting, and their pay ratio.
 
     Postings advertise one vacancy if company, title and location are the same.
     """

@@ -7,16 +7,15 @@ does not show, and reads only the columns behind the rest.
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.concurrency import together
 from hirelake.functions.labels import CHARTED_LEVELS, level_rank
-from hirelake.operators.ranking import count_jobs, most_jobs_first, top, with_place
+from hirelake.operators.ranking import count_jobs, most_jobs_first, top
 from hirelake.workspace import materialize, save_table
 
 TOP_COMPANIES = 5
-LEVEL_ORDER = ("level_rank", "level")
 
 
 def level_figures(postings: DataFrame) -> DataFrame:
@@ -75,19 +74,19 @@ def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
         "company": "label",
         "salary_min": "lowest_salary",
         "salary_max": "lowest_salary",
+        "level_rank": "rank",
+        "place": "rank",
     }
-
-    def in_common_form(name: str, report: DataFrame) -> DataFrame:
-        placed = report if "place" in report.columns else with_place(report, LEVEL_ORDER)
-        return placed.withColumnsRenamed(common_names).withColumn("report", F.lit(name))
-
-    rows = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (in_common_form(name, report) for name, report in reports.items()),
+    labelled = (
+        report.withColumnsRenamed(common_names).withColumn("report", F.lit(name))
+        for name, report in reports.items()
     )
-    return rows.select("report", "place", "label", "job_count", "lowest_salary", "average_salary")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    place = F.row_number().over(Window.partitionBy("report").orderBy("rank", "label"))
+    figures = ("job_count", "lowest_salary", "average_salary")
+    return rows.select("report", place.alias("place"), "label", *figures)
 
 
 def _in_level_order(figures: DataFrame, *columns: str) -> DataFrame:
     rank = level_rank(F.col("level")).alias("level_rank")
-    return figures.select("level", *columns, rank).orderBy(*LEVEL_ORDER)
+    return figures.select("level", *columns, rank).orderBy("level_rank", "level")

@@ -50,6 +50,11 @@ def postings_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.postings_by_location(FeedTables(spark, data_dir).postings())
 
 
+def remote_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remote postings pay compared with others of the same title, per level."""
+    return salaries.remote_pay_gap(FeedTables(spark, data_dir).postings())
+
+
 def monthly_postings_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of each level."""
     return trends.monthly_postings_by_level(FeedTables(spark, data_dir).postings())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.labels import is_remote
-from hirelake.functions.salary import is_finite, is_paid, paid_salary
+from hirelake.functions.salary import is_finite, is_paid, is_plausible, paid_salary
 from hirelake.functions.text import empty_to_null
 from hirelake.operators.percentiles import exact_percentiles
 from hirelake.operators.skew import lookup
@@ -76,3 +76,32 @@ def postings_by_location(postings: DataFrame) -> DataFrame:
         "remote_count",
         "median_salary",
     )
+
+
+def remote_pay_gap(postings: DataFrame) -> DataFrame:
+    """Per level, the `pay_ratio` of remote to other postings with the same title.
+
+    Only titles with plausible salaries of both kinds count. The ratio is that of a regression of
+    log pay on the remote flag with one effect per title, so the mix of jobs does not distort it.
+    """
+    salary = F.col("average_salary")
+    log_pay, remote, other = F.log(salary), F.col("remote_count"), F.col("other_count")
+    gap = F.avg(F.when(is_remote(), log_pay)) - F.avg(F.when(~is_remote(), log_pay))
+    weight = remote / (remote + other) * other
+    return (
+        postings.where(is_plausible(salary) & F.col("job_title").isNotNull())
+        .groupBy("level", "job_title")
+        .agg(
+            F.count_if(is_remote()).alias("remote_count"),
+            F.count_if(~is_remote()).alias("other_count"),
+            gap.alias("gap"),
+        )
+        .where(F.col("gap").isNotNull())
+        .groupBy("level")
+        .agg(
+            F.count("*").alias("title_count"),
+            F.sum(remote).alias("remote_count"),
+            F.sum(other).alias("other_count"),
+            F.exp(F.sum(weight * F.col("gap")) / F.sum(weight)).alias("pay_ratio"),
+        )
+    )

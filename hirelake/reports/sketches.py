@@ -20,7 +20,7 @@ FLOODING_ERROR = 0.0003
 
 
 def save_daily_sketches(listings: DataFrame, folder: str) -> DataFrame:
-    """Save sketches of each feed day's ids and companies. Returns those of all days saved so far."""
+    """Save sketches of each feed day's ids and companies. Returns those of all saved days."""
     sketches = listings.groupBy(*FEED_DAY).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("id", DISTINCT_PRECISION).alias("ids"),

@@ -21,7 +21,8 @@ FREQUENT_ONE_IN = 1000
 def salary_by_industry_tag(postings: DataFrame) -> DataFrame:
     """Per tag: postings, distinct companies, postings that state pay, and their mean pay."""
     return (
-        postings.select(F.explode(posting_tags()).alias("tag"), "company", paid_salary().alias("pay"))
+        postings.withColumn("pay", paid_salary())
+        .withColumn("tag", F.explode(posting_tags()))
         .groupBy("tag")
         .agg(
             F.count("*").alias("job_count"),

@@ -14,7 +14,7 @@ def dated(postings: DataFrame) -> DataFrame:
 
 
 def monthly_postings_by_level(postings: DataFrame) -> DataFrame:
-    """Per month and level: postings, their change on the month before, remote share and mean pay."""
+    """Per month and level: postings, change on the month before, remote share and mean pay."""
     monthly = (
         dated(postings)
         .groupBy(F.trunc("date_posted", "month").alias("month_start"), "level")

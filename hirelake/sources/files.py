@@ -23,8 +23,14 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme, host and working folder that Spark would assume for it."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and host that Spark would assume for it."""
+    """The `qualified` path with special characters escaped, as other libraries expect it."""
     system, target = _resolve(spark, path)
     return system.makeQualified(target).toUri().toASCIIString()
 

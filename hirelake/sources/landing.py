@@ -1,5 +1,6 @@
 """Folders into which rows land as Parquet files, to be read in batch or as a stream."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,24 @@ class LandingFolder:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def create(self) -> None:
         """Make the folder if it is absent, so that it can be read before anything has landed."""
         files.make_folder(self.spark, self.path)
 
     def land(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
+        writer = rows.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_by)
+        writer.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self._read_schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self._read_schema)
         return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(self.path)
+
+    @property
+    def _read_schema(self) -> StructType:
+        """Partition columns go last, where Spark would move them once the first rows land."""
+        return StructType(sorted(self.schema, key=lambda field: field.name in self.partition_by))

@@ -77,7 +77,9 @@ class ParquetStore(PostingStore):
 
     def compact(self) -> None:
         """Rewrite the store with one file per bucket; every append has added another."""
-        self._rewrite(self._in_buckets(self.read()))
+        # Ids are unique, so this drops nothing. It makes one task read each bucket, where Spark
+        # would optimize a repartition away.
+        self._rewrite(self.read().dropDuplicates(["id"]))
 
     def _write(self, postings: DataFrame) -> None:
         self._in_buckets(postings).write.insertInto(self.name)
@@ -99,7 +101,7 @@ class ParquetStore(PostingStore):
         self._mark_complete(version)
 
     def _in_buckets(self, postings: DataFrame) -> DataFrame:
-        """One task and so one file per bucket. Rows read from the store need no shuffle for it."""
+        """Keep a task from writing to every bucket. Rows of the store need no shuffle for it."""
         return postings.repartition(self._bucket_count(), "id")
 
     def _define_table(self, name: str, version: _Version) -> None:

@@ -1,7 +1,7 @@
 """Pre-aggregation for streams.
 
 Streaming deduplication and custom state shuffle every input row to the task of its key, so one busy
-key would swamp one task. This step goes before them and does what partial aggregation does in batch.
+key would swamp one task. This step goes before them, as partial aggregation does in batch.
 """
 
 from collections.abc import Iterator, Sequence

@@ -45,9 +45,9 @@ class AppendSink:
 class FiguresSink:
     """Running aggregates, published as JSON lines in a new folder after every micro-batch.
 
-    Spark's file sink only takes rows that are final, and an aggregate that waits for late rows never
-    is. Here the executors write each batch's figures, and a reader takes the latest for each key. A
-    batch that is run again writes the same files.
+    Spark's file sink only takes rows that are final, and an aggregate that waits for late rows
+    never is. Here the executors write each batch's figures, and a reader takes the latest for each
+    key. A batch that is run again writes the same files.
 
     Attributes:
         mode: `update` publishes the rows that changed, `complete` all rows.
