@@ -55,7 +55,7 @@ COMPANIES = [
     "🚀 Labs",
 ]
 LOCATIONS = [None, "", " ", "Remote", "REMOTE ", "Not remote", "Österreich"]
-TAGS = ["Data", "SQL", " sql ", "R&D", "Sales &amp; Ops", "C[++]", "Women's Health", "a,b", "", None]
+TAGS = ["Data", "SQL", " sql ", "R&D", "Sales &amp; Ops", "C[++]", "Men's Health", "a,b", "", None]
 SALARIES = [None, "", "0", "50000", "50000.0", " 85e3 ", "-5", "+.5", "72,000", "NaN", "10d", "\t9"]
 AMOUNTS = [None, 0.0, -5.0, 12.5, 10_000.0, 50_000.0, 50_000.0, 62_500.5, 250_000.0, 9e6]
 BROKEN_BODIES = [

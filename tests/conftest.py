@@ -7,8 +7,10 @@ from hirelake.session import build_session
 from hirelake.sources.parquet_store import ParquetStore
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
+from hirelake.sources.tables import FeedTables
 from hirelake.workspace import unique_name
-from tests.support import session_settings
+from tests.awkward_tables import awkward_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +19,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "hirelake-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -36,23 +40,36 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture
+def awkward(spark, awkward_folder) -> FeedTables:
+    return FeedTables(spark, awkward_folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts by size, no merged tasks."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
-def store(spark, tmp_path) -> ParquetStore:
-    created = ParquetStore(spark, unique_name("postings"), str(tmp_path / "store"), buckets=4)
-    created.create()
-    return created
+def new_store(spark, tmp_path):
+    def create() -> ParquetStore:
+        name = unique_name("postings")
+        created = ParquetStore(spark, name, str(tmp_path / name), buckets=4)
+        created.create()
+        return created
+
+    return create
+
+
+@pytest.fixture
+def store(new_store) -> ParquetStore:
+    return new_store()
 
 
 @pytest.fixture

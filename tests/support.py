@@ -2,17 +2,18 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time, timedelta
-from importlib import import_module
-from inspect import getmembers, isfunction
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,16 +29,12 @@ TABLE_SCHEMAS = {
     "stored_postings": POSTING_SCHEMA,
 }
 
-
-def all_queries() -> list:
-    packages = ("plans", "quality", "reports", "matching", "models", "streaming")
-    modules = [import_module(f"hirelake.{package}.queries") for package in packages]
-    return [
-        function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+# Settings that make small inputs take the paths of large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def day(number: int) -> date:
@@ -135,7 +132,24 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its largest partition has."""
+    sizes = Counter(rows_of(result.select("*", F.spark_partition_id().alias("task")), "task"))
+    return max(sizes.values()) / sizes.total()
+
+
+def groups_of[Node](nodes: Iterable[Node], linked: Callable[[Node, Node], bool]) -> list[set[Node]]:
+    """Connected components by comparing every pair."""
+    groups = []
+    for node in nodes:
+        touched = [group for group in groups if any(linked(node, other) for other in group)]
+        groups = [group for group in groups if group not in touched] + [{node}.union(*touched)]
+    return groups
 
 
 @contextmanager
