@@ -20,7 +20,6 @@ from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import publish_dashboard
 from hirelake.schema import ENDPOINT_SCHEMA
 from hirelake.session import build_session
-from hirelake.sources import files
 from hirelake.sources.database_store import DatabaseStore
 from hirelake.sources.http import http_get
 from hirelake.sources.ledger import Ledger
@@ -59,7 +58,7 @@ class Job:
 
     @property
     def lake(self) -> Lake:
-        return Lake(self.spark, files.qualified(self.spark, self.options.root))
+        return Lake(self.spark, self.options.root)
 
     @property
     def feeds(self) -> list[Feed]:

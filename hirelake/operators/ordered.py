@@ -1,8 +1,8 @@
-"""Window calculations over groups that are too large for one task.
+"""Window calculations over groups that may be too large for one task.
 
-A plain window sends each group to a single task. Here the rows are first cut into slices of even
-size along (group, order), so a large group is shared among many slices. The window runs within a
-slice, and what it needs from the group's other slices is handed over as one summary row each.
+A plain window sends each group to a single task. Here a hot group is first cut into slices of even
+size along its order. The window runs within a slice, and what it needs from the group's other
+slices is handed over as one summary row each. Any other group is a single slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.skew import hot_key_condition
 from hirelake.workspace import materialize
 
-_HELPERS = ("group", "slice", "before_slice", "after_slice")
+_CONTEXT = ("slice", "before_slice", "after_slice")
 
 
 def with_running_total(
@@ -23,7 +24,7 @@ def with_running_total(
     `order` must be unique within a group, and `value` a whole number that is never null.
     """
     sliced = _slices_with_context(rows, keys, order, F.col(value), F.sum)
-    in_slice = Window.partitionBy("group", "slice").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = F.zeroifnull("before_slice"), F.zeroifnull("after_slice")
@@ -31,7 +32,7 @@ def with_running_total(
         "total_before": before + F.zeroifnull(F.sum(value).over(earlier)),
         "group_total": before + F.sum(value).over(whole) + after,
     }
-    return sliced.withColumns(totals).select("group.*", "*").drop(*_HELPERS)
+    return sliced.withColumns(totals).drop(*_CONTEXT)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,9 +43,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [name for name in rows.columns if name not in (*keys, *order)]
     row = F.struct(*order, *others)
     sliced = _slices_with_context(rows, keys, order, row, F.max)
-    in_slice = Window.partitionBy("group", "slice").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     previous = F.coalesce(F.lag(row).over(in_slice), "before_slice")
-    return sliced.withColumn("previous", previous).select("group.*", "*").drop(*_HELPERS)
+    return sliced.withColumn("previous", previous).drop(*_CONTEXT)
 
 
 def _slices_with_context(
@@ -54,34 +55,27 @@ def _slices_with_context(
     value: Column,
     combine: Callable[[Column], Column],
 ) -> DataFrame:
-    """`rows` in slices, with `value` combined over the group's rows in earlier and later slices.
+    """Add each row's `slice`, and `value` combined over its group's earlier and later slices."""
+    nothing = F.when(F.lit(False), value)
+    unsliced = rows.withColumns(dict(zip(_CONTEXT, (F.lit(0), nothing, nothing), strict=True)))
+    hot = hot_key_condition(rows, keys)
+    if hot is None:
+        return unsliced
 
-    The keys travel as the struct `group`, in which nulls compare as equal. Slice limits differ from
-    one evaluation to the next, so the slices are written once and every later step reads those.
-    """
-    grouped = rows.withColumn("group", F.struct(*keys)).drop(*keys)
-    sliced = materialize(
-        grouped.repartitionByRange("group", *order).withColumn("slice", F.spark_partition_id()),
-        "slices",
-    )
+    # Slice limits differ from one evaluation to the next, so the slices are written once.
+    in_ranges = rows.where(hot).repartitionByRange(*keys, *order)
+    sliced = materialize(in_ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    # Inside a struct, null keys compare as equal.
+    sliced = sliced.withColumn("group", F.struct(*keys))
 
-    # Only the first and the last group of a slice can go on in another: two rows per slice at most.
-    outer_groups = (
-        sliced.groupBy("slice")
-        .agg(F.array(F.min("group"), F.max("group")).alias("ends"))
-        .select("slice", F.explode("ends").alias("group"))
-    )
-    parts = (
-        sliced.join(F.broadcast(outer_groups), ["group", "slice"], "left_semi")
-        .groupBy("group", "slice")
-        .agg(combine(value).alias("part"))
-    )
-    along = Window.partitionBy("group").orderBy("slice")
-    combined = combine(F.col("part"))
+    parts = sliced.groupBy("group", "slice").agg(combine(value).alias("part"))
+    along, combined = Window.partitionBy("group").orderBy("slice"), combine(F.col("part"))
     context = parts.select(
         "group",
         "slice",
         combined.over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before_slice"),
         combined.over(along.rowsBetween(1, Window.unboundedFollowing)).alias("after_slice"),
     )
-    return sliced.join(F.broadcast(context), ["group", "slice"], "left")
+    # It has at most one row for each hot group and one for each shuffle partition.
+    with_context = sliced.join(F.broadcast(context), ["group", "slice"]).drop("group")
+    return unsliced.where(~hot).unionByName(with_context)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.ordered import with_running_total
+from hirelake.operators.sizing import measured
 
 
 def exact_percentiles(
@@ -23,7 +24,7 @@ def exact_percentiles(
         .groupBy(*keys, "value")
         .count()
     )
-    ranked = with_running_total(counts, keys, ["value"], "count")
+    ranked = with_running_total(measured(counts, "value_counts"), keys, ["value"], "count")
     return ranked.groupBy(*keys).agg(
         *(_interpolated(fraction).alias(name) for name, fraction in fractions.items())
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.workspace import materialize
 
-# Spark does not cut files into splits of less than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A Parquet file can only be shared among tasks by its row groups, which are usually this large.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,6 +34,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of costly row work. A large one has splits enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores)

@@ -21,8 +21,11 @@ COPIES_PER_CHUNK = 1000
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the rows of all keys that would swamp a task; None if there are none.
 
-    This scans the key columns at once. Only the hashes of the hot keys are collected.
+    This scans the key columns at once, unless any task could take all of `rows`. Only the hashes
+    of the hot keys are collected.
     """
+    if fits_broadcast(rows):
+        return None
     key_hash = F.xxhash64(*keys)
     share = max(HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession), LEAST_HOT_SHARE)
     hot = frequent_values(rows, key_hash, share, error=share / 2).collect()

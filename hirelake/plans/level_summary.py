@@ -44,19 +44,21 @@ class LevelSummary:
 
         Args:
             inserts: The postings that the days add, with their `run_date`.
-            opening: The store before those days. It is read only while no summary is saved.
+            opening: The store without them. It is only counted, unless the saved totals do not add
+                up to it: at the start, or after other jobs or late rows have added postings.
         """
         closed = max(self.days(), default=None)
         if closed is None:
             carried = _totals(opening, "level")
         else:
-            carried = self._saved_totals().where(F.col("run_date") == closed)
+            overdue = inserts.where(F.col("run_date") <= closed).select(*opening.columns)
+            carried = self._totals_as_of(closed, opening.unionByName(overdue))
             inserts = inserts.where(F.col("run_date") > closed)
-            days = [day for day in days if day > closed]
+        days = [day for day in days if closed is None or day > closed]
 
         parts = carried.unionByName(_totals(inserts, "level", "run_date"), allowMissingColumns=True)
         counted_on = F.filter(
-            F.lit(list(days)).cast("array<date>"), lambda day: day >= F.coalesce("run_date", day)
+            F.lit(days).cast("array<date>"), lambda day: day >= F.coalesce("run_date", day)
         )
         totals = (
             parts.withColumn("run_date", F.explode(counted_on))
@@ -68,6 +70,11 @@ class LevelSummary:
         )
         replacing_partitions(totals, "run_date").parquet(self.folder)
 
+    def _totals_as_of(self, day: date, postings: DataFrame) -> DataFrame:
+        saved = self._saved_totals().where(F.col("run_date") == day)
+        adds_up = saved.agg(F.sum("job_count")).first()[0] == postings.count()
+        return saved if adds_up else _totals(postings, "level")
+
     def _saved_totals(self) -> DataFrame:
         return self.spark.read.schema(_TOTALS_SCHEMA).parquet(self.folder)
 

@@ -17,6 +17,7 @@ from hirelake.operators.decode import (
 )
 from hirelake.operators.listings import with_stored
 from hirelake.operators.ordered import with_running_total
+from hirelake.operators.sizing import measured
 from hirelake.operators.skew import lookup
 from hirelake.schema import FEED_DAY
 from hirelake.sources.rejects import RejectsFolder
@@ -62,7 +63,7 @@ def endpoint_outages(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
     outcomes = calls.select(*endpoint, *order, succeeded.alias("succeeded")).distinct()
     failed = F.col("succeeded") == 0
     outages = (
-        with_running_total(outcomes, endpoint, order, "succeeded")
+        with_running_total(measured(outcomes, "call_outcomes"), endpoint, order, "succeeded")
         .groupBy(*endpoint, "total_before")
         .agg(
             F.min(F.struct(*order)).alias("first_call"),

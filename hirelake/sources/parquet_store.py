@@ -3,6 +3,7 @@
 import math
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class ParquetStore(PostingStore):
         if schema := self.name.rpartition(".")[0]:
             self.spark.sql(
                 "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-                {"name": schema, "folder": f"{self.location}/schema"},
+                {"name": schema, "folder": f"{self._root}/schema"},
             )
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
@@ -120,11 +121,16 @@ class ParquetStore(PostingStore):
         return next(filter(self._is_complete, reversed(self._versions())), first)
 
     def _versions(self) -> list[_Version]:
-        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))
+        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self._root))
         return sorted(_Version(*map(int, match.groups())) for match in matches if match)
 
+    @cached_property
+    def _root(self) -> str:
+        """The catalog would look for a relative location in its own warehouse folder."""
+        return files.qualified(self.spark, self.location)
+
     def _folder(self, version: _Version) -> str:
-        return f"{self.location}/version{version.number:06d}_buckets{version.buckets}"
+        return f"{self._root}/version{version.number:06d}_buckets{version.buckets}"
 
     def _is_complete(self, version: _Version) -> bool:
         return files.exists(self.spark, f"{self._folder(version)}/{_COMPLETE}")

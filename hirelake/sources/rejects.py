@@ -20,7 +20,7 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class RejectsFolder:
-    """Two logs under `root`, split by `run_date`. A rerun adds nothing that is there already."""
+    """Two logs under `root`, split by month. A rerun adds nothing that is there already."""
 
     spark: SparkSession
     root: str
@@ -34,20 +34,21 @@ class RejectsFolder:
         self._add("listings", listings)
 
     def payloads(self) -> DataFrame:
-        return self._read("payloads")
+        return self._read("payloads").drop("month")
 
     def listings(self) -> DataFrame:
-        return self._read("listings")
+        return self._read("listings").drop("month")
 
     def _read(self, log: str) -> DataFrame:
-        schema = _SCHEMAS[log]
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{log}")
-        return rows.select(*schema.fieldNames())
+        schema = StructType([*_SCHEMAS[log]]).add("month", "date")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{log}")
 
     def _add(self, log: str, rows: DataFrame) -> None:
         folder = f"{self.root}/{log}"
-        rows = rows.select(*_SCHEMAS[log].fieldNames())
+        rows = rows.select(*_SCHEMAS[log].fieldNames(), F.trunc("run_date", "month").alias("month"))
         if files.exists(self.spark, folder):
             rows = materialize(rows, "rejects")
-            rows = rows.subtract(self._read(log).where(F.col("run_date").isin(run_dates_of(rows))))
-        partitioned(rows, "run_date").mode("append").parquet(folder)
+            days = run_dates_of(rows)
+            in_months = F.col("month").isin({day.replace(day=1) for day in days})
+            rows = rows.subtract(self._read(log).where(in_months & F.col("run_date").isin(days)))
+        partitioned(rows, "month").mode("append").parquet(folder)

@@ -66,3 +66,10 @@ def test_summary_carries_totals_forward_and_counts_a_day_once(spark, store, reje
         (day(2), "unknown", 2, 10.0, 10.0, 15.0),
         (day(3), "unknown", 4, 0.0, 0.0, 10.0),
     ]
+
+
+def test_summary_takes_in_rows_that_came_after_their_day_closed(spark, store, rejects, tmp_path):
+    summary = LevelSummary(spark, str(tmp_path / "summary"))
+    for rows in ([listing("a", 1)], [listing("late", 1, "envelope"), listing("b", 2)]):
+        load_and_summarize(listings(spark, *rows), store, summary, rejects)
+    assert rows_of(summary.read(), "run_date", "job_count") == [(day(1), 1), (day(2), 3)]
