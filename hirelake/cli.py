@@ -23,8 +23,8 @@ from hirelake.session import build_session
 from hirelake.sources.database_store import DatabaseStore
 from hirelake.sources.http import http_get
 from hirelake.sources.ledger import Ledger
-from hirelake.sources.parquet_store import ParquetStore
 from hirelake.sources.store import PostingStore
+from hirelake.sources.table_store import TableStore
 from hirelake.streaming.ingest import ingest_landed
 
 log = logging.getLogger(__name__)
@@ -71,14 +71,14 @@ class Job:
     def listings(self) -> DataFrame:
         return self.lake.snapshots().listings(dict.fromkeys(self.feeds, self.run_dates))
 
-    def parquet_store(self) -> ParquetStore:
+    def table_store(self) -> TableStore:
         store = self.lake.store(self.options.table, self.options.buckets)
         store.create()
         return store
 
     def store(self) -> PostingStore:
         if not self.options.database:
-            return self.parquet_store()
+            return self.table_store()
         credentials = {
             option: os.environ[variable]
             for option, variable in CREDENTIAL_VARIABLES.items()
@@ -168,18 +168,18 @@ def _publish(job: Job) -> None:
 
 def _upsert(job: Job) -> None:
     """Bring the store up to the latest listing of each id."""
-    changes = maintenance.upsert_latest(job.listings(), job.parquet_store())
+    changes = maintenance.upsert_latest(job.listings(), job.table_store())
     log.info("Inserted or updated %d postings", changes.count())
 
 
 def _repair(job: Job) -> None:
     """Recompute level, remote flag and salary midpoint where they are stale."""
-    log.info("Repaired %d postings", maintenance.repair_derived(job.parquet_store()).count())
+    log.info("Repaired %d postings", maintenance.repair_derived(job.table_store()).count())
 
 
 def _compact(job: Job) -> None:
     """Rewrite the store with one file per bucket."""
-    job.parquet_store().compact()
+    job.table_store().compact()
 
 
 def _export_months(job: Job) -> None:

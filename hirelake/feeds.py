@@ -45,6 +45,10 @@ class Feed:
     def staged_schema(self) -> StructType:
         return _text_columns(self.snapshot_columns).add("run_date", DateType())
 
+    def snapshot_column(self, field: str) -> str:
+        """What this feed's snapshots call one of the `LISTING_FIELDS`."""
+        return self.snapshot_columns[LISTING_FIELDS.index(field)]
+
     def is_source(self) -> Column:
         """Whether a row's `feed` is this one."""
         return F.col("feed") == self.name

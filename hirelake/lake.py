@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.feeds import FEEDS, Feed
 from hirelake.schema import PAYLOAD_SCHEMA
 from hirelake.sources.landing import LandingFolder
-from hirelake.sources.parquet_store import ParquetStore
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
+from hirelake.sources.table_store import TableStore
 
 STORE_NAME = "jobs.postings"
 
@@ -43,5 +43,5 @@ class Lake:
     def rejects(self) -> RejectsFolder:
         return RejectsFolder(self.spark, self.folder("rejects"))
 
-    def store(self, name: str = STORE_NAME, buckets: int | None = None) -> ParquetStore:
-        return ParquetStore(self.spark, name, self.folder(f"stores/{name}"), buckets)
+    def store(self, name: str = STORE_NAME, buckets: int | None = None) -> TableStore:
+        return TableStore(self.spark, self.folder(f"stores/{name}"), name, buckets)

@@ -48,7 +48,7 @@ def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES)
     description = (role_words.alias("words"), posting_tags().alias("tags"))
     described = materialize(spread(postings).select("id", *description), "described")
     tagged = described.where(F.size("tags") > 0)
-    tag_counts = dict(_commonest(tagged, "tags", MODEL_TAGS).collect())
+    tag_counts = dict(_commonest(tagged, "tags", MODEL_TAGS).drop("share").collect())
     tags = list(tag_counts)
     profiles = materialize(_word_profiles(tagged, tag_counts), "word_profiles")
     centres = _family_centres(profiles, max_families)
@@ -73,13 +73,19 @@ def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES)
 
 
 def _commonest(described: DataFrame, column: str, count: int) -> DataFrame:
-    counts = described.select(F.explode(column).alias("value")).groupBy("value").count()
-    return counts.orderBy(F.desc("count"), "value").limit(count)
+    """The values in an array column, with their `postings` and their mean `share` of an array."""
+    return (
+        described.select(F.size(column).alias("among"), F.explode(column).alias("value"))
+        .groupBy("value")
+        .agg(F.count("*").alias("postings"), F.avg(1 / F.col("among")).alias("share"))
+        .orderBy(F.desc("postings"), "value")
+        .limit(count)
+    )
 
 
 def _word_profiles(tagged: DataFrame, tag_counts: dict[str, int]) -> DataFrame:
     """Per word, how much more often than usual its postings carry each tag, in standard units."""
-    model_words = _commonest(tagged, "words", MODEL_WORDS).toDF("word", "postings")
+    model_words = _commonest(tagged, "words", MODEL_WORDS).withColumnRenamed("value", "word")
     model_tags = array_literal(tag_counts, "string")
     usual_rates = array_literal(np.array([*tag_counts.values()]) / tagged.count(), "double")
     postings = F.col("postings")
@@ -88,17 +94,19 @@ def _word_profiles(tagged: DataFrame, tag_counts: dict[str, int]) -> DataFrame:
         seen = F.zeroifnull(F.try_element_at("tag_counts", tag))
         return (seen - postings * rate) / (postings + ASSUMED_POSTINGS) / F.sqrt(rate)
 
+    # The words of a title share one vote, so a few very long titles cannot found a family.
+    weight = F.sqrt(postings) * F.col("share") * dot(F.col("profile"), F.col("profile"))
     return (
         tagged.select(F.explode("words").alias("word"), "tags")
         .join(F.broadcast(model_words), "word")
-        .select("word", postings, F.explode("tags").alias("tag"))
-        .groupBy("word", postings, "tag")
+        .withColumn("tag", F.explode("tags"))
+        .groupBy(*model_words.columns, "tag")
         .count()
-        .where(F.array_contains(model_tags, F.col("tag")))
-        .groupBy("word", postings)
+        .where(F.col("tag").isin(list(tag_counts)))
+        .groupBy(*model_words.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("tag_counts"))
-        .select("word", postings, F.zip_with(model_tags, usual_rates, excess).alias("profile"))
-        .withColumn("weight", F.sqrt(postings) * dot(F.col("profile"), F.col("profile")))
+        .withColumn("profile", F.zip_with(model_tags, usual_rates, excess))
+        .select("word", "profile", weight.alias("weight"))
     )
 
 

@@ -1,5 +1,6 @@
 """Listings: the rows of all feeds' snapshots under common names."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,11 +16,10 @@ PER_ID = ("id",)
 PER_FEED_ID = ("id", "feed")
 
 
-def to_listings(staged: DataFrame, feed: Feed) -> DataFrame:
+def to_listings(staged: DataFrame, feed: Feed, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """A feed's snapshot rows under the common names, with `feed` added and empty strings null."""
-    names = zip(feed.snapshot_columns, LISTING_FIELDS, strict=True)
-    fields = (empty_to_null(F.col(own)).alias(common) for own, common in names)
-    return staged.select(F.lit(feed.name).alias("feed"), "run_date", *fields)
+    values = (empty_to_null(F.col(feed.snapshot_column(name))).alias(name) for name in fields)
+    return staged.select(F.lit(feed.name).alias("feed"), "run_date", *values)
 
 
 def to_staged(listings: DataFrame, feed: Feed) -> DataFrame:

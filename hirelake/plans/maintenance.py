@@ -9,14 +9,14 @@ from hirelake.operators.normalize import derived_columns, normalize
 from hirelake.operators.sightings import latest_listings
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import files
-from hirelake.sources.parquet_store import ParquetStore
+from hirelake.sources.folder_store import FolderStore
 from hirelake.sources.partitions import replacing_partitions
 from hirelake.workspace import materialize
 
 UNDATED = "undated"
 
 
-def upsert_latest(listings: DataFrame, store: ParquetStore) -> DataFrame:
+def upsert_latest(listings: DataFrame, store: FolderStore) -> DataFrame:
     """Bring the store up to the latest listing of each id.
 
     Returns the changed postings with their `action`, `inserted` or `updated`. Without any, the
@@ -38,7 +38,7 @@ def upsert_latest(listings: DataFrame, store: ParquetStore) -> DataFrame:
     return changes
 
 
-def repair_derived(store: ParquetStore) -> DataFrame:
+def repair_derived(store: FolderStore) -> DataFrame:
     """Recompute level, remote flag and midpoint. Returns the fixed rows' old and new values."""
     fresh = derived_columns(F.lower("job_title"), F.lower("location"))
     derived = F.struct(*fresh)

@@ -24,9 +24,9 @@ from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.database_store import DatabaseStore
 from hirelake.sources.http import recorded_answer
 from hirelake.sources.ledger import Ledger
-from hirelake.sources.parquet_store import ParquetStore, buckets_for
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
+from hirelake.sources.table_store import TableStore, buckets_for
 from hirelake.sources.tables import FeedTables
 from hirelake.workspace import new_folder, unique_name
 
@@ -87,7 +87,7 @@ def create_postings_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a store, create it again, and describe its columns as they then stand."""
     postings = FeedTables(spark, data_dir).postings()
     name = f"{unique_name('jobs')}.postings"
-    store = ParquetStore(spark, name, new_folder(spark, "store"), buckets_for(postings))
+    store = TableStore(spark, new_folder(spark, "store"), name, buckets_for(postings))
     store.create()
     store.append(postings)
     store.create()

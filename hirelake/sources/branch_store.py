@@ -5,12 +5,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from hirelake.sources.parquet_store import ParquetStore, buckets_for
-from hirelake.workspace import new_folder, unique_name
+from hirelake.sources.folder_store import FolderStore
+from hirelake.workspace import new_folder
 
 
-@dataclass(frozen=True, kw_only=True)
-class BranchStore(ParquetStore):
+@dataclass(frozen=True)
+class BranchStore(FolderStore):
     """A store that starts as the table `origin`, which is neither copied nor changed.
 
     Its own files hold only the appended rows, until a rewrite makes them a complete store.
@@ -21,14 +21,12 @@ class BranchStore(ParquetStore):
     @classmethod
     def of(cls, origin: DataFrame) -> Self:
         """A new branch in the shared working folder."""
-        spark = origin.sparkSession
-        name, location = unique_name("postings"), new_folder(spark, "store")
-        branch = cls(spark, name, location, buckets_for(origin), origin=origin)
+        branch = cls(origin.sparkSession, new_folder(origin.sparkSession, "store"), origin)
         branch.create()
         return branch
 
     def read(self) -> DataFrame:
-        rewritten = self._current_version().number > 0
+        rewritten = self._current_version() > 0
         return self.own_rows() if rewritten else self.origin.unionByName(self.own_rows())
 
     def own_rows(self) -> DataFrame:

@@ -6,8 +6,7 @@ Each is stopped after the earlier half of the days and resumed from its checkpoi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.feeds import ARRAY, ENVELOPE, FEEDS, Feed, union_feeds
-from hirelake.operators.listings import to_listings
+from hirelake.feeds import ARRAY, ENVELOPE, union_feeds
 from hirelake.operators.ranking import most_jobs_first, top
 from hirelake.reports.dashboard import TOP_COMPANIES, level_figures
 from hirelake.sources.branch_store import BranchStore
@@ -16,7 +15,7 @@ from hirelake.sources.tables import FeedTables
 from hirelake.streaming import alerts, live_figures
 from hirelake.streaming.ingest import ingest_landed
 from hirelake.streaming.pay_changes import pay_changes, shards_for
-from hirelake.streaming.replay import Replay
+from hirelake.streaming.replay import Replay, SnapshotReplay
 from hirelake.streaming.sinks import AppendSink, FiguresSink
 from hirelake.workspace import new_folder
 
@@ -35,23 +34,23 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged id that is not stored, announced once."""
     tables = FeedTables(spark, data_dir)
-    replay = _replay_staged(tables)
-    stream = alerts.unseen_ids(_listings(replay, *FEEDS), tables.postings().select("id"))
+    replay = SnapshotReplay(tables, ["id"])
+    stream = alerts.unseen_ids(replay.listings(), tables.postings().select("id"))
     return replay.into(AppendSink(spark, new_folder(spark, "unseen_ids")), stream)
 
 
 def stream_cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for ids that both feeds list within a day of each other."""
-    replay = _replay_staged(FeedTables(spark, data_dir))
-    stream = alerts.contested_ids(_listings(replay, ENVELOPE), _listings(replay, ARRAY))
+    replay = SnapshotReplay(FeedTables(spark, data_dir), ["id"])
+    stream = alerts.contested_ids(replay.listings(ENVELOPE), replay.listings(ARRAY))
     return replay.into(AppendSink(spark, new_folder(spark, "contested_ids")), stream)
 
 
 def stream_pay_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for postings whose salary range has changed."""
     tables = FeedTables(spark, data_dir)
-    replay = _replay_staged(tables)
-    stream = pay_changes(_listings(replay, *FEEDS), shards_for(tables.listings().count()))
+    replay = SnapshotReplay(tables, ["id", "salary_min", "salary_max"])
+    stream = pay_changes(replay.listings(), shards_for(tables.listings().count()))
     return replay.into(AppendSink(spark, new_folder(spark, "pay_changes")), stream)
 
 
@@ -64,9 +63,9 @@ def stream_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top five companies by distinct postings once all staged rows have streamed in."""
-    replay = _replay_staged(FeedTables(spark, data_dir))
+    replay = SnapshotReplay(FeedTables(spark, data_dir), ["id", "company"])
     sink = FiguresSink(spark, new_folder(spark, "leaders"), keys=["company"], mode="complete")
-    leaders = replay.into(sink, live_figures.leading_companies(_listings(replay, *FEEDS)))
+    leaders = replay.into(sink, live_figures.leading_companies(replay.listings()))
     # Counts only grow, so a company that has dropped out of the ranking sorts below those in it.
     return top(leaders, most_jobs_first("company"), TOP_COMPANIES)
 
@@ -77,11 +76,3 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = union_feeds(lambda feed: replay.stream(feed).withColumn("feed", F.lit(feed.name)))
     sink = FiguresSink(spark, new_folder(spark, "fetch_health"), keys=["feed", "hour_start"])
     return replay.into(sink, live_figures.fetch_health(calls))
-
-
-def _replay_staged(tables: FeedTables) -> Replay[Feed]:
-    return Replay({feed: tables.staged(feed) for feed in FEEDS})
-
-
-def _listings(replay: Replay[Feed], *feeds: Feed) -> DataFrame:
-    return union_feeds(lambda feed: to_listings(replay.stream(feed), feed), feeds)

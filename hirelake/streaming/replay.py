@@ -1,6 +1,6 @@
 """Playing recorded tables through a streaming job, with a stop and a restart halfway."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from statistics import median_low
 
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.concurrency import together
+from hirelake.feeds import FEEDS, Feed, union_feeds
+from hirelake.operators.listings import to_listings
 from hirelake.sources.landing import LandingFolder
+from hirelake.sources.tables import FeedTables
 from hirelake.streaming.sinks import AppendSink, FiguresSink
 from hirelake.workspace import new_folder
 
@@ -50,3 +53,18 @@ class Replay[Name]:
             for name, rows in self._tables.items()
         )
         together(self._spark, *landings)
+
+
+class SnapshotReplay(Replay[Feed]):
+    """A replay of the staged rows of all feeds. Only the `fields` that a job reads are copied."""
+
+    def __init__(self, tables: FeedTables, fields: Sequence[str]):
+        self._fields = fields
+        columns = {feed: ["run_date", *map(feed.snapshot_column, fields)] for feed in FEEDS}
+        super().__init__({feed: tables.staged(feed).select(columns[feed]) for feed in FEEDS})
+
+    def listings(self, *feeds: Feed) -> DataFrame:
+        """The rows of the given feeds, or of all, as one stream under the common names."""
+        return union_feeds(
+            lambda feed: to_listings(self.stream(feed), feed, self._fields), feeds or FEEDS
+        )

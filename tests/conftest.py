@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from hirelake.session import build_session
-from hirelake.sources.parquet_store import ParquetStore
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
+from hirelake.sources.table_store import TableStore
 from hirelake.sources.tables import FeedTables
 from hirelake.workspace import unique_name
 from tests.awkward_tables import awkward_tables
@@ -58,9 +58,9 @@ def as_if_large(spark):
 
 @pytest.fixture
 def new_store(spark, tmp_path):
-    def create() -> ParquetStore:
+    def create() -> TableStore:
         name = unique_name("postings")
-        created = ParquetStore(spark, name, str(tmp_path / name), buckets=4)
+        created = TableStore(spark, str(tmp_path / name), name, buckets=4)
         created.create()
         return created
 
@@ -68,7 +68,7 @@ def new_store(spark, tmp_path):
 
 
 @pytest.fixture
-def store(new_store) -> ParquetStore:
+def store(new_store) -> TableStore:
     return new_store()
 
 

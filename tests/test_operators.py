@@ -34,11 +34,15 @@ def labels(spark):
     return materialize(table, "labels")
 
 
-def test_only_a_dominant_key_is_hot(skewed):
+def test_rows_that_fit_any_task_have_no_hot_key(skewed):
+    assert hot_key_condition(skewed, ["key"]) is None
+
+
+def test_only_a_dominant_key_is_hot(as_if_large, skewed):
     hot_rows = skewed.where(hot_key_condition(skewed, ["key"]))
     assert rows_of(hot_rows) == rows_of(skewed.where("key = 0"))
     assert hot_key_condition(skewed, ["id"]) is None
-    assert hot_key_condition(skewed.limit(0), ["key"]) is None
+    assert hot_key_condition(skewed.where("id < 0"), ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

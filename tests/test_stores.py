@@ -12,6 +12,7 @@ from hirelake.operators.constraints import ConstraintError
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.database_store import DatabaseStore
+from hirelake.sources.folder_store import FolderStore
 from hirelake.workspace import materialize, unique_name
 from tests.support import assert_same_rows, posting, postings, rows_of
 
@@ -23,11 +24,23 @@ def database(spark) -> DatabaseStore:
     return created
 
 
-@pytest.fixture(params=["store", "database"])
+@pytest.fixture
+def folder(spark, tmp_path) -> FolderStore:
+    created = FolderStore(spark, str(tmp_path / "a store"))
+    created.create()
+    return created
+
+
+@pytest.fixture(params=["folder", "store", "database"])
 def any_store(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["folder", "store"])
+def file_store(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_values_come_back_unchanged_and_creating_again_keeps_them(spark, any_store):
     rows = postings(
         spark,
@@ -57,10 +70,10 @@ def test_a_write_that_breaks_a_constraint_adds_nothing(spark, any_store):
     assert rows_of(any_store.ids()) == [("stored",)]
 
 
-def test_merge_replaces_whole_rows_and_keeps_the_others(spark, store):
-    store.append(postings(spark, posting("a", company="Old"), posting("b", company="Kept")))
-    store.merge(postings(spark, posting("a"), posting("c", company="New")))
-    assert rows_of(store.read(), "id", "company") == [("a", None), ("b", "Kept"), ("c", "New")]
+def test_merge_replaces_whole_rows_and_keeps_the_others(spark, file_store):
+    file_store.append(postings(spark, posting("a", company="Old"), posting("b", company="Kept")))
+    file_store.merge(postings(spark, posting("a"), posting("c", company="New")))
+    assert rows_of(file_store.read(), "id", "company") == [("a", None), ("b", "Kept"), ("c", "New")]
 
 
 def test_another_catalog_finds_the_latest_version_from_the_location_alone(spark, store):
@@ -72,17 +85,17 @@ def test_another_catalog_finds_the_latest_version_from_the_location_alone(spark,
     assert rows_of(attached.read().where("id in ('a', 'b', 'c')"), "id") == [("a",), ("b",), ("c",)]
 
 
-def test_a_failed_rewrite_leaves_the_store_as_it_was(spark, store):
-    store.append(postings(spark, posting("a", company="Old")))
+def test_a_failed_rewrite_leaves_the_store_as_it_was(spark, file_store):
+    file_store.append(postings(spark, posting("a", company="Old")))
     update = materialize(postings(spark, posting("a", company="New")), "update")
     with pytest.raises(PySparkException, match="disk full"):
-        store.merge(update.withColumn("company", F.raise_error("disk full").cast("string")))
+        file_store.merge(update.withColumn("company", F.raise_error("disk full").cast("string")))
 
-    attached = replace(store, name=unique_name("postings"))
-    attached.create()
-    assert rows_of(store.read(), "company") == rows_of(attached.read(), "company") == [("Old",)]
-    store.merge(update)
-    assert rows_of(store.read(), "company") == [("New",)]
+    reopened = FolderStore(spark, file_store.location)
+    for reader in (file_store, reopened):
+        assert rows_of(reader.read(), "company") == [("Old",)]
+    file_store.merge(update)
+    assert rows_of(file_store.read(), "company") == [("New",)]
 
 
 def test_compacting_leaves_one_file_per_bucket(spark, store):
