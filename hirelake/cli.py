@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.catalog import named_queries
-from hirelake.feeds import FEEDS, Feed
+from hirelake.feeds import FEEDS, Feed, feed_rank
 from hirelake.lake import STORE_NAME, Lake
 from hirelake.operators.constraints import ConstraintError
 from hirelake.plans import extract, fetch, ingest, load, maintenance
@@ -35,7 +35,7 @@ SHOWN_ROWS = 50
 
 
 class JobError(RuntimeError):
-    """A job ran to its end, but its outcome must not pass as success."""
+    """An outcome that must not pass as success."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -103,8 +103,7 @@ def _create_store(job: Job) -> None:
 def _fetch(job: Job) -> None:
     """Call every endpoint once and land its response or its error."""
     run_date = job.options.date or _today()
-    reader = job.spark.read.schema(ENDPOINT_SCHEMA)
-    endpoints = reader.csv(job.options.endpoints, header=True, enforceSchema=False, mode="FAILFAST")
+    endpoints = _read_endpoints(job.spark, job.options.endpoints)
     responses = fetch.fetch(endpoints, http_get, job.lake.folder(f"calls/{run_date}"))
     fetch.land_responses(responses, run_date, job.lake.landings())
     calls, errors = responses.select(F.count("*"), F.count("error")).first()
@@ -243,5 +242,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _read_endpoints(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.schema(ENDPOINT_SCHEMA)
+    endpoints = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    if stray := endpoints.where(feed_rank().isNull() | F.col("endpoint_id").isNull()).first():
+        raise JobError(f"Every endpoint needs an id and a known feed, unlike {stray.asDict()}")
+    return endpoints
+
+
 def _today() -> date:
     return datetime.now(UTC).date()

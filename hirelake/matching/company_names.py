@@ -1,12 +1,12 @@
 """Unifying the spellings and typos of company names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fold, squeeze_spaces
 from hirelake.operators.components import connected_components, star_edges
 from hirelake.operators.ranking import count_jobs
-from hirelake.operators.sizing import spread
+from hirelake.operators.sizing import shuffle_partitions
 from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
@@ -41,18 +41,41 @@ def _typo_edges(names: DataFrame) -> DataFrame:
 
     Each name gives patterns with one gap, in place of a character or between two: `a_c` comes from
     `abc`, `axc` and `ac`. Two names share a pattern exactly if they are one edit apart. Nearly all
-    patterns belong to a single name, so only their hashes are shuffled to find the shared ones.
+    patterns belong to a single name, so only those whose hash recurs are spelt out and compared.
     """
     name, cut = F.col("node"), F.col("cut")
-    pattern = F.struct(
-        F.left(name, cut).alias("head"), F.substr(name, cut + F.col("gap") + 1).alias("tail")
-    )
-    patterns = (
-        spread(names.where(F.length(name) >= SHORTEST_WITH_TYPOS).distinct())
-        .withColumn("gap", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) - F.col("gap"))))
-        .select(name, pattern.alias("pattern"), F.xxhash64(pattern).alias("pattern_hash"))
+    long_enough = names.where(F.length(name) >= SHORTEST_WITH_TYPOS).distinct()
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(long_enough.select(name, number), "names")
+    hashed = materialize(_pattern_hashes(numbered), "pattern_hashes")
+    recurring = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1), "recurring")
+    shared = lookup(lookup(hashed, recurring, ["hash"], "left_semi"), numbered, ["number"])
+    pattern = F.array(F.left(name, cut), F.substr(name, cut + F.col("gap") + 1))
+    patterns = materialize(shared.select(name, pattern.alias("pattern")), "shared_patterns")
+    return star_edges(patterns, "node", via="pattern")
+
+
+def _pattern_hashes(numbered: DataFrame) -> DataFrame:
+    """The `hash` of each name's pattern that leaves out `gap` characters after the first `cut`.
+
+    Characters ahead of the gap are hashed with their place from the start, and those behind it with
+    their place from the end. Both parts are running totals, so the work is linear in the length.
+    """
+    cut, character = F.col("cut"), F.col("character")
+    as_head, as_tail = F.xxhash64(character, cut), F.xxhash64(character, F.col("length") - cut)
+    in_order = Window.partitionBy("number").orderBy(cut)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tail = F.bit_xor(as_tail).over(whole).bitwiseXOR(F.zeroifnull(F.bit_xor(as_tail).over(before)))
+    tails = F.array("tail", F.when(character != "", F.col("tail").bitwiseXOR(as_tail)))
+    # The empty string at the end makes room for a gap after the last character.
+    characters = F.regexp_extract_all("node", F.lit(r"(?s).|\z"), 0)
+    return (
+        numbered.repartition(shuffle_partitions(numbered.sparkSession), "number")
+        .withColumn("length", F.length("node"))
+        .select("number", "length", F.posexplode(characters).alias("cut", "character"))
+        .withColumns({"head": F.bit_xor(as_head).over(before), "tail": tail})
+        .select("number", "head", cut, F.posexplode(tails).alias("gap", "tail"))
+        .where(F.col("tail").isNotNull())
+        .select("number", cut, "gap", F.xxhash64("head", "tail").alias("hash"))
     )
-    recurring = patterns.groupBy("pattern_hash").count().where(F.col("count") > 1)
-    shared = lookup(patterns, materialize(recurring, "hashes"), ["pattern_hash"], "left_semi")
-    return star_edges(materialize(shared, "shared_patterns"), "node", via="pattern")

@@ -1,11 +1,15 @@
 """How large a table is, and the choices that hang on that."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.workspace import materialize
 
 # A Parquet file can only be shared among tasks by its row groups, which are usually this large.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Spark allows a table no more buckets than this.
+MAX_PARTITIONS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +35,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(table: DataFrame, bytes_each: int) -> int:
+    """A number of partitions that suits the size of a written table and keeps every core busy."""
+    needed = math.ceil(estimated_bytes(table) / bytes_each)
+    return min(max(needed, table.sparkSession.sparkContext.defaultParallelism), MAX_PARTITIONS)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of costly row work. A large one has splits enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -15,6 +15,7 @@ from hirelake.feeds import ARRAY, ENVELOPE, Feed
 from hirelake.operators.constraints import column_profile, offending_rows
 from hirelake.operators.listings import run_dates_of
 from hirelake.operators.normalize import normalize
+from hirelake.operators.sizing import partitions_for
 from hirelake.plans import extract, fetch, ingest, load, maintenance
 from hirelake.plans.level_summary import LevelSummary, load_and_summarize
 from hirelake.plans.resumable_load import load_pending_days
@@ -26,7 +27,7 @@ from hirelake.sources.http import recorded_answer
 from hirelake.sources.ledger import Ledger
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.snapshots import SnapshotFolder
-from hirelake.sources.table_store import TableStore, buckets_for
+from hirelake.sources.table_store import BYTES_PER_BUCKET, TableStore
 from hirelake.sources.tables import FeedTables
 from hirelake.workspace import new_folder, unique_name
 
@@ -86,8 +87,8 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_postings_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a store, create it again, and describe its columns as they then stand."""
     postings = FeedTables(spark, data_dir).postings()
-    name = f"{unique_name('jobs')}.postings"
-    store = TableStore(spark, new_folder(spark, "store"), name, buckets_for(postings))
+    name, buckets = f"{unique_name('jobs')}.postings", partitions_for(postings, BYTES_PER_BUCKET)
+    store = TableStore(spark, new_folder(spark, "store"), name, buckets)
     store.create()
     store.append(postings)
     store.create()

@@ -1,24 +1,16 @@
 """The postings store as a bucketed Parquet table in Spark's catalog."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hirelake.operators.sizing import estimated_bytes, shuffle_partitions
+from hirelake.operators.sizing import shuffle_partitions
 from hirelake.schema import POSTING_SCHEMA
 from hirelake.sources import files
 from hirelake.sources.folder_store import FolderStore
 from hirelake.workspace import unique_name
 
 BYTES_PER_BUCKET = 512 * 1024 * 1024
-MAX_BUCKETS = 100_000
-
-
-def buckets_for(postings: DataFrame) -> int:
-    """A number of buckets that suits a store of this size and keeps every core busy."""
-    needed = math.ceil(estimated_bytes(postings) / BYTES_PER_BUCKET)
-    return min(max(needed, postings.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)

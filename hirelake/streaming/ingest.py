@@ -41,7 +41,7 @@ def ingest_landed(
     sink = AppendSink(decoded.sparkSession, f"{progress_folder}/decoded", partition_by=["arrival"])
     ledger = Ledger(decoded.sparkSession, f"{progress_folder}/loaded")
 
-    stream = sink.start(decoded, every_seconds and f"{every_seconds} seconds")
+    stream = sink.start(decoded, every_seconds)
     try:
         ended = False
         while not ended:

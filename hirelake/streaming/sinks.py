@@ -1,6 +1,7 @@
-"""Durable outputs for streams. Each keeps its checkpoint beside its output, in one folder."""
+"""Durable outputs for streams."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.sources import files
 
+# These apply unless the session says otherwise.
 STATE_SETTINGS = {
     # These streams remember ids for ever, which only works with the state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,24 +27,58 @@ STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class AppendSink:
-    """Parquet files to which each row of a stream is added exactly once."""
+class Sink(ABC):
+    """The output of one stream, with its checkpoint beside it in `folder`."""
 
     spark: SparkSession
     folder: str
-    partition_by: Sequence[str] = ()
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval like `1 minute`, or over what has landed."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
-        return _start(self.spark, writer.partitionBy(*self.partition_by), self.folder, every)
+    def start(
+        self, stream: DataFrame, every_seconds: int | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Go on from the checkpoint: over what has landed, or at an interval until stopped.
+
+        Args:
+            partitions: For the state of a new stream; by default the session's shuffle partitions.
+        """
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _settings(self.spark, settings):
+            if every_seconds:
+                return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+            return writer.trigger(availableNow=True).start()
+
+    @abstractmethod
+    def read(self, schema: StructType) -> DataFrame:
+        """What a stream with this schema has put out so far."""
+
+    @abstractmethod
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer into `_output`."""
+
+    @property
+    def _output(self) -> str:
+        return f"{self.folder}/output"
+
+
+@dataclass(frozen=True)
+class AppendSink(Sink):
+    """Parquet files to which each row of a stream is added exactly once."""
+
+    partition_by: Sequence[str] = ()
 
     def read(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        return self.spark.read.schema(schema).parquet(self._output)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = stream.writeStream.format("parquet").option("path", self._output)
+        return writer.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)
-class FiguresSink:
+class FiguresSink(Sink):
     """Running aggregates, published as JSON lines in a new folder after every micro-batch.
 
     Spark's file sink only takes rows that are final, and an aggregate that waits for late rows
@@ -53,32 +89,24 @@ class FiguresSink:
         mode: `update` publishes the rows that changed, `complete` all rows.
     """
 
-    spark: SparkSession
-    folder: str
     keys: Sequence[str]
     mode: str = "update"
 
-    def start(self, figures: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval like `1 minute`, or over what has landed."""
-        files.make_folder(self.spark, self._batches)
-        lines = figures.select(F.to_json(F.struct("*")).alias("line"))
-        line_writer = _LineWriter(files.full_uri(self.spark, self._batches))
-        writer = lines.writeStream.outputMode(self.mode).foreach(line_writer)
-        return _start(self.spark, writer, self.folder, every)
-
     def read(self, schema: StructType) -> DataFrame:
         """The latest published row of every key."""
         published = self.spark.read.schema(StructType([*schema]).add("batch", "long"))
         return (
-            published.json(self._batches)
+            published.json(self._output)
             .groupBy(*self.keys)
             .agg(F.max_by(F.struct(*schema.fieldNames()), "batch").alias("latest"))
             .select("latest.*")
         )
 
-    @property
-    def _batches(self) -> str:
-        return f"{self.folder}/figures"
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        files.make_folder(self.spark, self._output)
+        lines = stream.select(F.to_json(F.struct("*")).alias("line"))
+        line_writer = _LineWriter(files.full_uri(self.spark, self._output))
+        return lines.writeStream.outputMode(self.mode).foreach(line_writer)
 
 
 class _LineWriter:
@@ -108,22 +136,17 @@ class _LineWriter:
                 self._system.move(self._draft, self._final)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-
-
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A stream copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

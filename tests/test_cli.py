@@ -90,6 +90,12 @@ def test_failures_do_not_pass_as_success(shell, capsys):
     assert "Refused envelope 2025-04-02" in capsys.readouterr().err
 
 
+def test_an_endpoint_of_an_unknown_feed_is_refused(shell, capsys):
+    (shell.folder / "endpoints.csv").write_text(ENDPOINTS.replace("array", "list"))
+    assert shell.fetch("2025-04-01", FIRST_DAY) == 1
+    assert "known feed" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_is_shown(spark, awkward_folder, capsys):
     assert cli.main(["query", "top_companies", "--tables", awkward_folder]) == 0
     assert "Tandlewick Works" in capsys.readouterr().out

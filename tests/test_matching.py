@@ -51,6 +51,13 @@ def test_company_groups_agree_with_comparing_every_pair(spark, as_if_large):
     assert rows_of(company_name_groups(stored)) == in_order(expected)
 
 
+def test_a_typo_is_found_at_the_far_end_of_a_very_long_name(spark):
+    stem = "".join(Random(1).choices("abcdéf", k=300_000))
+    names = [stem, stem + "x", stem + "yz"]
+    stored = postings(spark, *(posting(str(n), company=name) for n, name in enumerate(names)))
+    assert rows_of(company_name_groups(stored), "group_job_count") == [(1,), (2,), (2,)]
+
+
 def test_vacancy_groups_of_awkward_listings_agree_with_comparing_every_pair(as_if_large, awkward):
     rows = awkward.listings().toArrow().to_pylist()
     assert rows_of(vacancy_groups(awkward.listings())) == expected_vacancies(rows)

@@ -1,5 +1,7 @@
 """Streams that are stopped after every arrival and resumed from their checkpoints."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -142,3 +144,21 @@ def test_ingest_survives_a_stop_between_append_and_record(spark, store, tmp_path
     assert rows_of(store.read(), "id", "company") == [("a", "First"), ("b", None)]
     assert rows_of(lake.rejects().payloads(), "outcome") == [("not_json",)]
     assert rows_of(lake.rejects().listings(), "reason") == [("null_id",)]
+
+
+def test_a_running_ingest_picks_up_payloads_until_it_is_stopped(spark, store, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    landings, progress = lake.landings(), lake.folder("progress")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest_landed, landings, store, lake.rejects(), progress, every_seconds=1)
+        try:
+            for on in (1, 2):
+                landings[ARRAY].land(payloads(spark, payload(on, [0, {"id": on}], on)))
+                deadline = time.monotonic() + 120
+                while store.read().count() < on and not job.done() and time.monotonic() < deadline:
+                    time.sleep(0.5)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    job.result()
+    assert rows_of(store.ids()) == [("1",), ("2",)]
