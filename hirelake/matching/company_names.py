@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fold, squeeze_spaces
-from hirelake.operators.components import connected_components, star_edges
+from hirelake.operators.components import star_edges, with_component_figures
 from hirelake.operators.ranking import count_jobs
 from hirelake.operators.sizing import shuffle_partitions
 from hirelake.operators.skew import lookup
@@ -25,15 +25,12 @@ def company_name_groups(postings: DataFrame) -> DataFrame:
         count_jobs(named, "company").withColumn("node", squeeze_spaces(fold(F.col("company")))),
         "companies",
     )
-    components = connected_components(_typo_edges(companies.select("node")))
-    members = lookup(companies, components, ["node"], "left").select(
-        "company", "job_count", F.coalesce("component", "node").alias("employer")
-    )
-    groups = members.groupBy("employer").agg(
+    return with_component_figures(
+        companies,
+        _typo_edges(companies.select("node")),
         F.min_by("company", F.struct(-F.col("job_count"), "company")).alias("main_name"),
         F.sum("job_count").alias("group_job_count"),
     )
-    return lookup(members, materialize(groups, "employers"), ["employer"]).drop("employer")
 
 
 def _typo_edges(names: DataFrame) -> DataFrame:

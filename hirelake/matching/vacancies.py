@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fold
-from hirelake.operators.components import connected_components
+from hirelake.operators.components import with_component_figures
 from hirelake.operators.listings import PER_FEED_ID, with_id
+from hirelake.operators.sizing import measured
 from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
@@ -31,14 +32,12 @@ def vacancy_groups(listings: DataFrame) -> DataFrame:
     # Each posting is represented by its least signature, or by its own name if it has none.
     name = F.concat_ws(":", "feed", "id")
     postings = materialize(
-        signed.groupBy(*PER_FEED_ID).agg(F.coalesce(F.min("source"), name).alias("node")),
+        signed.groupBy(*PER_FEED_ID).agg(
+            F.coalesce(F.min("source"), name).alias("node"), (F.count("source") > 1).alias("edited")
+        ),
         "postings",
     )
-    edges = lookup(signed, postings, PER_FEED_ID).select("source", F.col("node").alias("target"))
-    members = lookup(postings, connected_components(edges), ["node"], "left").select(
-        "feed", "id", F.coalesce("component", "node").alias("vacancy")
-    )
-    groups = members.groupBy("vacancy").agg(
-        F.min(name).alias("group_key"), F.count("*").alias("group_size")
-    )
-    return lookup(members, materialize(groups, "vacancies"), ["vacancy"]).drop("vacancy")
+    edited = measured(postings.where("edited"), "edited")
+    edges = lookup(signed, edited, PER_FEED_ID).select("source", F.col("node").alias("target"))
+    figures = (F.min(name).alias("group_key"), F.count("*").alias("group_size"))
+    return with_component_figures(postings.select("feed", "id", "node"), edges, *figures)

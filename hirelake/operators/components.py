@@ -5,9 +5,10 @@ edges within one name vanish. The graph shrinks by a constant share at a time, s
 length takes a logarithmic number of ever cheaper steps, and no component is gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.sizing import measured
 from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
@@ -46,6 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def with_component_figures(rows: DataFrame, edges: DataFrame, *figures: Column) -> DataFrame:
+    """In place of each row's `node`, aggregates over all rows whose nodes are connected to it."""
+    members = measured(_renamed(rows, "node", connected_components(edges)), "members")
+    groups = materialize(members.groupBy("node").agg(*figures), "component_figures")
+    return lookup(members, groups, ["node"]).drop("node")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("source") != F.col("target"))
     ordered = proper.select(F.greatest(*ENDS).alias("source"), F.least(*ENDS).alias("target"))

@@ -16,12 +16,14 @@ from tests.support import AS_IF_LARGE, session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # Generated code runs on so few rows here that optimizing it costs more than it saves.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "hirelake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
