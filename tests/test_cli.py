@@ -1,10 +1,12 @@
 """The commands, in the order in which a scheduler and an operator would use them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from hirelake import cli
+from hirelake.catalog import named_queries
 from hirelake.workspace import unique_name
 from tests.support import rows_of
 
@@ -99,3 +101,8 @@ def test_an_endpoint_of_an_unknown_feed_is_refused(shell, capsys):
 def test_a_ready_made_query_is_shown(spark, awkward_folder, capsys):
     assert cli.main(["query", "top_companies", "--tables", awkward_folder]) == 0
     assert "Tandlewick Works" in capsys.readouterr().out
+
+
+def test_every_query_is_described_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in guide] == []
