@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from hirelake.sources.ledger import Ledger
 from hirelake.sources.store import PostingStore
 from hirelake.sources.table_store import TableStore
 from hirelake.streaming.ingest import ingest_landed
+from hirelake.workspace import tidied_up
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +44,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hirelake").setLevel(logging.INFO)
+    spark = build_session(f"hirelake {arguments.command}")
     try:
-        arguments.run(Job(build_session(f"hirelake {arguments.command}"), arguments))
+        with tidied_up(spark):
+            arguments.run(Job(spark, arguments))
     except (FileNotFoundError, ConstraintError, JobError) as failure:
         print(f"hirelake {arguments.command}: {failure}", file=sys.stderr)
         return 1
@@ -71,6 +75,16 @@ class Job:
     def listings(self) -> DataFrame:
         return self.lake.snapshots().listings(dict.fromkeys(self.feeds, self.run_dates))
 
+    def require_rows(self) -> None:
+        """Fail if a feed's snapshot of a requested day is empty, as when all payloads were bad."""
+        empty = [
+            f"{feed.name} {day}"
+            for feed, day in product(self.feeds, self.run_dates or ())
+            if self.lake.snapshots().read(feed, [day]).isEmpty()
+        ]
+        if empty:
+            raise JobError(f"No rows came for {', '.join(empty)}")
+
     def table_store(self) -> TableStore:
         store = self.lake.store(self.options.table, self.options.buckets)
         store.create()
@@ -116,6 +130,7 @@ def _extract(job: Job) -> None:
     """Write daily CSV snapshots from the landed responses."""
     lake = job.lake
     extract.extract(lake.payloads(job.feeds), lake.snapshots(), lake.rejects(), job.run_dates)
+    job.require_rows()
 
 
 def _load(job: Job) -> None:
@@ -149,6 +164,7 @@ def _ingest(job: Job) -> None:
         lake.folder("reports"),
         job.run_dates,
     )
+    job.require_rows()
 
 
 def _stream(job: Job) -> None:

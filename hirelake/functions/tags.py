@@ -29,3 +29,8 @@ def posting_tags() -> Column:
     """The distinct, non-empty tags in a posting's `job_industry`. Null gives an empty array."""
     parts = F.regexp_extract_all("job_industry", F.lit("[^, ](?:[^,]*[^, ])?"), 0)
     return F.coalesce(F.array_distinct(parts), F.array())
+
+
+def has_tags() -> Column:
+    """Whether `posting_tags` has any, without splitting them. Null for a null `job_industry`."""
+    return F.btrim("job_industry", F.lit(", ")) != ""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.arrays import array_literal, dot
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import words
-from hirelake.models.holdout import tokens
+from hirelake.models.features import tokens
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 

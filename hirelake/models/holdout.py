@@ -1,4 +1,4 @@
-"""What the predictive models share: a split by date, their inputs, and a quality report."""
+"""What the predictive models share: a split by date, and a report of their quality."""
 
 import logging
 from datetime import date
@@ -24,15 +24,6 @@ def split_by_date(
     return marked.where(trained_on).drop("held_out"), marked.where(~trained_on)
 
 
-def tokens(**kinds: Column) -> Column:
-    """Arrays of values as one array of `kind=value`. A null value is a token of its own."""
-
-    def named(kind: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value))
-
-    return F.concat(*(named(kind, values) for kind, values in kinds.items()))
-
-
 def report_quality(
     predictions: DataFrame, metric: str, model: Column, baseline: Column, folder: str
 ) -> DataFrame:

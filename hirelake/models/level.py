@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from hirelake.functions.labels import CHARTED_LEVELS, UNKNOWN_LEVEL
 from hirelake.functions.salary import is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold
-from hirelake.models.holdout import report_quality, split_by_date, tokens
+from hirelake.models.features import AGGREGATION_DEPTH, token_flags, tokens
+from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
@@ -77,10 +78,13 @@ def suggest_level(inputs: DataFrame, folder: str) -> DataFrame:
 
 def _fit(training: DataFrame, levels: list[str]) -> PipelineModel:
     stages = [
-        CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        token_flags(training, VOCABULARY_SIZE, "features"),
+        LogisticRegression(
+            family="multinomial",
+            regParam=PENALTY,
+            maxIter=ITERATIONS,
+            aggregationDepth=AGGREGATION_DEPTH,
         ),
-        LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=ITERATIONS),
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels),
     ]
     label = F.array_position(F.lit(levels), F.col("level")) - 1

@@ -49,8 +49,6 @@ def company_pay_premium(postings: DataFrame, penalty: float = PENALTY) -> DataFr
         ),
         "pay_companies",
     )
-    with_companies = repeated_lookup(cells, companies, ["company"])
-    with_titles = repeated_lookup(cells, titles, ["job_title"])
 
     def multiply(vector: DataFrame) -> DataFrame:
         title_effects = (
@@ -66,7 +64,11 @@ def company_pay_premium(postings: DataFrame, penalty: float = PENALTY) -> DataFr
         product = (F.col("job_count") + penalty) * F.col("trial") - F.col("absorbed")
         return vector.join(absorbed, "company").withColumn("product", product).drop("absorbed")
 
-    solved = _conjugate_gradients(companies, multiply)
+    with (
+        repeated_lookup(cells, companies, ["company"]) as with_companies,
+        repeated_lookup(cells, titles, ["job_title"]) as with_titles,
+    ):
+        solved = _conjugate_gradients(companies, multiply)
     return solved.select("company", "job_count", F.exp("solution").alias("premium"))
 
 

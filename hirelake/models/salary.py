@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.salary import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold, words
-from hirelake.models.holdout import report_quality, split_by_date, tokens
+from hirelake.models.features import AGGREGATION_DEPTH, token_flags, tokens
+from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
@@ -71,8 +72,8 @@ def estimate_salary(inputs: DataFrame, folder: str) -> DataFrame:
 def _fit(training: DataFrame) -> PipelineModel:
     """Ridge regression on the logarithm of pay, since role, level and place act as factors."""
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="has", vocabSize=VOCABULARY_SIZE, binary=True),
+        token_flags(training, VOCABULARY_SIZE, "has"),
         VectorAssembler(inputCols=["has", "years"], outputCol="features"),
-        LinearRegression(labelCol="log_pay", regParam=PENALTY, solver="normal"),
+        LinearRegression(regParam=PENALTY, solver="normal", aggregationDepth=AGGREGATION_DEPTH),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("log_pay", F.log("average_salary")))
+    return Pipeline(stages=stages).fit(training.withColumn("label", F.log("average_salary")))

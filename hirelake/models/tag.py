@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.tags import posting_tags
+from hirelake.functions.tags import has_tags, posting_tags
 from hirelake.functions.text import words
 from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
@@ -29,7 +29,7 @@ def suggest_industry_tag(postings: DataFrame, cutoff: date, folder: str) -> Data
     The rules and their held-out hit rate, beside that of the commonest tag, are saved in `folder`.
     """
     tagged = postings.withColumn("tags", posting_tags())
-    training, others = split_by_date(tagged, F.size("tags") > 0, cutoff)
+    training, others = split_by_date(tagged, has_tags(), cutoff)
     rules = save_table(_learn_rules(training), folder, "model")
 
     suggested = suggest_tag(others.select("id", "held_out", "job_title", "tags"), rules)

@@ -1,6 +1,7 @@
 """Joins and expansions that hold up when one key has a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +44,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         table: Best a written or `measured` table. Spark overrates the size of most others.
         how: `inner`, `left`, `left_semi` or `left_anti`.
     """
-    return repeated_lookup(rows, table, keys, how)(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    lanes = _Lanes(rows, keys)
+    return lanes.join(lanes.deal(rows), table, how)
 
 
+@contextmanager
 def repeated_lookup(
-    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> Callable[[DataFrame], DataFrame]:
-    """A `lookup` of the same rows in many tables, none larger than `sized_like`.
+    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` of the same rows in many tables, none larger than `sized_like`.
 
-    The size is checked, and the hot keys are found, only once.
+    The rows are shuffled once at most and then cached, so that only the tables move. Spark rebuilds
+    any part of that cache which is lost with an executor.
     """
     if fits_broadcast(sized_like):
-        return lambda table: rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_key_condition(rows, keys)
-    if hot is None:
-        return lambda table: rows.join(table, list(keys), how)
-    return lambda table: _salted_join(rows, table, keys, how, hot)
+        yield lambda table: rows.join(F.broadcast(table), list(keys))
+        return
+    lanes = _Lanes(rows, keys)
+    dealt = lanes.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *lanes.join_keys)
+    dealt = dealt.sortWithinPartitions(*lanes.join_keys).persist()
+    try:
+        yield lambda table: lanes.join(dealt, table, "inner")
+    finally:
+        dealt.unpersist()
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -73,13 +83,23 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Column
-) -> DataFrame:
-    lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
-    # The partition id parts identical rows. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
-    dealt = rows.withColumn("lane", F.when(hot, salt).otherwise(0))
-    last_lane = F.when(hot, lanes - 1).otherwise(0)
-    repeated = table.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return dealt.join(repeated, [*keys, "lane"], how).drop("lane")
+class _Lanes:
+    """The salting of one join. Without hot keys there is none, so a bucketed table stays put."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hot = hot_key_condition(rows, keys)
+        self._count = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
+        self.join_keys = list(keys) if self._hot is None else [*keys, "lane"]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        if self._hot is None:
+            return rows
+        # The partition id parts identical rows. Unlike a random salt, it is the same in a retry.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self._count))
+        return rows.withColumn("lane", F.when(self._hot, salt).otherwise(0))
+
+    def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self._hot is not None:
+            last_lane = F.when(self._hot, self._count - 1).otherwise(0)
+            table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        return dealt.join(table, self.join_keys, how).drop("lane")

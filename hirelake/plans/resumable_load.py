@@ -13,7 +13,7 @@ from hirelake.schema import FEED_DAY
 from hirelake.sources.ledger import Ledger
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.store import PostingStore
-from hirelake.workspace import materialize
+from hirelake.workspace import materialize, tidied_up
 
 
 def load_pending_days(
@@ -39,7 +39,8 @@ def load_pending_days(
         in_step = F.col("run_date").between(days[0], days[-1])
         step = pending.where(in_step)
         rows = listings.where(in_step).join(F.broadcast(step), list(FEED_DAY), "left_semi")
-        load_listings(rows, store, rejects)
+        with tidied_up(rows.sparkSession):
+            load_listings(rows, store, rejects)
         if after_append:
             after_append(days)
         ledger.record(step)

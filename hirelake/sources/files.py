@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Only for folders that this run has made itself."""
+    system, target = _resolve(spark, folder)
+    system.delete(target, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it exists."""
     system, target = _resolve(spark, path)

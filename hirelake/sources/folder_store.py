@@ -40,7 +40,7 @@ class FolderStore(PostingStore):
         self._rewrite(self._laid_out(kept).unionByName(self._laid_out(incoming)))
 
     def _write(self, postings: DataFrame) -> None:
-        self._add_files(self._laid_out(postings), self._current_folder())
+        self._add_files(postings, self._current_folder())
 
     def _rewrite(self, postings: DataFrame) -> None:
         version = max(self._versions()) + 1

@@ -45,8 +45,7 @@ class TableStore(FolderStore):
         self._rewrite(self.read().dropDuplicates(["id"]))
 
     def _write(self, postings: DataFrame) -> None:
-        super()._write(postings)
-        self._show_current_files()
+        self._laid_out(postings).write.insertInto(self.name)
 
     def _rewrite(self, postings: DataFrame) -> None:
         super()._rewrite(postings)

@@ -17,7 +17,7 @@ from hirelake.sources.ledger import Ledger
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.store import PostingStore
 from hirelake.streaming.sinks import AppendSink
-from hirelake.workspace import materialize
+from hirelake.workspace import materialize, tidied_up
 
 
 def ingest_landed(
@@ -32,6 +32,9 @@ def ingest_landed(
     The job may be stopped anywhere. The stream's checkpoint knows which files are decoded, a ledger
     knows which arrivals are loaded, and an arrival that is loaded twice inserts nothing.
 
+    The result is that of the batch job if whole days arrive in order. Otherwise the first arrival
+    that can supply an id keeps it.
+
     Args:
         every_seconds: Keep running and look for new files this often, rather than return.
     """
@@ -47,7 +50,8 @@ def ingest_landed(
         while not ended:
             stream.awaitTermination(every_seconds)
             ended = not stream.isActive
-            _load_arrivals(sink.read(decoded.schema), ledger, store, rejects)
+            with tidied_up(decoded.sparkSession):
+                _load_arrivals(sink.read(decoded.schema), ledger, store, rejects)
         stream.awaitTermination()
     finally:
         stream.stop()

@@ -2,17 +2,24 @@
 
 Results that are used more than once are written here rather than cached. A written table survives
 the loss of any executor, cuts the lineage of iterative jobs, and has a size that can be checked
-before it is broadcast. Everything one application writes lies under its application id, so old
-applications can be expired by a retention rule; nothing is deleted from here.
+before it is broadcast. Everything one application writes lies under its application id, so whatever
+is not `tidied_up` can be expired by a retention rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_made: ContextVar[list[str]] = ContextVar("tables_made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the cluster. Only a local session may fall back on a temporary one."""
@@ -48,4 +55,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a new working table."""
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _tables_made.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidied_up(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` made in it, and nothing else.
+
+    A DataFrame that was built in the block must not be used after it.
+    """
+    made: list[str] = []
+    token = _tables_made.set(made)
+    try:
+        yield
+    finally:
+        _tables_made.reset(token)
+        for path in made:
+            files.remove_folder(spark, path)

@@ -83,6 +83,8 @@ def test_streaming_into_a_database(shell):
 def test_failures_do_not_pass_as_success(shell, capsys):
     assert shell.fetch("2025-04-01", {}) == 1
     assert "No call succeeded" in capsys.readouterr().err
+    assert shell.run("extract", "--date", "2025-04-01") == 1
+    assert "No rows came for envelope 2025-04-01, array 2025-04-01" in capsys.readouterr().err
     assert shell.run("load", "--date", "2025-04-02") == 1
     assert "No snapshot at" in capsys.readouterr().err
 

@@ -15,7 +15,7 @@ from hirelake.operators.frequent import frequent_values
 from hirelake.operators.itemsets import frequent_itemsets
 from hirelake.operators.ordered import with_previous, with_running_total
 from hirelake.operators.percentiles import exact_percentiles
-from hirelake.operators.skew import hot_key_condition, lookup, repeat_rows
+from hirelake.operators.skew import hot_key_condition, lookup, repeat_rows, repeated_lookup
 from hirelake.workspace import materialize
 from tests.support import assert_same_rows, frame, groups_of, largest_task_share, plan_of, rows_of
 
@@ -56,6 +56,12 @@ def test_salted_lookup_shares_out_a_hot_key(as_if_large, skewed, labels):
     assert largest_task_share(lookup(skewed, labels, ["key"], "left")) < 0.2
 
 
+def test_a_repeated_lookup_gives_the_rows_of_plain_joins(as_if_large, skewed, labels):
+    with repeated_lookup(skewed, labels, ["key"]) as look_up:
+        for table in (labels, labels.where("key > 0")):
+            assert rows_of(look_up(table)) == rows_of(skewed.join(table, "key"))
+
+
 def test_lookup_broadcasts_only_what_is_small(spark, skewed, labels):
     huge = spark.range(10**10).withColumnRenamed("id", "key")
     assert "Broadcast" in plan_of(lookup(skewed, labels, ["key"], "left"))

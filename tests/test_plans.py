@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.catalog import named_queries
-from hirelake.feeds import ARRAY
+from hirelake.feeds import ARRAY, load_turn
 from hirelake.operators.decode import decode_payloads
-from hirelake.operators.listings import PER_ID
-from hirelake.operators.sightings import with_settled
+from hirelake.operators.listings import PER_ID, with_stored
+from hirelake.operators.sightings import until_settled, with_settled
 from hirelake.plans.load import unseen_listings
 from hirelake.sources.tables import FeedTables
-from tests.support import largest_task_share, plan_of
+from tests.support import AS_IF_LARGE, largest_task_share, plan_of, session_settings
 
 
 @pytest.fixture
@@ -63,6 +63,14 @@ def test_looking_up_ids_neither_shuffles_the_store_nor_reads_more(as_if_large, t
     assert columns_read(lookup)[-1] == ["id"]
 
 
+def test_a_load_into_a_bucketed_store_takes_one_shuffle_in_all(spark, tables, store):
+    store.append(tables.postings())
+    settings = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": str(store.buckets)}
+    with session_settings(spark, settings):
+        decisive = until_settled(tables.listings(), PER_ID, load_turn())
+        assert plan_of(with_stored(decisive, store.ids())).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("hot_id", ["hot", None])
 def test_an_id_with_a_third_of_all_rows_swamps_no_task(as_if_large, tables, hot_id):
     flooded = F.when(F.pmod(F.hash("id"), F.lit(3)) == 0, F.lit(hot_id)).otherwise(F.col("id"))

@@ -1,12 +1,14 @@
 """Working files, and jobs that run side by side."""
 
+from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from hirelake.concurrency import together
-from hirelake.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from hirelake.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder, tidied_up
 
 
 def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -14,6 +16,17 @@ def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_tidying_removes_just_the_tables_that_were_made_in_the_block(spark):
+    def file_of_a_new_table() -> Path:
+        return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    before = file_of_a_new_table()
+    with tidied_up(spark):
+        within = [file_of_a_new_table(), *together(spark, file_of_a_new_table)]
+        assert all(file.exists() for file in within)
+    assert before.exists() and not any(file.parent.exists() for file in within)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
