@@ -150,7 +150,10 @@ def _backfill(job: Job) -> None:
     """Load all snapshots that no earlier backfill has, in steps that survive a stop."""
     lake = job.lake
     ledger = Ledger(job.spark, lake.folder(f"progress/{job.options.table}/backfill"))
-    load_pending_days(lake.snapshots().listings(), job.store(), ledger, lake.rejects())
+    snapshots = lake.snapshots()
+    load_pending_days(
+        snapshots.listings(), job.store(), ledger, lake.rejects(), feed_days=snapshots.feed_days()
+    )
 
 
 def _ingest(job: Job) -> None:

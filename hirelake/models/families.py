@@ -25,7 +25,8 @@ SENIORITY_WORDS = (
     " team manager head of group director vp chief officer board member"
 ).split()
 
-# The model has the commonest words and tags. Every posting is assigned, by those that it has.
+# The model has the commonest words and tags, which bounds all that is collected or broadcast here.
+# Every posting is assigned, by those that it has.
 MODEL_WORDS = 20_000
 MODEL_TAGS = 256
 # A word's profile is damped as if the word had so many more postings without any leaning.

@@ -17,7 +17,7 @@ from hirelake.workspace import materialize
 
 PENALTY = 5.0
 # The solution is taken once the residual has fallen to this share of the one at the start.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-10
 MAX_STEPS = 1000
 
 

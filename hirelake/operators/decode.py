@@ -42,12 +42,12 @@ def classify_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     keeps its `body`, so that the others never travel further than the scan.
     """
     records = _records(F.col("body"), feed, "struct<id:string>")
-    return _judge(payloads, feed, records).drop("records")
+    return _with_outcome(payloads, feed, records).drop("records")
 
 
 def decode_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     """As `classify_payloads`, with the `records` of a good payload as structs of listing fields."""
-    return _judge(payloads, feed, *_decoding_steps(feed))
+    return _with_outcome(payloads, feed, *_decoding_steps(feed))
 
 
 def describe_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -57,7 +57,7 @@ def describe_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     def key_types(record: Column) -> Column:
         return F.transform_values(record, lambda _, value: json_text.type_name(value))
 
-    return _judge(payloads, feed, F.transform(members, key_types))
+    return _with_outcome(payloads, feed, F.transform(members, key_types))
 
 
 def once_per_payload(classified: DataFrame) -> DataFrame:
@@ -65,16 +65,16 @@ def once_per_payload(classified: DataFrame) -> DataFrame:
     return classified.dropDuplicates([*PAYLOAD_KEY, "feed"])
 
 
-def payload_listings(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One listing per record of the decoded payloads, followed by the columns in `keep`."""
+def payload_listings(decoded: DataFrame) -> DataFrame:
+    """One listing per record of the decoded payloads."""
     fields = (empty_to_null(F.col(name)).alias(name) for name in LISTING_FIELDS)
-    return decoded.select(*FEED_DAY, *keep, F.inline("records")).select(*FEED_DAY, *fields, *keep)
+    return decoded.select(*FEED_DAY, F.inline("records")).select(*FEED_DAY, *fields)
 
 
-def _judge(
+def _with_outcome(
     payloads: DataFrame, feed: Feed, parsed: Column, refined: Column | None = None
 ) -> DataFrame:
-    """Judge by the `parsed` records. `refined` then replaces them, while the body is at hand."""
+    """Go by the `parsed` records. `refined` then replaces them, while the body is at hand."""
     bad, records = is_bad(), F.col("records")
     return (
         spread(payloads)

@@ -44,7 +44,10 @@ def run_dates_of(rows: DataFrame) -> list[date]:
 
 
 def snapshot_calendar(listings: DataFrame) -> DataFrame:
-    """One row per feed and day with rows: its number, its `previous_date` and if it `is_latest`."""
+    """Each feed day with rows: its `snapshot` number, its `previous_date` and if it `is_latest`.
+
+    With one row per feed and day, this is always small enough to broadcast.
+    """
     in_order = Window.partitionBy("feed").orderBy("run_date")
     return (
         listings.select(*FEED_DAY)

@@ -27,9 +27,9 @@ from hirelake.workspace import materialize
 def triage(payloads: Mapping[Feed, DataFrame], rejects: RejectsFolder) -> DataFrame:
     """The `outcome` and `record_count` of every response. The bad ones go to the quarantine."""
     classified = union_feeds(lambda feed: classify_payloads(payloads[feed], feed), payloads)
-    judged = materialize(once_per_payload(classified), "triage")
-    rejects.quarantine(judged.where(is_bad()))
-    return judged.select("feed", "payload_id", "run_date", "outcome", "record_count")
+    distinct = materialize(once_per_payload(classified), "triage")
+    rejects.quarantine(distinct.where(is_bad()))
+    return distinct.select("feed", "payload_id", "run_date", "outcome", "record_count")
 
 
 def schema_drift(payloads: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ WITH delivered AS (
 )
 SELECT endpoint_id, feed, url,
     (SELECT count(*) FROM calls c WHERE c.endpoint_id = e.endpoint_id) AS calls,
-    (SELECT count(*) FROM judged_payloads c
+    (SELECT count(*) FROM payload_outcomes c
         WHERE c.endpoint_id = e.endpoint_id AND outcome NOT IN ('ok', 'empty')) AS bad_calls,
     (SELECT count(*) FROM landed r WHERE r.endpoint_id = e.endpoint_id) AS records,
     count(id) AS distinct_ids,

@@ -35,6 +35,11 @@ class SnapshotFolder:
         found = files.partition_values(self.spark, self._feed_folder(feed), "run_date")
         return [date.fromisoformat(day) for day in found]
 
+    def feed_days(self) -> DataFrame:
+        """The `feed` and `run_date` of every snapshot, from the names of the folders."""
+        found = [(feed.name, day) for feed in FEEDS for day in self.days(feed)]
+        return self.spark.createDataFrame(found, "feed string, run_date date")
+
     def write(self, feed: Feed, staged: DataFrame) -> None:
         """Replace the snapshot of each `run_date` in `staged`. Other days are left alone."""
         writer = replacing_partitions(staged.select(*feed.staged_schema.fieldNames()), "run_date")

@@ -12,7 +12,7 @@ payload_arrays AS (
         (elements -> '$[*]')[CASE WHEN feed = 'envelope' THEN 1 ELSE 2 END:] AS records
     FROM calls
 ),
-judged_payloads AS (
+payload_outcomes AS (
     SELECT *,
         CASE
             WHEN http_status IS NULL THEN 'no_response'
@@ -33,7 +33,7 @@ judged_payloads AS (
 ),
 payload_records AS (
     SELECT feed, payload_id, endpoint_id, run_date, fetched_at, kept_keys, unnest(records) AS record
-    FROM judged_payloads
+    FROM payload_outcomes
     WHERE outcome = 'ok'
 ),
 landed AS (

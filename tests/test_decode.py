@@ -1,7 +1,10 @@
 """Decoding responses. All bodies are made up for the tests, and the broken ones are meant to be."""
 
 import json
+import re
 from collections import Counter
+from itertools import chain
+from random import Random
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -64,18 +67,18 @@ def decoded(spark, feed: Feed, bodies, *fields: str) -> list[tuple]:
     return rows_of(rows, *(fields or LISTING_FIELDS))
 
 
-@pytest.mark.parametrize("judge", [classify_payloads, decode_payloads])
+@pytest.mark.parametrize("classify", [classify_payloads, decode_payloads])
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_outcome_of_each_kind_of_body(spark, feed, judge):
+def test_outcome_of_each_kind_of_body(spark, feed, classify):
     bodies = list(OUTCOMES[feed])
-    judged = rows_of(judge(numbered(spark, bodies), feed), "payload_id", "outcome")
-    assert {bodies[number]: outcome for number, outcome in judged} == OUTCOMES[feed]
+    classified = rows_of(classify(numbered(spark, bodies), feed), "payload_id", "outcome")
+    assert {bodies[number]: outcome for number, outcome in classified} == OUTCOMES[feed]
 
 
 def test_the_status_decides_before_the_body(spark):
     rows = [payload(n, "[0,{}]", http_status=status) for n, status in enumerate([None, 399, 400])]
-    judged = classify_payloads(payloads(spark, *rows), ARRAY)
-    assert rows_of(judged, "http_status", "outcome", "record_count", "body") == [
+    classified = classify_payloads(payloads(spark, *rows), ARRAY)
+    assert rows_of(classified, "http_status", "outcome", "record_count", "body") == [
         (None, "no_response", None, "[0,{}]"),
         (399, "ok", 1, None),
         (400, "http_error", None, "[0,{}]"),
@@ -132,7 +135,7 @@ def as_staged(key: str, value) -> str | None:
         compact = json.dumps(item, separators=(",", ":"), ensure_ascii=False)
         return compact.replace("🚀", "\\uD83D\\uDE80")
 
-    if key == "tags" and isinstance(value, list):
+    if key in (ARRAY.tags_key, ENVELOPE.tags_key) and isinstance(value, list):
         return "[" + ", ".join("None" if tag is None else f"'{text(tag)}'" for tag in value) + "]"
     return None if value is None else text(value) or None
 
@@ -158,3 +161,48 @@ def test_fields_and_types_agree_with_the_standard_json_parser(spark, documents):
     types = Counter((key, TYPE_NAMES.get(type(value), "number")) for key, value in members)
     drift = schema_drift({ARRAY: numbered(spark, bodies)}).collect()
     assert {(row.json_key, row.json_type): row.record_count for row in drift} == types
+
+
+def damaged_bodies(feed: Feed, count: int, seed: int) -> list[str]:
+    """Sound bodies in which up to three tokens are dropped, swapped or put in."""
+    chance = Random(seed)
+    tokens = [*'{}[],:" \n\\', "null", "7", "0.5", "NaN", '""', '"{}"', '"[1]"', "{}", "[]", "'a'"]
+    records = [{"id": 1, feed.tags_key: ["a", None], "x": {"id": [2]}}, {"id": "b:"}, {}]
+    bodies = []
+    for _ in range(count):
+        chosen = chance.choices(records, k=chance.randrange(4))
+        notice = chance.choice([{}, "notice", None, [1]])
+        sound = json.dumps({"jobs": chosen, "n": 1} if feed.records_key else [notice, *chosen])
+        parts = re.findall(r'"[^"]*"|\w+|\{}|\S', sound)
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(parts) + 1)
+            parts[place : place + chance.randrange(2)] = chance.sample(tokens, chance.randrange(2))
+        bodies.append("".join(parts))
+    return bodies
+
+
+def read_by_hand(feed: Feed, body: str) -> tuple[str, list[dict]]:
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "not_json", []
+    if feed.records_key:
+        document = document.get(feed.records_key) if isinstance(document, dict) else None
+    if not isinstance(document, list):
+        return "wrong_shape", []
+    records = document[feed.preamble :]
+    if not all(isinstance(record, dict) for record in records):
+        return "bad_record", []
+    return "ok" if records else "empty", records
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_damaged_bodies_fare_as_with_the_standard_json_parser(spark, feed):
+    bodies = damaged_bodies(feed, count=2000, seed=1)
+    outcomes, records = zip(*(read_by_hand(feed, body) for body in bodies), strict=True)
+    classified = classify_payloads(numbered(spark, bodies), feed)
+    assert rows_of(classified, "payload_id", "outcome") == list(enumerate(outcomes))
+    assert decoded(spark, feed, bodies) == in_order(
+        tuple(as_staged(key, record.get(key)) for key in feed.json_keys)
+        for record in chain.from_iterable(records)
+    )

@@ -138,7 +138,7 @@ def test_pay_premiums_agree_with_a_dense_least_squares_fit(spark, data_root):
     names, job_counts, premiums = zip(*rows_of(company_pay_premium(stored)), strict=True)
     assert list(names) == companies
     assert list(job_counts) == design.sum(axis=0)[: len(companies)].tolist()
-    assert premiums == pytest.approx(np.exp(effects[: len(companies)]), rel=1e-7)
+    assert premiums == pytest.approx(np.exp(effects[: len(companies)]), rel=1e-9)
 
 
 def test_a_company_that_shares_no_title_has_no_premium(spark):
