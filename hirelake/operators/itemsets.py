@@ -43,11 +43,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
 
 
 def _grow(kept: DataFrame) -> DataFrame:
-    """Make each frequent candidate a prefix, to be followed by its later siblings in the basket."""
+    """Make each frequent candidate a prefix, to be followed by its later siblings in the basket.
+
+    Baskets that only differed in items which are out of the running go on as one.
+    """
     siblings = materialize(
         kept.groupBy("basket", "weight", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1),
+        .where(F.size("items") > 1)
+        .groupBy("prefix", "items")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id()),
         "siblings",
     )
     return siblings.select("*", F.posexplode("items").alias("position", "item")).select(
