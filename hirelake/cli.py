@@ -15,7 +15,7 @@ from hirelake.catalog import named_queries
 from hirelake.feeds import FEEDS, Feed, feed_rank
 from hirelake.lake import STORE_NAME, Lake
 from hirelake.operators.constraints import ConstraintError
-from hirelake.plans import extract, fetch, ingest, load, maintenance
+from hirelake.plans import extract, fetch, ingest, load, maintenance, sync
 from hirelake.plans.resumable_load import load_pending_days
 from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import publish_dashboard
@@ -205,6 +205,16 @@ def _export_months(job: Job) -> None:
     maintenance.export_by_month(job.store().read(), job.lake.folder("by_month"))
 
 
+def _sync(job: Job) -> None:
+    """Copy the postings that one lacks between the Parquet store and a database."""
+    stores = [job.table_store(), job.store()]
+    source, target = stores if job.options.to == "database" else reversed(stores)
+    counts = dict(sync.copy_absent(source, target).groupBy("absent").count().collect())
+    log.info("Copied %d postings", counts.get(True, 0))
+    if differing := counts.get(False):
+        raise JobError(f"{differing} postings are in both stores, with different content")
+
+
 def _sql(job: Job) -> None:
     """Run a SQL query in which the store is the view `postings`."""
     job.store().read().createOrReplaceTempView("postings")
@@ -254,6 +264,9 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, root, table)
     command("compact", _compact, root, table)
     command("export-months", _export_months, *any_store)
+    syncing = command("sync", _sync, root, table)
+    syncing.add_argument("--database", metavar="JDBC_URL", required=True)
+    syncing.add_argument("--to", choices=["parquet", "database"], required=True)
     command("sql", _sql, *any_store, output).add_argument("statement")
     querying = command("query", _query, output)
     querying.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")

@@ -7,6 +7,7 @@ from hirelake.concurrency import together
 from hirelake.operators.listings import PER_ID
 from hirelake.operators.normalize import derived_columns, normalize
 from hirelake.operators.sightings import latest_listings
+from hirelake.plans.sync import differences
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import files
 from hirelake.sources.folder_store import FolderStore
@@ -23,19 +24,11 @@ def upsert_latest(listings: DataFrame, store: FolderStore) -> DataFrame:
     store is not rewritten.
     """
     store.create()
-    posting = F.struct(*POSTING_COLUMNS)
-    stored = store.read().select("id", posting.alias("stored"))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = materialize(
-        normalize(latest_listings(listings, PER_ID))
-        .join(stored, "id", "left")
-        .where(~posting.eqNullSafe(F.col("stored")))
-        .select(*POSTING_COLUMNS, action.alias("action")),
-        "changes",
-    )
+    changes = differences(normalize(latest_listings(listings, PER_ID)), store)
     if not changes.isEmpty():
         store.merge(changes)
-    return changes
+    action = F.when(F.col("absent"), "inserted").otherwise("updated")
+    return changes.select(*POSTING_COLUMNS, action.alias("action"))
 
 
 def repair_derived(store: FolderStore) -> DataFrame:

@@ -73,10 +73,12 @@ def test_daily_runs_and_upkeep(shell):
     assert len(shell.written("by_month")) == 3
 
 
-def test_streaming_into_a_database(shell):
-    shell.store += ["--database", f"jdbc:derby:memory:{unique_name('cli')};create=true"]
+def test_streaming_into_a_database_and_copying_from_it(shell):
+    database = ["--database", f"jdbc:derby:memory:{unique_name('cli')};create=true"]
     assert shell.fetch("2025-04-01", FIRST_DAY) == 0
-    assert shell.run("stream") == 0
+    assert shell.run("stream", *database) == 0
+    assert shell.levels() == {}
+    assert shell.run("sync", *database, "--to", "parquet") == 0
     assert shell.levels() == {"1": "senior", "2": "lead"}
 
 

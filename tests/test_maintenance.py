@@ -5,6 +5,7 @@ from datetime import date
 
 from hirelake.plans.level_summary import LevelSummary, load_and_summarize
 from hirelake.plans.maintenance import export_by_month, repair_derived, upsert_latest
+from hirelake.plans.sync import copy_absent
 from tests.support import day, listing, listings, posting, postings, rows_of
 
 
@@ -43,6 +44,16 @@ def test_repair_fixes_only_stale_rows_and_then_finds_none(spark, store):
     assert repair_derived(store).isEmpty()
 
 
+def test_copying_adds_absent_postings_and_reports_differing_ones(spark, new_store):
+    source, target = new_store(), new_store()
+    source.append(postings(spark, posting("same"), posting("edited", company="A"), posting("new")))
+    target.append(postings(spark, posting("same"), posting("edited"), posting("own")))
+    found = copy_absent(source, target)
+    assert rows_of(found, "id", "absent") == [("edited", False), ("new", True)]
+    companies = dict(rows_of(target.read(), "id", "company"))
+    assert companies == dict.fromkeys(["same", "edited", "own", "new"])
+
+
 def test_exporting_again_leaves_no_posting_in_its_old_month(spark, tmp_path):
     folder = str(tmp_path / "by_month")
     export_by_month(postings(spark, posting("a", date_posted=date(2024, 1, 31))), folder)
