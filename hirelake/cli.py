@@ -3,7 +3,7 @@
 import logging
 import os
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from itertools import product
@@ -269,11 +269,17 @@ def _parser() -> ArgumentParser:
     syncing.add_argument("--to", choices=["parquet", "database"], required=True)
     command("sql", _sql, *any_store, output).add_argument("statement")
     querying = command("query", _query, output)
-    querying.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    querying.formatter_class, querying.epilog = RawDescriptionHelpFormatter, _query_list()
+    querying.add_argument("name", choices=named_queries(), metavar="name", help="see below")
     querying.add_argument("--tables", required=True, help="the folder of tables")
     return parser
 
 
+def _query_list() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    return "\n".join(f"{name:29} {summary}" for name, summary in summaries.items())
+
+
 def _read_endpoints(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(ENDPOINT_SCHEMA)
     endpoints = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")

@@ -38,9 +38,10 @@ class Replay[Name]:
 
     def run(self, job: Callable[[], object]) -> None:
         """Land the earlier half of the days and run `job`; land all other rows and run it again."""
-        day_columns = (rows.select(self._day) for rows in self._tables.values())
-        days = reduce(DataFrame.union, day_columns).dropna().distinct().collect()
-        early = self._day <= median_low(days)[0] if days else F.lit(False)
+        day_numbers = (rows.select(F.unix_date(self._day)) for rows in self._tables.values())
+        days = reduce(DataFrame.union, day_numbers).dropna().distinct().collect()
+        middle_day = median_low([number for (number,) in days] or [0])
+        early = self._day <= F.date_from_unix_date(F.lit(middle_day))
         for part in (early, ~early | self._day.isNull()):
             self._land(part)
             job()

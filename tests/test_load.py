@@ -1,13 +1,14 @@
 """The three ways to load: setting rows aside, all or nothing, and in steps that survive a stop."""
 
-from collections import Counter
 from datetime import date
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.feeds import ARRAY, ENVELOPE
+from hirelake.plans import queries
 from hirelake.plans.ingest import ingest
 from hirelake.plans.load import load_listings, merge_listings
 from hirelake.plans.resumable_load import load_pending_days
@@ -37,6 +38,21 @@ def random_listings(seed: int, days: int, per_load: int, ids: int) -> list[dict]
     ]
 
 
+def load_one_by_one(rows: list[dict], companies_by_id: dict) -> list[tuple]:
+    """The outcomes of strict loads into a store that is a dictionary."""
+    outcomes = []
+    for run_date, feed in product(sorted({row["run_date"] for row in rows}), ("envelope", "array")):
+        staged = [row for row in rows if (row["feed"], row["run_date"]) == (feed, run_date)]
+        unseen = [row for row in staged if row["id"] not in companies_by_id]
+        added = {row["id"]: row["company"] for row in unseen}
+        if None in added or len(added) < len(unseen):
+            outcomes.append((feed, run_date, len(staged), len(unseen), "refused", 0))
+        elif staged:
+            outcomes.append((feed, run_date, len(staged), len(unseen), "loaded", len(unseen)))
+            companies_by_id |= added
+    return outcomes
+
+
 def test_the_first_load_that_can_supply_an_id_keeps_it(spark, store, rejects):
     store.append(postings(spark, posting("stored", company="Stored")))
     rows = listings(
@@ -131,23 +147,18 @@ def test_strict_loads_agree_with_running_them_one_by_one(spark, store, seed):
     rows = random_listings(seed, days=12, per_load=9, ids=35)
     stored = {"0": None, "1": None}
     store.append(postings(spark, *map(posting, stored)))
-
-    outcomes = []
-    for feed_day in dict.fromkeys((row["feed"], row["run_date"]) for row in rows):
-        staged = [row for row in rows if (row["feed"], row["run_date"]) == feed_day]
-        unseen = [row for row in staged if row["id"] not in stored]
-        counts = Counter(row["id"] for row in unseen)
-        if None in counts or len(counts) < len(unseen):
-            outcomes.append((*feed_day, len(staged), len(unseen), "refused", 0))
-        else:
-            outcomes.append((*feed_day, len(staged), len(unseen), "loaded", len(unseen)))
-            stored |= {row["id"]: row["company"] for row in unseen}
-
+    outcomes = load_one_by_one(rows, stored)
     assert {outcome[4] for outcome in outcomes} == {"loaded", "refused"}
     assert rows_of(load_all_or_nothing(listings(spark, *rows), store)) == in_order(outcomes)
     assert dict(rows_of(store.read(), "id", "company")) == stored
 
 
+def test_strict_loads_of_awkward_days_agree_with_running_them_one_by_one(spark, awkward):
+    stored = dict(rows_of(awkward.postings(), "id", "company"))
+    outcomes = load_one_by_one(awkward.listings().toArrow().to_pylist(), stored)
+    assert rows_of(queries.load_days_all_or_nothing(spark, awkward.folder)) == in_order(outcomes)
+
+
 def test_one_refusal_can_cause_the_next(spark, store):
     loads = [[None, "a"], ["a", "a", "b"], ["b", "b", "c"], ["c"], ["c", "c", "d"]]
     rows = [listing(posting_id, on) for on, ids in enumerate(loads) for posting_id in ids]

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+from hirelake.matching import queries
 from hirelake.matching.company_names import company_name_groups
 from hirelake.matching.vacancies import vacancy_groups
 from tests.support import groups_of, in_order, listing, listings, posting, postings, rows_of
@@ -21,6 +22,16 @@ def same_company(*names: str) -> bool:
     return left == right or (min(len(left), len(right)) >= 8 and one_edit_apart(left, right))
 
 
+def expected_companies(names: list[str | None]) -> list[tuple]:
+    counts = Counter(name for name in names if name is not None)
+    expected = []
+    for group in groups_of(counts, same_company):
+        main_name = min(group, key=lambda name: (-counts[name], name))
+        total = sum(counts[name] for name in group)
+        expected += [(name, counts[name], main_name, total) for name in group]
+    return in_order(expected)
+
+
 def expected_vacancies(rows: list[dict]) -> list[tuple]:
     signatures = defaultdict(set)
     for row in filter(lambda row: row["id"], rows):
@@ -41,14 +52,13 @@ def test_company_groups_agree_with_comparing_every_pair(spark, as_if_large):
         *["Quorvale", "Quorval", "Quorvael", "QUORVALE ", "xQuorvale", "Quorvales", "", " ", None],
         *["long" * 200, "long" * 100 + "!" + "long" * 100],
     ]
-    counts = Counter(name for name in names if name is not None)
-    expected = []
-    for group in groups_of(counts, same_company):
-        main_name = min(group, key=lambda name: (-counts[name], name))
-        total = sum(counts[name] for name in group)
-        expected += [(name, counts[name], main_name, total) for name in group]
     stored = postings(spark, *(posting(str(n), company=name) for n, name in enumerate(names)))
-    assert rows_of(company_name_groups(stored)) == in_order(expected)
+    assert rows_of(company_name_groups(stored)) == expected_companies(names)
+
+
+def test_groups_of_awkward_company_names_agree_with_comparing_every_pair(spark, awkward):
+    names = [name for (name,) in rows_of(awkward.postings(), "company")]
+    assert rows_of(queries.company_name_groups(spark, awkward.folder)) == expected_companies(names)
 
 
 def test_a_typo_is_found_at_the_far_end_of_a_very_long_name(spark):
@@ -58,9 +68,9 @@ def test_a_typo_is_found_at_the_far_end_of_a_very_long_name(spark):
     assert rows_of(company_name_groups(stored), "group_job_count") == [(1,), (2,), (2,)]
 
 
-def test_vacancy_groups_of_awkward_listings_agree_with_comparing_every_pair(as_if_large, awkward):
+def test_groups_of_awkward_listings_agree_with_comparing_every_pair(spark, as_if_large, awkward):
     rows = awkward.listings().toArrow().to_pylist()
-    assert rows_of(vacancy_groups(awkward.listings())) == expected_vacancies(rows)
+    assert rows_of(queries.vacancy_groups(spark, awkward.folder)) == expected_vacancies(rows)
 
 
 def test_edits_chain_postings_together_but_an_equal_id_does_not(spark):

@@ -8,6 +8,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from hirelake.models import queries
 from hirelake.models.families import cluster_job_families
 from hirelake.models.level import infer_unknown_level
 from hirelake.models.pay_premium import company_pay_premium
@@ -123,8 +124,10 @@ def test_without_training_rows_the_answer_is_null(spark, tmp_path, predictor):
     assert answer[:3] == ("a", False, None)
 
 
-def test_pay_premiums_agree_with_a_dense_least_squares_fit(spark, data_root):
-    stored = FeedTables(spark, str(data_root / "sf0.001")).postings()
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_pay_premiums_agree_with_a_dense_fit(spark, data_root, awkward_folder, tables):
+    folder = awkward_folder if tables == "awkward" else str(data_root / "sf0.001")
+    stored = FeedTables(spark, folder).postings()
     named = stored.dropna(subset=["company", "job_title"]).toArrow().to_pylist()
     rows = list(filter(has_usable_pay, named))
     companies, titles = (sorted({row[name] for row in rows}) for name in ("company", "job_title"))
@@ -135,7 +138,8 @@ def test_pay_premiums_agree_with_a_dense_least_squares_fit(spark, data_root):
     log_pay = np.log([row["average_salary"] for row in rows])
     effects = np.linalg.solve(design.T @ design + penalties, design.T @ log_pay)
 
-    names, job_counts, premiums = zip(*rows_of(company_pay_premium(stored)), strict=True)
+    found = rows_of(queries.company_pay_premium(spark, folder))
+    names, job_counts, premiums = zip(*found, strict=True)
     assert list(names) == companies
     assert list(job_counts) == design.sum(axis=0)[: len(companies)].tolist()
     assert premiums == pytest.approx(np.exp(effects[: len(companies)]), rel=1e-9)
@@ -167,3 +171,10 @@ def test_families_span_seniority_languages_and_tag_vocabularies(spark):
     assert len(families) == len(rows)
     assert len(found) == len({family for _, family in found}) == 4
     assert ("nothing", 0) in found
+
+
+def test_awkward_postings_with_one_title_and_tags_get_one_family(spark, awkward):
+    families = queries.cluster_job_families(spark, awkward.folder).join(awkward.postings(), "id")
+    rows = rows_of(families, "job_title", "job_industry", "family_name")
+    assert len(rows) == awkward.postings().count() and all(row[2] for row in rows)
+    assert len(set(rows)) == len({row[:2] for row in rows})

@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +20,17 @@ from hirelake.streaming.ingest import ingest_landed
 from hirelake.streaming.live_figures import fetch_health
 from hirelake.streaming.pay_changes import pay_changes
 from hirelake.streaming.sinks import STATE_SETTINGS, AppendSink, FiguresSink
-from tests.support import day, listing, listings, payload, payloads, posting, postings, rows_of
+from tests.support import (
+    day,
+    listing,
+    listings,
+    payload,
+    payloads,
+    posting,
+    postings,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -105,6 +115,12 @@ def test_figures_are_published_after_every_arrival(spark, new_landing, tmp_path)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_replay_takes_undated_and_ancient_postings(spark, tmp_path):
+    rows = [posting("a", date_posted=date(25, 4, 1)), posting("b")]
+    folder = write_tables(tmp_path, {"stored_postings": rows})
+    assert rows_of(queries.stream_level_report(spark, folder), "job_count") == [(2,)]
+
+
 def test_a_late_call_counts_and_a_repeated_one_does_not(spark, new_landing, tmp_path):
     landing = new_landing(PAYLOAD_SCHEMA)
     sink = FiguresSink(spark, str(tmp_path / "health"), keys=["feed", "hour_start"])
