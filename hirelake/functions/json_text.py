@@ -52,7 +52,8 @@ def may_be_respelled(value: Column) -> Column:
 
     It makes `1.25000005E7` of `12500000.50`, and `"Infinity"` of `1e999`.
     """
-    return value.rlike(r'\A(?:-?\d++\.\d|"-?Infinity")')
+    worth_matching = value.contains(".") | value.startswith('"')
+    return worth_matching & value.rlike(r'\A(?:-?\d++\.\d|"-?Infinity")')
 
 
 def quote_fractions(text: Column, keys: Iterable[str]) -> Column:

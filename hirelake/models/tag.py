@@ -28,14 +28,13 @@ def suggest_industry_tag(postings: DataFrame, cutoff: date, folder: str) -> Data
 
     The rules and their held-out hit rate, beside that of the commonest tag, are saved in `folder`.
     """
-    tagged = postings.withColumn("tags", posting_tags())
-    training, others = split_by_date(tagged, has_tags(), cutoff)
+    training, others = split_by_date(postings, has_tags(), cutoff)
     rules = save_table(_learn_rules(training), folder, "model")
 
-    suggested = suggest_tag(others.select("id", "held_out", "job_title", "tags"), rules)
+    suggested = suggest_tag(others.select("id", "held_out", "job_title", "job_industry"), rules)
     commonest = rules.where(F.col("cue") == ANY_TITLE).select(F.max("tag")).scalar()
-    hit = F.array_contains("tags", F.col("suggested_tag"))
-    baseline = suggested.withColumn("baseline_hit", F.array_contains("tags", commonest))
+    hit = F.array_contains(posting_tags(), F.col("suggested_tag"))
+    baseline = suggested.withColumn("baseline_hit", F.array_contains(posting_tags(), commonest))
     report_quality(baseline, "hit_rate", hit, F.col("baseline_hit"), folder)
     return suggested.select("id", "held_out", "suggested_tag")
 
@@ -59,8 +58,8 @@ def _learn_rules(training: DataFrame) -> DataFrame:
     """One row per cue. Postings are also counted under the null tag, which gives a cue's total."""
     tag, postings = F.col("tag"), F.col("postings")
     per_title = (
-        spread(training.select("job_title", "tags"))
-        .select("job_title", F.explode(F.array_append("tags", F.lit(None))).alias("tag"))
+        spread(training.select("job_title", "job_industry"))
+        .select("job_title", F.explode(F.array_append(posting_tags(), F.lit(None))).alias("tag"))
         .groupBy("job_title", tag)
         .count()
     )
