@@ -5,12 +5,14 @@ edges within one name vanish. The graph shrinks by a constant share at a time, s
 length takes a logarithmic number of ever cheaper steps, and no component is gathered in one task.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.sizing import measured
-from hirelake.operators.skew import lookup
-from hirelake.workspace import materialize
+from hirelake.operators.sizing import fits_broadcast, measured
+from hirelake.operators.skew import hot_keys, lookup
+from hirelake.workspace import discard, materialize
 
 ENDS = ("source", "target")
 
@@ -39,11 +41,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A seed serves twice: the second step then collapses the stars that the first one leaves.
         names = materialize(_lowest_neighbours(edges, seed=len(steps) // 2), "contraction")
         steps.append(names)
-        edges = _simplified(_renamed(_renamed(edges, "source", names), "target", names))
+        spent, edges = edges, _contracted(edges, names)
+        discard(spent)
+    discard(edges)
 
     components = steps.pop()
     for earlier in reversed(steps):
-        components = materialize(_renamed(earlier, "component", components), "components")
+        later = components
+        components = materialize(_renamed(earlier, "component", later), "components")
+        discard(earlier, later)
     return components
 
 
@@ -60,23 +66,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
+def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
+    ends = edges.select(F.explode(F.array(*ENDS)).alias("node"))
+    hot = {} if fits_broadcast(names) else hot_keys(ends, ["node"])
+    return _simplified(_renamed(_renamed(edges, "source", names, hot), "target", names, hot))
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hashed = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ENDS
-    )
+    def ranked(end: str) -> Column:
+        # The first seed ranks by name alone, which settles stars around their least node at once.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
+    lower_end = F.least(*map(ranked, ENDS))
     return (
-        edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*hashed).alias("lower_end"))
+        edges.select(F.explode(F.array(*ENDS)).alias("node"), lower_end.alias("lower_end"))
         .groupBy("node")
         .agg(F.min("lower_end")["name"].alias("component"))
     )
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, names: DataFrame, hot: Mapping[int, float] | None = None
+) -> DataFrame:
     """Put the new name of each node in `column` in its place, where it has one."""
     new_names = names.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     return (
-        lookup(rows, new_names, [column], "left")
+        lookup(rows, new_names, [column], "left", hot)
         .withColumn(column, F.coalesce("new_name", column))
         .drop("new_name")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SKETCH_ERROR_FACTOR = 3
 # The sketches of all tasks are merged in so many groups first, and not by a single task.
 MERGE_GROUPS = 256
+# Spark's sketch tracks a million values at most, which sets the least error that it can have.
+LEAST_ERROR = SKETCH_ERROR_FACTOR / 999_999
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:

@@ -69,12 +69,13 @@ def _slices_with_context(
     sliced = sliced.withColumn("group", F.struct(*keys))
 
     parts = sliced.groupBy("group", "slice").agg(combine(value).alias("part"))
-    along, combined = Window.partitionBy("group").orderBy("slice"), combine(F.col("part"))
+    passed = Window.partitionBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    combined = combine(F.col("part"))
     context = parts.select(
         "group",
         "slice",
-        combined.over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before_slice"),
-        combined.over(along.rowsBetween(1, Window.unboundedFollowing)).alias("after_slice"),
+        combined.over(passed.orderBy("slice")).alias("before_slice"),
+        combined.over(passed.orderBy(F.desc("slice"))).alias("after_slice"),
     )
     # It has at most one row for each hot group and one for each shuffle partition.
     with_context = sliced.join(F.broadcast(context), ["group", "slice"]).drop("group")

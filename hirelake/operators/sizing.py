@@ -43,9 +43,9 @@ def partitions_for(table: DataFrame, bytes_each: int) -> int:
     return min(max(needed, table.sparkSession.sparkContext.defaultParallelism), MAX_PARTITIONS)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, split_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
     """Deal a small input over all cores ahead of costly row work. A large one has splits enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes:
         return rows
     return rows.repartition(cores)

@@ -1,52 +1,64 @@
 """Joins and expansions that hold up when one key has a large share of all rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.frequent import frequent_values
+from hirelake.operators.frequent import LEAST_ERROR, frequent_values
 from hirelake.operators.sizing import fits_broadcast, shuffle_partitions
 
 # A key is hot if it alone would fill this much of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.5
-# A key with less than this share of all rows is a fair load for one core of a large cluster.
-LEAST_HOT_SHARE = 1e-4
-# Lanes fall on partitions at random, so it takes more lanes than partitions to fill them evenly.
+# Lanes fall on partitions at random, so a partition's worth of rows is cut into this many.
 LANES_PER_PARTITION = 16
-MAX_LANES = 4000
 COPIES_PER_CHUNK = 1000
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the rows of all keys that would swamp a task; None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of all rows that each key which would swamp a task has, by the key's hash.
 
-    This scans the key columns at once, unless any task could take all of `rows`. Only the hashes
-    of the hot keys are collected.
+    This scans the key columns at once, unless any task could take all of `rows`. The result has at
+    most four entries for each shuffle partition.
     """
     if fits_broadcast(rows):
-        return None
-    key_hash = F.xxhash64(*keys)
-    share = max(HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession), LEAST_HOT_SHARE)
-    hot = frequent_values(rows, key_hash, share, error=share / 2).collect()
-    return key_hash.isin([key.value for key in hot]) if hot else None
+        return {}
+    share = max(HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession), 2 * LEAST_ERROR)
+    found = frequent_values(rows, F.xxhash64(*keys), share, error=share / 2).collect()
+    return {key.value: key.approx_rows / key.total_rows for key in found}
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the rows of all `hot_keys`; None if there are none."""
+    hot = hot_keys(rows, keys)
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Mapping[int, float] | None = None,
+) -> DataFrame:
     """Join `rows`, in which one key may dominate, to a `table` with one row per key.
 
     A table that is small enough is broadcast, and `rows` stay where they are. Beyond that the join
-    is salted: the rows of each hot key are dealt over many lanes, and the table's row for that key
-    is repeated in every lane. Other keys keep a single lane, so the table hardly grows.
+    is salted: the rows of each hot key are dealt over lanes in proportion to their number, and the
+    table's row for that key is repeated in every lane. Other keys keep a single lane, so the table
+    hardly grows.
 
     Args:
         table: Best a written or `measured` table. Spark overrates the size of most others.
         how: `inner`, `left`, `left_semi` or `left_anti`.
+        hot: The `hot_keys` of `rows` if they are known, which spares the scan for them.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    lanes = _Lanes(rows, keys)
+    lanes = _Lanes(rows, keys, hot)
     return lanes.join(lanes.deal(rows), table, how)
 
 
@@ -86,20 +98,27 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 class _Lanes:
     """The salting of one join. Without hot keys there is none, so a bucketed table stays put."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hot = hot_key_condition(rows, keys)
-        self._count = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
-        self.join_keys = list(keys) if self._hot is None else [*keys, "lane"]
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], hot: Mapping[int, float] | None = None
+    ):
+        all_lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        keys_by_lanes = defaultdict(list)
+        for key_hash, share in (hot_keys(rows, keys) if hot is None else hot).items():
+            keys_by_lanes[2 ** math.ceil(math.log2(share * all_lanes))].append(key_hash)
+        counts = [
+            F.when(F.xxhash64(*keys).isin(hashes), lanes) for lanes, hashes in keys_by_lanes.items()
+        ]
+        self._count = F.coalesce(*counts, F.lit(1)) if counts else None
+        self.join_keys = [*keys, "lane"] if counts else list(keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        if self._hot is None:
+        if self._count is None:
             return rows
         # The partition id parts identical rows. Unlike a random salt, it is the same in a retry.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self._count))
-        return rows.withColumn("lane", F.when(self._hot, salt).otherwise(0))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._count)
+        return rows.withColumn("lane", F.when(self._count > 1, salt).otherwise(0))
 
     def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        if self._hot is not None:
-            last_lane = F.when(self._hot, self._count - 1).otherwise(0)
-            table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        if self._count is not None:
+            table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), self._count - 1)))
         return dealt.join(table, self.join_keys, how).drop("lane")

@@ -46,6 +46,13 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     system.delete(target, True)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    system, target = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(target, _resolve(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it exists."""
     system, target = _resolve(spark, path)

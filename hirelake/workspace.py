@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from hirelake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _tables_made: ContextVar[list[str]] = ContextVar("tables_made")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +53,21 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a scan of a new working table."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     _tables_made.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove spent working tables. A DataFrame that `materialize` did not return is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.remove_folder(table.sparkSession, path)
 
 
 @contextmanager
