@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import bpe, mixing, warc
-from hirelake.llm.tables import read_table, tokenizer_file
+from hirelake.llm.embeddings import near_duplicate_embeddings
+from hirelake.llm.jaccard import near_duplicate_classes
+from hirelake.llm.language import train_languages, with_language
+from hirelake.llm.style_tree import extract_main_text
+from hirelake.llm.tables import fold_of, read_table, tokenizer_file
 from hirelake.llm.token_counts import count_tokens, load_piece_counter
+from hirelake.llm.toxicity import train_toxicity, with_toxicity
 from hirelake.workspace import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.5
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,6 +54,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and class at a cosine of 0.9, and whether it is the one to keep."""
+    return near_duplicate_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = bpe.ByteVocabulary.load(tokenizer_file(BYTE_VOCABULARY))
@@ -59,3 +70,39 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(id_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a held-out fifth."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), fold_of(5) == 0
+    model = train_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    return with_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's main language, learnt without a held-out third."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), fold_of(3) == 1
+    model = train_languages(documents.where(~held_out))
+    return with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.size("language.shares").alias("n_languages"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles and a similarity of 0.75."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
