@@ -44,6 +44,11 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
         yield values.slice(start, end - start)
 
 
+def python_values(values: pa.Array) -> list:
+    """The values of a text or binary array. `to_pylist` takes ten times as long over short ones."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def runs(keys: np.ndarray) -> Iterable[tuple[int, int]]:
     """The start and end of each run of equal neighbours."""
     changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1

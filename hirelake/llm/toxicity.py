@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import Memo, column_function, mixed, on_all_cores, runs
+from hirelake.llm.batches import Memo, column_function, mixed, on_all_cores, python_values, runs
 from hirelake.llm.texts import Words, letter_words, text_of
 
 SAMPLE_DOCUMENTS = 2500
@@ -57,7 +57,7 @@ class ToxicityModel:
 
     def gains(self, words: pa.Array) -> np.ndarray:
         """The gain of each word's window; for a word too long for one, the best of its windows."""
-        return np.fromiter(map(self._gain_of, words.cast(pa.binary()).to_pylist()), np.int32)
+        return np.fromiter(map(self._gain_of, python_values(words.cast(pa.binary()))), np.int32)
 
     @cached_property
     def _gain_of(self) -> Callable[[bytes], int]:
@@ -202,7 +202,7 @@ def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> Toxi
     telling = _telling_words(words, toxic_uses.words, ordinary_uses.words)
     toxic_uses = toxic_uses.where(telling[toxic_uses.words])
     ordinary_uses = ordinary_uses.where(~telling[ordinary_uses.words])
-    windows = np.array([b" %b " % word.encode() for word in words.to_pylist()], object)
+    windows = np.array([b" %b " % word.encode() for word in python_values(words)], object)
     first = ToxicityModel(
         _train_dictionary(windows, toxic_uses, TOXIC_DICTIONARY_BYTES),
         _train_dictionary(windows, ordinary_uses, ORDINARY_DICTIONARY_BYTES),
