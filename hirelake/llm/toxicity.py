@@ -35,6 +35,7 @@ SHORTEST_MATCH = 6
 PADDING = bytes(32)
 STEM_LENGTHS = (4, 5, 6, 7, WINDOW_BYTES)
 LEAST_ENRICHMENT = 10
+LEAST_TOXIC_TEXTS = 3
 CALIBRATION_FOLDS = 3
 GAIN_THRESHOLDS = range(1, 8)
 RIDGE = 0.1
@@ -129,7 +130,11 @@ class _Uses(NamedTuple):
     def of(cls, words: Words, wanted: np.ndarray) -> "_Uses":
         places = np.flatnonzero(wanted[words.codes])
         documents = np.searchsorted(np.cumsum(words.lengths), places, side="right")
-        return cls(*np.divmod(np.unique(documents * 2**32 + words.codes[places]), 2**32))
+        return cls(documents, words.codes[places]).distinct()
+
+    def distinct(self) -> "_Uses":
+        pairs = np.sort(self.documents * 2**32 + self.words)
+        return self._make(np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32))
 
     def within(self, documents: np.ndarray) -> "_Uses":
         return self.where(documents[self.documents])
@@ -199,7 +204,7 @@ def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> Toxi
     Each dictionary is then extended by the windows of its class that the first pair misjudges.
     """
     toxic_uses, ordinary_uses = uses.within(toxic == 1), uses.within(toxic == 0)
-    telling = _telling_words(words, toxic_uses.words, ordinary_uses.words)
+    telling = _telling_words(words, toxic_uses, ordinary_uses)
     toxic_uses = toxic_uses.where(telling[toxic_uses.words])
     ordinary_uses = ordinary_uses.where(~telling[ordinary_uses.words])
     windows = np.array([b" %b " % word.encode() for word in python_values(words)], object)
@@ -217,20 +222,24 @@ def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> Toxi
     )
 
 
-def _telling_words(words: pa.Array, in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
-    """Whether each word, or a stem of it, is far likelier in toxic text, beyond what chance gives."""
+def _telling_words(words: pa.Array, in_toxic: _Uses, in_ordinary: _Uses) -> np.ndarray:
+    """Whether each word, or a stem of it, is far likelier in toxic text than chance would make it."""
     telling = np.zeros(len(words), bool)
-    if not (len(in_toxic) and len(in_ordinary)):
+    if not (len(in_toxic.words) and len(in_ordinary.words)):
         return telling
-    share = len(in_toxic) / (len(in_toxic) + len(in_ordinary))
+    share = len(in_toxic.words) / (len(in_toxic.words) + len(in_ordinary.words))
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
-        toxic = np.bincount(stems[in_toxic], minlength=len(words))
-        ordinary = np.bincount(stems[in_ordinary], minlength=len(words))
+        once_per_text = in_toxic._replace(words=stems[in_toxic.words]).distinct()
+        toxic, ordinary, toxic_texts = (
+            np.bincount(used, minlength=len(words))
+            for used in (stems[in_toxic.words], stems[in_ordinary.words], once_per_text.words)
+        )
         both = np.maximum(toxic + ordinary, 1)
         log_likelihood_ratio = toxic * np.log(np.maximum(toxic, 1) / (both * share))
         log_likelihood_ratio += ordinary * np.log(np.maximum(ordinary, 1) / (both * (1 - share)))
         beyond_chance = log_likelihood_ratio > math.log(np.count_nonzero(toxic > 1) + 2)
+        beyond_chance &= toxic_texts >= LEAST_TOXIC_TEXTS
         enriched = toxic / share >= LEAST_ENRICHMENT * ordinary / (1 - share)
         # A longer stem that is common in ordinary text overrules a shorter one.
         telling = (telling | beyond_chance[stems]) & enriched[stems]
