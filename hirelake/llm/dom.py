@@ -64,7 +64,8 @@ def outline(html: str) -> dict:
     that it is no part of the article.
     """
     parser = _Outliner()
-    parser.feed(html)
+    # Python refuses to convert so many digits, and they name no character anyway.
+    parser.feed(re.sub("&#[0-9]{4000,};?", "\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
 
@@ -128,6 +129,10 @@ class _Outliner(HTMLParser):
             if self._all_links and not self._in_link:
                 self._all_links = not any(map(str.isalnum, data))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """In HTML `<![` begins a comment. The inherited method raises on all but a few keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             all_links = self._all_links and any(map(str.isalnum, text))
