@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.workspace import materialize
 
@@ -31,6 +32,17 @@ def measured(table: DataFrame, label: str) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, label)
 
 
+def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A large table less the rows whose `key` is not in `wanted`, if that fits a broadcast.
+
+    This goes before a join on `key`, which then shuffles only the matches. Otherwise all rows stay.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

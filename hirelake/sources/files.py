@@ -29,12 +29,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The `qualified` path with special characters escaped, as other libraries expect it."""
-    system, target = _resolve(spark, path)
-    return system.makeQualified(target).toUri().toASCIIString()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = _resolve(spark, folder)
     system.mkdirs(target)

@@ -1,46 +1,87 @@
-"""Streams of events that are raised once and never change. Each takes streams of listings."""
+"""Folds over listings that raise each event once. They add to the table `alerts` of their journal.
 
-from pyspark.sql import DataFrame
+None has a watermark: an id can come back after any time, and is still remembered.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import utc_date, utc_midnight
-from hirelake.operators.listings import with_id
-from hirelake.schema import FEED_DAY
-from hirelake.streaming.combiner import combine_in_tasks
+from hirelake.feeds import ARRAY, ENVELOPE
+from hirelake.functions.salary import salary_amount
+from hirelake.operators.listings import PER_FEED_ID, with_id
+from hirelake.operators.sightings import SIGHTING
+from hirelake.operators.sizing import thinned
+from hirelake.streaming.journal import Step
+from hirelake.workspace import materialize
 
+ALERTS = "alerts"
 
-def unseen_ids(listings: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Each id that is not stored, the first time it is listed.
 
-    There is no watermark: an id can come back after any time, and must not be announced again.
-    """
-    sightings = combine_in_tasks(with_id(listings), ["id", *FEED_DAY])
-    return sightings.dropDuplicates(["id"]).join(stored_ids, "id", "left_anti")
+def unseen_ids(step: Step, stored_ids: DataFrame) -> None:
+    """Announce each id that is not stored, with one of the listings in which it first arrives."""
+    listed = materialize(with_id(step.rows).select(*SIGHTING).dropDuplicates(["id"]), "listed")
+    known = stored_ids.union(step.earlier(ALERTS, stored_ids))
+    step.save(ALERTS, listed.join(thinned(known, listed, "id"), "id", "left_anti"))
 
 
-def contested_ids(envelope_listings: DataFrame, array_listings: DataFrame) -> DataFrame:
-    """Each id and pair of days, at most one apart, on which the two feeds list it.
+def contested_ids(step: Step) -> None:
+    """Report each id and pair of days, at most one apart, on which the two feeds list it."""
+    fresh = step.save_unseen("sightings", with_id(step.rows).select(*SIGHTING), SIGHTING)
+    day = F.col("run_date")
+    first, last = fresh.agg(F.min(F.unix_date(day)) - 1, F.max(F.unix_date(day)) + 1).first()
+    near = day.between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
+    known = thinned(step.earlier("sightings", fresh).where(near), fresh, "id")
+    sightings = fresh.withColumn("fresh", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
-    Each feed must come in day order. State is dropped once the slower feed has moved past it.
-    """
+    def listed_by(feed) -> DataFrame:
+        own = sightings.where(feed.is_source())
+        return own.selectExpr("id", f"run_date AS {feed.name}_date", f"fresh AS {feed.name}_fresh")
 
-    def listed_days(listings: DataFrame, name: str) -> DataFrame:
-        return (
-            combine_in_tasks(with_id(listings), ["id", "run_date"])
-            .select("id", utc_midnight(F.col("run_date")).alias(name))
-            .withWatermark(name, "1 day")
-            .dropDuplicates()
-        )
+    listed = F.col("envelope_date")
+    step.save(
+        ALERTS,
+        listed_by(ENVELOPE)
+        .withColumn("array_date", F.explode(F.array(listed - 1, listed, listed + 1)))
+        .join(listed_by(ARRAY), ["id", "array_date"])
+        .where("envelope_fresh OR array_fresh")
+        .select("id", "envelope_date", "array_date"),
+    )
 
-    envelope_day, array_day = F.col("envelope_day"), F.col("array_day")
-    one_day = F.expr("INTERVAL 24 HOURS")
-    return (
-        listed_days(envelope_listings, "envelope_day")
-        .join(listed_days(array_listings, "array_day"), "id")
-        .where(array_day.between(envelope_day - one_day, envelope_day + one_day))
-        .select(
-            "id",
-            utc_date(envelope_day).alias("envelope_date"),
-            utc_date(array_day).alias("array_date"),
+
+def pay_changes(step: Step) -> None:
+    """Report each day on which a posting's salary range differs from the last one seen for it.
+
+    Whole days must come in order; a day that comes again raises nothing. Rows without both bounds
+    are ignored, and so is a day on which a posting's rows disagree about them. A step saves the last
+    range of just the postings that it has seen.
+    """
+    bounds = (salary_amount(F.col(f"salary_{end}")).alias(end) for end in ("min", "max"))
+    sighted = materialize(
+        with_id(step.rows)
+        .select(*SIGHTING, *bounds)
+        .dropna(subset=["min", "max"])
+        .groupBy(*SIGHTING)
+        .agg(
+            F.struct(F.min("min").alias("min"), F.min("max").alias("max")).alias("pay"),
+            ((F.min("min") == F.max("min")) & (F.min("max") == F.max("max"))).alias("agreed"),
         )
+        .where("agreed")
+        .drop("agreed"),
+        "sighted",
+    )
+    known = thinned(step.earlier("last_ranges", sighted), sighted, "id")
+    known = known.groupBy(*PER_FEED_ID).agg(F.max(F.struct("run_date", "pay")).alias("known"))
+
+    # A posting has one row per day by now, so the calendar bounds the window.
+    in_order = Window.partitionBy(*PER_FEED_ID).orderBy("run_date")
+    compared = materialize(
+        sighted.join(known, list(PER_FEED_ID), "left")
+        .where("known IS NULL OR run_date > known.run_date")
+        .withColumn("old", F.coalesce(F.lag("pay").over(in_order), "known.pay"))
+        .withColumn("is_last", F.lead("run_date").over(in_order).isNull())
+        .where("is_last OR old != pay"),
+        "compared",
     )
+    step.save("last_ranges", compared.where("is_last").select(*sighted.columns))
+    old, new = ("old.min AS old_min", "old.max AS old_max"), ("pay.min AS new_min", "pay.max AS new_max")
+    step.save(ALERTS, compared.where("old != pay").selectExpr("feed", "id", "run_date", *old, *new))

@@ -6,18 +6,13 @@ is too old, and the batch jobs can take turns with this one on the same store.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from hirelake.feeds import Feed, union_feeds
 from hirelake.operators.decode import decode_payloads, is_bad, once_per_payload, payload_listings
 from hirelake.plans.load import load_listings
 from hirelake.sources.landing import LandingFolder
-from hirelake.sources.ledger import Ledger
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.store import PostingStore
-from hirelake.streaming.sinks import AppendSink
-from hirelake.workspace import materialize, tidied_up
+from hirelake.streaming.journal import Journal, Step
 
 
 def ingest_landed(
@@ -29,8 +24,8 @@ def ingest_landed(
 ) -> None:
     """Ingest the payloads that have landed since the last run with this `progress_folder`.
 
-    The job may be stopped anywhere. The stream's checkpoint knows which files are decoded, a ledger
-    knows which arrivals are loaded, and an arrival that is loaded twice inserts nothing.
+    The job may be stopped anywhere. Its journal knows which files are decoded and which arrivals
+    are loaded, and an arrival that is loaded twice inserts nothing.
 
     The result is that of the batch job if whole days arrive in order. Otherwise the first arrival
     that can supply an id keeps it.
@@ -38,33 +33,10 @@ def ingest_landed(
     Args:
         every_seconds: Keep running and look for new files this often, rather than return.
     """
-    decoded = union_feeds(lambda feed: decode_payloads(landings[feed].stream(), feed), landings)
-    # In a stream this is the time of the micro-batch, also when that is run again.
-    decoded = decoded.withColumn("arrival", F.unix_millis(F.current_timestamp()))
-    sink = AppendSink(decoded.sparkSession, f"{progress_folder}/decoded", partition_by=["arrival"])
-    ledger = Ledger(decoded.sparkSession, f"{progress_folder}/loaded")
-
-    stream = sink.start(decoded, every_seconds)
-    try:
-        ended = False
-        while not ended:
-            stream.awaitTermination(every_seconds)
-            ended = not stream.isActive
-            with tidied_up(decoded.sparkSession):
-                _load_arrivals(sink.read(decoded.schema), ledger, store, rejects)
-        stream.awaitTermination()
-    finally:
-        stream.stop()
 
+    def load(step: Step) -> None:
+        rejects.quarantine(once_per_payload(step.rows.where(is_bad())))
+        load_listings(payload_listings(step.rows), store, rejects)
 
-def _load_arrivals(
-    decoded: DataFrame, ledger: Ledger, store: PostingStore, rejects: RejectsFolder
-) -> None:
-    pending = materialize(ledger.pending(decoded.select("arrival")), "pending_arrivals")
-    arrivals = [row.arrival for row in pending.collect()]
-    if not arrivals:
-        return
-    arrived = decoded.where(F.col("arrival").isin(arrivals))
-    rejects.quarantine(once_per_payload(arrived.where(is_bad())))
-    load_listings(payload_listings(arrived), store, rejects)
-    ledger.record(pending)
+    decoded = union_feeds(lambda feed: decode_payloads(landings[feed].stream(), feed), landings)
+    Journal(decoded.sparkSession, progress_folder).follow(decoded, load, every_seconds)

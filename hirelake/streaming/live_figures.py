@@ -1,34 +1,64 @@
-"""Running aggregates. None has a watermark, so no row is ever too late to count."""
+"""Folds that keep figures current. Each step publishes them whole, as its table `figures`.
+
+None has a watermark, so no row is ever too late to count.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_hour
 from hirelake.operators.decode import call_error
+from hirelake.operators.level_totals import add_up, as_figures, level_totals
 from hirelake.operators.listings import with_id
-from hirelake.operators.ranking import count_jobs, most_jobs_first
+from hirelake.operators.ranking import count_jobs, most_jobs_first, top
+from hirelake.operators.sizing import thinned
 from hirelake.reports.dashboard import TOP_COMPANIES
-from hirelake.streaming.combiner import combine_in_tasks
+from hirelake.streaming.journal import Step
+
+FIGURES = "figures"
+
+
+def level_report(step: Step) -> None:
+    """Per level of the postings so far: their number, lowest bounds and mean midpoint."""
+    arrived = level_totals(step.rows, "level")
+    totals = step.save("totals", add_up(arrived.union(step.previous("totals", arrived)), "level"))
+    step.save(FIGURES, as_figures(totals, "level"))
 
 
-def leading_companies(listings: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
-    """The companies with the most distinct ids so far. Needs the `complete` output mode."""
-    postings = combine_in_tasks(with_id(listings), ["company", "id"]).dropDuplicates()
-    return count_jobs(postings, "company").orderBy(*most_jobs_first("company")).limit(count)
+def leading_companies(step: Step, count: int = TOP_COMPANIES) -> None:
+    """The companies with the most distinct ids in the listings so far, each with its `place`.
+
+    Counts only grow, so only the last leaders and the companies that gain in this step can lead.
+    """
+    keys = ["id", "company"]
+    postings = step.save_unseen("postings", with_id(step.rows).select(*keys), keys)
+    # Inside a struct, null companies compare as equal.
+    gains = step.save("gains", count_jobs(postings, F.struct("company").alias("name")))
+    gainers = (
+        gains.union(thinned(step.earlier("gains", gains), gains, "name"))
+        .groupBy("name.company")
+        .agg(F.sum("job_count").alias("job_count"))
+    )
+    contenders = gainers.union(step.previous(FIGURES, gainers))
+    contenders = contenders.groupBy("company").agg(F.max("job_count").alias("job_count"))
+    step.save(FIGURES, top(contenders, most_jobs_first("company"), count))
 
 
-def fetch_health(calls: DataFrame) -> DataFrame:
-    """Per feed and UTC hour: calls, failures and bytes. A call that lands again counts once."""
-    measured = calls.select(
+def measured_calls(calls: DataFrame) -> DataFrame:
+    """The little of each payload that `fetch_health` needs, so that no body is copied."""
+    return calls.select(
         "feed",
         "payload_id",
         utc_hour(F.col("fetched_at")).alias("hour_start"),
         call_error(F.col("http_status")).alias("error"),
         F.zeroifnull(F.octet_length("body")).alias("body_bytes"),
     )
-    return (
-        combine_in_tasks(measured, measured.columns)
-        .dropDuplicates(["feed", "payload_id"])
+
+
+def fetch_health(step: Step) -> None:
+    """Per feed and UTC hour of `measured_calls`: calls, failures and bytes. Repeats count once."""
+    arrived = (
+        step.save_unseen("calls", step.rows, ["payload_id", "feed"])
         .groupBy("feed", "hour_start")
         .agg(
             F.count("*").alias("calls"),
@@ -37,3 +67,5 @@ def fetch_health(calls: DataFrame) -> DataFrame:
             F.sum("body_bytes").alias("body_bytes"),
         )
     )
+    hours = arrived.union(step.previous(FIGURES, arrived)).groupBy("feed", "hour_start")
+    step.save(FIGURES, hours.agg(*(F.sum(name).alias(name) for name in arrived.columns[2:])))

@@ -3,20 +3,20 @@
 Each is stopped after the earlier half of the days and resumed from its checkpoint for the rest.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.feeds import ARRAY, ENVELOPE, union_feeds
-from hirelake.operators.ranking import most_jobs_first, top
-from hirelake.reports.dashboard import TOP_COMPANIES, level_figures
+from hirelake.feeds import union_feeds
 from hirelake.sources.branch_store import BranchStore
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.tables import FeedTables
 from hirelake.streaming import alerts, live_figures
+from hirelake.streaming.alerts import ALERTS
 from hirelake.streaming.ingest import ingest_landed
-from hirelake.streaming.pay_changes import pay_changes, shards_for
+from hirelake.streaming.live_figures import FIGURES
 from hirelake.streaming.replay import Replay, SnapshotReplay
-from hirelake.streaming.sinks import AppendSink, FiguresSink
 from hirelake.workspace import new_folder
 
 
@@ -35,44 +35,40 @@ def stream_unseen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged id that is not stored, announced once."""
     tables = FeedTables(spark, data_dir)
     replay = SnapshotReplay(tables, ["id"])
-    stream = alerts.unseen_ids(replay.listings(), tables.postings().select("id"))
-    return replay.into(AppendSink(spark, new_folder(spark, "unseen_ids")), stream)
+    announce = partial(alerts.unseen_ids, stored_ids=tables.postings().select("id"))
+    return replay.through(replay.listings(), announce).appended(ALERTS)
 
 
 def stream_cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for ids that both feeds list within a day of each other."""
     replay = SnapshotReplay(FeedTables(spark, data_dir), ["id"])
-    stream = alerts.contested_ids(replay.listings(ENVELOPE), replay.listings(ARRAY))
-    return replay.into(AppendSink(spark, new_folder(spark, "contested_ids")), stream)
+    return replay.through(replay.listings(), alerts.contested_ids).appended(ALERTS)
 
 
 def stream_pay_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for postings whose salary range has changed."""
-    tables = FeedTables(spark, data_dir)
-    replay = SnapshotReplay(tables, ["id", "salary_min", "salary_max"])
-    stream = pay_changes(replay.listings(), shards_for(tables.listings().count()))
-    return replay.into(AppendSink(spark, new_folder(spark, "pay_changes")), stream)
+    replay = SnapshotReplay(FeedTables(spark, data_dir), ["id", "salary_min", "salary_max"])
+    return replay.through(replay.listings(), alerts.pay_changes).appended(ALERTS)
 
 
 def stream_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live by-level figures once all stored postings have streamed in."""
-    replay = Replay({"postings": FeedTables(spark, data_dir).postings()}, "date_posted")
-    sink = FiguresSink(spark, new_folder(spark, "level_figures"), keys=["level"])
-    return replay.into(sink, level_figures(replay.stream("postings")))
+    columns = ("level", "salary_min", "salary_max", "average_salary")
+    postings = FeedTables(spark, data_dir).postings().select("date_posted", *columns)
+    replay = Replay({"postings": postings}, "date_posted")
+    stream = replay.stream("postings").select(*columns)
+    return replay.through(stream, live_figures.level_report).latest(FIGURES)
 
 
 def stream_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top five companies by distinct postings once all staged rows have streamed in."""
     replay = SnapshotReplay(FeedTables(spark, data_dir), ["id", "company"])
-    sink = FiguresSink(spark, new_folder(spark, "leaders"), keys=["company"], mode="complete")
-    leaders = replay.into(sink, live_figures.leading_companies(replay.listings()))
-    # Counts only grow, so a company that has dropped out of the ranking sorts below those in it.
-    return top(leaders, most_jobs_first("company"), TOP_COMPANIES)
+    return replay.through(replay.listings(), live_figures.leading_companies).latest(FIGURES)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and bytes per feed and hour once all responses have landed."""
     replay = Replay(FeedTables(spark, data_dir).payloads_by_feed())
     calls = union_feeds(lambda feed: replay.stream(feed).withColumn("feed", F.lit(feed.name)))
-    sink = FiguresSink(spark, new_folder(spark, "fetch_health"), keys=["feed", "hour_start"])
-    return replay.into(sink, live_figures.fetch_health(calls))
+    stream = live_figures.measured_calls(calls)
+    return replay.through(stream, live_figures.fetch_health).latest(FIGURES)

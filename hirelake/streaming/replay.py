@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from hirelake.concurrency import together
 from hirelake.feeds import FEEDS, Feed, union_feeds
 from hirelake.operators.listings import to_listings
-from hirelake.operators.sizing import partitions_for
 from hirelake.sources.landing import LandingFolder
 from hirelake.sources.tables import FeedTables
-from hirelake.streaming.sinks import Sink
+from hirelake.streaming.journal import Fold, Journal
 from hirelake.workspace import new_folder
 
-BYTES_PER_PARTITION = 256 * 1024 * 1024
-
 
 class Replay[Name]:
     """A new landing folder for each table, which is filled in two parts along a date column."""
@@ -46,12 +43,11 @@ class Replay[Name]:
             self._land(part)
             job()
 
-    def into(self, sink: Sink, stream: DataFrame) -> DataFrame:
-        """Run a stream over the landing folders, and return what `sink` holds in the end."""
-        # Spark merges no partitions of a stream, and each one costs a state store.
-        needed = max(partitions_for(rows, BYTES_PER_PARTITION) for rows in self._tables.values())
-        self.run(lambda: sink.start(stream, partitions=needed).awaitTermination())
-        return sink.read(stream.schema)
+    def through(self, stream: DataFrame, fold: Fold) -> Journal:
+        """`run` a fold over a stream of the landing folders, and return its new journal."""
+        journal = Journal(self._spark, new_folder(self._spark, "journal"))
+        self.run(lambda: journal.follow(stream, fold))
+        return journal
 
     def _land(self, part: Column) -> None:
         landings = (

@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from hirelake.sources.table_store import TableStore
 from hirelake.sources.tables import FeedTables
 from hirelake.workspace import unique_name
 from tests.awkward_tables import awkward_tables
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, sample_root, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,8 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample tables at each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_root()
 
 
 @pytest.fixture(scope="session")

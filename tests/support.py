@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -12,7 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +39,13 @@ AS_IF_LARGE = {
 }
 
 
+def sample_root() -> Path:
+    """The folder that holds the sample tables at each size. Without one, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def day(number: int) -> date:
     """Day 1 is 1 April 2025."""
     return date(2025, 3, 31) + timedelta(days=number)
@@ -137,6 +146,20 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The physical plan of each Parquet folder that is written within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+        yield plans
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of a result's rows that its largest partition has."""
     sizes = Counter(rows_of(result.select("*", F.spark_partition_id().alias("task")), "task"))

@@ -1,31 +1,36 @@
 """Streams that are stopped after every arrival and resumed from their checkpoints."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hirelake.feeds import ARRAY, ENVELOPE
 from hirelake.lake import Lake
-from hirelake.reports.dashboard import level_figures
 from hirelake.schema import LISTING_SCHEMA, PAYLOAD_SCHEMA, POSTING_SCHEMA
 from hirelake.sources.landing import LandingFolder
-from hirelake.sources.ledger import Ledger
 from hirelake.streaming import queries
-from hirelake.streaming.alerts import contested_ids
+from hirelake.streaming.alerts import ALERTS, contested_ids, pay_changes, unseen_ids
 from hirelake.streaming.ingest import ingest_landed
-from hirelake.streaming.live_figures import fetch_health
-from hirelake.streaming.pay_changes import pay_changes
-from hirelake.streaming.sinks import STATE_SETTINGS, AppendSink, FiguresSink
+from hirelake.streaming.journal import Journal, Step
+from hirelake.streaming.live_figures import (
+    FIGURES,
+    fetch_health,
+    leading_companies,
+    level_report,
+    measured_calls,
+)
 from tests.support import (
     day,
     listing,
     listings,
     payload,
     payloads,
+    plans_written,
     posting,
     postings,
     rows_of,
@@ -44,13 +49,8 @@ def new_landing(spark, tmp_path):
 
 
 @pytest.fixture
-def alerts(spark, tmp_path) -> AppendSink:
-    return AppendSink(spark, str(tmp_path / "alerts"))
-
-
-def catch_up(sink, stream, *columns: str) -> list[tuple]:
-    sink.start(stream).awaitTermination()
-    return rows_of(sink.read(stream.schema), *columns)
+def journal(spark, tmp_path) -> Journal:
+    return Journal(spark, str(tmp_path / "a journal"))
 
 
 def priced(posting_id: str, on: int, floor: str, ceiling: str = "9") -> dict:
@@ -66,9 +66,8 @@ def test_each_unseen_id_is_announced_once_with_one_of_its_sightings(spark, as_if
     assert set(announced) <= sightings
 
 
-def test_the_last_range_outlives_gaps_restarts_and_replays(spark, new_landing, alerts):
+def test_the_last_range_outlives_gaps_restarts_and_replays(spark, new_landing, journal):
     landing = new_landing(LISTING_SCHEMA)
-    stream = pay_changes(landing.stream(), shards=1)
     arrivals = [
         [priced("a", 1, "5"), priced("a", 2, "5.0"), priced("a\0b", 2, "1")],
         [priced("a", 3, "6"), priced("a", 3, "7"), priced("a", 4, "n/a")],
@@ -77,42 +76,68 @@ def test_the_last_range_outlives_gaps_restarts_and_replays(spark, new_landing, a
     ]
     for rows in arrivals:
         landing.land(listings(spark, *rows))
-        raised = catch_up(alerts, stream)
-    assert raised == [
+        journal.follow(landing.stream(), pay_changes)
+    assert rows_of(journal.latest("last_ranges"), "id") == [("a\0b",), ("a\0c",)]
+    assert rows_of(journal.appended(ALERTS)) == [
         ("array", "a", day(400), 5.0, 9.0, 0.0, 9.0),
         ("array", "a", day(401), 0.0, 9.0, 5.0, 9.0),
         ("array", "a\0b", day(402), 1.0, 9.0, 1.0, 8.0),
     ]
 
 
-def test_a_restart_with_other_shards_fails_rather_than_forget(spark, new_landing, alerts):
+def test_contested_ids_are_found_when_one_feed_runs_far_ahead(spark, new_landing, journal):
     landing = new_landing(LISTING_SCHEMA)
-    rows = listings(spark, *(priced(str(number), 1, "5") for number in range(20)))
-    landing.land(rows)
-    catch_up(alerts, pay_changes(landing.stream(), shards=2))
-    landing.land(rows)
-    with pytest.raises(StreamingQueryException, match="started with 2 shards"):
-        catch_up(alerts, pay_changes(landing.stream(), shards=3))
+    for feed, days in [("envelope", [1, 2, 2, 30]), ("array", [3]), ("array", [3, 4, 29, 32])]:
+        landing.land(listings(spark, *(listing("a", on, feed) for on in days)))
+        journal.follow(landing.stream(), contested_ids)
+    assert rows_of(journal.appended(ALERTS)) == [("a", day(2), day(3)), ("a", day(30), day(29))]
 
 
-def test_contested_ids_are_found_when_one_feed_runs_far_ahead(spark, new_landing, alerts):
-    ahead, behind = (new_landing(LISTING_SCHEMA, name) for name in ("ahead", "behind"))
-    stream = contested_ids(ahead.stream(), behind.stream())
-    for landing, days in [(ahead, [1, 2, 2, 30]), (behind, [3]), (behind, [3, 4, 29, 32])]:
-        landing.land(listings(spark, *(listing("a", on) for on in days)))
-        raised = catch_up(alerts, stream)
-    assert raised == [("a", day(2), day(3)), ("a", day(30), day(29))]
+def test_figures_are_published_by_whole_steps_and_count_no_row_twice(spark, new_landing, journal):
+    landing = new_landing(POSTING_SCHEMA)
 
+    def published_after(*rows: dict, fold=level_report) -> list[tuple]:
+        landing.land(postings(spark, *rows))
+        journal.follow(landing.stream(), fold)
+        return rows_of(journal.latest(FIGURES), "level", "job_count")
 
-def test_figures_are_published_after_every_arrival(spark, new_landing, tmp_path):
-    landing = new_landing(POSTING_SCHEMA)
-    sink = FiguresSink(spark, str(tmp_path / "live figures"), keys=["level"])
-    stream = level_figures(landing.stream())
-    landing.land(postings(spark, posting("a", level="lead"), posting("b")))
-    assert catch_up(sink, stream, "level", "job_count") == [("lead", 1), ("unknown", 1)]
-    landing.land(postings(spark, posting("c")))
-    assert catch_up(sink, stream, "level", "job_count") == [("lead", 1), ("unknown", 2)]
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    def stop_before_the_end(step: Step) -> None:
+        level_report(step)
+        raise InterruptedError
+
+    assert published_after() == []
+    assert published_after(posting("a", level="lead"), posting("b")) == [("lead", 1), ("unknown", 1)]
+    with pytest.raises(InterruptedError):
+        published_after(posting("c"), fold=stop_before_the_end)
+    assert rows_of(journal.latest(FIGURES), "job_count") == [(1,), (1,)]
+    assert published_after(posting("d")) == [("lead", 1), ("unknown", 3)]
+    assert published_after(fold=stop_before_the_end) == [("lead", 1), ("unknown", 3)]
+
+
+def test_the_ranking_keeps_its_length_and_a_company_can_come_back(spark, new_landing, journal):
+    landing, rankings = new_landing(LISTING_SCHEMA), []
+    for arrival in [{"A": "1", "B": "12", None: "12"}, {"A": "123", None: "12"}, {None: "234"}]:
+        rows = (listing(own, company=company) for company, ids in arrival.items() for own in ids)
+        landing.land(listings(spark, *rows, listing(None, company="B")))
+        journal.follow(landing.stream(), partial(leading_companies, count=2))
+        rankings.append(rows_of(journal.latest(FIGURES)))
+    assert rankings == [
+        [(1, "B", 2), (2, None, 2)],
+        [(1, "A", 3), (2, "B", 2)],
+        [(1, None, 4), (2, "A", 3)],
+    ]
+
+
+@pytest.mark.parametrize("fold", [unseen_ids, contested_ids, pay_changes, leading_companies])
+def test_a_fold_stays_in_the_jvm_and_thins_a_hot_id_before_any_shuffle(
+    spark, as_if_large, tmp_path, fold
+):
+    rows = listings(spark, *(priced(str(number % 3 and number), 1, "5") for number in range(90)))
+    stored = [postings(spark).select("id")] if fold is unseen_ids else []
+    with plans_written() as plans:
+        fold(Step(rows, str(tmp_path), []), *stored)
+    assert not re.search("Python|Pandas|MapInArrow", "".join(plans))
+    assert "Aggregate" in plans[0].rpartition("Exchange")[2]
 
 
 def test_a_replay_takes_undated_and_ancient_postings(spark, tmp_path):
@@ -121,14 +146,14 @@ def test_a_replay_takes_undated_and_ancient_postings(spark, tmp_path):
     assert rows_of(queries.stream_level_report(spark, folder), "job_count") == [(2,)]
 
 
-def test_a_late_call_counts_and_a_repeated_one_does_not(spark, new_landing, tmp_path):
+def test_a_late_call_counts_and_a_repeated_one_does_not(spark, new_landing, journal):
     landing = new_landing(PAYLOAD_SCHEMA)
-    sink = FiguresSink(spark, str(tmp_path / "health"), keys=["feed", "hour_start"])
-    stream = fetch_health(landing.stream().withColumn("feed", F.lit("array")))
+    stream = measured_calls(landing.stream().withColumn("feed", F.lit("array")))
     landing.land(payloads(spark, payload(1, "é", on=1), payload(2, None, on=30, http_status=None)))
-    catch_up(sink, stream)
+    journal.follow(stream, fetch_health)
     landing.land(payloads(spark, payload(1, "é", on=1), payload(3, "x", on=1, http_status=500)))
-    assert catch_up(sink, stream) == [
+    journal.follow(stream, fetch_health)
+    assert rows_of(journal.latest(FIGURES)) == [
         ("array", datetime(2025, 4, 1, 12, tzinfo=UTC), 2, 0, 1, 3),
         ("array", datetime(2025, 4, 30, 12, tzinfo=UTC), 1, 1, 0, 0),
     ]
@@ -150,7 +175,7 @@ def test_ingest_survives_a_stop_between_append_and_record(spark, store, tmp_path
     first_day = payloads(spark, payload(1, [0, {"id": "a", "company": "First"}, {}]), cut_off)
     landings[ARRAY].land(first_day)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Ledger, "record", stop)
+        patch.setattr(Journal, "_finish", stop)
         run()
 
     records = [{"id": "a", "companyName": "Second"}, {"id": "b", "pubDate": "1999-01-01"}]
