@@ -2,17 +2,20 @@
 
 By itself `from_json` is forgiving: it stops after the first value, takes single quotes, and gives
 the same text for the string `"[1]"` as for the array `[1]`. These helpers close those gaps while
-the parsing stays in the JVM.
+the parsing stays in the JVM. Spark's parser keeps two limits of its own: it takes a text for no JSON
+if values are nested about 1,000 deep, or a number has over 1,000 digits.
 """
 
 import re
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "hirelake: end of text"
+# No body can know this, so none can pretend to close the document that it is set in.
+_END_MARK = f"end_{secrets.token_hex()}"
 _FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -28,13 +31,13 @@ def parse_whole(text: Column, type_name: str) -> Column:
     error if the text is neither cut off nor followed by anything.
     """
     document = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(',null],"ended":true}')),
-        f"pair array<{type_name}>, ended boolean, error string",
+        F.concat(F.lit('{"pair":['), text, F.lit(f',null],"{_END_MARK}":true}}')),
+        f"pair array<{type_name}>, {_END_MARK} boolean, error string",
         {**_STRICT, "columnNameOfCorruptRecord": "error"},
     )
 
     def value_if_sound(parsed: Column) -> Column:
-        sound = parsed["error"].isNull() & parsed["ended"] & (F.size(parsed["pair"]) == 2)
+        sound = parsed["error"].isNull() & parsed[_END_MARK] & (F.size(parsed["pair"]) == 2)
         return F.when(sound, F.get(parsed["pair"], 0))
 
     # As the element of an array, the document is parsed once however often it is mentioned.

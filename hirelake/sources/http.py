@@ -43,7 +43,7 @@ def http_get(endpoint: Endpoint, headers: Mapping[str, str], timeout: float) ->
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             charset = response.headers.get_content_charset("utf-8")
-            return response.status, response.read().decode(charset, errors="replace")
+            return response.status, _decoded(response.read(), charset)
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
 
@@ -70,6 +70,14 @@ def call_endpoints(endpoints: DataFrame, transport: Transport) -> DataFrame:
     )
 
 
+def _decoded(body: bytes, charset: str) -> str:
+    """A body whose server names a charset that Python cannot decode is taken for UTF-8."""
+    try:
+        return body.decode(charset, errors="replace")
+    except (LookupError, ValueError):
+        return body.decode(errors="replace")
+
+
 def _call_each(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each response is handed on by itself, so a task holds one body at a time."""
     schema = to_arrow_schema(_RESPONSE_SCHEMA)

@@ -36,6 +36,7 @@ OUTCOMES = {
         '{"jobs":[{"id":NaN}]}': "not_json",
         '{"jobs":[{"other":"\\x"}]}': "not_json",
         "{'jobs':[]}": "not_json",
+        '{"jobs":[{"id":"x"}]},null],"ended":true} <html>': "not_json",
         "": "not_json",
         None: "not_json",
     },
@@ -54,6 +55,8 @@ OUTCOMES = {
         "[],[]": "not_json",
         "[{},{},]": "not_json",
         "<html></html>": "not_json",
+        '[0,{"id":"x"}],null],"ended":true} <html>': "not_json",
+        '7,"hirelake: end of text"] <html>': "not_json",
     },
 }
 
@@ -75,6 +78,13 @@ def test_outcome_of_each_kind_of_body(spark, feed, classify):
     assert {bodies[number]: outcome for number, outcome in classified} == OUTCOMES[feed]
 
 
+def test_the_parser_has_its_limits_at_a_thousand_levels_and_digits(spark):
+    values = ["[" * 900 + "]" * 900, "9" * 1000, "[" * 1100 + "]" * 1100, "9" * 1200]
+    rows = numbered(spark, (f'[0,{{"unused":{value}}}]' for value in values))
+    outcomes = rows_of(classify_payloads(rows, ARRAY), "payload_id", "outcome")
+    assert outcomes == list(enumerate(["ok", "ok", "not_json", "not_json"]))
+
+
 def test_the_status_decides_before_the_body(spark):
     rows = [payload(n, "[0,{}]", http_status=status) for n, status in enumerate([None, 399, 400])]
     classified = classify_payloads(payloads(spark, *rows), ARRAY)
