@@ -12,8 +12,9 @@ HIGHEST_PLAUSIBLE = 1_000_000.0
 # A plain cast would also accept `NaN`, `Infinity`, `10d` and hexadecimal.
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# An amount as people write it: `72,000`, `60 000` or `85k`, alone or as a range, with a currency.
-_WRITTEN_AMOUNT = r"(\d{1,3}(?:[, ]\d{3})+|\d+(?:\.\d+)?k?)"
+# An amount as people write it: `72,000`, `72.000`, `60 000` or `85k`, alone or as a range.
+_GROUPED_AMOUNT = r"[1-9]\d{0,2}(?:[,. ]\d{3})+"
+_WRITTEN_AMOUNT = rf"({_GROUPED_AMOUNT}|\d+(?:\.\d+)?k?)"
 _CURRENCY = "[$€£]"
 _WRITTEN_RANGE = (
     rf"\A{_CURRENCY}? ?{_WRITTEN_AMOUNT}(?: ?- ?{_CURRENCY}?{_WRITTEN_AMOUNT})? ?{_CURRENCY}?\z"
@@ -26,16 +27,22 @@ def salary_amount(text: Column) -> Column:
 
 
 def written_range(text: Column) -> Column:
-    """A lenient reading of a salary as `low`, `high` and `currency`; null for any other text."""
+    """A lenient reading of a salary as `low`, `high` and `currency`; null for any other text.
+
+    A dot before three digits parts thousands. In `80-100k` the `k` holds for both ends.
+    """
     folded = F.lower(F.trim(text))
+    first, second = (F.regexp_extract(folded, _WRITTEN_RANGE, group) for group in (1, 2))
 
-    def amount(group: int) -> Column:
-        digits = F.translate(F.regexp_extract(folded, _WRITTEN_RANGE, group), ", ", "")
-        return F.replace(digits, F.lit("k"), F.lit("e3")).try_cast("double")
+    def amount(written: Column) -> Column:
+        digits = F.when(written.rlike(rf"\A{_GROUPED_AMOUNT}\z"), F.translate(written, ",. ", ""))
+        return digits.otherwise(F.replace(written, F.lit("k"), F.lit("e3"))).try_cast("double")
 
+    in_thousands = F.concat(first, F.lit("e3")).try_cast("double")
+    shares_k = second.endswith("k") & (in_thousands <= amount(second))
     reading = F.struct(
-        amount(1).alias("low"),
-        F.coalesce(amount(2), amount(1)).alias("high"),
+        F.when(shares_k, in_thousands).otherwise(amount(first)).alias("low"),
+        F.coalesce(amount(second), amount(first)).alias("high"),
         F.regexp_substr(text, F.lit(_CURRENCY)).alias("currency"),
     )
     return F.when(folded.rlike(_WRITTEN_RANGE), reading)

@@ -58,12 +58,13 @@ def listing_spells(listings: DataFrame) -> DataFrame:
 def time_on_market(listings: DataFrame) -> DataFrame:
     """Per feed, the `surviving_share` of postings that stay listed for more than `days_listed`.
 
-    This is the Kaplan-Meier estimate. A posting that is still listed is `at_risk` up to its age so
-    far, but not `delisted`. Those in a feed's first snapshot are of unknown age, and are left out.
+    This is the Kaplan-Meier estimate. Nobody has seen whether a posting that is still listed outlives
+    its latest day, so it is `at_risk` only on the days before. Those in a feed's first snapshot are
+    of unknown age, and are left out.
     """
     feed, seen = Window.partitionBy("feed"), F.col("run_date")
-    longest_first = feed.orderBy(F.desc("days_listed"))
-    surviving = F.product(1 - F.col("delisted") / F.col("at_risk"))
+    longer = feed.orderBy(F.desc("days_listed")).rowsBetween(Window.unboundedPreceding, -1)
+    surviving = F.product(1 - F.zeroifnull(F.try_divide("delisted", "at_risk")))
     return (
         with_id(listings)
         .join(F.broadcast(snapshot_calendar(listings)), list(FEED_DAY))
@@ -76,7 +77,7 @@ def time_on_market(listings: DataFrame) -> DataFrame:
         .where(F.col("first_snapshot") > 1)
         .groupBy("feed", "days_listed")
         .agg(F.count("*").alias("postings"), F.count_if(~F.col("still_listed")).alias("delisted"))
-        .withColumn("at_risk", F.sum("postings").over(longest_first))
+        .withColumn("at_risk", F.col("delisted") + F.zeroifnull(F.sum("postings").over(longer)))
         .withColumn("surviving_share", surviving.over(feed.orderBy("days_listed")))
         .select("feed", "days_listed", "at_risk", "delisted", "surviving_share")
     )

@@ -86,10 +86,11 @@ def endpoint_outages(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
 def endpoint_yield(
     payloads: Mapping[Feed, DataFrame], endpoints: DataFrame, stored_ids: DataFrame
 ) -> DataFrame:
-    """What each listed endpoint has brought in, to show which are worth calling.
+    """What each endpoint has brought in, to show which are worth calling.
 
     Of its `distinct_ids`, `new_ids` are not stored. Of those, `exclusive_ids` came from no other
-    endpoint, so they are what dropping this one would have lost.
+    endpoint, so they are what dropping this one would have lost. An endpoint that was called but is
+    no longer listed has no `feed` and `url`.
     """
     decoded = union_feeds(lambda feed: decode_payloads(payloads[feed], feed), payloads)
     calls = materialize(
@@ -115,4 +116,4 @@ def endpoint_yield(
         )
     )
     figures = per_call.join(per_id, "endpoint_id", "left")
-    return endpoints.join(figures, "endpoint_id", "left").fillna(0)
+    return endpoints.join(figures, "endpoint_id", "full").fillna(0)

@@ -12,6 +12,6 @@ SELECT endpoint_id, feed, url,
     count(id) AS distinct_ids,
     count(id) FILTER (unseen) AS new_ids,
     count(id) FILTER (unseen AND len(sources) = 1) AS exclusive_ids
-FROM feed_endpoints e
+FROM (FROM feed_endpoints FULL JOIN (SELECT DISTINCT endpoint_id FROM calls) USING (endpoint_id)) e
 LEFT JOIN (SELECT *, unnest(sources) AS endpoint_id FROM delivered) USING (endpoint_id)
 GROUP BY endpoint_id, feed, url

@@ -10,10 +10,11 @@ lives AS (
 ),
 steps AS (
     SELECT feed, days_listed,
-        (SELECT count(*) FROM lives o WHERE o.feed = l.feed AND o.days_listed >= l.days_listed) AS at_risk,
+        (SELECT count(*) FROM lives o WHERE o.feed = l.feed
+            AND (o.days_listed > l.days_listed OR o.days_listed = l.days_listed AND o.delisted)) AS at_risk,
         count(*) FILTER (delisted) AS delisted
     FROM lives l
     GROUP BY feed, days_listed
 )
-SELECT *, product(1 - delisted / at_risk) OVER (PARTITION BY feed ORDER BY days_listed) AS surviving_share
+SELECT *, product(1 - delisted / greatest(at_risk, 1)) OVER (PARTITION BY feed ORDER BY days_listed) AS surviving_share
 FROM steps
