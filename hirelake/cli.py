@@ -4,7 +4,8 @@ import logging
 import os
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import product
 
@@ -72,18 +73,12 @@ class Job:
     def run_dates(self) -> list[date] | None:
         return None if self.options.all_days else self.options.date or [_today()]
 
-    def listings(self) -> DataFrame:
-        return self.lake.snapshots().listings(dict.fromkeys(self.feeds, self.run_dates))
-
-    def require_rows(self) -> None:
-        """Fail if a feed's snapshot of a requested day is empty, as when all payloads were bad."""
-        empty = [
-            f"{feed.name} {day}"
-            for feed, day in product(self.feeds, self.run_dates or ())
-            if self.lake.snapshots().read(feed, [day]).isEmpty()
-        ]
-        if empty:
-            raise JobError(f"No rows came for {', '.join(empty)}")
+    @contextmanager
+    def listings(self) -> Iterator[DataFrame]:
+        """The rows of the requested snapshots. Missing ones fail the command after the block."""
+        snapshots = self.lake.snapshots()
+        with snapshots.available(dict.fromkeys(self.feeds, self.run_dates)) as days:
+            yield snapshots.listings(days)
 
     def table_store(self) -> TableStore:
         store = self.lake.store(self.options.table, self.options.buckets)
@@ -129,30 +124,36 @@ def _fetch(job: Job) -> None:
 def _extract(job: Job) -> None:
     """Write daily CSV snapshots from the landed responses."""
     lake = job.lake
-    extract.extract(lake.payloads(job.feeds), lake.snapshots(), lake.rejects(), job.run_dates)
-    job.require_rows()
+    payloads = lake.payloads(job.feeds)
+    staged = extract.extract(payloads, lake.snapshots(), lake.rejects(), job.run_dates)
+    asked = product(job.feeds, job.run_dates or ())
+    if failed := [f"{feed.name} {day}" for feed, day in asked if day not in staged[feed]]:
+        raise JobError(f"No good response came for {', '.join(failed)}")
 
 
 def _load(job: Job) -> None:
     """Append the unseen postings of the snapshots, and set aside rows that would break the key."""
-    inserted = load.load_listings(job.listings(), job.store(), job.lake.rejects())
-    log.info("Inserted %d postings", inserted.count())
+    with job.listings() as listings:
+        inserted = load.load_listings(listings, job.store(), job.lake.rejects())
+        log.info("Inserted %d postings", inserted.count())
 
 
 def _load_strictly(job: Job) -> None:
     """Like load, but a row that would break the key refuses its whole day."""
-    loads = load_all_or_nothing(job.listings(), job.store())
-    if refused := loads.where(F.col("status") == "refused").orderBy("run_date", "feed").collect():
-        raise JobError("Refused " + ", ".join(f"{day.feed} {day.run_date}" for day in refused))
+    with job.listings() as listings:
+        loads = load_all_or_nothing(listings, job.store()).orderBy("run_date", "feed")
+        if refused := loads.where(F.col("status") == "refused").collect():
+            raise JobError("Refused " + ", ".join(f"{day.feed} {day.run_date}" for day in refused))
 
 
 def _backfill(job: Job) -> None:
     """Load all snapshots that no earlier backfill has, in steps that survive a stop."""
     lake = job.lake
     ledger = Ledger(job.spark, lake.folder(f"progress/{job.options.table}/backfill"))
-    snapshots = lake.snapshots()
+    # Noted before the files are listed, an edition is never newer than the rows that are loaded.
+    editions = lake.snapshots().editions()
     load_pending_days(
-        snapshots.listings(), job.store(), ledger, lake.rejects(), feed_days=snapshots.feed_days()
+        lake.snapshots().listings(), job.store(), ledger, lake.rejects(), editions=editions
     )
 
 
@@ -167,7 +168,6 @@ def _ingest(job: Job) -> None:
         lake.folder("reports"),
         job.run_dates,
     )
-    job.require_rows()
 
 
 def _stream(job: Job) -> None:
@@ -186,8 +186,9 @@ def _publish(job: Job) -> None:
 
 def _upsert(job: Job) -> None:
     """Bring the store up to the latest listing of each id."""
-    changes = maintenance.upsert_latest(job.listings(), job.table_store())
-    log.info("Inserted or updated %d postings", changes.count())
+    with job.listings() as listings:
+        merged = maintenance.upsert_latest(listings, job.table_store())
+        log.info("Postings by action: %s", dict(merged.groupBy("action").count().collect()))
 
 
 def _repair(job: Job) -> None:

@@ -29,7 +29,8 @@ def extract(
 ) -> dict[Feed, list[date]]:
     """Stage the payloads of `run_dates`, or all, and return the days staged for each feed.
 
-    Bad payloads go to the quarantine. A rerun replaces the snapshots of its days.
+    Bad payloads go to the quarantine. A rerun replaces the snapshots of its days. A feed day
+    without a good payload gets no snapshot, and keeps the one that it has.
     """
     decoded = _decode(payloads, run_dates)
     staged_days, _ = together(
@@ -80,7 +81,7 @@ def _decode(
 def _write_snapshots(
     decoded: DataFrame, feeds: Collection[Feed], snapshots: SnapshotFolder
 ) -> dict[Feed, list[date]]:
-    """Write one snapshot for each feed day that has a payload, even if it has no records."""
+    """Write one snapshot for each feed day that has a good payload, even if it has no records."""
     listings = payload_listings(decoded)
     per_day = decoded.groupBy(*FEED_DAY).agg(
         F.sum("record_count").alias("records"), F.count_if(is_bad()).alias("bad")
@@ -91,8 +92,8 @@ def _write_snapshots(
     staged_days = {}
     for feed in feeds:
         days = sorted(day for day in totals if day.feed == feed.name)
-        snapshots.write_empty(feed, [day.run_date for day in days if not day.records])
-        staged_days[feed] = [day.run_date for day in days]
+        snapshots.write_empty(feed, [day.run_date for day in days if day.records == 0])
+        staged_days[feed] = [day.run_date for day in days if day.records is not None]
         if bad := sum(day.bad for day in days):
             log.warning("%d bad payloads of the %s feed gave no rows", bad, feed.name)
     return staged_days

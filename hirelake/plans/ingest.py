@@ -1,6 +1,7 @@
 """The whole daily job: extract, load and publish."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,11 @@ def ingest(
 ) -> DataFrame:
     """Stage the payloads of `run_dates`, or all, and load them. Returns the inserted postings.
 
-    A day that is asked for, but has neither a payload nor a snapshot, raises `FileNotFoundError`.
+    A feed day that is asked for, but has neither a good payload nor a snapshot, raises
+    `FileNotFoundError` once all others are loaded.
     """
-    staged = extract(payloads, snapshots, rejects, run_dates)
-    wanted = {feed: staged[feed] if run_dates is None else run_dates for feed in payloads}
-    return load_snapshots(snapshots, store, wanted, rejects)
+    with _staged(payloads, snapshots, rejects, run_dates) as days:
+        return load_snapshots(snapshots, store, days, rejects)
 
 
 def ingest_and_publish(
@@ -38,6 +39,20 @@ def ingest_and_publish(
     report_folder: str,
     run_dates: Sequence[date] | None = None,
 ) -> dict[str, DataFrame]:
-    """`ingest`, then publish the dashboard over the whole store. Returns its reports by name."""
-    ingest(payloads, snapshots, store, rejects, run_dates)
-    return publish_dashboard(store.read(), report_folder)
+    """`ingest`, then publish the dashboard over the whole store. Returns its reports by name.
+
+    A missing feed day raises only after the dashboard is published.
+    """
+    with _staged(payloads, snapshots, rejects, run_dates) as days:
+        load_snapshots(snapshots, store, days, rejects)
+        return publish_dashboard(store.read(), report_folder)
+
+
+def _staged(
+    payloads: Mapping[Feed, DataFrame],
+    snapshots: SnapshotFolder,
+    rejects: RejectsFolder,
+    run_dates: Sequence[date] | None,
+) -> AbstractContextManager[dict]:
+    staged = extract(payloads, snapshots, rejects, run_dates)
+    return snapshots.available(staged if run_dates is None else dict.fromkeys(payloads, run_dates))

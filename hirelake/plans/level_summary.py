@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.operators.level_totals import add_up, as_figures, level_totals
 from hirelake.operators.listings import run_dates_of
 from hirelake.plans.load import plan_load
 from hirelake.sources import files
@@ -14,10 +15,9 @@ from hirelake.sources.partitions import replacing_partitions
 from hirelake.sources.rejects import RejectsFolder
 from hirelake.sources.store import PostingStore
 
-# The mean is saved as a sum and a count, because those can be added to.
 _TOTALS_SCHEMA = (
     "level string, job_count long, salary_min double, salary_max double,"
-    " salary_sum double, salary_count long, run_date date"
+    " salary_sum double, salary_count long, store_version int, run_date date"
 )
 
 
@@ -33,47 +33,42 @@ class LevelSummary:
         return [date.fromisoformat(day) for day in saved]
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("salary_sum", "salary_count").alias("average_salary")
-        figures = ["job_count", "salary_min", "salary_max", mean]
-        return self._saved_totals().select("run_date", "level", *figures)
+        return as_figures(self._saved_totals(), "run_date", "level")
 
-    def add_days(self, days: Sequence[date], inserts: DataFrame, opening: DataFrame) -> None:
+    def add_days(self, days: Sequence[date], inserts: DataFrame, store: PostingStore) -> None:
         """Save the summary as of each day: the latest saved totals plus the `inserts` since.
 
         Days up to the latest saved one are closed, so applying a day twice changes nothing.
 
         Args:
             inserts: The postings that the days add, with their `run_date`.
-            opening: The store without them. It is only counted, unless the saved totals do not add
-                up to it: at the start, or after other jobs or late rows have added postings.
+            store: Without them as yet. It is only counted, unless the saved totals no longer hold:
+                at the start, after a repair or an upsert, or after other jobs have added postings.
         """
+        opening, version = store.read(), store.version()
         closed = max(self.days(), default=None)
         if closed is None:
-            carried = _totals(opening, "level")
+            carried = level_totals(opening, "level")
         else:
             overdue = inserts.where(F.col("run_date") <= closed).select(*opening.columns)
-            carried = self._totals_as_of(closed, opening.unionByName(overdue))
+            carried = self._totals_as_of(closed, opening.unionByName(overdue), version)
             inserts = inserts.where(F.col("run_date") > closed)
         days = [day for day in days if closed is None or day > closed]
 
-        parts = carried.unionByName(_totals(inserts, "level", "run_date"), allowMissingColumns=True)
+        added = level_totals(inserts, "level", "run_date")
+        parts = carried.unionByName(added, allowMissingColumns=True)
         counted_on = F.filter(
             F.lit(days).cast("array<date>"), lambda day: day >= F.coalesce("run_date", day)
         )
-        totals = (
-            parts.withColumn("run_date", F.explode(counted_on))
-            .groupBy("run_date", "level")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("job_count", "salary_sum", "salary_count")),
-                *(F.min(name).alias(name) for name in ("salary_min", "salary_max")),
-            )
-        )
+        totals = add_up(parts.withColumn("run_date", F.explode(counted_on)), "run_date", "level")
+        totals = totals.withColumn("store_version", F.lit(version))
         replacing_partitions(totals, "run_date").parquet(self.folder)
 
-    def _totals_as_of(self, day: date, postings: DataFrame) -> DataFrame:
-        saved = self._saved_totals().where(F.col("run_date") == day)
+    def _totals_as_of(self, day: date, postings: DataFrame, version: int) -> DataFrame:
+        current = (F.col("run_date") == day) & (F.col("store_version") == version)
+        saved = self._saved_totals().where(current)
         adds_up = saved.agg(F.sum("job_count")).first()[0] == postings.count()
-        return saved if adds_up else _totals(postings, "level")
+        return saved if adds_up else level_totals(postings, "level")
 
     def _saved_totals(self) -> DataFrame:
         return self.spark.read.schema(_TOTALS_SCHEMA).parquet(self.folder)
@@ -89,15 +84,5 @@ def load_and_summarize(
     """
     store.create()
     plan = plan_load(listings, store.ids())
-    summary.add_days(run_dates_of(listings), plan.inserts, opening=store.read())
+    summary.add_days(run_dates_of(listings), plan.inserts, store)
     plan.apply(store, rejects)
-
-
-def _totals(postings: DataFrame, *keys: str) -> DataFrame:
-    return postings.groupBy(*keys).agg(
-        F.count("*").alias("job_count"),
-        F.min("salary_min").alias("salary_min"),
-        F.min("salary_max").alias("salary_max"),
-        F.sum("average_salary").alias("salary_sum"),
-        F.count("average_salary").alias("salary_count"),
-    )

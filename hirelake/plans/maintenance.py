@@ -7,7 +7,6 @@ from hirelake.concurrency import together
 from hirelake.operators.listings import PER_ID
 from hirelake.operators.normalize import derived_columns, normalize
 from hirelake.operators.sightings import latest_listings
-from hirelake.plans.sync import differences
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import files
 from hirelake.sources.folder_store import FolderStore
@@ -20,15 +19,10 @@ UNDATED = "undated"
 def upsert_latest(listings: DataFrame, store: FolderStore) -> DataFrame:
     """Bring the store up to the latest listing of each id.
 
-    Returns the changed postings with their `action`, `inserted` or `updated`. Without any, the
-    store is not rewritten.
+    Returns all its postings with their `action`: `inserted`, `updated` or `unchanged`.
     """
     store.create()
-    changes = differences(normalize(latest_listings(listings, PER_ID)), store)
-    if not changes.isEmpty():
-        store.merge(changes)
-    action = F.when(F.col("absent"), "inserted").otherwise("updated")
-    return changes.select(*POSTING_COLUMNS, action.alias("action"))
+    return store.merge(materialize(normalize(latest_listings(listings, PER_ID)), "latest"))
 
 
 def repair_derived(store: FolderStore) -> DataFrame:
@@ -43,7 +37,7 @@ def repair_derived(store: FolderStore) -> DataFrame:
         "repaired",
     )
     if not repaired.isEmpty():
-        store.merge(repaired)
+        store.update(fresh)
     return repaired.select(
         "id",
         F.col("old.level").alias("old_level"),

@@ -176,9 +176,7 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest staged versions. Gives the final store with each row's `action`."""
     tables = FeedTables(spark, data_dir)
-    store = BranchStore.of(tables.postings())
-    actions = maintenance.upsert_latest(tables.listings(), store).select("id", "action")
-    return store.read().join(actions, "id", "left").fillna({"action": "unchanged"})
+    return maintenance.upsert_latest(tables.listings(), BranchStore.of(tables.postings()))
 
 
 def repair_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def load_pending_days(
     rejects: RejectsFolder,
     days_per_step: int = 7,
     after_append: Callable[[Sequence[date]], None] | None = None,
-    feed_days: DataFrame | None = None,
+    editions: DataFrame | None = None,
 ) -> None:
     """Load the feed days that `ledger` does not have, oldest first, recording each step.
 
@@ -34,9 +34,10 @@ def load_pending_days(
         days_per_step: More days mean fewer scans of the store, and more to repeat after a stop.
         after_append: Is told the days of each step before they are recorded, for instance to notify
             consumers. If it raises, the job stops and the step stays pending.
-        feed_days: The `feed` and `run_date` of all snapshots, if they are known without a scan.
+        editions: From `SnapshotFolder.editions`, so that a day that is staged again is pending
+            again. Without them, a feed day of `listings` is loaded once.
     """
-    feed_days = listings.select(*FEED_DAY) if feed_days is None else feed_days
+    feed_days = listings.select(*FEED_DAY) if editions is None else editions
     pending = materialize(ledger.pending(feed_days), "pending_days")
     for days in batched(run_dates_of(pending), days_per_step):
         in_step = F.col("run_date").between(days[0], days[-1])

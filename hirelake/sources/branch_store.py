@@ -26,7 +26,7 @@ class BranchStore(FolderStore):
         return branch
 
     def read(self) -> DataFrame:
-        rewritten = self._current_version() > 0
+        rewritten = self.version() > 0
         return self.own_rows() if rewritten else self.origin.unionByName(self.own_rows())
 
     def own_rows(self) -> DataFrame:

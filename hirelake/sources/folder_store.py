@@ -1,9 +1,11 @@
 """The postings store as plain Parquet files."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.constraints import require_valid
 from hirelake.schema import POSTING_COLUMNS, POSTING_SCHEMA
@@ -27,29 +29,54 @@ class FolderStore(PostingStore):
     location: str
 
     def create(self) -> None:
-        files.touch(self.spark, self._marker(self._current_version()))
+        files.touch(self.spark, self._marker(self.version()))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(POSTING_SCHEMA).parquet(self._current_folder())
 
-    def merge(self, postings: DataFrame) -> None:
-        """Add postings, each in place of any stored row with its id. This rewrites the store."""
+    def version(self) -> int:
+        latest_first = reversed(self._versions())
+        return next((n for n in latest_first if files.exists(self.spark, self._marker(n))), 0)
+
+    def merge(self, postings: DataFrame) -> DataFrame:
+        """Add postings, each in place of any stored row with its id, in one join and one write.
+
+        Returns all postings of the store with their `action`: `inserted`, `updated` or `unchanged`.
+        If all are unchanged, the store keeps its version.
+        """
         require_valid(postings)
-        incoming = postings.select(*POSTING_COLUMNS)
-        kept = self.read().join(incoming.select("id"), "id", "left_anti")
-        self._rewrite(self._laid_out(kept).unionByName(self._laid_out(incoming)))
+        content = F.struct(*(name for name in POSTING_COLUMNS if name != "id"))
+        old, new = F.col("old"), F.col("new")
+        action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+        merged = (
+            self.read()
+            .select("id", content.alias("old"))
+            .join(postings.select("id", content.alias("new")), "id", "full")
+            .select("id", F.coalesce(new, old).alias("content"), action.alias("action"))
+            .select("id", "content.*", "action")
+        )
+        draft = self._draft(merged)
+        written = self.spark.read.schema(merged.schema).parquet(self._folder(draft))
+        if written.where("action != 'unchanged'").isEmpty():
+            return self.read().withColumn("action", F.lit("unchanged"))
+        self._publish(draft)
+        return written
+
+    def update(self, columns: Mapping[str, Column]) -> None:
+        """Recompute columns other than `id` within every row. This rewrites, but shuffles nothing."""
+        self._publish(self._draft(self.read().withColumns(dict(columns))))
 
     def _write(self, postings: DataFrame) -> None:
         self._add_files(postings, self._current_folder())
 
-    def _rewrite(self, postings: DataFrame) -> None:
+    def _draft(self, postings: DataFrame) -> int:
+        """Fill a new version, which is not the store yet. Readers ignore any further columns."""
         version = max(self._versions()) + 1
         self._add_files(postings, self._folder(version))
-        files.touch(self.spark, self._marker(version))
+        return version
 
-    def _laid_out(self, postings: DataFrame) -> DataFrame:
-        """The rows, shared among tasks as they are to be among files."""
-        return postings
+    def _publish(self, version: int) -> None:
+        files.touch(self.spark, self._marker(version))
 
     def _add_files(self, postings: DataFrame, folder: str) -> None:
         postings.write.mode("append").parquet(folder)
@@ -58,12 +85,8 @@ class FolderStore(PostingStore):
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))
         return sorted(int(match[1]) for match in matches if match)
 
-    def _current_version(self) -> int:
-        latest_first = reversed(self._versions())
-        return next((n for n in latest_first if files.exists(self.spark, self._marker(n))), 0)
-
     def _current_folder(self) -> str:
-        return self._folder(self._current_version())
+        return self._folder(self.version())
 
     def _folder(self, version: int) -> str:
         return f"{self.location}/version{version:06d}"

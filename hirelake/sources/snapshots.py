@@ -1,8 +1,10 @@
 """Daily CSV snapshots, the hand-over point between extracting and loading."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +37,29 @@ class SnapshotFolder:
         found = files.partition_values(self.spark, self._feed_folder(feed), "run_date")
         return [date.fromisoformat(day) for day in found]
 
-    def feed_days(self) -> DataFrame:
-        """The `feed` and `run_date` of every snapshot, from the names of the folders."""
-        found = [(feed.name, day) for feed in FEEDS for day in self.days(feed)]
-        return self.spark.createDataFrame(found, "feed string, run_date date")
+    def editions(self) -> DataFrame:
+        """The `feed` and `run_date` of every snapshot, and an `edition` that restaging changes.
+
+        This goes by names alone, as every write gives its files new ones.
+        """
+
+        def edition(feed: Feed, day: date) -> str:
+            names = files.child_names(self.spark, self._day_folder(feed, day))
+            return sha256("/".join(names).encode()).hexdigest()
+
+        found = [(feed.name, day, edition(feed, day)) for feed in FEEDS for day in self.days(feed)]
+        return self.spark.createDataFrame(found, "feed string, run_date date, edition string")
+
+    @contextmanager
+    def available(self, wanted: Mapping[Feed, Sequence[date] | None]) -> Iterator[dict]:
+        """Give a block those of the wanted days, or of all, that have a snapshot.
+
+        Once it is done, any others raise `FileNotFoundError`. So one feed's gap holds up no other.
+        """
+        present = {feed: set(self.days(feed)) for feed in wanted}
+        asked = {feed: set(present[feed] if days is None else days) for feed, days in wanted.items()}
+        yield {feed: sorted(asked[feed] & present[feed]) for feed in wanted}
+        self._refuse((feed, day) for feed in wanted for day in asked[feed] - present[feed])
 
     def write(self, feed: Feed, staged: DataFrame) -> None:
         """Replace the snapshot of each `run_date` in `staged`. Other days are left alone."""
@@ -55,9 +76,7 @@ class SnapshotFolder:
         """The rows of the given days, or of all. Raises `FileNotFoundError` if one is missing."""
         present = set(self.days(feed))
         wanted = present if days is None else set(days)
-        if missing := sorted(wanted - present):
-            folders = ", ".join(self._day_folder(feed, day) for day in missing)
-            raise FileNotFoundError(f"No snapshot at {folders}")
+        self._refuse((feed, day) for day in wanted - present)
         if not wanted:
             return self._no_rows(feed)
         reader = self.spark.read.schema(feed.staged_schema).options(
@@ -70,6 +89,10 @@ class SnapshotFolder:
         days = days or dict.fromkeys(FEEDS)
         return union_feeds(lambda feed: to_listings(self.read(feed, days[feed]), feed), days)
 
+    def _refuse(self, missing: Iterable[tuple[Feed, date]]) -> None:
+        if folders := sorted(self._day_folder(feed, day) for feed, day in missing):
+            raise FileNotFoundError(f"No snapshot at {', '.join(folders)}")
+
     def _no_rows(self, feed: Feed) -> DataFrame:
         return self.spark.createDataFrame([], feed.staged_schema).limit(0)
 

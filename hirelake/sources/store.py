@@ -25,6 +25,10 @@ class PostingStore(ABC):
     def ids(self) -> DataFrame:
         return self.read().select("id")
 
+    def version(self) -> int:
+        """A number that changes whenever stored rows do. Appends leave it as it is."""
+        return 0
+
     def append(self, postings: DataFrame) -> None:
         """Add postings, or raise `ConstraintError` and add none."""
         require_valid(postings, self.ids())

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hirelake.operators.sizing import shuffle_partitions
 from hirelake.schema import POSTING_SCHEMA
@@ -32,7 +33,7 @@ class TableStore(FolderStore):
         if schema := self.name.rpartition(".")[0]:
             statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder"
             self._run(statement, schema, f"{self.location}/schema")
-        self._define_table(self.name, self._current_folder())
+        self._define_table(self.name, self._current_folder(), POSTING_SCHEMA)
         self._show_current_files()
 
     def read(self) -> DataFrame:
@@ -42,31 +43,28 @@ class TableStore(FolderStore):
         """Rewrite the store with one file per bucket; every append has added another."""
         # Ids are unique, so this drops nothing. It makes one task read each bucket, where Spark
         # would optimize a repartition away.
-        self._rewrite(self.read().dropDuplicates(["id"]))
+        self._publish(self._draft(self.read().dropDuplicates(["id"])))
 
     def _write(self, postings: DataFrame) -> None:
-        self._laid_out(postings).write.insertInto(self.name)
+        # This keeps a task from writing to every bucket.
+        postings.repartition(self._bucket_count(), "id").write.insertInto(self.name)
 
-    def _rewrite(self, postings: DataFrame) -> None:
-        super()._rewrite(postings)
+    def _publish(self, version: int) -> None:
+        super()._publish(version)
         self._show_current_files()
 
-    def _laid_out(self, postings: DataFrame) -> DataFrame:
-        """Keeps a task from writing to every bucket. Rows of the store need no shuffle for it."""
-        return postings.repartition(self._bucket_count(), "id")
-
     def _add_files(self, postings: DataFrame, folder: str) -> None:
         """Bucketed files can only be written through a table. Dropping this one keeps its files."""
         writing = unique_name(self.name)
-        self._define_table(writing, folder)
+        self._define_table(writing, folder, postings.schema)
         try:
             postings.write.insertInto(writing)
         finally:
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": writing})
 
-    def _define_table(self, name: str, folder: str) -> None:
+    def _define_table(self, name: str, folder: str, schema: StructType) -> None:
         statement = (
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({POSTING_SCHEMA.toDDL()}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
             f" CLUSTERED BY (id) SORTED BY (id) INTO {self._bucket_count()} BUCKETS"
             " LOCATION :folder"
         )

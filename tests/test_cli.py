@@ -86,9 +86,10 @@ def test_failures_do_not_pass_as_success(shell, capsys):
     assert shell.fetch("2025-04-01", {}) == 1
     assert "No call succeeded" in capsys.readouterr().err
     assert shell.run("extract", "--date", "2025-04-01") == 1
-    assert "No rows came for envelope 2025-04-01, array 2025-04-01" in capsys.readouterr().err
-    assert shell.run("load", "--date", "2025-04-02") == 1
-    assert "No snapshot at" in capsys.readouterr().err
+    assert "came for envelope 2025-04-01, array 2025-04-01" in capsys.readouterr().err
+    for command in ("load", "load-strictly"):
+        assert shell.run(command, "--date", "2025-04-01") == 1
+        assert "No snapshot at" in capsys.readouterr().err
 
     assert shell.fetch("2025-04-02", SECOND_DAY) == 0
     assert shell.run("extract", "--all-days") == 0
@@ -96,6 +97,21 @@ def test_failures_do_not_pass_as_success(shell, capsys):
     assert "Refused envelope 2025-04-02" in capsys.readouterr().err
 
 
+def test_one_feeds_failed_day_holds_up_neither_the_other_nor_the_reports(shell, capsys):
+    assert shell.fetch("2025-04-01", {"array": FIRST_DAY["array"]}) == 0
+    assert shell.run("ingest", "--date", "2025-04-01") == 1
+    assert "feed=envelope/run_date=2025-04-01" in capsys.readouterr().err
+    assert shell.written("reports/jobs_by_level") == [("intern", 1, 1), ("lead", 1, 6)]
+
+
+def test_backfill_loads_a_day_that_failed_at_first_or_was_staged_again(shell):
+    for answers in ({}, {"array": FIRST_DAY["array"]}, {"array": ["notice", {"id": "late"}]}):
+        shell.fetch("2025-04-01", answers)
+        assert shell.run("extract", "--all-days") == 0
+        assert shell.run("backfill") == 0
+    assert list(shell.levels()) == ["1", "2", "late"]
+
+
 def test_an_endpoint_of_an_unknown_feed_is_refused(shell, capsys):
     (shell.folder / "endpoints.csv").write_text(ENDPOINTS.replace("array", "list"))
     assert shell.fetch("2025-04-01", FIRST_DAY) == 1

@@ -3,9 +3,12 @@
 import math
 from datetime import date
 
+import pytest
+
 from hirelake.plans.level_summary import LevelSummary, load_and_summarize
 from hirelake.plans.maintenance import export_by_month, repair_derived, upsert_latest
 from hirelake.plans.sync import copy_absent
+from hirelake.reports.dashboard import level_figures
 from tests.support import day, listing, listings, posting, postings, rows_of
 
 
@@ -21,13 +24,13 @@ def test_upsert_takes_the_latest_listing_and_then_has_nothing_to_do(spark, store
         listing("new", 2, company="One"),
         listing("new", 2, company="Another"),
     )
-    changes = upsert_latest(rows, store)
-    assert rows_of(changes, "id", "action") == [("a", "updated"), ("new", "inserted")]
+    actions = dict(rows_of(upsert_latest(rows, store), "id", "action"))
+    assert actions == {"a": "updated", "new": "inserted", "same": "unchanged", "idle": "unchanged"}
     companies = {"a": None, "same": "Old", "idle": "Old", "new": "Settled"}
     assert dict(rows_of(store.read(), "id", "company")) == companies
 
     files = sorted(store.read().inputFiles())
-    assert upsert_latest(rows, store).isEmpty()
+    assert rows_of(upsert_latest(rows, store), "action") == [("unchanged",)] * 4
     assert sorted(store.read().inputFiles()) == files
 
 
@@ -84,3 +87,17 @@ def test_summary_takes_in_rows_that_came_after_their_day_closed(spark, store, re
     for rows in ([listing("a", 1)], [listing("late", 1, "envelope"), listing("b", 2)]):
         load_and_summarize(listings(spark, *rows), store, summary, rejects)
     assert rows_of(summary.read(), "run_date", "job_count") == [(day(1), 1), (day(2), 3)]
+
+
+@pytest.mark.parametrize("job", ["repair", "upsert"])
+def test_summary_follows_a_rewrite_that_keeps_the_row_count(spark, store, rejects, tmp_path, job):
+    store.append(postings(spark, posting("old", job_title="senior cook", level="mid")))
+    summary = LevelSummary(spark, str(tmp_path / "summary"))
+    load_and_summarize(listings(spark, listing("a", 1)), store, summary, rejects)
+    if job == "repair":
+        repair_derived(store)
+    else:
+        upsert_latest(listings(spark, listing("old", position_title="Senior Cook")), store)
+    load_and_summarize(listings(spark, listing("b", 2)), store, summary, rejects)
+    latest = [row[1:] for row in rows_of(summary.read()) if row[0] == day(2)]
+    assert latest == rows_of(level_figures(store.read())) and latest[0][:2] == ("senior", 1)
