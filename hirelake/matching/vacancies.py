@@ -20,7 +20,8 @@ def vacancy_groups(listings: DataFrame) -> DataFrame:
     """
     parts = [fold(F.col(name)) for name in ("company", "position_title", "location")]
     complete = (parts[0] != "") & (parts[1] != "") & (parts[2] != "")
-    signature = F.when(complete, F.to_json(F.array(*parts)))
+    # The graph carries a digest of each signature, and not its text.
+    signature = F.when(complete, F.unhex(F.md5(F.to_json(F.array(*parts)))))
     signed = materialize(
         with_id(listings)
         .select(*PER_FEED_ID, "company", "position_title", "location")
@@ -33,7 +34,8 @@ def vacancy_groups(listings: DataFrame) -> DataFrame:
     name = F.concat_ws(":", "feed", "id")
     postings = materialize(
         signed.groupBy(*PER_FEED_ID).agg(
-            F.coalesce(F.min("source"), name).alias("node"), (F.count("source") > 1).alias("edited")
+            F.coalesce(F.min("source"), name.cast("binary")).alias("node"),
+            (F.count("source") > 1).alias("edited"),
         ),
         "postings",
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import latest_day_first, load_turn
 from hirelake.operators.listings import with_id
-from hirelake.operators.skew import hot_key_condition
+from hirelake.operators.sizing import fits_broadcast, measured
+from hirelake.operators.skew import hot_key_condition, lookup
 from hirelake.schema import CONTENT_FIELDS, FEED_DAY, LISTING_COLUMNS
 
 SIGHTING = ("id", *FEED_DAY)
@@ -72,9 +73,10 @@ def unsettled_listings(marked: DataFrame, listings: DataFrame) -> DataFrame:
     Unless one of those sightings is condensed, Spark does not read `listings` at all.
     """
     unsettled, sighting = marked.where(~F.col("settled")), F.struct(*SIGHTING).alias("sighting")
-    # There are few hot ids by definition, and each has two rows per snapshot.
-    condensed = F.broadcast(unsettled.where("condensed").select(sighting))
-    restored = listings.select("*", sighting).join(condensed, "sighting", "left_semi")
+    condensed = measured(unsettled.where("condensed").select(sighting), "condensed")
+    if not fits_broadcast(condensed) and condensed.isEmpty():
+        return _as_listings(unsettled).distinct()
+    restored = lookup(listings.select("*", sighting), condensed, ["sighting"], "left_semi")
     return _as_listings(unsettled).unionByName(restored.select(*LISTING_COLUMNS)).distinct()
 
 
