@@ -4,6 +4,8 @@ Titles in two languages share no word, and the two feeds share no tag. But a tit
 the tags of both feeds, and its translations are used with the same ones. So each title word is
 described by the tags it attracts, and those profiles are clustered. A posting then joins the family
 that its words, and to a lesser degree its own tags, point to most.
+
+All words and tags count. They stay in tables, and only the families' centres and names are collected.
 """
 
 import numpy as np
@@ -12,11 +14,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.arrays import array_literal, dot
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import words
 from hirelake.models.features import tokens
+from hirelake.operators.ranking import top_per_group
 from hirelake.operators.sizing import spread
+from hirelake.operators.skew import lookup
 from hirelake.workspace import materialize
 
 # Title words that tell how senior a job is, and not what it is about.
@@ -25,127 +28,144 @@ SENIORITY_WORDS = (
     " team manager head of group director vp chief officer board member"
 ).split()
 
-# The model has the commonest words and tags, which bounds all that is collected or broadcast here.
-# Every posting is assigned, by those that it has.
-MODEL_WORDS = 20_000
-MODEL_TAGS = 256
+CLUSTERS = 48
+# For clustering, the tags of a profile are hashed into a vector of this width, with random signs.
+PROFILE_WIDTH = 512
 # A word's profile is damped as if the word had so many more postings without any leaning.
 ASSUMED_POSTINGS = 20
-# More clusters are sought than there are families, and those that point the same way are merged.
-MAX_FAMILIES = 32
+# A tag counts for a word as far as it exceeds chance by more than so many standard deviations.
+CHANCE_DEVIATIONS = 2
+# Clusters that point the same way are one family.
 SAME_FAMILY_COSINE = 0.45
-# A family with less than this share of the evidence is a chance meeting of rare words and tags.
-LEAST_FAMILY_SHARE = 0.01
 TAGS_IN_NAME = 3
 UNCLASSIFIED = "unclassified"
 
 
-def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES) -> DataFrame:
+def cluster_job_families(postings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each posting's `family_id`, and a `family_name` made of that family's most telling tags.
 
     Family 0 is for postings whose title and tags point to none.
+
+    Args:
+        clusters: The k of k-means. Choose more than you expect families, as alike ones are merged.
     """
     role_words = F.array_except(words(F.col("job_title")), F.lit(SENIORITY_WORDS))
     description = (role_words.alias("words"), posting_tags().alias("tags"))
     described = materialize(spread(postings).select("id", *description), "described")
-    tagged = described.where(F.size("tags") > 0)
-    tag_counts = dict(_commonest(tagged, "tags", MODEL_TAGS).drop("share").collect())
-    tags = list(tag_counts)
-    profiles = materialize(_word_profiles(tagged, tag_counts), "word_profiles")
-    centres = _family_centres(profiles, max_families)
-    if not centres:
+    profiles = materialize(_word_profiles(described.where(F.size("tags") > 0)), "word_profiles")
+    if profiles.isEmpty():
         return described.select(
             "id", F.lit(0).alias("family_id"), F.lit(UNCLASSIFIED).alias("family_name")
         )
 
-    names = [", ".join(tags[i] for i in np.argsort(-centre)[:TAGS_IN_NAME]) for centre in centres]
-    cues = tokens(word=F.col("words"), tag=F.col("tags"))
-    scores = F.array(*(F.sum(F.col("leaning")[family]) for family in range(len(centres))))
+    tag_leanings = _tag_leanings(profiles, _word_families(profiles, clusters))
+    names = _family_names(tag_leanings)
+    cues = described.select("id", F.explode_outer(_cues(F.col("words"), F.col("tags"))).alias("cue"))
     best = F.array_max("scores")
     family_id = F.when(best > 0, F.array_position("scores", best).cast("int")).otherwise(0)
     return (
-        described.select("id", F.explode_outer(cues).alias("cue"))
-        .join(F.broadcast(_leanings(profiles, tags, centres)), "cue", "left")
+        lookup(cues, _cue_leanings(profiles, tag_leanings, len(names)), ["cue"], "left")
         .groupBy("id")
-        .agg(scores.alias("scores"))
+        .agg(_sums(len(names), lambda family: F.col("leaning")[family]).alias("scores"))
         .select("id", family_id.alias("family_id"))
         .withColumn("family_name", F.get(F.lit([UNCLASSIFIED, *names]), F.col("family_id")))
     )
 
 
-def _commonest(described: DataFrame, column: str, count: int) -> DataFrame:
-    """The values in an array column, with their `postings` and their mean `share` of an array."""
+def _word_profiles(tagged: DataFrame) -> DataFrame:
+    """For each word and tag, the `excess` of their meetings over chance, in standard units."""
+    # The words of a title share one vote, so a few very long titles cannot outweigh a family.
+    uses = tagged.select("tags", (1 / F.size("words")).alias("vote"), F.explode("words").alias("word"))
+    per_word = uses.groupBy("word").agg(F.count("*").alias("postings"), F.avg("vote").alias("vote"))
+    rate = (F.count("*") / tagged.count()).alias("rate")
+    per_tag = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(rate)
+
+    meetings = uses.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").count()
+    meetings = lookup(materialize(meetings, "meetings"), materialize(per_word, "words"), ["word"])
+    seen, postings = F.col("count"), F.col("postings")
+    beyond_chance = seen - postings * F.col("rate") - CHANCE_DEVIATIONS * F.sqrt(seen)
+    excess = beyond_chance / (postings + ASSUMED_POSTINGS) / F.sqrt("rate")
     return (
-        described.select(F.size(column).alias("among"), F.explode(column).alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("postings"), F.avg(1 / F.col("among")).alias("share"))
-        .orderBy(F.desc("postings"), "value")
-        .limit(count)
+        lookup(meetings, materialize(per_tag, "tags"), ["tag"])
+        .where(beyond_chance > 0)
+        .select("word", "tag", excess.alias("excess"), (F.sqrt(postings) * F.col("vote")).alias("say"))
     )
 
 
-def _word_profiles(tagged: DataFrame, tag_counts: dict[str, int]) -> DataFrame:
-    """Per word, how much more often than usual its postings carry each tag, in standard units."""
-    model_words = _commonest(tagged, "words", MODEL_WORDS).withColumnRenamed("value", "word")
-    model_tags = array_literal(tag_counts, "string")
-    usual_rates = array_literal(np.array([*tag_counts.values()]) / tagged.count(), "double")
-    postings = F.col("postings")
-
-    def excess(tag: Column, rate: Column) -> Column:
-        seen = F.zeroifnull(F.try_element_at("tag_counts", tag))
-        return (seen - postings * rate) / (postings + ASSUMED_POSTINGS) / F.sqrt(rate)
-
-    # The words of a title share one vote, so a few very long titles cannot found a family.
-    weight = F.sqrt(postings) * F.col("share") * dot(F.col("profile"), F.col("profile"))
-    return (
-        tagged.select(F.explode("words").alias("word"), "tags")
-        .join(F.broadcast(model_words), "word")
-        .withColumn("tag", F.explode("tags"))
-        .groupBy(*model_words.columns, "tag")
-        .count()
-        .where(F.col("tag").isin(list(tag_counts)))
-        .groupBy(*model_words.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("tag_counts"))
-        .withColumn("profile", F.zip_with(model_tags, usual_rates, excess))
-        .select("word", "profile", weight.alias("weight"))
+def _word_families(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Each word's `family`, counted from 0 with the weightiest first, and its profile's `norm`."""
+    tag_hash = F.xxhash64("tag")
+    places = F.sequence(F.lit(0), F.lit(PROFILE_WIDTH - 1))
+    hashed = materialize(
+        profiles.groupBy("word", "say", F.pmod(tag_hash, F.lit(PROFILE_WIDTH)).alias("place"))
+        .agg(F.sum(F.signum(tag_hash) * F.col("excess")).alias("value"))
+        .groupBy("word", "say")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("values"),
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
+        )
+        .where("norm > 0"),
+        "hashed_profiles",
     )
+    vector = F.transform(places, lambda place: F.zeroifnull(F.try_element_at("values", place)))
+    hashed = hashed.withColumns(
+        {"features": array_to_vector(vector), "weight": F.col("say") * F.col("norm") ** 2}
+    )
+    model = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", seed=0).fit(hashed)
+    clustered = materialize(model.transform(hashed).drop("values", "features"), "word_clusters")
+    weights = dict(clustered.groupBy("prediction").sum("weight").collect())
+    families = F.lit(_merge_alike(model.clusterCenters(), weights))
+    return clustered.select("word", "norm", F.get(families, F.col("prediction")).alias("family"))
 
 
-def _family_centres(profiles: DataFrame, max_families: int) -> list[np.ndarray]:
-    """One unit vector over the tags for each family, the weightiest first."""
-    telling = profiles.where(F.col("weight") > 0).withColumn("features", array_to_vector("profile"))
-    if telling.isEmpty():
-        return []
-    k_means = KMeans(k=max_families, distanceMeasure="cosine", weightCol="weight", seed=0)
-    model = k_means.fit(telling)
-    weights = dict(model.transform(telling).groupBy("prediction").sum("weight").collect())
-    clusters = model.clusterCenters()
-
-    families: list[np.ndarray] = []
+def _merge_alike(centres: list[np.ndarray], weights: dict[int, float]) -> list[int]:
+    """The family of each cluster. Every cluster with members is in one, however small."""
+    directions, families = [], [0] * len(centres)
     for cluster in sorted(weights, key=weights.get, reverse=True):
-        likeness = [_unit(family) @ _unit(clusters[cluster]) for family in families]
-        pull = weights[cluster] * _unit(clusters[cluster])
+        likeness = [_unit(direction) @ _unit(centres[cluster]) for direction in directions]
         if max(likeness, default=0) >= SAME_FAMILY_COSINE:
-            families[np.argmax(likeness)] += pull
+            families[cluster] = int(np.argmax(likeness))
         else:
-            families.append(pull)
-    least_weight = LEAST_FAMILY_SHARE * sum(map(np.linalg.norm, families))
-    return [_unit(family) for family in families if np.linalg.norm(family) >= least_weight]
-
-
-def _leanings(profiles: DataFrame, tags: list[str], centres: list[np.ndarray]) -> DataFrame:
-    """How far each word and each tag of the model points towards each family."""
-    matrix = np.array(centres)
-    towards = array_literal(matrix.tolist(), "array<double>")
-    of_words = profiles.select(
-        F.explode(tokens(word=F.array("word"))).alias("cue"),
-        F.transform(towards, lambda centre: dot(centre, F.col("profile"))).alias("leaning"),
-    )
-    by_tag = F.map_from_arrays(
-        tokens(tag=array_literal(tags, "string")), array_literal(matrix.T.tolist(), "array<double>")
-    )
-    of_tags = profiles.sparkSession.tvf.explode(by_tag).toDF("cue", "leaning")
-    return of_words.unionByName(of_tags)
+            families[cluster] = len(directions)
+            directions.append(np.zeros(PROFILE_WIDTH))
+        directions[families[cluster]] += weights[cluster] * _unit(centres[cluster])
+    return families
+
+
+def _tag_leanings(profiles: DataFrame, word_families: DataFrame) -> DataFrame:
+    """Each family's centre as a unit vector over the tags themselves, a row per `leaning`."""
+    pull = F.sum(F.col("say") * F.col("norm") * F.col("excess")).alias("pull")
+    pulls = lookup(profiles, word_families, ["word"]).groupBy("family", "tag").agg(pull)
+    pulls = materialize(pulls, "family_tags")
+    lengths = pulls.groupBy("family").agg(F.sqrt(F.sum(F.col("pull") ** 2)).alias("length"))
+    leaning = (F.col("pull") / F.col("length")).alias("leaning")
+    # There are no more families than clusters.
+    return pulls.join(F.broadcast(lengths), "family").select("family", "tag", leaning)
+
+
+def _family_names(tag_leanings: DataFrame) -> list[str]:
+    telling = top_per_group(tag_leanings, ["family"], [F.desc("leaning"), F.asc("tag")], TAGS_IN_NAME)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"], ", ")
+    return [name for _, name in sorted(telling.groupBy("family").agg(name).collect())]
+
+
+def _cue_leanings(profiles: DataFrame, tag_leanings: DataFrame, families: int) -> DataFrame:
+    """A written table of how far each word and each tag points towards each family."""
+    towards = _sums(families, lambda family: F.when(F.col("family") == family, F.col("leaning")))
+    of_tags = materialize(tag_leanings.groupBy("tag").agg(towards.alias("leaning")), "tag_leanings")
+    towards = _sums(families, lambda family: F.col("excess") * F.col("leaning")[family])
+    of_words = lookup(profiles, of_tags, ["tag"]).groupBy("word").agg(towards.alias("leaning"))
+    both = of_words.unionByName(of_tags, allowMissingColumns=True)
+    cue = _cues(*(F.array_compact(F.array(kind)) for kind in ("word", "tag")))[0]
+    return materialize(both.select(cue.alias("cue"), "leaning"), "leanings")
+
+
+def _cues(title_words: Column, tags: Column) -> Column:
+    return tokens(word=title_words, tag=tags)
+
+
+def _sums(families: int, value) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(value(family))) for family in range(families)))
 
 
 def _unit(vector: np.ndarray) -> np.ndarray:

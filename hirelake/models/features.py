@@ -1,11 +1,26 @@
 """Describing a posting to a model as a set of tokens, such as `tag=sql`."""
 
-from pyspark.ml.feature import CountVectorizerModel
+import logging
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The tasks' partial sums are merged in a tree this deep, so that no one process gets them all.
 AGGREGATION_DEPTH = 3
+# A fit ends when its loss stops falling. It only runs into the last iteration if something is amiss.
+TOLERANCE = 1e-4
+LAST_ITERATION = 1000
+# The penalty is on the weights as they are. Standardising would lift it from the rarest tokens.
+FIT_SETTINGS = {
+    "standardization": False,
+    "tol": TOLERANCE,
+    "maxIter": LAST_ITERATION,
+    "aggregationDepth": AGGREGATION_DEPTH,
+}
 
 
 def tokens(**kinds: Column) -> Column:
@@ -17,12 +32,15 @@ def tokens(**kinds: Column) -> Column:
     return F.concat(*(named(kind, values) for kind, values in kinds.items()))
 
 
-def token_flags(training: DataFrame, count: int, output: str) -> CountVectorizerModel:
-    """A pipeline stage that marks which of the `count` commonest `tokens` a row has.
+def token_flags(width: int) -> HashingTF:
+    """A pipeline stage that hashes all of a row's `tokens` into flags, so it needs no vocabulary."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
+
 
-    Fitting a `CountVectorizer` would cache all rows as objects, and break ties by chance.
-    """
-    counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").limit(count)
-    vocabulary = [row.token for row in commonest.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", output, binary=True)
+def fit_stages(stages: list, training: DataFrame) -> PipelineModel:
+    """Fit a pipeline that has a linear model, and report if that has not converged."""
+    pipeline = Pipeline(stages=stages).fit(training)
+    model = next(stage for stage in pipeline.stages if stage.hasParam("maxIter"))
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("%s has not converged in %d iterations", model.uid, model.getMaxIter())
+    return pipeline

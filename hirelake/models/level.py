@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -13,15 +13,14 @@ from hirelake.functions.labels import CHARTED_LEVELS, UNKNOWN_LEVEL
 from hirelake.functions.salary import is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold
-from hirelake.models.features import AGGREGATION_DEPTH, token_flags, tokens
+from hirelake.models.features import FIT_SETTINGS, fit_stages, token_flags, tokens
 from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
-VOCABULARY_SIZE = 500
+TOKEN_FLAGS = 2**14
 PAY_BANDS_PER_DOUBLING = 4
-PENALTY = 3e-3
-ITERATIONS = 20
+PENALTY = 3e-4
 
 
 def infer_unknown_level(postings: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -78,14 +77,9 @@ def suggest_level(inputs: DataFrame, folder: str) -> DataFrame:
 
 def _fit(training: DataFrame, levels: list[str]) -> PipelineModel:
     stages = [
-        token_flags(training, VOCABULARY_SIZE, "features"),
-        LogisticRegression(
-            family="multinomial",
-            regParam=PENALTY,
-            maxIter=ITERATIONS,
-            aggregationDepth=AGGREGATION_DEPTH,
-        ),
+        token_flags(TOKEN_FLAGS),
+        LogisticRegression(family="multinomial", regParam=PENALTY, **FIT_SETTINGS),
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels),
     ]
     label = F.array_position(F.lit(levels), F.col("level")) - 1
-    return Pipeline(stages=stages).fit(training.withColumn("label", label))
+    return fit_stages(stages, training.withColumn("label", label))

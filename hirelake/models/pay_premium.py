@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.salary import is_plausible
 from hirelake.operators.skew import lookup, repeated_lookup
-from hirelake.workspace import materialize
+from hirelake.workspace import discard, materialize
 
 PENALTY = 5.0
 # The solution is taken once the residual has fallen to this share of the one at the start.
@@ -86,10 +86,13 @@ def _conjugate_gradients(
     trial, residual = F.col("trial"), F.col("residual")
     state = system.withColumns(dict.fromkeys(("solution", "direction", "change"), F.lit(0.0)))
     first_norm = last_norm = step_size = None
+    spent = state
     for _ in range(MAX_STEPS):
         state = materialize(
             multiply(state.withColumn("trial", residual / F.col("diagonal"))), "solver"
         )
+        discard(spent)
+        spent = state
         norm, energy = state.agg(F.sum(trial * residual), F.sum(trial * F.col("product"))).first()
         first_norm = first_norm or norm
         if not norm or norm <= first_norm * TOLERANCE**2:

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +10,17 @@ from pyspark.sql import functions as F
 from hirelake.functions.salary import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold, words
-from hirelake.models.features import AGGREGATION_DEPTH, token_flags, tokens
+from hirelake.models.features import FIT_SETTINGS, fit_stages, token_flags, tokens
 from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
-# With so few inputs the regression is solved exactly, in a single pass over the postings.
-VOCABULARY_SIZE = 1000
-PENALTY = 1e-3
-# Pay drifts with time. Dates further off than this are placeholders, and must not steer the trend.
-TREND_YEARS = 3.0
+TOKEN_FLAGS = 2**16
+PENALTY = 3e-4
+# Feeds send this where they know no date.
+PLACEHOLDER_DATE = date(1970, 1, 1)
+# Pay drifts with time. Steps of age are about two months long at first, and longer further back.
+AGE_STEPS = 6
 
 
 def predict_missing_salary(postings: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -45,21 +45,19 @@ def predict_missing_salary(postings: DataFrame, cutoff: date, folder: str) -> Da
 
 def salary_inputs(postings: DataFrame, cutoff: date) -> DataFrame:
     """What the model knows of a posting: title words, tags, level, company, location and age."""
-    years = F.zeroifnull(F.datediff("date_posted", F.lit(cutoff))) / 365
+    posted = F.nullif("date_posted", F.lit(PLACEHOLDER_DATE))
+    years = F.zeroifnull(F.datediff(posted, F.lit(cutoff))) / 365
+    # A posting has every step between it and the cutoff, so neighbouring ages share most weights.
+    steps = F.sequence(F.lit(0), (F.asinh(years) * AGE_STEPS).cast("int"))
     described = tokens(
+        age=steps.cast("array<string>"),
         word=words(F.col("job_title")),
         tag=posting_tags(),
         level=F.array("level"),
         company=F.array(fold(F.col("company"))),
         location=F.array(fold(F.col("location"))),
     )
-    return postings.select(
-        "id",
-        "date_posted",
-        "average_salary",
-        described.alias("tokens"),
-        F.when(F.abs(years) <= TREND_YEARS, years).otherwise(0.0).alias("years"),
-    )
+    return postings.select("id", "date_posted", "average_salary", described.alias("tokens"))
 
 
 def estimate_salary(inputs: DataFrame, folder: str) -> DataFrame:
@@ -72,8 +70,7 @@ def estimate_salary(inputs: DataFrame, folder: str) -> DataFrame:
 def _fit(training: DataFrame) -> PipelineModel:
     """Ridge regression on the logarithm of pay, since role, level and place act as factors."""
     stages = [
-        token_flags(training, VOCABULARY_SIZE, "has"),
-        VectorAssembler(inputCols=["has", "years"], outputCol="features"),
-        LinearRegression(regParam=PENALTY, solver="normal", aggregationDepth=AGGREGATION_DEPTH),
+        token_flags(TOKEN_FLAGS),
+        LinearRegression(regParam=PENALTY, solver="l-bfgs", **FIT_SETTINGS),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.log("average_salary")))
+    return fit_stages(stages, training.withColumn("label", F.log("average_salary")))

@@ -10,10 +10,11 @@ import pytest
 
 from hirelake.models import queries
 from hirelake.models.families import cluster_job_families
+from hirelake.models.features import FIT_SETTINGS
 from hirelake.models.level import infer_unknown_level
 from hirelake.models.pay_premium import company_pay_premium
 from hirelake.models.queries import TRAINING_CUTOFF
-from hirelake.models.salary import predict_missing_salary
+from hirelake.models.salary import predict_missing_salary, salary_inputs
 from hirelake.models.tag import suggest_industry_tag
 from hirelake.sources.tables import FeedTables
 from tests.support import posting, postings, rows_of
@@ -173,6 +174,46 @@ def test_families_span_seniority_languages_and_tag_vocabularies(spark):
     assert ("nothing", 0) in found
 
 
+def test_a_small_family_is_found_among_hundreds_of_commoner_tags(spark):
+    rows = [
+        posting(f"{title}:{number}", job_title=title, job_industry=f"{title} {number % tags}")
+        for title, tags, count in [("coder", 150, 9000), ("seller", 150, 9000), ("nurse", 2, 40)]
+        for number in range(count)
+    ]
+    families = rows_of(cluster_job_families(postings(spark, *rows)), "id", "family_name")
+    found = {(posting_id.partition(":")[0], name) for posting_id, name in families}
+    assert len(found) == 3 and all(name.startswith(title) for title, name in found)
+
+
+def test_a_rare_token_moves_a_prediction_among_thousands_of_commoner_ones(spark, tmp_path):
+    def tagged(name: str, tags: str, **columns) -> dict:
+        return posting(name, job_industry=tags, date_posted=date(2024, 1, 1), **columns)
+
+    common = (", ".join(f"tag{(5 * row + n) % 1500}" for n in range(5)) for row in range(2400))
+    rows = [tagged(f"c{n}", tags, average_salary=5e4, level="junior") for n, tags in enumerate(common)]
+    rows += [tagged(f"r{n}", "surgery", average_salary=3e5, level="director") for n in range(7)]
+    stored = postings(spark, *rows, tagged("rare", "surgery"), tagged("usual", "tag1"))
+    salaries = predict_missing_salary(stored, TRAINING_CUTOFF, str(tmp_path / "salary"))
+    (_, rare), (_, usual) = rows_of(salaries, "id", "predicted_salary")
+    assert rare > 2 * usual
+    levels = infer_unknown_level(stored, TRAINING_CUTOFF, str(tmp_path / "level"))
+    assert rows_of(levels, "id", "predicted_level") == [("rare", "director"), ("usual", "junior")]
+
+
+def test_a_fit_that_has_not_converged_is_reported(awkward, tmp_path, monkeypatch, caplog):
+    monkeypatch.setitem(FIT_SETTINGS, "maxIter", 1)
+    infer_unknown_level(awkward.postings(), TRAINING_CUTOFF, str(tmp_path))
+    assert "has not converged" in caplog.text
+
+
+def test_only_a_placeholder_date_counts_as_missing(spark):
+    days = [None, date(1970, 1, 1), date(2010, 1, 1), date(2015, 1, 1)]
+    stored = postings(spark, *(posting(str(n), date_posted=day) for n, day in enumerate(days)))
+    described = rows_of(salary_inputs(stored, TRAINING_CUTOFF), "id", "tokens")
+    undated, placeholder, oldest, old = (set(tokens) for _, tokens in described)
+    assert undated == placeholder < old < oldest
+
+
 def test_awkward_postings_with_one_title_and_tags_get_one_family(spark, awkward):
     families = queries.cluster_job_families(spark, awkward.folder).join(awkward.postings(), "id")
     rows = rows_of(families, "job_title", "job_industry", "family_name")
