@@ -1,5 +1,6 @@
 """What the operators agree on about texts and words."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import sums_by_part
+from hirelake.llm.batches import offsets_of, sums_by_part
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -33,6 +34,20 @@ class Words(NamedTuple):
     codes: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Words"]) -> "Words":
+        """The words of one or more slices of texts, under common codes."""
+        common = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        starts, new_codes = offsets_of(len(part.distinct) for part in parts), common.indices.to_numpy()
+        codes = [new_codes[start:][part.codes] for start, part in zip(starts, parts, strict=False)]
+        lengths = [part.lengths for part in parts]
+        return cls(common.dictionary, np.concatenate(codes), np.concatenate(lengths))
+
+    def of_texts(self, chosen: np.ndarray) -> "Words":
+        return self._replace(
+            codes=self.codes[np.repeat(chosen, self.lengths)], lengths=self.lengths[chosen]
+        )
+
 
 def letter_words(texts: pa.Array) -> Words:
     """The lower-case runs of letters, with their combining marks, in texts that are not null.

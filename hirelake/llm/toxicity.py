@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,17 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import Memo, column_function, mixed, on_all_cores, python_values, runs
+from hirelake.llm.batches import (
+    SLICE_BYTES,
+    Memo,
+    column_function,
+    mixed,
+    offsets_of,
+    on_all_cores,
+    python_values,
+    runs,
+    slices,
+)
 from hirelake.llm.texts import Words, letter_words, text_of
 
 SAMPLE_DOCUMENTS = 2500
@@ -89,8 +100,9 @@ def train_toxicity(
     both labels is toxic, and copies count once. Without toxic examples no text is toxic.
     """
     texts, toxic, class_sizes = _sample(documents, labels, sample_documents, sample_bytes)
-    originals = _first_of_near_copies(letter_words(texts), toxic)
-    words, toxic = letter_words(texts.take(originals)), toxic[originals]
+    words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 4)] or [texts])])
+    originals = _first_of_near_copies(words, toxic)
+    words, toxic = words.of_texts(originals), toxic[originals]
     uses = _Uses.of(words, np.ones(len(words.distinct), bool))
 
     folds = np.argsort(np.argsort(toxic, kind="stable")) % CALIBRATION_FOLDS
@@ -183,19 +195,22 @@ def _sample(
 
 
 def _first_of_near_copies(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """The texts that share no least hash of three words in a row with an earlier one of their class.
+    """Whether each text shares no least hash of three words with an earlier one of its class.
 
     The rare words of a much copied text would otherwise pass for a mark of its class.
     """
-    owners = np.repeat(np.arange(len(toxic)), words.lengths)
-    codes, inside = words.codes.astype(np.uint64), owners[:-2] == owners[2:]
-    hashes = (mixed(mixed(codes[:-2]) + codes[1:-1]) + codes[2:])[inside]
+    rounds = 3
+    least = np.tile(np.arange(len(toxic), dtype=np.uint64), (rounds, 1))
+    for text, (start, end) in enumerate(pairwise(offsets_of(words.lengths))):
+        codes = words.codes[start:end].astype(np.uint64)
+        hashes = mixed(mixed(codes[:-2]) + codes[1:-1]) + codes[2:] * 2 + int(toxic[text])
+        for row in least if len(hashes) else ():
+            hashes = mixed(hashes)
+            row[text] = hashes.min()
     kept = np.arange(len(toxic))
-    for _ in range(3):
-        hashes, least = mixed(hashes), ~np.arange(0, 2 * len(toxic), 2, dtype=np.uint64)
-        np.minimum.at(least, owners[2:][inside], hashes)
-        kept = kept[np.unique((least ^ toxic.astype(np.uint64))[kept], return_index=True)[1]]
-    return np.sort(kept)
+    for row in least:
+        kept = kept[np.unique(row[kept], return_index=True)[1]]
+    return np.isin(np.arange(len(toxic)), kept)
 
 
 def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> ToxicityModel:
