@@ -1,13 +1,24 @@
-"""Small corpora for the tests. All texts here are made up."""
+"""Small made-up corpora for the tests, and the tokenizer libraries' own answers."""
 
+import base64
 import random
 from collections.abc import Iterable
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from hirelake.llm.bpe import SPLIT_PATTERN
+from hirelake.llm.tables import tokenizer_file
 from tests.support import frame
 
-DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+CORPUS_TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, toxic int",
+    "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
 
 ODD_TEXTS = [
     None,
@@ -31,7 +42,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns) -> Da
         {"doc_id": number, "text": text, **{name: own[number] for name, own in columns.items()}}
         for number, text in enumerate(texts)
     ]
-    return frame(spark, rows, DOCUMENT_SCHEMA)
+    return frame(spark, rows, CORPUS_TABLES["documents"])
 
 
 def invented_words(
@@ -44,3 +55,16 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     """The words with a few of them replaced by ones that occur nowhere else."""
     places = set(chance.sample(range(len(words)), edits))
     return [f"w{chance.random()}" if place in places else word for place, word in enumerate(words)]
+
+
+def library_encoding(name: str) -> tiktoken.Encoding:
+    lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_counts(name: str, texts: list[str]) -> list[int]:
+    path = str(tokenizer_file(name))
+    if name.endswith(".model"):
+        return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
+    return list(map(len, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)))

@@ -1,4 +1,3 @@
-import base64
 import random
 
 import pyarrow as pa
@@ -12,16 +11,10 @@ from hirelake.llm.batches import Memo
 from hirelake.llm.bpe import SPLIT_PATTERN, ByteVocabulary, decode_documents, encode_documents
 from hirelake.llm.perfect_hash import MinimalPerfectHash
 from hirelake.llm.tables import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, library_encoding
 from tests.support import frame, plan_of, rows_of
 
 
-def library_encoding(name: str) -> tiktoken.Encoding:
-    lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def both(request) -> tuple[ByteVocabulary, tiktoken.Encoding]:
     return ByteVocabulary.load(tokenizer_file(request.param)), library_encoding(request.param)

@@ -4,24 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from hirelake.llm.tables import tokenizer_file
 from hirelake.llm.token_counts import SETTLED_CHARACTERS, count_tokens, load_piece_counter
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, library_counts
 from tests.support import rows_of
 
 WORD_ENDS = "word_bpe_49k.json"
 
 
-def library_counts(name: str, texts: list[str]) -> list[int]:
-    path = str(tokenizer_file(name))
-    if name.endswith(".model"):
-        return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
-    return list(map(len, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)))
-
-
 def random_texts() -> list[str]:
     """Every character that the JVM cuts by itself in several settings, and random mixtures."""
     chance = random.Random(1)
