@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,13 @@ from hirelake.feeds import FEEDS, Feed, feed_rank
 from hirelake.lake import STORE_NAME, Lake
 from hirelake.operators.constraints import ConstraintError
 from hirelake.plans import extract, fetch, ingest, load, maintenance, sync
+from hirelake.plans.backlog import work_off_backlog
+from hirelake.plans.reporting_tables import ReportingTables
 from hirelake.plans.resumable_load import load_pending_days
+from hirelake.plans.retry import quarantined_calls, retry_calls
 from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import publish_dashboard
-from hirelake.schema import ENDPOINT_SCHEMA
+from hirelake.schema import ENDPOINT_SCHEMA, POSTING_SCHEMA
 from hirelake.session import build_session
 from hirelake.sources.database_store import DatabaseStore
 from hirelake.sources.http import http_get
@@ -80,6 +83,9 @@ class Job:
         with snapshots.available(dict.fromkeys(self.feeds, self.run_dates)) as days:
             yield snapshots.listings(days)
 
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, self.lake.folder(f"progress/{self.options.table}/backfill"))
+
     def table_store(self) -> TableStore:
         store = self.lake.store(self.options.table, self.options.buckets)
         store.create()
@@ -149,11 +155,10 @@ def _load_strictly(job: Job) -> None:
 def _backfill(job: Job) -> None:
     """Load all snapshots that no earlier backfill has, in steps that survive a stop."""
     lake = job.lake
-    ledger = Ledger(job.spark, lake.folder(f"progress/{job.options.table}/backfill"))
     # Noted before the files are listed, an edition is never newer than the rows that are loaded.
     editions = lake.snapshots().editions()
     load_pending_days(
-        lake.snapshots().listings(), job.store(), ledger, lake.rejects(), editions=editions
+        lake.snapshots().listings(), job.store(), job.ledger(), lake.rejects(), editions=editions
     )
 
 
@@ -170,6 +175,26 @@ def _ingest(job: Job) -> None:
     )
 
 
+def _catch_up(job: Job) -> None:
+    """Extract and load a period, each feed for itself, and show how every feed day fared."""
+    lake, first, last = job.lake, job.options.since, job.options.until or _today()
+    days = [first + timedelta(days=passed) for passed in range((last - first).days + 1)]
+    report = work_off_backlog(
+        lake.payloads(), lake.snapshots(), job.store(), job.ledger(), lake.rejects(), days
+    )
+    job.deliver(report)
+
+
+def _retry(job: Job) -> None:
+    """Call again for every quarantined payload, and restage the days that this recovers."""
+    lake = job.lake
+    calls = quarantined_calls(lake.rejects(), _read_endpoints(job.spark, job.options.endpoints))
+    report = retry_calls(
+        calls, http_get, lake.landings(), lake.snapshots(), lake.rejects(), lake.folder("retries")
+    )
+    job.deliver(report)
+
+
 def _stream(job: Job) -> None:
     """Ingest the responses that have landed since the last run."""
     lake = job.lake
@@ -184,6 +209,17 @@ def _publish(job: Job) -> None:
         report.show(SHOWN_ROWS, truncate=False)
 
 
+def _publish_tables(job: Job) -> None:
+    """Add the store's new postings to the fact and dimension tables."""
+    ReportingTables(job.spark, job.lake.folder("reporting")).refresh(job.store().read())
+
+
+def _reconcile(job: Job) -> None:
+    """List the ids on which the store and a Parquet copy of it disagree."""
+    copy = job.spark.read.schema(POSTING_SCHEMA).parquet(job.options.copy)
+    job.deliver(sync.reconcile(job.store().read(), copy))
+
+
 def _upsert(job: Job) -> None:
     """Bring the store up to the latest listing of each id."""
     with job.listings() as listings:
@@ -251,16 +287,22 @@ def _parser() -> ArgumentParser:
     any_store = (root, table, database)
     command("create-store", _create_store, *any_store)
     fetching = command("fetch", _fetch, root)
-    fetching.add_argument("--endpoints", required=True, help="a CSV file of endpoint_id,feed,url")
+    for calling in (fetching, command("retry", _retry, root, output)):
+        calling.add_argument("--endpoints", required=True, help="CSV file of endpoint_id,feed,url")
     fetching.add_argument("--date", type=date.fromisoformat, help="default: today in UTC")
     command("extract", _extract, root, days)
     command("load", _load, *any_store, days)
     command("load-strictly", _load_strictly, *any_store, days)
     command("backfill", _backfill, *any_store)
     command("ingest", _ingest, *any_store, days)
+    catching_up = command("catch-up", _catch_up, *any_store, output)
+    catching_up.add_argument("--since", type=date.fromisoformat, required=True)
+    catching_up.add_argument("--until", type=date.fromisoformat, help="default: today in UTC")
     streaming = command("stream", _stream, *any_store)
     streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
     command("publish", _publish, *any_store)
+    command("publish-tables", _publish_tables, *any_store)
+    command("reconcile", _reconcile, *any_store, output).add_argument("copy", help="its folder")
     command("upsert", _upsert, root, table, days)
     command("repair", _repair, root, table)
     command("compact", _compact, root, table)

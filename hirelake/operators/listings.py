@@ -1,5 +1,6 @@
 """Listings: the rows of all feeds' snapshots under common names."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -43,6 +44,12 @@ def run_dates_of(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
+def counts_by_feed_day(rows: DataFrame) -> Counter[tuple[str, date]]:
+    """The number of rows for each `feed` and `run_date`; the calendar bounds their number."""
+    counts = rows.groupBy(*FEED_DAY).count().collect()
+    return Counter({(feed, day): count for feed, day, count in counts})
+
+
 def snapshot_calendar(listings: DataFrame) -> DataFrame:
     """Each feed day with rows: its `snapshot` number, its `previous_date` and if it `is_latest`.
 

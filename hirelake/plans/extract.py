@@ -59,15 +59,21 @@ def restage_late_days(
         partial(_write_snapshots, decoded.where(~late), payloads.keys(), snapshots),
         partial(rejects.quarantine, decoded.where(is_bad())),
     )
-    days = materialize(_with_row_count(days, snapshots, "first_rows"), "first_pass")
+    days = materialize(with_row_count(days, snapshots, "first_rows"), "first_pass")
 
     # One row per feed and day, so the calendar bounds it.
     affected = F.broadcast(days.where("replaced"))
     _write_snapshots(decoded.join(affected, [*FEED_DAY], "left_semi"), payloads.keys(), snapshots)
-    days = _with_row_count(days, snapshots, "final_rows")
+    days = with_row_count(days, snapshots, "final_rows")
     return days.select(*FEED_DAY, "first_rows", "final_rows", "replaced")
 
 
+def with_row_count(days: DataFrame, snapshots: SnapshotFolder, name: str) -> DataFrame:
+    """Add the rows in each feed day's snapshot, as read back; 0 without one."""
+    counted = days.join(snapshots.listings().groupBy(*FEED_DAY).count(), [*FEED_DAY], "left")
+    return counted.withColumn(name, F.zeroifnull("count")).drop("count")
+
+
 def _decode(
     payloads: Mapping[Feed, DataFrame], run_dates: Sequence[date] | None = None
 ) -> DataFrame:
@@ -97,8 +103,3 @@ def _write_snapshots(
         if bad := sum(day.bad for day in days):
             log.warning("%d bad payloads of the %s feed gave no rows", bad, feed.name)
     return staged_days
-
-
-def _with_row_count(days: DataFrame, snapshots: SnapshotFolder, name: str) -> DataFrame:
-    counted = days.join(snapshots.listings().groupBy(*FEED_DAY).count(), [*FEED_DAY], "left")
-    return counted.withColumn(name, F.zeroifnull("count")).drop("count")

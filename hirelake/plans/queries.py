@@ -7,18 +7,24 @@ inside the cluster's shared one.
 import math
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.feeds import ARRAY, ENVELOPE, Feed
+from hirelake.concurrency import together
+from hirelake.feeds import ARRAY, ENVELOPE, FEEDS, Feed
+from hirelake.lake import Lake
 from hirelake.operators.constraints import column_profile, offending_rows
 from hirelake.operators.listings import run_dates_of
 from hirelake.operators.normalize import normalize
 from hirelake.operators.sizing import partitions_for
-from hirelake.plans import extract, fetch, ingest, load, maintenance
+from hirelake.plans import extract, fetch, ingest, load, maintenance, sync
+from hirelake.plans.backlog import FailedLoads, work_off_backlog
 from hirelake.plans.level_summary import LevelSummary, load_and_summarize
+from hirelake.plans.reporting_tables import ReportingTables
 from hirelake.plans.resumable_load import load_pending_days
+from hirelake.plans.retry import quarantined_calls, retry_calls
 from hirelake.plans.strict_load import load_all_or_nothing
 from hirelake.reports.dashboard import as_one_table
 from hirelake.sources.branch_store import BranchStore
@@ -31,6 +37,8 @@ from hirelake.sources.table_store import BYTES_PER_BUCKET, TableStore
 from hirelake.sources.tables import FeedTables
 from hirelake.workspace import new_folder, unique_name
 
+BACKLOG_DAYS_PER_STEP = 92
+
 
 def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call every endpoint once, with its latest recorded response standing in for the network."""
@@ -200,6 +208,54 @@ def partition_store_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.month_totals(monthly)
 
 
+def run_feeds_independently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all staged and landed days, each feed for itself. Gives how each feed day fared."""
+    tables, snapshots = FeedTables(spark, data_dir), _new_snapshots(spark)
+    together(spark, *(partial(snapshots.write, feed, tables.staged(feed)) for feed in FEEDS))
+    days = run_dates_of(tables.listings().unionByName(tables.calls(), allowMissingColumns=True))
+    span = (days[-1] - days[0]).days + 1 if days else 0
+    try:
+        return work_off_backlog(
+            tables.payloads_by_feed(),
+            snapshots,
+            BranchStore.of(tables.postings()),
+            Ledger(spark, new_folder(spark, "ledger")),
+            _new_rejects(spark),
+            [days[0] + timedelta(days=passed) for passed in range(span)],
+            BACKLOG_DAYS_PER_STEP,
+        )
+    except FailedLoads as failure:
+        return failure.report
+
+
+def retry_quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call again for every bad payload, with recorded answers. Gives what each retry recovered."""
+    tables, lake = FeedTables(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    landings, snapshots, rejects = lake.landings(), lake.snapshots(), lake.rejects()
+    together(
+        spark,
+        partial(extract.extract, tables.payloads_by_feed(), snapshots, rejects),
+        *(partial(landing.land, tables.payloads(feed)) for feed, landing in landings.items()),
+    )
+    calls = quarantined_calls(rejects, tables.endpoints())
+    calls = calls.join(tables.second_answers(), ["feed", "payload_id"], "left")
+    return retry_calls(calls, recorded_answer, landings, snapshots, rejects, lake.folder("retries"))
+
+
+def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the store's second copy lacks, repeats or holds differently, or has alone."""
+    tables = FeedTables(spark, data_dir)
+    return sync.reconcile(tables.postings(), tables.copied_postings())
+
+
+def publish_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store as facts and dimensions, then add the staged days. Gives every member."""
+    tables = FeedTables(spark, data_dir)
+    reporting = ReportingTables(spark, new_folder(spark, "reporting"))
+    reporting.refresh(tables.postings())
+    return reporting.member_counts(reporting.refresh(load.merge_listings(tables.listings())))
+
+
 def _extract(tables: FeedTables, feed: Feed) -> DataFrame:
     snapshots = _new_snapshots(tables.spark)
     extract.extract({feed: tables.payloads(feed)}, snapshots, _new_rejects(tables.spark))

@@ -1,5 +1,6 @@
 """A load of many days that can be stopped anywhere and started again."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
@@ -7,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.listings import run_dates_of
+from hirelake.operators.listings import counts_by_feed_day, run_dates_of
 from hirelake.plans.load import load_listings
 from hirelake.schema import FEED_DAY
 from hirelake.sources.ledger import Ledger
@@ -24,11 +25,12 @@ def load_pending_days(
     days_per_step: int = 7,
     after_append: Callable[[Sequence[date]], None] | None = None,
     editions: DataFrame | None = None,
-) -> None:
+) -> Counter[tuple[str, date]]:
     """Load the feed days that `ledger` does not have, oldest first, recording each step.
 
     A step is recorded after its append. If the job stops in between, or halfway through the append,
     the next start repeats the step, and the ids that did arrive are skipped like any stored id.
+    Returns the number of postings that each feed day has inserted.
 
     Args:
         days_per_step: More days mean fewer scans of the store, and more to repeat after a stop.
@@ -39,13 +41,15 @@ def load_pending_days(
     """
     feed_days = listings.select(*FEED_DAY) if editions is None else editions
     pending = materialize(ledger.pending(feed_days), "pending_days")
+    inserted = Counter()
     for days in batched(run_dates_of(pending), days_per_step):
         in_step = F.col("run_date").between(days[0], days[-1])
         # One row per feed and day of the step, so it is small enough to broadcast.
         step = pending.where(in_step)
         rows = listings.where(in_step).join(F.broadcast(step), list(FEED_DAY), "left_semi")
         with tidied_up(rows.sparkSession):
-            load_listings(rows, store, rejects)
+            inserted += counts_by_feed_day(load_listings(rows, store, rejects))
         if after_append:
             after_append(days)
         ledger.record(step)
+    return inserted

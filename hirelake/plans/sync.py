@@ -1,6 +1,6 @@
 """Keeping two stores in step, such as the Parquet table and the database behind a dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.schema import POSTING_COLUMNS
@@ -29,3 +29,38 @@ def copy_absent(source: PostingStore, target: PostingStore) -> DataFrame:
     found = differences(source.read(), target)
     target.append_unseen(found.where("absent"))
     return found
+
+
+def reconcile(postings: DataFrame, copy: DataFrame) -> DataFrame:
+    """The ids on which a store and an unconstrained copy of it disagree, comparing exactly.
+
+    `status` is the first that applies of `missing_in_copy`, `missing_in_store`, `differs` and
+    `repeated`. `changed_fields` are those in which any of the id's `copy_rows` differs.
+
+    The copy is first reduced to the least and greatest value of each id's fields. They both equal
+    the stored value exactly if all do, so an id that repeats without end reaches the join as one row.
+    """
+    fields, copy_rows = [name for name in POSTING_COLUMNS if name != "id"], F.col("copy_rows")
+    ranges = (F.struct(F.min(name), F.max(name), F.count(name)).alias(name) for name in fields)
+    copied = copy.groupBy("id").agg(F.count("*").alias("copy_rows"), *ranges)
+
+    def if_changed(name: str) -> Column:
+        stored, own = F.col("stored")[name], F.col(name)
+        same = F.struct(stored, stored, F.when(stored.isNull(), 0).otherwise(copy_rows))
+        return F.when(own != same, name)
+
+    changed = F.nullif(F.concat_ws(",", *map(if_changed, fields)), F.lit(""))
+    status = (
+        F.when(copy_rows.isNull(), "missing_in_copy")
+        .when(F.isnull("stored"), "missing_in_store")
+        .when(changed.isNotNull(), "differs")
+        .when(copy_rows > 1, "repeated")
+    )
+    return (
+        postings.select("id", F.struct(*fields).alias("stored"))
+        .join(copied, "id", "full")
+        .select("id", status.alias("status"), "copy_rows", changed.alias("changed_fields"))
+        .dropna(subset="status")
+        .fillna({"copy_rows": 0})
+        .withColumn("changed_fields", F.when(F.col("status") == "differs", F.col("changed_fields")))
+    )

@@ -2,7 +2,7 @@
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -55,17 +55,23 @@ def recorded_answer(endpoint: Endpoint, headers: Mapping[str, str], timeout: flo
     return endpoint["recorded_status"], endpoint["recorded_body"]
 
 
-def call_endpoints(endpoints: DataFrame, transport: Transport) -> DataFrame:
+def call_endpoints(
+    endpoints: DataFrame, transport: Transport, keep: Sequence[str] = ()
+) -> DataFrame:
     """Call each endpoint once, without retrying. A failure is recorded in that endpoint's row.
 
     Gives `fetched_at`, `http_status`, `error`, the `body` of a call without error, and the `detail`
     of one without answer. Every action on the result makes the calls anew, so write it out first.
+
+    Args:
+        keep: Further columns to hand on, which tell several calls of one endpoint apart.
     """
+    schema = StructType([*_RESPONSE_SCHEMA, *(endpoints.schema[name] for name in keep)])
     cores = endpoints.sparkSession.sparkContext.defaultParallelism
     error = call_error(F.col("http_status"))
     return (
-        endpoints.repartition(cores, "endpoint_id")
-        .mapInArrow(partial(_call_each, transport), _RESPONSE_SCHEMA)
+        endpoints.repartition(cores, "endpoint_id", *keep)
+        .mapInArrow(partial(_call_each, transport, to_arrow_schema(schema)), schema)
         .withColumns({"error": error, "body": F.when(error.isNull(), F.col("body"))})
     )
 
@@ -78,9 +84,10 @@ def _decoded(body: bytes, charset: str) -> str:
         return body.decode(errors="replace")
 
 
-def _call_each(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _call_each(
+    transport: Transport, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each response is handed on by itself, so a task holds one body at a time."""
-    schema = to_arrow_schema(_RESPONSE_SCHEMA)
     for batch in batches:
         for endpoint in batch.to_pylist():
             yield pa.RecordBatch.from_pylist([_call(transport, endpoint)], schema)

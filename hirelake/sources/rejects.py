@@ -15,12 +15,13 @@ from hirelake.workspace import materialize
 _SCHEMAS = {
     "payloads": StructType([*PAYLOAD_SCHEMA]).add("feed", "string").add("outcome", "string"),
     "listings": StructType([*LISTING_SCHEMA]).add("reason", "string"),
+    "released": StructType().add("feed", "string").add("payload_id", "long").add("run_date", "date"),
 }
 
 
 @dataclass(frozen=True)
 class RejectsFolder:
-    """Two logs under `root`, split by month. A rerun adds nothing that is there already."""
+    """Logs under `root`, split by month. A rerun adds nothing that is there already."""
 
     spark: SparkSession
     root: str
@@ -33,14 +34,22 @@ class RejectsFolder:
         """Keep listings that would break the store's key, with their `reason`."""
         self._add("listings", listings)
 
+    def release(self, payloads: DataFrame) -> None:
+        """Note that a second call has made up for these quarantined payloads."""
+        self._add("released", payloads)
+
     def payloads(self) -> DataFrame:
-        return self._read("payloads").drop("month")
+        """The quarantined payloads that are not released."""
+        held, key = self._read("payloads").drop("month"), _SCHEMAS["released"].fieldNames()
+        return held.join(self._read("released"), key, "left_anti").select(*held.columns)
 
     def listings(self) -> DataFrame:
         return self._read("listings").drop("month")
 
     def _read(self, log: str) -> DataFrame:
         schema = StructType([*_SCHEMAS[log]]).add("month", "date")
+        if not files.exists(self.spark, f"{self.root}/{log}"):
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{log}")
 
     def _add(self, log: str, rows: DataFrame) -> None:

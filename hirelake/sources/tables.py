@@ -31,6 +31,16 @@ class FeedTables:
         """The payloads of all feeds, with `feed` added."""
         return union_feeds(lambda feed: self.payloads(feed).withColumn("feed", F.lit(feed.name)))
 
+    def second_answers(self) -> DataFrame:
+        """What each call would bring if made again, as `recorded_status` and `recorded_body`."""
+        schema = StructType([PAYLOAD_SCHEMA[name] for name in ("payload_id", "http_status", "body")])
+
+        def of(feed: Feed) -> DataFrame:
+            answers = self._read(f"{feed.name}_retries", schema).select(F.lit(feed.name), "*")
+            return answers.toDF("feed", "payload_id", "recorded_status", "recorded_body")
+
+        return union_feeds(of).dropDuplicates(["feed", "payload_id"])
+
     def staged(self, feed: Feed) -> DataFrame:
         return self._read(f"{feed.name}_staged", feed.staged_schema)
 
@@ -41,5 +51,8 @@ class FeedTables:
     def postings(self) -> DataFrame:
         return self._read("stored_postings", POSTING_SCHEMA)
 
+    def copied_postings(self) -> DataFrame:
+        return self._read("copied_postings", POSTING_SCHEMA)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

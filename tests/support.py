@@ -29,6 +29,9 @@ TABLE_SCHEMAS = {
     "envelope_staged": ENVELOPE.staged_schema,
     "array_staged": ARRAY.staged_schema,
     "stored_postings": POSTING_SCHEMA,
+    "copied_postings": POSTING_SCHEMA,
+    "envelope_retries": PAYLOAD_SCHEMA,
+    "array_retries": PAYLOAD_SCHEMA,
 }
 
 # Settings that make small inputs take the paths of large ones.
@@ -94,7 +97,7 @@ def payloads(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
-    """A folder of all six tables. Those that are not given are empty."""
+    """A folder of all tables. Those that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)

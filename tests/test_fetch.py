@@ -61,13 +61,14 @@ def test_responses_and_errors_land_under_their_feed(spark, responses, tmp_path):
     assert landed == {ARRAY: [(1, day(1)), (2, day(1))], ENVELOPE: [(3, day(1))]}
 
 
-def test_get_sends_the_headers_and_decodes_by_the_declared_charset(monkeypatch):
+@pytest.mark.parametrize(("declared", "used"), [("latin-1", "latin-1"), ("utf8mb4", "utf-8")])
+def test_get_sends_the_headers_and_decodes_by_the_charset_if_known(monkeypatch, declared, used):
     def answer(request, timeout):
         assert (request.get_method(), request.full_url, timeout) == ("GET", ENDPOINT["url"], 10)
         assert request.get_header("User-agent") == HEADERS["User-Agent"]
         headers = Message()
-        headers["Content-Type"] = "application/json; charset=latin-1"
-        return addinfourl(io.BytesIO('["é"]'.encode("latin-1")), headers, request.full_url, 200)
+        headers["Content-Type"] = f"application/json; charset={declared}"
+        return addinfourl(io.BytesIO('["é"]'.encode(used)), headers, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert http_get(ENDPOINT, HEADERS, 10) == (200, '["é"]')

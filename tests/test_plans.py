@@ -12,6 +12,7 @@ from hirelake.operators.listings import PER_ID, with_stored
 from hirelake.operators.sightings import until_settled, with_settled
 from hirelake.plans.load import plan_load, unseen_listings
 from hirelake.sources.tables import FeedTables
+from hirelake.workspace import materialize
 from tests.support import AS_IF_LARGE, largest_task_share, plan_of, plans_written, session_settings
 
 
@@ -84,14 +85,14 @@ def test_an_id_with_a_third_of_all_rows_swamps_no_task(as_if_large, tables, hot_
 def test_a_rewrite_joins_the_store_once_at_most(plan, name, joins):
     with plans_written() as written:
         written.append(plan(name))
-    of_store = "".join(text for text in written if "job_industry" in sum(columns_read(text), []))
+    of_store = "".join(text for text in written if "Union" in text and "run_date" not in text)
     assert len(re.findall(r"\w+Join ", "".join(written))) == joins
     assert of_store and of_store.count("Exchange") == 2 * joins
 
 
-def test_a_small_load_thins_the_stored_ids_before_they_are_shuffled(spark, tables, awkward):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        stored_ids = spark.range(10**6).selectExpr("CAST(id AS STRING)")
+def test_a_small_load_thins_the_stored_ids_before_they_are_shuffled(spark, awkward):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        stored_ids = materialize(spark.range(10**6).selectExpr("CAST(id AS STRING)"), "ids")
         with plans_written() as written:
             plan_load(awkward.listings(ARRAY), stored_ids)
     assert re.search(r"Exchange hash.*\n.*BroadcastHashJoin .*LeftSemi", written[0])

@@ -123,6 +123,12 @@ def test_a_database_is_read_in_even_parts(spark, database):
     assert sorted(part["count"] for part in parts) == [97, 101, 101, 101]
 
 
+def test_a_salary_that_would_come_back_as_infinity_is_refused(spark, database):
+    with pytest.raises(ConstraintError, match="1 x reserved_salary"):
+        database.append(postings(spark, posting("a", salary_max=1.3579e308), posting("b")))
+    assert database.read().isEmpty()
+
+
 def test_an_insert_that_partly_arrived_is_completed(spark, database):
     rows = postings(spark, *(posting(str(number)) for number in range(40)))
     database.append(rows.where("id = '7'"))

@@ -311,4 +311,73 @@ STORE_EXAMPLES = {
     ),
 }
 
-EXAMPLES = FEED_EXAMPLES | STORE_EXAMPLES
+JOB_EXAMPLES = {
+    "run_feeds_independently": Example(
+        stored({"id": "old"})
+        | staged(*map(listing, ["old", "a", "a"]), listing("replaced", 2), listing("a", 1, "envelope"))
+        | {
+            "array_payloads": [payload(1, "", 1), payload(2, [0, {"id": "b"}], 2), payload(3, [], 3)],
+            "envelope_payloads": [payload(1, "", 2, http_status=500)] * 2,
+        },
+        [
+            ("envelope", day(1), "loaded", 0, 1, 1, 2),
+            ("array", day(1), "loaded", 1, 3, 0, 2),
+            ("envelope", day(2), "fetch_failed", 1, 0, 0, 2),
+            ("array", day(2), "loaded", 0, 1, 1, 3),
+            ("envelope", day(3), "missing", 0, 0, 0, 3),
+            ("array", day(3), "loaded", 0, 0, 0, 3),
+        ],
+    ),
+    "retry_quarantined_payloads": Example(
+        ENDPOINTS
+        | {
+            "array_payloads": [
+                payload(1, [0, {}]),
+                *[payload(2, "", http_status=500)] * 2,
+                payload(3, "<html>"),
+                payload(4, {}, 2),
+                payload(5, {}, 2, endpoint_id=9),
+            ],
+            "array_retries": [payload(4, ""), *(payload(n, [0, {}, {}]) for n in (1, 2, 2, 5))],
+        },
+        [
+            ("array", 2, day(1), "u1", "http_error", "ok", 2, True, 3),
+            ("array", 3, day(1), "u1", "not_json", "no_response", 0, True, 3),
+            ("array", 4, day(2), "u1", "wrong_shape", "not_json", 0, False, 0),
+            ("array", 5, day(2), None, "wrong_shape", "no_response", 0, False, 0),
+        ],
+    ),
+    "reconcile_stores": Example(
+        stored(*paying(math.nan, 0.0, None), {"company": ""}, {})
+        | {
+            "copied_postings": [
+                posting("0", average_salary=math.nan),
+                *[posting("1", average_salary=-0.0)] * 2,
+                posting("2", average_salary=math.nan),
+                posting("3", company=""),
+                posting("3", level=None),
+                posting("04"),
+            ]
+        },
+        [
+            ("1", "repeated", 2, None),
+            ("2", "differs", 1, "average_salary"),
+            ("3", "differs", 2, "level,company"),
+            ("4", "missing_in_copy", 0, None),
+            ("04", "missing_in_store", 1, None),
+        ],
+    ),
+    "publish_reporting_tables": Example(
+        stored({"company": "inn", "job_industry": "b, b,"}, {"company": ""}, {})
+        | staged(listing("0", company="Ignored"), listing("new", company="Inn", tags="['a', 'b']")),
+        [
+            ("company", "", 1, False, 1, 0),
+            ("company", "inn", 2, False, 1, 0),
+            ("company", "Inn", 3, True, 1, 1),
+            ("tag", "b", 1, False, 2, 1),
+            ("tag", "a", 2, True, 1, 1),
+        ],
+    ),
+}
+
+EXAMPLES = FEED_EXAMPLES | STORE_EXAMPLES | JOB_EXAMPLES
