@@ -1,7 +1,8 @@
 """The join within one task: an R-tree over count vectors, and the check of the pairs that it finds.
 
 Two sets share no more shingles in a group than the smaller of their counts there. The sum of these
-minima bounds their overlap, and against the upper corner of a box it bounds that of all sets inside.
+minima bounds their overlap, and against the upper corner of a box it bounds that of all sets
+inside.
 """
 
 from collections.abc import Iterator, Sequence
@@ -57,7 +58,8 @@ def surviving_pairs(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each set with partners whose count vectors allow the similarity; every such pair once.
 
-    There is a tree for each length of vector. Longer vectors are folded to that length to search it.
+    There is a tree for each length of vector. Longer vectors are folded to that length to search
+    it.
     """
     lengths = np.fromiter(map(len, vectors), np.int64)
     order = np.lexsort((sizes, lengths))

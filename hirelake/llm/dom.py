@@ -160,7 +160,7 @@ class _Outliner(HTMLParser):
             in_article=is_article or parent.in_article,
         )
         if tag == "main" or (tag == "h1" and parent.in_article):
-            # Whatever holds the article is a wrapper, even if it is a form or has a misleading label.
+            # Whatever holds the article is a wrapper, even a form or one with a misleading label.
             for wrapper in self._open[:TREE_DEPTH]:
                 wrapper.furniture &= wrapper.tag in FURNITURE_TAGS and wrapper.tag != "form"
         self.elements.append(element)

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by counting collisions (after Gan and others, 2012; Huang and others, 2015).
+"""Near-duplicate embeddings by counting collisions (after Huang and others, 2015).
 
 The vectors are sorted along many projections. Two collide where one lies in the window centred on
 the other. A pair with enough collisions for the wanted recall is verified by its exact cosine.
@@ -43,7 +43,7 @@ def near_duplicate_embeddings(
     names no class unless the class has no other. Other columns are ignored; no rows give no rows.
 
     Args:
-        recall: The chance of finding a pair that is exactly at the threshold. A nearer one has more.
+        recall: The chance of finding a pair exactly at the threshold. A nearer one has more.
         chunk_size: A crowd is verified in chunks of so many vectors, in different tasks.
     """
     if not 0 < threshold <= 1:
@@ -147,7 +147,8 @@ def _verify(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.
                     found.append((other_nodes, copies @ linked, other_leaders))
         if found:
             node, links, leader = map(np.concatenate, zip(*found, strict=True))
-            yield pa.record_batch({"node": node, "links": links, "leader": leader}).filter(links > 0)
+            verified = pa.record_batch({"node": node, "links": links, "leader": leader})
+            yield verified.filter(links > 0)
 
 
 def _chunks(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -108,7 +108,8 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     """Each text's set as its `node`, `size` and `counts`.
 
-    A shingle that recurs among neighbouring texts is in the `repeats` of the first, with its `uses`.
+    A shingle that recurs among neighbouring texts is in the `repeats` of the first, with its
+    `uses`.
     """
 
     def profile(values: pa.Array) -> pa.StructArray:
@@ -263,16 +264,18 @@ def _join_tiles(members: DataFrame, tiles: Column, threshold: Fraction) -> DataF
             leaders = np.arange(len(batch))
             for start, end in runs(batch["tile"].to_numpy()):
                 if end - start > 1:
-                    own_sets = sets[start:end] if shingles else None
-                    found = first_connected(vectors[start:end], sizes[start:end], threshold, own_sets)
-                    leaders[start:end] = start + found
+                    tile = slice(start, end)
+                    exact = sets[tile] if shingles else None
+                    firsts = first_connected(vectors[tile], sizes[tile], threshold, exact)
+                    leaders[tile] = start + firsts
             named = batch.select(["block", "member"])
             named = named.append_column("leader", batch["member"].take(leaders))
             yield named.filter(np.bincount(leaders)[leaders] > 1)
 
     result = members.select("block", "member", F.col("member").alias("leader")).schema
     return (
-        members.select(F.explode(tiles).alias("tile"), "block", "member", "size", "counts", *shingles)
+        members.withColumn("tile", F.explode(tiles))
+        .select("tile", "block", "member", "size", "counts", *shingles)
         .repartition("tile")
         .sortWithinPartitions("tile", "member")
         .mapInArrow(join, result)

@@ -56,16 +56,13 @@ class LanguageModel:
 
         names = pa.array([UNDETERMINED, *self.languages])
         present = shares > 0
-        return pa.StructArray.from_arrays(
-            [
-                names.take(shares.argmax(axis=1)),
-                pa.array(scores.clip(0, 1)),
-                pa.MapArray.from_arrays(
-                    offsets_of(present.sum(axis=1)), names.take(present.nonzero()[1]), shares[present]
-                ),
-            ],
-            ["lang", "score", "shares"],
-        )
+        offsets, selected = offsets_of(present.sum(axis=1)), names.take(present.nonzero()[1])
+        fields = {
+            "lang": names.take(shares.argmax(axis=1)),
+            "score": scores.clip(0, 1),
+            "shares": pa.MapArray.from_arrays(offsets, selected, shares[present]),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
     def _word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """A row per language and a column per word, relative to the word's likeliest language."""
@@ -112,8 +109,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Its `shares` map each selected language to its proportion of the words, and `lang` is the
     largest, or of equals the first in order. `score` is that proportion, lowered where the text is
     too short to be sure. A null text, one without a letter, and any text under a model without
-    languages have `und`, 0 and no shares. Every row stays, repeated or not, with all its columns but
-    an earlier `language`. No rows give no rows.
+    languages have `und`, 0 and no shares. Every row stays, repeated or not, with all its columns
+    but an earlier `language`. No rows give no rows.
     """
     identify = column_function(
         model.identify,

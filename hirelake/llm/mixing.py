@@ -101,7 +101,7 @@ def mix_sources(
 
     Args:
         weight: An expression of a source's `source`, `source_number` and `source_size`, such as
-            `named_weights` or a power of the size. A source without a positive weight gives nothing.
+            `named_weights` or a power of the size. Only positive weights give anything.
         share: The words of the mix, as a multiple of all words.
         max_epochs: No target exceeds this multiple of its source's size. The excess is shared among
             the other sources by weight.

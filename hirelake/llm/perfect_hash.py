@@ -1,7 +1,7 @@
 """A minimal perfect hash by hashing and displacing (Belazzougui, Botelho and Dietzfelbinger, 2009).
 
-Keys fall into as many buckets as there are keys. Fullest first, each bucket searches for a seed that
-sends its keys to free slots. A bucket with one key simply names a slot that is left.
+Keys fall into as many buckets as there are keys. Fullest first, each bucket searches for a seed
+that sends its keys to free slots. A bucket with one key simply names a slot that is left.
 """
 
 from collections.abc import Sequence

@@ -45,7 +45,8 @@ class Projections:
         """The highest count that a pair at the threshold reaches with the chance `recall`."""
         chance, missed = EXPECTED_COLLISIONS / self.count, 0.0
         for hits in range(self.count):
-            missed += math.comb(self.count, hits) * chance**hits * (1 - chance) ** (self.count - hits)
+            each_way = chance**hits * (1 - chance) ** (self.count - hits)
+            missed += math.comb(self.count, hits) * each_way
             if missed > 1 - recall:
                 break
         if hits == 0:
@@ -70,7 +71,8 @@ class Projections:
         while high - low > 1e-4:
             middle = (low + high) / 2
             chance = np.maximum(longer_than(middle, np.minimum(first, second)) - apart, 0).mean()
-            low, high = (middle, high) if chance * self.count > EXPECTED_COLLISIONS else (low, middle)
+            too_many = chance * self.count > EXPECTED_COLLISIONS
+            low, high = (middle, high) if too_many else (low, middle)
         return low
 
     def entries(self, vectors: pa.ListArray) -> pa.ListArray:

@@ -1,8 +1,8 @@
 """Main text by site style trees (Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree, which is a table with a row per node. A node matters as
-far as its presentation and its content vary from page to page, both measured by entropy. Branches
-in which nothing matters are the site's template, and are removed from each page.
+The pages of a host are merged into one tree, which is a table with a row per node. A node matters
+as far as its presentation and its content vary from page to page, both measured by entropy.
+Branches in which nothing matters are the site's template, and are removed from each page.
 
 Reader comments and rotating adverts vary as much as articles do, and a host with one page shows no
 variation at all. So blocks that the markup itself labels as such have no importance either.
@@ -27,7 +27,9 @@ ATTENUATION = 0.9
 LEAST_ARTICLE_PAGES = 5
 
 _OUTLINE = """struct<
-    nodes: array<struct<node: long, path: array<long>, label: string, style: long, in_article: boolean>>,
+    nodes: array<struct<
+        node: long, path: array<long>, label: string, style: long, in_article: boolean
+    >>,
     blocks: array<struct<node: long, text: string, marked: boolean>>
 >"""
 _NODE = ["host", "node"]
@@ -38,8 +40,8 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order. Null html gives an empty text. A page whose url is null or
-    has no host is judged by its markup alone. Every row stays, repeated or not, but pages with equal
-    unmarked text count once in the tree. Other columns are ignored; no rows give no rows.
+    has no host is judged by its markup alone. Every row stays, repeated or not, but pages with
+    equal unmarked text count once in the tree. Other columns are ignored; no rows give no rows.
     """
     parsed = parse_pages(pages)
     template = style_tree(parsed).where(

@@ -38,7 +38,8 @@ class Words(NamedTuple):
     def joined(cls, parts: Sequence["Words"]) -> "Words":
         """The words of one or more slices of texts, under common codes."""
         common = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
-        starts, new_codes = offsets_of(len(part.distinct) for part in parts), common.indices.to_numpy()
+        starts = offsets_of(len(part.distinct) for part in parts)
+        new_codes = common.indices.to_numpy()
         codes = [new_codes[start:][part.codes] for start, part in zip(starts, parts, strict=False)]
         lengths = [part.lengths for part in parts]
         return cls(common.dictionary, np.concatenate(codes), np.concatenate(lengths))

@@ -238,7 +238,7 @@ def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> Toxi
 
 
 def _telling_words(words: pa.Array, in_toxic: _Uses, in_ordinary: _Uses) -> np.ndarray:
-    """Whether each word, or a stem of it, is far likelier in toxic text than chance would make it."""
+    """Whether each word, or a stem of it, is far likelier in toxic text, beyond chance."""
     telling = np.zeros(len(words), bool)
     if not (len(in_toxic.words) and len(in_ordinary.words)):
         return telling
@@ -262,7 +262,7 @@ def _telling_words(words: pa.Array, in_toxic: _Uses, in_ordinary: _Uses) -> np.n
 
 
 def _train_dictionary(windows: np.ndarray, uses: _Uses, size: int) -> bytes:
-    """A dictionary from each document's distinct windows. Very little text is its own dictionary."""
+    """A dictionary from each text's distinct windows. Very little text is its own dictionary."""
     samples = [
         b"".join(sorted(windows[uses.words[start:end]], key=lambda w: zlib.crc32(w, start)))
         for start, end in runs(uses.documents)

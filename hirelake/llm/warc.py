@@ -95,8 +95,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the .warc.gz and .warc files below `folder`.
 
     An HTTP message is parted into its `http_head` and its `payload`, which stays as it was sent.
-    Any other block is all payload. A record that is cut off or has the wrong length is not `intact`,
-    nor are stray bytes between records, which have no `record_type`. A plain file is read whole.
+    Any other block is all payload. A record that is cut off or has the wrong length is not
+    `intact`, nor are stray bytes between records, which have no `record_type`. A plain file is read
+    whole.
     """
 
     def read(suffix: str, **options) -> DataFrame:
@@ -115,7 +116,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record belongs to a capture if either names the other as concurrent, in
     whichever archives they lie. `request` is the earliest such request and `metadata` has the named
-    fields of all such metadata records; each is null without one. Records of no capture are left out.
+    fields of all such metadata records; each is null without one. Records of no capture are left
+    out.
 
     `payload_bytes` and `payload_digest`, its SHA-256, describe the full payload. A revisit has them
     from the response that it refers to, its `original`, and has nulls if that is missing.

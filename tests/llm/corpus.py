@@ -48,7 +48,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns) -> Da
 def invented_words(
     chance: random.Random, count: int, syllables: str = "ta ri mo ne lu ka si do pe va"
 ) -> list[str]:
-    return ["".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) for _ in range(count)]
+    parts = syllables.split()
+    return ["".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:

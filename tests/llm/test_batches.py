@@ -22,7 +22,8 @@ def test_slices_keep_every_value_and_end_soon_after_their_budget():
 @given(st.lists(st.integers(-3, 3)), st.integers(1, 5))
 def test_no_group_is_parted_between_batches(keys, batch_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    batches = [batch["key"].to_pylist() for batch in whole_groups(table.to_batches(batch_rows), "key")]
+    cut_anew = whole_groups(table.to_batches(batch_rows), "key")
+    batches = [batch["key"].to_pylist() for batch in cut_anew]
     assert sum(batches, []) == sorted(keys)
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
 

@@ -47,8 +47,9 @@ def texts() -> list[str]:
 
 
 def test_the_tree_keeps_every_similar_pair_and_rules_out_most_others(texts):
-    sets, plain = [shingle_set(text.encode(), 5) for text in texts], list(map(plain_shingles, texts))
-    found = surviving_pairs(list(map(count_vector, sets)), np.array([*map(len, sets)]), Fraction(3, 4))
+    sets = [shingle_set(text.encode(), 5) for text in texts]
+    plain, sizes = list(map(plain_shingles, texts)), np.array([*map(len, sets)])
+    found = surviving_pairs(list(map(count_vector, sets)), sizes, Fraction(3, 4))
     pairs = [tuple(sorted((row, partner))) for row, partners in found for partner in partners]
     all_pairs = list(combinations(range(len(texts)), 2))
     assert len(set(pairs)) == len(pairs) < len(all_pairs) / 4

@@ -29,7 +29,7 @@ def test_the_excess_of_a_small_source_is_shared_again_until_none_is_above(spark)
     sizes = {"a": 10, "b": 80, "c": 400, "d": 10, None: 500}
     rows = documents(spark, ["w " * size for size in sizes.values()], source=list(sizes))
     taken = mix_sources(rows, cyclic_weights(5, 2, 1)).taken()
-    # Once a and d have their 30, b would get 376 of the other 940. That leaves 700 for weights 1, 2.
+    # Once a and d have their 30, b would get 376 of the other 940. The last two share 700.
     targets = [target for _, target in rows_of(taken, "doc_id", "target")]
     assert targets == pytest.approx([30, 240, 700 / 3, 30, 1400 / 3])
     assert rows_of(taken, "doc_id", "taken") == list(enumerate([30, 240, 233, 30, 467]))
@@ -46,7 +46,8 @@ def test_each_source_gives_its_target_evenly_from_its_documents(mix):
 
 def test_slots_follow_van_der_corput_points_and_hold_full_blocks(mix):
     pieces = rows_of(mix.pieces, "slot", "source_number", "offset", "words")
-    owners = [n for n, blocks in rows_of(mix.sources, "source_number", "blocks") for _ in range(blocks)]
+    sources = rows_of(mix.sources, "source_number", "blocks")
+    owners = [source for source, blocks in sources for _ in range(blocks)]
     bits = (len(owners) - 1).bit_length()
     points = [int(f"{index:0{bits}b}"[::-1], 2) for index in range(2**bits)]
     schedule = [owners[point] for point in points if point < len(owners)]

@@ -6,14 +6,13 @@ import re
 import zlib
 from statistics import mean
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from hirelake.llm import queries
 from hirelake.plain_sql import plain_sql
-from tests.llm.corpus import CORPUS_TABLES, library_counts, library_encoding
-from tests.support import in_order, rows_of
+from tests.llm.corpus import library_counts, library_encoding
+from tests.support import in_order, rows_of, run_sql, tuples
 
 ALL_QUERIES = [
     queries.archived_pages,
@@ -39,10 +38,7 @@ def digest(text: str) -> str:
 
 @pytest.mark.parametrize("query", [queries.archived_pages, queries.text_duplicates])
 def test_result_matches_sql(spark, sample, query):
-    with duckdb.connect() as connection:
-        for table in CORPUS_TABLES:
-            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
-        expected = connection.sql(plain_sql(query)).fetchall()
+    expected = tuples(run_sql(sample, plain_sql(query)))
     assert rows_of(query(spark, sample)) == in_order(expected)
 
 

@@ -53,12 +53,13 @@ def test_a_small_edit_moves_few_bits_and_another_text_many(spark):
 def test_the_tables_find_exactly_the_fingerprints_within_the_radius(spark, as_if_large, radius):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(8)]
-    flips = (sum(2**bit for bit in chance.sample(range(64), chance.randrange(5))) for _ in range(400))
-    prints = [signed(chance.choice(centres) ^ flip) for flip in flips]
+    flips = (chance.sample(range(64), chance.randrange(5)) for _ in range(400))
+    prints = [signed(chance.choice(centres) ^ sum(2**bit for bit in bits)) for bits in flips]
     rows = [{"doc_id": number, "fingerprint": bits} for number, bits in enumerate(prints)]
-    found = simhash.hamming_neighbours(frame(spark, rows, "doc_id long, fingerprint long"), radius, 8)
+    rows = frame(spark, rows, "doc_id long, fingerprint long")
+    found = simhash.hamming_neighbours(rows, radius, chunk_size=8)
     distinct = sorted(set(prints))
-    assert rows_of(found.selectExpr("fingerprint AS own", "documents", "neighbours.fingerprint")) == [
+    assert rows_of(found, "fingerprint", "documents", "neighbours.fingerprint") == [
         (own, prints.count(own), [bits for bits in distinct if 0 < bits_apart(own, bits) <= radius])
         for own in distinct
     ]

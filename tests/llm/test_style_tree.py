@@ -56,7 +56,7 @@ def test_what_the_markup_alone_leaves(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; p li td a svg article x = \" /".split())))
+@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; p li td a svg article = \" /".split())))
 def test_any_markup_is_accepted(parts):
     page = outline("".join(parts))
     assert {node for node, *_ in page["blocks"]} <= {node for node, *_ in page["nodes"]}

@@ -19,7 +19,8 @@ def pages(spark, *rows: tuple):
 
 def record(kind: str, name: str, block: bytes, *fields: str) -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *fields]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def gzip_members(data: bytes) -> list[bytes]:
@@ -60,7 +61,8 @@ def test_pages_come_back_and_equal_payloads_revisit_the_least_id(spark, tmp_path
     def expected(page_id, html, path, original=None):
         payload = html.encode()
         kind, stored = ("revisit", b"") if original else ("response", payload)
-        return page_id, kind, original, stored, len(payload), hashlib.sha256(payload).hexdigest(), path
+        digest = hashlib.sha256(payload).hexdigest()
+        return page_id, kind, original, stored, len(payload), digest, path
 
     assert rows_of(captures) == [
         expected(None, long, "/", original=3),
@@ -76,7 +78,8 @@ def test_pages_come_back_and_equal_payloads_revisit_the_least_id(spark, tmp_path
 def test_each_record_is_a_gzip_member_of_its_own_however_long(spark, tmp_path):
     huge = "word " * 3_500_000
     write_archives(pages(spark, (1, "", "a"), (2, "", huge)), str(tmp_path / "crawl"), NOON)
-    members = [m for path in tmp_path.glob("*/*.warc.gz") for m in gzip_members(path.read_bytes()) if m]
+    archives = b"".join(path.read_bytes() for path in tmp_path.glob("*/*.warc.gz"))
+    members = list(filter(None, gzip_members(archives)))
     assert len(members) == 6
     for member in members:
         header, _, rest = member.partition(b"\r\n\r\n")
