@@ -22,7 +22,7 @@ LEAST_LANGUAGE_SCORE = 1 / 3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is likelier toxic than not, as learnt from `labels`. Empty texts and repeats stay."""
+    """Drop what is likelier toxic than not, going by `labels`. Empty texts and repeats stay."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = with_toxicity(_packed(docs), model)
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
@@ -42,7 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep the least id, once. Rows without words or without an id stay."""
+    """Of exact and near copies keep the least id, once. Rows without words or an id stay."""
     return drop_near_duplicates(docs)
 
 
