@@ -2,8 +2,8 @@
 
 By itself `from_json` is forgiving: it stops after the first value, takes single quotes, and gives
 the same text for the string `"[1]"` as for the array `[1]`. These helpers close those gaps while
-the parsing stays in the JVM. Spark's parser keeps two limits of its own: it takes a text for no JSON
-if values are nested about 1,000 deep, or a number has over 1,000 digits.
+the parsing stays in the JVM. Spark's parser keeps two limits of its own: it takes a text for no
+JSON if values are nested about 1,000 deep, or a number has over 1,000 digits.
 """
 
 import re

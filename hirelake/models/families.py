@@ -5,7 +5,8 @@ the tags of both feeds, and its translations are used with the same ones. So eac
 described by the tags it attracts, and those profiles are clustered. A posting then joins the family
 that its words, and to a lesser degree its own tags, point to most.
 
-All words and tags count. They stay in tables, and only the families' centres and names are collected.
+All words and tags count. They stay in tables, and only the families' centres and names are
+collected.
 """
 
 import numpy as np
@@ -60,7 +61,8 @@ def cluster_job_families(postings: DataFrame, clusters: int = CLUSTERS) -> DataF
 
     tag_leanings = _tag_leanings(profiles, _word_families(profiles, clusters))
     names = _family_names(tag_leanings)
-    cues = described.select("id", F.explode_outer(_cues(F.col("words"), F.col("tags"))).alias("cue"))
+    cue = F.explode_outer(_cues(F.col("words"), F.col("tags")))
+    cues = described.select("id", cue.alias("cue"))
     best = F.array_max("scores")
     family_id = F.when(best > 0, F.array_position("scores", best).cast("int")).otherwise(0)
     return (
@@ -75,7 +77,7 @@ def cluster_job_families(postings: DataFrame, clusters: int = CLUSTERS) -> DataF
 def _word_profiles(tagged: DataFrame) -> DataFrame:
     """For each word and tag, the `excess` of their meetings over chance, in standard units."""
     # The words of a title share one vote, so a few very long titles cannot outweigh a family.
-    uses = tagged.select("tags", (1 / F.size("words")).alias("vote"), F.explode("words").alias("word"))
+    uses = tagged.selectExpr("tags", "try_divide(1, size(words)) AS vote", "explode(words) AS word")
     per_word = uses.groupBy("word").agg(F.count("*").alias("postings"), F.avg("vote").alias("vote"))
     rate = (F.count("*") / tagged.count()).alias("rate")
     per_tag = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(rate)
@@ -88,7 +90,8 @@ def _word_profiles(tagged: DataFrame) -> DataFrame:
     return (
         lookup(meetings, materialize(per_tag, "tags"), ["tag"])
         .where(beyond_chance > 0)
-        .select("word", "tag", excess.alias("excess"), (F.sqrt(postings) * F.col("vote")).alias("say"))
+        .withColumns({"excess": excess, "say": F.sqrt(postings) * F.col("vote")})
+        .select("word", "tag", "excess", "say")
     )
 
 
@@ -144,7 +147,8 @@ def _tag_leanings(profiles: DataFrame, word_families: DataFrame) -> DataFrame:
 
 
 def _family_names(tag_leanings: DataFrame) -> list[str]:
-    telling = top_per_group(tag_leanings, ["family"], [F.desc("leaning"), F.asc("tag")], TAGS_IN_NAME)
+    order = [F.desc("leaning"), F.asc("tag")]
+    telling = top_per_group(tag_leanings, ["family"], order, TAGS_IN_NAME)
     name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"], ", ")
     return [name for _, name in sorted(telling.groupBy("family").agg(name).collect())]
 

@@ -11,7 +11,7 @@ log = logging.getLogger(__name__)
 
 # The tasks' partial sums are merged in a tree this deep, so that no one process gets them all.
 AGGREGATION_DEPTH = 3
-# A fit ends when its loss stops falling. It only runs into the last iteration if something is amiss.
+# A fit ends when its loss stops falling. It reaches the last iteration only if something is amiss.
 TOLERANCE = 1e-4
 LAST_ITERATION = 1000
 # The penalty is on the weights as they are. Standardising would lift it from the rarest tokens.
@@ -33,7 +33,7 @@ def tokens(**kinds: Column) -> Column:
 
 
 def token_flags(width: int) -> HashingTF:
-    """A pipeline stage that hashes all of a row's `tokens` into flags, so it needs no vocabulary."""
+    """A pipeline stage that hashes all of a row's `tokens` into flags, without a vocabulary."""
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
 
 

@@ -48,7 +48,8 @@ def work_off_backlog(
         FailedLoads: Once all loads were tried, if a feed day is not `loaded`.
     """
     extract(payloads, snapshots, rejects, run_dates)
-    wanted = F.col("run_date").isin(list(run_dates)) & F.col("feed").isin([f.name for f in payloads])
+    of_feeds = F.col("feed").isin([feed.name for feed in payloads])
+    wanted = of_feeds & F.col("run_date").isin(list(run_dates))
     editions = snapshots.editions().where(wanted)
     present = {feed: sorted(set(snapshots.days(feed)) & set(run_dates)) for feed in payloads}
     listings = snapshots.listings(present)

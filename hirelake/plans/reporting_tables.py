@@ -51,10 +51,11 @@ class ReportingTables:
         number = (facts.agg(F.max("refresh")).first()[0] or 0) + 1
         unseen = postings
         if number > 1:
-            unseen = materialize(postings.join(facts.select("id"), "id", "left_anti"), "unpublished")
+            unseen = materialize(postings.join(facts.select("id"), "id", "left_anti"), "unseen")
         tagged = unseen.select("id", F.explode(posting_tags()).alias("tag"))
         holders = {name: tagged if name == "tag" else unseen for name in DIMENSIONS}
-        together(self.spark, *(partial(self._add_members, *held, number) for held in holders.items()))
+        additions = (partial(self._add_members, name, holders[name], number) for name in DIMENSIONS)
+        together(self.spark, *additions)
 
         links = self._with_key(tagged, "tag")
         linked = self.read("posting_tags").where(F.col("refresh") >= number - 1)

@@ -21,7 +21,7 @@ CALL = ["feed", "payload_id", "run_date"]
 
 
 def quarantined_calls(rejects: RejectsFolder, endpoints: DataFrame) -> DataFrame:
-    """Each quarantined payload with its `first_outcome`, and its endpoint's `url` if that is listed."""
+    """Each quarantined payload with its `first_outcome`, and its endpoint's `url` if listed."""
     calls = rejects.payloads().select(*CALL, "endpoint_id", F.col("outcome").alias("first_outcome"))
     urls = endpoints.select("endpoint_id", "url")
     return lookup(calls.dropDuplicates(CALL), urls, ["endpoint_id"], "left")
@@ -35,14 +35,14 @@ def retry_calls(
     rejects: RejectsFolder,
     folder: str,
 ) -> DataFrame:
-    """Make each of the `quarantined_calls` that has a url once more, and save all answers in `folder`.
+    """Make each of the `quarantined_calls` that has a url again, saving all answers in `folder`.
 
     A good answer lands as a payload of the original day, which is then staged again, and only then
-    is the original released. The answer's id follows from the original's, so if a stopped job is run
-    again, that answer still counts once.
+    is the original released. The answer's id follows from the original's, so if a stopped job is
+    run again, that answer still counts once.
 
-    Returns each call's `retry_outcome` and `recovered_rows`, whether its day was `restaged`, and the
-    `snapshot_rows` of that day.
+    Returns each call's `retry_outcome` and `recovered_rows`, whether its day was `restaged`, and
+    the `snapshot_rows` of that day.
     """
     calls = materialize(calls, "quarantined_calls")
     answers = call_endpoints(calls.dropna(subset="url"), transport, keep=["payload_id", "run_date"])

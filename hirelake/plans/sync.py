@@ -38,7 +38,8 @@ def reconcile(postings: DataFrame, copy: DataFrame) -> DataFrame:
     `repeated`. `changed_fields` are those in which any of the id's `copy_rows` differs.
 
     The copy is first reduced to the least and greatest value of each id's fields. They both equal
-    the stored value exactly if all do, so an id that repeats without end reaches the join as one row.
+    the stored value exactly if all do, so an id that repeats without end reaches the join as one
+    row.
     """
     fields, copy_rows = [name for name in POSTING_COLUMNS if name != "id"], F.col("copy_rows")
     ranges = (F.struct(F.min(name), F.max(name), F.count(name)).alias(name) for name in fields)

@@ -58,9 +58,9 @@ def listing_spells(listings: DataFrame) -> DataFrame:
 def time_on_market(listings: DataFrame) -> DataFrame:
     """Per feed, the `surviving_share` of postings that stay listed for more than `days_listed`.
 
-    This is the Kaplan-Meier estimate. Nobody has seen whether a posting that is still listed outlives
-    its latest day, so it is `at_risk` only on the days before. Those in a feed's first snapshot are
-    of unknown age, and are left out.
+    This is the Kaplan-Meier estimate. Nobody has seen whether a posting that is still listed
+    outlives its latest day, so it is `at_risk` only on the days before. Those in a feed's first
+    snapshot are of unknown age, and are left out.
     """
     feed, seen = Window.partitionBy("feed"), F.col("run_date")
     longer = feed.orderBy(F.desc("days_listed")).rowsBetween(Window.unboundedPreceding, -1)

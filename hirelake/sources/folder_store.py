@@ -63,7 +63,7 @@ class FolderStore(PostingStore):
         return written
 
     def update(self, columns: Mapping[str, Column]) -> None:
-        """Recompute columns other than `id` within every row. This rewrites, but shuffles nothing."""
+        """Recompute columns other than `id` within every row, in a rewrite without a shuffle."""
         self._publish(self._draft(self.read().withColumns(dict(columns))))
 
     def _write(self, postings: DataFrame) -> None:

@@ -15,7 +15,9 @@ from hirelake.workspace import materialize
 _SCHEMAS = {
     "payloads": StructType([*PAYLOAD_SCHEMA]).add("feed", "string").add("outcome", "string"),
     "listings": StructType([*LISTING_SCHEMA]).add("reason", "string"),
-    "released": StructType().add("feed", "string").add("payload_id", "long").add("run_date", "date"),
+    "released": (
+        StructType().add("feed", "string").add("payload_id", "long").add("run_date", "date")
+    ),
 }
 
 

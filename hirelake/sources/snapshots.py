@@ -57,7 +57,7 @@ class SnapshotFolder:
         Once it is done, any others raise `FileNotFoundError`. So one feed's gap holds up no other.
         """
         present = {feed: set(self.days(feed)) for feed in wanted}
-        asked = {feed: set(present[feed] if days is None else days) for feed, days in wanted.items()}
+        asked = {feed: present[feed] if own is None else set(own) for feed, own in wanted.items()}
         yield {feed: sorted(asked[feed] & present[feed]) for feed in wanted}
         self._refuse((feed, day) for feed in wanted for day in asked[feed] - present[feed])
 

@@ -33,7 +33,8 @@ class FeedTables:
 
     def second_answers(self) -> DataFrame:
         """What each call would bring if made again, as `recorded_status` and `recorded_body`."""
-        schema = StructType([PAYLOAD_SCHEMA[name] for name in ("payload_id", "http_status", "body")])
+        columns = ("payload_id", "http_status", "body")
+        schema = StructType([PAYLOAD_SCHEMA[name] for name in columns])
 
         def of(feed: Feed) -> DataFrame:
             answers = self._read(f"{feed.name}_retries", schema).select(F.lit(feed.name), "*")

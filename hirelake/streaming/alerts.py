@@ -6,7 +6,7 @@ None has a watermark: an id can come back after any time, and is still remembere
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.feeds import ARRAY, ENVELOPE
+from hirelake.feeds import ARRAY, ENVELOPE, Feed
 from hirelake.functions.salary import salary_amount
 from hirelake.operators.listings import PER_FEED_ID, with_id
 from hirelake.operators.sightings import SIGHTING
@@ -33,7 +33,7 @@ def contested_ids(step: Step) -> None:
     known = thinned(step.earlier("sightings", fresh).where(near), fresh, "id")
     sightings = fresh.withColumn("fresh", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
-    def listed_by(feed) -> DataFrame:
+    def listed_by(feed: Feed) -> DataFrame:
         own = sightings.where(feed.is_source())
         return own.selectExpr("id", f"run_date AS {feed.name}_date", f"fresh AS {feed.name}_fresh")
 
@@ -52,8 +52,8 @@ def pay_changes(step: Step) -> None:
     """Report each day on which a posting's salary range differs from the last one seen for it.
 
     Whole days must come in order; a day that comes again raises nothing. Rows without both bounds
-    are ignored, and so is a day on which a posting's rows disagree about them. A step saves the last
-    range of just the postings that it has seen.
+    are ignored, and so is a day on which a posting's rows disagree about them. A step saves the
+    last range of just the postings that it has seen.
     """
     bounds = (salary_amount(F.col(f"salary_{end}")).alias(end) for end in ("min", "max"))
     sighted = materialize(
@@ -83,5 +83,6 @@ def pay_changes(step: Step) -> None:
         "compared",
     )
     step.save("last_ranges", compared.where("is_last").select(*sighted.columns))
-    old, new = ("old.min AS old_min", "old.max AS old_max"), ("pay.min AS new_min", "pay.max AS new_max")
-    step.save(ALERTS, compared.where("old != pay").selectExpr("feed", "id", "run_date", *old, *new))
+    key = ("feed", "id", "run_date")
+    changes = compared.where("old != pay").select(*key, "old.*", "pay.*")
+    step.save(ALERTS, changes.toDF(*key, "old_min", "old_max", "new_min", "new_max"))

@@ -93,7 +93,7 @@ class Journal:
         return self.spark.read.parquet(*(f"{folder}/{name}" for folder in self._step_folders()))
 
     def _take_step(self, schema: StructType, fold: Fold) -> None:
-        """Fold the committed arrivals that no finished step covers. The first step may have none."""
+        """Fold the committed arrivals that no finished step covers. The first needs none."""
         covered = [tuple(map(int, name.split("-")[1:])) for name in self._finished_steps()]
         begun = map(int, files.partition_values(self.spark, self._arrivals, "arrival"))
         pending = [at for at in begun if not any(first <= at <= last for first, last in covered)]

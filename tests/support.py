@@ -106,8 +106,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -190,7 +190,7 @@ def test_a_rare_token_moves_a_prediction_among_thousands_of_commoner_ones(spark,
         return posting(name, job_industry=tags, date_posted=date(2024, 1, 1), **columns)
 
     common = (", ".join(f"tag{(5 * row + n) % 1500}" for n in range(5)) for row in range(2400))
-    rows = [tagged(f"c{n}", tags, average_salary=5e4, level="junior") for n, tags in enumerate(common)]
+    rows = [tagged(f"c{n}", next(common), average_salary=5e4, level="junior") for n in range(2400)]
     rows += [tagged(f"r{n}", "surgery", average_salary=3e5, level="director") for n in range(7)]
     stored = postings(spark, *rows, tagged("rare", "surgery"), tagged("usual", "tag1"))
     salaries = predict_missing_salary(stored, TRAINING_CUTOFF, str(tmp_path / "salary"))

@@ -106,7 +106,8 @@ def test_figures_are_published_by_whole_steps_and_count_no_row_twice(spark, new_
         raise InterruptedError
 
     assert published_after() == []
-    assert published_after(posting("a", level="lead"), posting("b")) == [("lead", 1), ("unknown", 1)]
+    first_rows = posting("a", level="lead"), posting("b")
+    assert published_after(*first_rows) == [("lead", 1), ("unknown", 1)]
     with pytest.raises(InterruptedError):
         published_after(posting("c"), fold=stop_before_the_end)
     assert rows_of(journal.latest(FIGURES), "job_count") == [(1,), (1,)]

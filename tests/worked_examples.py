@@ -51,7 +51,9 @@ def noon(number: int) -> datetime:
     return datetime(2025, 4, number, 12, tzinfo=UTC)
 
 
-ENDPOINTS = {"feed_endpoints": [{"endpoint_id": n, "feed": "array", "url": f"u{n}"} for n in (1, 2)]}
+ENDPOINTS = {
+    "feed_endpoints": [{"endpoint_id": n, "feed": "array", "url": f"u{n}"} for n in (1, 2)]
+}
 
 FEED_EXAMPLES = {
     "new_records": Example(
@@ -140,7 +142,7 @@ FEED_EXAMPLES = {
     ),
     "level_rule_conflicts": Example(
         staged(
-            *(listing("a", position_title=title) for title in ("Senior Cook", "Mischief", "MISCHIEF")),
+            *(listing("a", position_title=title) for title in ("Senior", "Mischief", "MISCHIEF")),
             listing("b", position_title="Senior International Counsel"),
         ),
         [
@@ -160,7 +162,11 @@ FEED_EXAMPLES = {
     "time_on_market": Example(
         staged(
             *(listing(name, on, "envelope") for on, name in enumerate("abc", start=1)),
-            *(listing(name, on) for on, names in enumerate(["a", "abcd", "bce", "bef"], 1) for name in names),
+            *(
+                listing(name, on)
+                for on, names in enumerate(["a", "abcd", "bce", "bef"], start=1)
+                for name in names
+            ),
         ),
         [
             ("envelope", 1, 1, 1, 0.0),
@@ -259,7 +265,11 @@ STORE_EXAMPLES = {
         "rolled_up posted_year job_count company_count",
     ),
     "rolling_posting_volume": Example(
-        stored(*dated(day(1), company="A"), *dated(day(28), day(29), None, company="B"), *dated(day(29))),
+        stored(
+            *dated(day(1), company="A"),
+            *dated(day(28), day(29), None, company="B"),
+            *dated(day(29)),
+        ),
         [(day(1), 1, 1, 1), (day(28), 1, 2, 2), (day(29), 2, 3, 1)],
     ),
     "top_companies_by_level": Example(
@@ -284,7 +294,11 @@ STORE_EXAMPLES = {
         [("2", "1", 0, 1.5), ("0", "2", 7, None)],
     ),
     "salary_by_industry_tag": Example(
-        stored(*paying(10, 0, job_industry="a, a,,r&amp;d", company="Inn"), *paying(20, job_industry=" a"), {}),
+        stored(
+            *paying(10, 0, job_industry="a, a,,r&amp;d", company="Inn"),
+            *paying(20, job_industry=" a"),
+            {},
+        ),
         [("a", 3, 1, 2, 15.0), ("r&amp;d", 2, 1, 1, 10.0)],
     ),
     "top_tags_by_quarter": Example(
@@ -297,10 +311,13 @@ STORE_EXAMPLES = {
         + [(day(1), 1, "k", 1, 0.5, 1)],
     ),
     "frequent_tag_sets": Example(
-        stored(*({"job_industry": tags} for tags in ["c, b, a, d"] * 4 + ["a,b,c", "b,a", "", "e", "e"])),
+        stored(
+            *[{"job_industry": "c, b, a, d"}] * 4,
+            *({"job_industry": tags} for tags in ["a,b,c", "b,a", "", "e", "e"]),
+        ),
         [("a,b", 2, 6, 0.75), ("a,c", 2, 5, 0.625), ("b,c", 2, 5, 0.625), ("a,b,c", 3, 5, 0.625)],
     ),
-    # A posting in the middle week gives a flat line. One in the first gives a line that ends below 0.
+    # A posting in the middle week gives a flat line. One in the first gives a falling one.
     "forecast_weekly_postings": Example(
         stored(*dated(date(2024, 2, 14), day(0), None), *dated(date(2023, 1, 2), level="lead")),
         [
@@ -314,9 +331,9 @@ STORE_EXAMPLES = {
 JOB_EXAMPLES = {
     "run_feeds_independently": Example(
         stored({"id": "old"})
-        | staged(*map(listing, ["old", "a", "a"]), listing("replaced", 2), listing("a", 1, "envelope"))
+        | staged(*map(listing, ["old", "a", "a"]), listing("gone", 2), listing("a", 1, "envelope"))
         | {
-            "array_payloads": [payload(1, "", 1), payload(2, [0, {"id": "b"}], 2), payload(3, [], 3)],
+            "array_payloads": [payload(1, ""), payload(2, [0, {"id": "b"}], 2), payload(3, [], 3)],
             "envelope_payloads": [payload(1, "", 2, http_status=500)] * 2,
         },
         [
