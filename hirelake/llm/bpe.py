@@ -8,6 +8,7 @@ import base64
 from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +17,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from hirelake.llm.batches import Memo, column_function, offsets_of, on_all_cores
+from hirelake.llm.batches import Memo, column_function, offsets_of, on_all_cores, python_values
 from hirelake.llm.perfect_hash import MinimalPerfectHash
 from hirelake.llm.texts import text_of
 
 # The pre-tokens of GPT-2's vocabulary and its relatives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 2 * 1024 * 1024
+REMEMBERED_MERGES = 600_000
 
 
 class ByteVocabulary:
@@ -33,6 +34,7 @@ class ByteVocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
+        self._pair_ranks = [[ranks.get(bytes([a, b])) for b in range(256)] for a in range(256)]
         self._pattern = regex.compile(pattern)
         self._hash = MinimalPerfectHash(list(ranks))
         self._id_in_slot = np.empty(len(ranks), np.int32)
@@ -49,7 +51,8 @@ class ByteVocabulary:
 
     def encode(self, texts: pa.Array, merged: Mapping[bytes, bytes]) -> pa.ListArray:
         """The ids of texts that are not null. `merged` is a `Memo` of `merge`."""
-        cut = [pa.array(self._pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        matches = (self._pattern.findall(text, concurrent=False) for text in python_values(texts))
+        cut = [pa.array(own, pa.string()) for own in matches]
         pre_tokens = pa.concat_arrays(cut).cast(pa.binary()).dictionary_encode()
         ids = self._ids_of(pre_tokens.dictionary, merged).take(pre_tokens.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(map(len, cut))), ids.values)
@@ -64,33 +67,42 @@ class ByteVocabulary:
     def merge(self, piece: bytes) -> bytes:
         """A pre-token's ids as 32-bit numbers: lowest rank first, and of equals the leftmost.
 
-        A part is known by its first byte, and `ends` and `previous` link it to its neighbours. The
-        heap keeps pairs that a merge has since broken up, which are skipped when they come out.
+        A part is known by its first byte, and `ends` and `previous` link it to its neighbours. A
+        heap entry packs a pair's rank and start. It is stale if `ranks` now has another for that.
         """
         rank_of, size = self._ranks.get, len(piece)
-        ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        heap = [
-            (rank, start, start + 1, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
+        ends, previous = list(range(1, size + 1)), list(range(-1, size))
+        ranks = [self._pair_ranks[first][second] for first, second in pairwise(piece)]
+        heap = [rank * size + start for start, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
+        ranks.append(None)
         while heap:
-            _, start, middle, end = heappop(heap)
-            if ends[start] != middle or ends[middle] != end:
+            rank, start = divmod(heappop(heap), size)
+            if ranks[start] != rank:
                 continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                heappush(heap, (rank, previous[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heappush(heap, (rank, start, end, ends[end]))
-        ids = [rank_of(piece[start : ends[start]]) for start in range(size) if ends[start]]
-        return array("i", ids).tobytes()
+            ranks[ends[start]] = None
+            end = ends[start] = ends[ends[start]]
+            previous[end] = start
+            rank = ranks[start] = rank_of(piece[start : ends[end]]) if end < size else None
+            if rank is not None:
+                heappush(heap, rank * size + start)
+            if start:
+                start = previous[start]
+                rank = ranks[start] = rank_of(piece[start:end])
+                if rank is not None:
+                    heappush(heap, rank * size + start)
+
+        ids, start = array("i"), 0
+        while start < size:
+            ids.append(rank_of(piece[start : ends[start]]))
+            start = ends[start]
+        return ids.tobytes()
 
     def _ids_of(self, pre_tokens: pa.BinaryArray, merged: Mapping[bytes, bytes]) -> pa.ListArray:
-        guesses = self._id_in_slot[self._hash.slots(pre_tokens.to_pylist())]
+        pieces = python_values(pre_tokens)
+        guesses = self._id_in_slot[self._hash.slots(pieces)]
         whole = pc.equal(self._tokens.take(guesses), pre_tokens).to_numpy(zero_copy_only=False)
-        others = [merged[piece] for piece in pre_tokens.filter(~whole).to_pylist()]
+        others = [merged[piece] for piece in compress(pieces, (~whole).tolist())]
 
         lengths = np.ones(len(pre_tokens), np.int64)
         lengths[~whole] = np.fromiter(map(len, others), np.int64) // guesses.itemsize
@@ -105,10 +117,8 @@ def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
     A null text is empty and has no ids. Every row stays, repeated or not, with all its columns but
     an earlier `token_ids`. No rows give no rows.
     """
-    merged = Memo(vocabulary.merge)
-    encode = column_function(
-        lambda texts: vocabulary.encode(texts, merged), "array<int>", SLICE_BYTES
-    )
+    merged = Memo(vocabulary.merge, REMEMBERED_MERGES)
+    encode = column_function(lambda texts: vocabulary.encode(texts, merged), "array<int>")
     return on_all_cores(documents).withColumn("token_ids", encode(text_of()))
 
 
@@ -118,5 +128,5 @@ def decode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
     It is null where the ids are null, or one of them is null or unknown. Every row stays, repeated
     or not, with all its columns but an earlier `decoded`. No rows give no rows.
     """
-    decode = column_function(vocabulary.decode, "binary", SLICE_BYTES)
+    decode = column_function(vocabulary.decode, "binary")
     return documents.withColumn("decoded", decode("token_ids"))
