@@ -77,6 +77,19 @@ def surviving_pairs(
             yield rows[member], rows[partners]
 
 
+def verified(
+    sets: Sequence[np.ndarray], row: int, partners: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Those `partners` whose sorted sets are truly similar to that of `row`."""
+    if not len(partners):
+        return partners
+    others = [sets[partner] for partner in partners]
+    sizes, shingles = np.fromiter(map(len, others), np.int64), np.concatenate(others)
+    shared = sets[row].take(np.searchsorted(sets[row], shingles), mode="clip") == shingles
+    overlap = sums_by_part(shared.astype(np.int64), sizes)
+    return partners[similar_enough(overlap, sizes + len(sets[row]), threshold)]
+
+
 def first_connected(
     vectors: Sequence[bytes],
     sizes: np.ndarray,
@@ -91,11 +104,8 @@ def first_connected(
     leaders = np.arange(len(sizes))
     for row, partners in surviving_pairs(vectors, sizes, threshold):
         partners = partners[leaders[partners] != leaders[row]]
-        if len(partners) and sets is not None:
-            others = np.concatenate([sets[partner] for partner in partners])
-            shared = sets[row].take(np.searchsorted(sets[row], others), mode="clip") == others
-            overlap = sums_by_part(shared.astype(np.int64), sizes[partners])
-            partners = partners[similar_enough(overlap, sizes[partners] + sizes[row], threshold)]
+        if sets is not None:
+            partners = verified(sets, row, partners, threshold)
         if len(partners):
             joined = np.zeros(len(leaders), bool)
             joined[leaders[partners]] = joined[leaders[row]] = True

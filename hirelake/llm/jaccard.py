@@ -7,36 +7,21 @@ the sets that have such a partner are then fetched, and verified shingle by shin
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from hirelake.llm.batches import (
-    column_function,
-    list_array,
-    offsets_of,
-    on_all_cores,
-    runs,
-    whole_groups,
-)
-from hirelake.llm.budget import most_used
-from hirelake.llm.count_tree import first_connected
-from hirelake.llm.shingles import count_vector, shingle_set
+from hirelake.llm.batches import on_all_cores
+from hirelake.llm.set_blocks import deal_into_blocks, fetch_sets, profile_texts
+from hirelake.llm.set_tiles import connect, count_links
 from hirelake.operators.components import with_component_figures
 from hirelake.operators.skew import lookup
-from hirelake.workspace import discard, materialize
+from hirelake.workspace import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 SETS_PER_CHUNK = 4096
-# In filling a chunk, a set counts once for so many of its shingles.
-SHINGLES_PER_PLACE = 1000
-COMMON_SHINGLES = 1_000_000
 
 
 def near_duplicate_classes(
@@ -44,6 +29,7 @@ def near_duplicate_classes(
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
     chunk_size: int = SETS_PER_CHUNK,
+    with_links: bool = False,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
@@ -54,32 +40,38 @@ def near_duplicate_classes(
 
     Args:
         chunk_size: Larger blocks are joined in chunks of so many sets, in different tasks.
+        with_links: Add `n_links`, the other rows that link with each directly. This verifies every
+            pair in a group of near copies, where the classes need only enough to connect it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    # A handle only serves to fetch a text again. Fetching others with it does no harm.
     texts = on_all_cores(documents.select("doc_id", "text")).select(
         "doc_id",
         F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("text")).alias("handle"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    profiles = materialize(_profiles(texts, width), "profiles")
+    profiles = materialize(profile_texts(texts, width), "profiles")
     distinct_sets = profiles.groupBy("node", "size", "counts").agg(F.min("handle").alias("handle"))
 
-    members = _blocks(texts, profiles, ratio, width).join(distinct_sets, "handle")
+    members = deal_into_blocks(texts, profiles, ratio, width).join(distinct_sets, "handle")
     members = members.select("block", F.col("handle").alias("member"), "size", "counts")
-    survivors = _connect(materialize(members, "block_members"), ratio, chunk_size)
+    survivors = connect(materialize(members, "block_members"), ratio, chunk_size)
     survivors = survivors.selectExpr("leader AS block", "member AS handle")
 
-    verified = _connect(_with_shingles(survivors, texts, width), ratio, chunk_size)
-    edges = verified.selectExpr("member AS source", "leader AS target")
+    sets = fetch_sets(survivors, texts, width)
+    edges = connect(sets, ratio, chunk_size).selectExpr("member AS source", "leader AS target")
     alone = F.col("handle").cast("string").cast("binary")
     rows = profiles.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("node")).otherwise(alone).alias("node"),
     )
+    if with_links:
+        copies = profiles.where("size > 0").groupBy("node").count().toDF("member", "copies")
+        links = copies.join(count_links(sets, copies, ratio, chunk_size), "member", "left")
+        links = links.selectExpr("member AS node", "copies - 1 + zeroifnull(links) AS n_links")
+        rows = lookup(rows, links, ["node"], "left").fillna({"n_links": 0})
     return with_component_figures(rows, edges, F.min("doc_id").alias("component_id"))
 
 
@@ -103,180 +95,3 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
         repeated = lookup(documents, repeated, ["doc_id"], "left_semi")
         single = single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
     return single.select(*documents.columns)
-
-
-def _profiles(texts: DataFrame, width: int) -> DataFrame:
-    """Each text's set as its `node`, `size` and `counts`.
-
-    A shingle that recurs among neighbouring texts is in the `repeats` of the first, with its
-    `uses`.
-    """
-
-    def profile(values: pa.Array) -> pa.StructArray:
-        sets = [shingle_set(text, width) for text in values.to_pylist()]
-        shingles = np.concatenate(sets)
-        _, firsts, uses = np.unique(shingles, return_index=True, return_counts=True)
-        order = np.argsort(firsts[uses > 1])
-        firsts, uses = firsts[uses > 1][order], uses[uses > 1][order]
-        repeats = pa.ListArray.from_arrays(
-            np.searchsorted(firsts, offsets_of(map(len, sets))),
-            pa.StructArray.from_arrays([shingles[firsts], uses], ["shingle", "uses"]),
-        )
-        return _described(sets, repeats=repeats)
-
-    result_type = _described_type("repeats: array<struct<shingle: long, uses: long>>")
-    profiled = column_function(profile, result_type)("text").alias("set")
-    return texts.select("doc_id", "handle", profiled).select("doc_id", "handle", "set.*")
-
-
-def _blocks(texts: DataFrame, profiles: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Pairs of a `block` and a `handle`, such that any two similar texts share a block.
-
-    Under any fixed order of shingles, similar sets share one of their first (1 - threshold) part
-    (Chaudhuri, Ganti and Kaushik, 2006). Here common shingles come last, so that boilerplate draws
-    no unrelated texts together. A shingle's block is named after one text that has it, which merges
-    the many shingles of a shared passage. For common shingles that name is known beforehand, so no
-    hot key reaches the shuffle. Which shingles count as common affects the work, never the result.
-    """
-    repeats = materialize(
-        profiles.select("handle", F.inline("repeats"))
-        .groupBy("shingle")
-        .agg(F.sum("uses").alias("uses"), F.min("handle").alias("block")),
-        "repeated_shingles",
-    )
-    table = most_used(repeats, F.col("uses"), F.lit(1), COMMON_SHINGLES).toArrow()
-    discard(repeats)
-    # A last entry without uses catches the shingles beyond all others.
-    last = {"shingle": 2**63 - 1, "uses": 0, "block": 0}
-    table = table.sort_by("shingle")
-    common = texts.sparkSession.sparkContext.broadcast(
-        [np.append(table[name].to_numpy(), value) for name, value in last.items()]
-    )
-
-    def leading_keys(values: pa.Array) -> pa.StructArray:
-        common_shingles, common_uses, common_blocks = common.value
-        keys, known_blocks = [], []
-        for shingles in (shingle_set(text, width) for text in values.to_pylist()):
-            places = np.searchsorted(common_shingles, shingles)
-            uses = np.where(common_shingles[places] == shingles, common_uses[places], 0)
-            leading = np.argsort(uses, kind="stable")[: int(len(shingles) * (1 - threshold)) + 1]
-            is_common = uses[leading] > 0
-            blocks = np.unique(common_blocks[places[leading[is_common]]])
-            keys.append(np.concatenate((blocks, shingles[leading[~is_common]])))
-            known_blocks.append(len(blocks))
-        return pa.StructArray.from_arrays([list_array(keys), known_blocks], ["keys", "blocks"])
-
-    leading = column_function(leading_keys, "struct<keys: array<long>, blocks: long>")("text")
-    is_block = F.col("is_block")
-    holders = Window.partitionBy("key", F.when(is_block, F.col("handle")))
-    shared = F.when(F.count("*").over(holders) > 1, F.min("handle").over(holders))
-    return (
-        texts.select("handle", leading.alias("leading"))
-        .select("handle", "leading.blocks", F.posexplode("leading.keys").alias("place", "key"))
-        .select("handle", "key", (F.col("place") < F.col("blocks")).alias("is_block"))
-        .select("handle", F.when(is_block, F.col("key")).otherwise(shared).alias("block"))
-        .dropna()
-        .distinct()
-    )
-
-
-def _with_shingles(survivors: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """A written table of the sets behind the handles of each block."""
-
-    def describe(values: pa.Array) -> pa.StructArray:
-        sets = [shingle_set(text, width) for text in values.to_pylist()]
-        return _described(sets, shingles=list_array(sets))
-
-    wanted = survivors.groupBy("handle").agg(F.collect_set("block").alias("blocks"))
-    described = column_function(describe, _described_type("shingles: array<long>"))("text")
-    members = (
-        lookup(texts.select("handle", "text"), materialize(wanted, "survivors"), ["handle"])
-        .dropDuplicates(["handle", "text"])
-        .select("blocks", described.alias("set"))
-        .select(F.explode("blocks").alias("block"), "set.*")
-        .withColumnRenamed("node", "member")
-    )
-    return materialize(members, "surviving_sets")
-
-
-def _described(sets: list[np.ndarray], **more: pa.Array) -> pa.StructArray:
-    fields = {
-        "node": pa.array(map(xxh3_128_digest, sets)),
-        "size": pa.array(map(len, sets)),
-        "counts": pa.array(map(count_vector, sets)),
-        **more,
-    }
-    return pa.StructArray.from_arrays(fields.values(), list(fields))
-
-
-def _described_type(more: str) -> str:
-    return f"struct<node: binary, size: long, counts: binary, {more}>"
-
-
-def _connect(members: DataFrame, threshold: Fraction, chunk_size: int) -> DataFrame:
-    """Rows of a `member` and a `leader`. The ends of every pair found in a block share a leader.
-
-    A large block is cut into chunks, which each get a copy of its first member as a pivot. Members
-    that connect with the pivot need not meet each other, so a group of near copies costs time in
-    proportion to its size. Only the remaining strays meet every chunk.
-    """
-    places = F.least(F.ceil(F.col("size") / SHINGLES_PER_PLACE), F.lit(chunk_size / 2))
-    chunks = F.ceil(F.sum(places) / chunk_size)
-    large = members.groupBy("block").agg(chunks.alias("chunks"), F.min("member").alias("leader"))
-    large = materialize(large.where("chunks > 1"), "large_blocks")
-    if large.isEmpty():
-        return _join_tiles(members, F.array("block"), threshold)
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("member"), count)
-
-    def tiles_along(count: str, tile) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
-
-    chunked = lookup(members, large, ["block"], "left")
-    everywhere = tiles_along("chunks", lambda chunk: F.xxhash64("block", chunk))
-    at_home = F.array(F.xxhash64("block", own("chunks")))
-    tiles = F.when(F.col("member") == F.col("leader"), everywhere).otherwise(at_home)
-    near_pivot = materialize(_join_tiles(chunked, tiles, threshold), "near_pivot")
-
-    settled = near_pivot.distinct().withColumn("settled", F.lit(True))
-    chunked = chunked.dropna(subset="chunks").join(settled, ["block", "member", "leader"], "left")
-    is_stray = F.isnull("settled")
-    strays = chunked.where(is_stray).groupBy("block").agg(chunks.alias("stray_chunks"))
-    as_host = tiles_along("stray_chunks", lambda stray: F.xxhash64("block", stray, own("chunks")))
-    as_stray = tiles_along("chunks", lambda host: F.xxhash64("block", own("stray_chunks"), host))
-    tiles = F.when(is_stray, F.array_union(as_host, as_stray)).otherwise(as_host)
-    chunked = lookup(chunked, materialize(strays, "strays"), ["block"])
-    return near_pivot.unionByName(_join_tiles(chunked, tiles, threshold))
-
-
-def _join_tiles(members: DataFrame, tiles: Column, threshold: Fraction) -> DataFrame:
-    """Send each member to its `tiles`, and name the least member that it connects with in each.
-
-    Pairs are verified if the members have their `shingles`. A member without a partner is left out.
-    """
-    shingles = [name for name in members.columns if name == "shingles"]
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            vectors, sizes = batch["counts"].to_pylist(), batch["size"].to_numpy()
-            sets = batch["shingles"].to_numpy(zero_copy_only=False) if shingles else None
-            leaders = np.arange(len(batch))
-            for start, end in runs(batch["tile"].to_numpy()):
-                if end - start > 1:
-                    tile = slice(start, end)
-                    exact = sets[tile] if shingles else None
-                    firsts = first_connected(vectors[tile], sizes[tile], threshold, exact)
-                    leaders[tile] = start + firsts
-            named = batch.select(["block", "member"])
-            named = named.append_column("leader", batch["member"].take(leaders))
-            yield named.filter(np.bincount(leaders)[leaders] > 1)
-
-    result = members.select("block", "member", F.col("member").alias("leader")).schema
-    return (
-        members.withColumn("tile", F.explode(tiles))
-        .select("tile", "block", "member", "size", "counts", *shingles)
-        .repartition("tile")
-        .sortWithinPartitions("tile", "member")
-        .mapInArrow(join, result)
-    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import jaccard
+from hirelake.llm import set_blocks
 from hirelake.llm.count_tree import surviving_pairs
 from hirelake.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from hirelake.llm.shingles import count_vector, shingle_set
@@ -65,11 +65,25 @@ def test_classes_are_those_of_comparing_all_pairs(spark, texts):
 def test_chunks_and_the_choice_of_common_shingles_lose_no_link(
     spark, as_if_large, monkeypatch, texts, common_shingles
 ):
-    monkeypatch.setattr(jaccard, "COMMON_SHINGLES", common_shingles)
+    monkeypatch.setattr(set_blocks, "COMMON_SHINGLES", common_shingles)
     result = near_duplicate_classes(documents(spark, texts), chunk_size=16)
     assert rows_of(result) == plain_classes(texts)
 
 
+def test_every_link_is_counted_once_from_either_end(spark, texts):
+    texts = [*texts, *texts[:40], None, None]
+    sets = list(map(plain_shingles, texts))
+    expected = [sum(is_similar(own, other) for other in sets) - bool(own) for own in sets]
+    result = near_duplicate_classes(documents(spark, texts), chunk_size=32, with_links=True)
+    assert rows_of(result, "doc_id", "n_links") == list(enumerate(expected))
+
+
+def test_differing_texts_under_one_id_are_classed_each_by_itself(spark):
+    texts = ["a b c d e f g", "a b c d e f g h", "", "", "x y", "x y"]
+    result = near_duplicate_classes(documents(spark, texts, doc_id=[2, 3, 2, 3, 3, 1]))
+    assert rows_of(result) == [(1, 1, 1), (2, 0, 2), (2, 3, 2), (3, 0, 3), (3, 1, 1), (3, 4, 2)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u v", "p q r s t u v w x"]
     result = near_duplicate_classes(documents(spark, texts))
