@@ -5,6 +5,7 @@ one *step*: it reads what earlier steps saved, and saves its own tables. Being a
 aggregates hot keys before any shuffle, and is sized anew each time as its tables grow.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -95,8 +96,9 @@ class Journal:
     def _take_step(self, schema: StructType, fold: Fold) -> None:
         """Fold the committed arrivals that no finished step covers. The first needs none."""
         covered = [tuple(map(int, name.split("-")[1:])) for name in self._finished_steps()]
-        begun = map(int, files.partition_values(self.spark, self._arrivals, "arrival"))
-        pending = [at for at in begun if not any(first <= at <= last for first, last in covered)]
+        pending = sorted(map(int, files.partition_values(self.spark, self._arrivals, "arrival")))
+        for first, last in reversed(covered):
+            del pending[bisect_left(pending, first) : bisect_right(pending, last)]
         if covered and not pending:
             return
         # The sink's own log hides the files of a micro-batch that is still being written.
