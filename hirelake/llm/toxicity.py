@@ -4,7 +4,7 @@ One zstandard dictionary is trained on toxic text and one on ordinary text. A wi
 number of bytes by which the toxic dictionary compresses it better. Windows are a word wide, because
 even a toxic document is mostly ordinary words, and these drown the difference in a wider window.
 Two thresholds are calibrated on documents that the dictionaries have not seen: the gain from which
-a window counts, and the total that makes a document of a given length toxic.
+a window counts, and the total that makes a passage of a given length toxic.
 """
 
 import math
@@ -38,6 +38,7 @@ from hirelake.llm.texts import Words, letter_words, text_of
 SAMPLE_DOCUMENTS = 2500
 SAMPLE_BYTES = 10 * 1024 * 1024
 WINDOW_BYTES = 32
+PASSAGE_WORDS = 512
 TOXIC_DICTIONARY_BYTES = 16 * 1024
 ORDINARY_DICTIONARY_BYTES = 110 * 1024
 COMPRESSION_LEVEL = 6
@@ -96,14 +97,15 @@ def train_toxicity(
     """Learn from the `text` of documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     The model is fitted on whole texts, at most `sample_documents` and `sample_bytes` of each class,
-    and is then corrected to the classes' true shares. Null ids and labels teach nothing, an id with
-    both labels is toxic, and copies count once. Without toxic examples no text is toxic.
+    of which no text may take over a tenth. It is then corrected to the classes' true shares. Null
+    ids and labels teach nothing, an id with both labels is toxic, and copies count once. Without
+    toxic examples no text is toxic.
     """
     texts, toxic, class_sizes = _sample(documents, labels, sample_documents, sample_bytes)
     words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 4)] or [texts])])
     originals = _first_of_near_copies(words, toxic)
     words, toxic = words.of_texts(originals), toxic[originals]
-    uses = _Uses.of(words, np.ones(len(words.distinct), bool))
+    uses = _Uses(np.repeat(np.arange(len(toxic)), words.lengths), words.codes).distinct()
 
     folds = np.argsort(np.argsort(toxic, kind="stable")) % CALIBRATION_FOLDS
     evidence = np.zeros((len(GAIN_THRESHOLDS), len(toxic), 3))
@@ -133,33 +135,44 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Uses(NamedTuple):
-    """The distinct pairs of a document and a word in it, in the order of the documents."""
+    """Pairs of a text and a word in it."""
 
-    documents: np.ndarray
+    texts: np.ndarray
     words: np.ndarray
 
-    @classmethod
-    def of(cls, words: Words, wanted: np.ndarray) -> "_Uses":
-        places = np.flatnonzero(wanted[words.codes])
-        documents = np.searchsorted(np.cumsum(words.lengths), places, side="right")
-        return cls(documents, words.codes[places]).distinct()
-
     def distinct(self) -> "_Uses":
-        pairs = np.sort(self.documents * 2**32 + self.words)
+        """Each pair once, in the order of the texts."""
+        pairs = np.sort(self.texts * 2**32 + self.words)
         return self._make(np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32))
 
-    def within(self, documents: np.ndarray) -> "_Uses":
-        return self.where(documents[self.documents])
+    def within(self, texts: np.ndarray) -> "_Uses":
+        return self.where(texts[self.texts])
 
     def where(self, chosen: np.ndarray) -> "_Uses":
         return self._make(column[chosen] for column in self)
 
 
 def _evidence(words: Words, gains: np.ndarray, least_gain: int) -> np.ndarray:
-    """Per text: the excess gain of its distinct windows, its length, and a constant."""
-    uses = _Uses.of(words, gains >= least_gain)
-    excess = np.bincount(uses.documents, gains[uses.words] - least_gain + 1, len(words.lengths))
-    return np.column_stack([np.log1p(excess), np.log1p(words.lengths / 100), np.ones(len(excess))])
+    """Per text: the excess gain of its worst passage, that passage's length, and a constant.
+
+    Passages overlap by half, and a window counts once in each. So a toxic passage is not diluted by
+    the text around it, and one doubtful word does not add up by being repeated.
+    """
+    offsets, worst = offsets_of(words.lengths), np.zeros(len(words.lengths))
+
+    def text_at(places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(offsets, places, side="right") - 1
+
+    hits = np.flatnonzero((gains >= least_gain)[words.codes])
+    into_text = hits - offsets[text_at(hits)]
+    for shift in (0, PASSAGE_WORDS // 2):
+        into_passage = np.minimum((into_text + shift) % PASSAGE_WORDS, into_text)
+        uses = _Uses(hits - into_passage, words.codes[hits]).distinct()
+        starts, passages = np.unique(uses.texts, return_inverse=True)
+        excess = np.bincount(passages, gains[uses.words] - least_gain + 1)
+        np.maximum.at(worst, text_at(starts), excess)
+    lengths = np.minimum(words.lengths, PASSAGE_WORDS)
+    return np.column_stack([np.log1p(worst), np.log1p(lengths / 100), np.ones(len(worst))])
 
 
 def _sample(
@@ -265,7 +278,7 @@ def _train_dictionary(windows: np.ndarray, uses: _Uses, size: int) -> bytes:
     """A dictionary from each text's distinct windows. Very little text is its own dictionary."""
     samples = [
         b"".join(sorted(windows[uses.words[start:end]], key=lambda w: zlib.crc32(w, start)))
-        for start, end in runs(uses.documents)
+        for start, end in runs(uses.texts)
     ]
     if len(samples) < 10 or sum(map(len, samples)) < 512:
         return b" " * 8 + b"".join(samples)

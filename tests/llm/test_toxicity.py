@@ -46,7 +46,7 @@ def test_unseen_texts_are_told_apart(model):
 
 
 def test_a_passage_at_the_very_end_counts_in_any_case_and_without_spaces(model):
-    clean = invented_text(random.Random(2), 0, 3000)
+    clean = invented_text(random.Random(2), 0, 100_000)
     endings = ["", " ".join(INSULTS).upper(), "".join(INSULTS * 3)]
     clean_score, shouted, unspaced = model.scores(pa.array([f"{clean} {end}" for end in endings]))
     assert clean_score.as_py() < 0.5 <= shouted.as_py() and unspaced.as_py() > clean_score.as_py()
