@@ -5,6 +5,8 @@ but the last return rows of those documents with their columns, whatever other c
 No documents give no rows. What a stage does with nulls and repeats is said in its own description.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from hirelake.llm.mixing import cyclic_weights, mix_sources
 from hirelake.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, TOXIC_FROM
 from hirelake.llm.tables import read_table, tokenizer_file
 from hirelake.llm.toxicity import train_toxicity, with_toxicity
-from hirelake.workspace import discard, materialize
+from hirelake.session import build_session
+from hirelake.workspace import discard, materialize, tidied_up
 
 # Below this, no language has a clear third of the text. A text in two or three languages stays.
 LEAST_LANGUAGE_SCORE = 1 / 3
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """The `text` beside the whole `document`, so that no verdict replaces one of its columns."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into the token ids of a training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    with tidied_up(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
