@@ -58,7 +58,7 @@ class ReportingTables:
         together(self.spark, *additions)
 
         links = self._with_key(tagged, "tag")
-        linked = self.read("posting_tags").where(F.col("refresh") >= number - 1)
+        linked = thinned(self.read("posting_tags"), unseen, "id")
         self._append("posting_tags", links.join(linked, ["id", "tag_key"], "left_anti"), number)
         self._append("facts", reduce(self._with_key, DIRECT_DIMENSIONS, unseen), number)
         return number

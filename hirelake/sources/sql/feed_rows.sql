@@ -5,14 +5,21 @@ WITH calls AS (
     UNION ALL BY NAME
     SELECT DISTINCT 'array' AS feed, * FROM array_payloads
 ),
-payload_arrays AS (
+responses AS (
+    SELECT false AS is_retry, * FROM calls
+    UNION ALL BY NAME
+    SELECT DISTINCT true AS is_retry, 'envelope' AS feed, * FROM envelope_retries
+    UNION ALL BY NAME
+    SELECT DISTINCT true AS is_retry, 'array' AS feed, * FROM array_retries
+),
+response_arrays AS (
     SELECT *,
         CASE WHEN json_valid(body) THEN body::JSON END AS document,
         CASE WHEN feed = 'envelope' THEN document -> '$.jobs' ELSE document END AS elements,
         (elements -> '$[*]')[CASE WHEN feed = 'envelope' THEN 1 ELSE 2 END:] AS records
-    FROM calls
+    FROM responses
 ),
-payload_outcomes AS (
+response_outcomes AS (
     SELECT *,
         CASE
             WHEN http_status IS NULL THEN 'no_response'
@@ -29,8 +36,9 @@ payload_outcomes AS (
                                   'jobIndustry', 'annualSalaryMin', 'annualSalaryMax']
             ELSE ['id', 'position', 'date', 'company', 'location', 'tags', 'salary_min', 'salary_max']
         END AS kept_keys
-    FROM payload_arrays
+    FROM response_arrays
 ),
+payload_outcomes AS (SELECT * EXCLUDE (is_retry) FROM response_outcomes WHERE NOT is_retry),
 payload_records AS (
     SELECT feed, payload_id, endpoint_id, run_date, fetched_at, kept_keys, unnest(records) AS record
     FROM payload_outcomes

@@ -95,7 +95,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for feed in FEEDS:
         tables[f"{feed.name}_staged"] = _staged(chance, feed)
         tables[f"{feed.name}_payloads"] = _payloads(chance, feed)
-    return tables
+    for feed in FEEDS:
+        tables[f"{feed.name}_retries"] = _payloads(chance, feed)[:120]
+    copied = chance.choices(tables["stored_postings"], k=600) + _postings(chance)[:40]
+    return tables | {"copied_postings": [*copied, {"id": "07"}]}
 
 
 def _fields(chance: Random) -> list:

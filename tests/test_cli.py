@@ -7,6 +7,7 @@ import pytest
 
 from hirelake import cli
 from hirelake.catalog import named_queries
+from hirelake.lake import Lake
 from hirelake.workspace import unique_name
 from tests.support import rows_of
 
@@ -32,14 +33,17 @@ class Shell:
         (folder / "endpoints.csv").write_text(ENDPOINTS)
 
     def run(self, command: str, *options: str) -> int:
-        store = [] if command in ("fetch", "extract") else self.store
+        store = [] if command in ("fetch", "retry", "extract") else self.store
         return cli.main([command, *self.root, *store, *options])
 
     def fetch(self, run_date: str, answers: dict) -> int:
+        return self.call("fetch", answers, "--date", run_date)
+
+    def call(self, command: str, answers: dict, *options: str) -> int:
         self.monkeypatch.setattr(
             cli, "http_get", lambda endpoint, *_: (200, json.dumps(answers[endpoint["feed"]]))
         )
-        return self.run("fetch", "--endpoints", f"{self.folder}/endpoints.csv", "--date", run_date)
+        return self.run(command, "--endpoints", f"{self.folder}/endpoints.csv", *options)
 
     def levels(self) -> dict[str, str]:
         output = str(self.folder / unique_name("answer"))
@@ -67,10 +71,13 @@ def test_daily_runs_and_upkeep(shell):
     assert shell.levels() == {"1": "senior", "2": "lead", "3": "unknown"}
 
     assert shell.run("upsert", "--all-days") == 0
-    for command in ("repair", "compact", "export-months", "publish"):
+    for command in ("repair", "compact", "export-months", "publish", "publish-tables"):
         assert shell.run(command) == 0
     assert shell.written("reports/jobs_by_level") == [("director", 1, 4), ("senior", 1, 3)]
-    assert len(shell.written("by_month")) == 3
+    assert len(shell.written("by_month")) == len(shell.written("reporting/facts")) == 3
+    lake = f"{shell.folder}/lake"
+    assert shell.run("reconcile", f"{lake}/by_month", "--output", f"{lake}/disagreements") == 0
+    assert shell.written("disagreements") == []
 
 
 def test_streaming_into_a_database_and_copying_from_it(shell):
@@ -112,6 +119,23 @@ def test_backfill_loads_a_day_that_failed_at_first_or_was_staged_again(shell):
     assert list(shell.levels()) == ["1", "2", "late"]
 
 
+def test_a_retry_recovers_a_failed_day_and_catching_up_loads_it(spark, shell, capsys):
+    period = ["--since", "2025-04-01", "--until", "2025-04-01"]
+    assert shell.fetch("2025-04-01", {"array": FIRST_DAY["array"]}) == 0
+    assert shell.run("catch-up", *period) == 1
+    assert "envelope 2025-04-01 (fetch_failed)" in capsys.readouterr().err
+
+    rejects = Lake(spark, f"{shell.folder}/lake").rejects()
+    for answers, still_held in [({}, 1), (SECOND_DAY, 0), (FIRST_DAY, 0)]:
+        assert shell.call("retry", answers) == 0
+        assert rejects.payloads().count() == still_held
+    assert shell.run("catch-up", *period, "--output", f"{shell.folder}/lake/report") == 0
+    assert [row[2:] for row in shell.written("report")] == [
+        ("loaded", 0, 2, 0, 3),
+        ("loaded", 0, 2, 1, 3),
+    ]
+
+
 def test_an_endpoint_of_an_unknown_feed_is_refused(shell, capsys):
     (shell.folder / "endpoints.csv").write_text(ENDPOINTS.replace("array", "list"))
     assert shell.fetch("2025-04-01", FIRST_DAY) == 1
