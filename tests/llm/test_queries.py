@@ -67,13 +67,15 @@ def test_the_mix_is_as_large_as_the_corpus_and_meets_every_target(spark, sample)
     assert (mix["taken"] <= 3 * mix["size"]).all()
 
 
-def test_held_out_toxic_documents_are_found(spark, sample):
+def test_held_out_toxic_documents_are_found(spark, data_root):
+    # The smaller samples hold out fewer than ten toxic documents.
+    sample = str(data_root / "sf0.1")
     labels = by_id(sample, "labels", "toxic")
     rows = rows_of(queries.toxicity_scores(spark, sample), "doc_id", "held_out", "predicted")
     assert all(held == (zlib.crc32(b"%d" % key) % 5 == 0) for key, held, _ in rows)
     pairs = [(labels[key], predicted) for key, held, predicted in rows if held and key in labels]
-    assert mean(predicted for toxic, predicted in pairs if toxic) >= 0.7
-    assert mean(predicted for toxic, predicted in pairs if not toxic) <= 0.03
+    assert mean(predicted for toxic, predicted in pairs if toxic) >= 0.85
+    assert mean(predicted for toxic, predicted in pairs if not toxic) <= 0.01
 
 
 def test_held_out_languages_are_found(spark, sample):
