@@ -135,11 +135,11 @@ def test_ingest_takes_a_record_from_its_response_to_the_store(spark, snapshots,
     }
 
 
-def test_ingest_of_a_day_that_never_landed_stores_nothing(spark, snapshots, store, rejects):
+def test_ingest_of_a_day_that_never_landed_fails_last(spark, snapshots, store, rejects):
     landed = {ARRAY: payloads(spark, payload(1, [0, {"id": 7}]))}
     with pytest.raises(FileNotFoundError):
         ingest(landed, snapshots, store, rejects, [day(1), day(2)])
-    assert store.read().isEmpty()
+    assert store.read().count() == 1
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])

@@ -189,10 +189,17 @@ def test_a_rare_token_moves_a_prediction_among_thousands_of_commoner_ones(spark,
     def tagged(name: str, tags: str, **columns) -> dict:
         return posting(name, job_industry=tags, date_posted=date(2024, 1, 1), **columns)
 
-    common = (", ".join(f"tag{(5 * row + n) % 1500}" for n in range(5)) for row in range(2400))
-    rows = [tagged(f"c{n}", next(common), average_salary=5e4, level="junior") for n in range(2400)]
-    rows += [tagged(f"r{n}", "surgery", average_salary=3e5, level="director") for n in range(7)]
-    stored = postings(spark, *rows, tagged("rare", "surgery"), tagged("usual", "tag1"))
+    def common(first: int, count: int) -> str:
+        return ", ".join(f"tag{(first + n) % 1500}" for n in range(count))
+
+    low, high = dict(average_salary=5e4, level="junior"), dict(average_salary=3e5, level="director")
+    stored = postings(
+        spark,
+        *(tagged(f"c{n}", common(5 * n, 5), **low) for n in range(2400)),
+        *(tagged(f"r{n}", f"{common(5 * n, 4)}, surgery", **high) for n in range(7)),
+        tagged("rare", f"{common(100, 4)}, surgery"),
+        tagged("usual", common(100, 5)),
+    )
     salaries = predict_missing_salary(stored, TRAINING_CUTOFF, str(tmp_path / "salary"))
     (_, rare), (_, usual) = rows_of(salaries, "id", "predicted_salary")
     assert rare > 2 * usual

@@ -95,4 +95,4 @@ def test_a_small_load_thins_the_stored_ids_before_they_are_shuffled(spark, awkwa
         stored_ids = materialize(spark.range(10**6).selectExpr("CAST(id AS STRING)"), "ids")
         with plans_written() as written:
             plan_load(awkward.listings(ARRAY), stored_ids)
-    assert re.search(r"Exchange hash.*\n.*BroadcastHashJoin .*LeftSemi", written[0])
+    assert re.search(r"Exchange hash.*\n.*Project.*\n.*BroadcastHashJoin .*LeftSemi", written[0])
