@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.llm.batches import Memo, column_function, offsets_of, on_all_cores, python_values
 from hirelake.llm.perfect_hash import MinimalPerfectHash
@@ -24,8 +25,6 @@ from hirelake.llm.texts import text_of
 # The pre-tokens of GPT-2's vocabulary and its relatives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_MERGES = 600_000
-
 
 class ByteVocabulary:
     """Tokens by rank, which is also their id. Every single byte must be one of them."""
@@ -117,7 +116,7 @@ def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
     A null text is empty and has no ids. Every row stays, repeated or not, with all its columns but
     an earlier `token_ids`. No rows give no rows.
     """
-    merged = Memo(vocabulary.merge, REMEMBERED_MERGES)
+    merged = Memo(vocabulary.merge)
     encode = column_function(lambda texts: vocabulary.encode(texts, merged), "array<int>")
     return on_all_cores(documents).withColumn("token_ids", encode(text_of()))
 
@@ -130,3 +129,19 @@ def decode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
     """
     decode = column_function(vocabulary.decode, "binary")
     return documents.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker a task and not two."""
+    merged = Memo(vocabulary.merge)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts, merged)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "bytes"])
+
+    both = column_function(there_and_back, "struct<ids: array<int>, bytes: binary>")
+    return (
+        on_all_cores(documents)
+        .withColumn("decoded", both(text_of()))
+        .withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.bytes")})
+    )

@@ -64,7 +64,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = bpe.ByteVocabulary.load(tokenizer_file(BYTE_VOCABULARY))
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     id_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode_documents(bpe.encode_documents(documents, vocabulary), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(id_text, 256).alias("ids_sha256"),

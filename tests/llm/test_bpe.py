@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hirelake.llm.batches import Memo
-from hirelake.llm.bpe import ByteVocabulary, decode_documents, encode_documents
+from hirelake.llm.bpe import ByteVocabulary, decode_documents, encode_documents, round_trip
 from hirelake.llm.perfect_hash import MinimalPerfectHash
 from hirelake.llm.tables import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, library_encoding
@@ -56,6 +56,7 @@ def test_odd_and_repeated_rows_make_an_exact_round_trip(spark, both):
         for number, text in enumerate(texts)
     ]
     assert rows_of(result, "doc_id", "token_ids", "decoded") == sorted(expected * 2)
+    assert rows_of(round_trip(rows, vocabulary), "doc_id", "token_ids", "decoded") == expected
 
 
 def test_ids_that_are_null_or_unknown_decode_to_null(spark, both):
