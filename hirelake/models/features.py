@@ -14,6 +14,8 @@ AGGREGATION_DEPTH = 3
 # A fit ends when its loss stops falling. It reaches the last iteration only if something is amiss.
 TOLERANCE = 1e-4
 LAST_ITERATION = 1000
+# Divided by the number of rows, so that a token is damped by its own count and not by its share.
+PENALTY = 3.0
 # The penalty is on the weights as they are. Standardising would lift it from the rarest tokens.
 FIT_SETTINGS = {
     "standardization": False,

@@ -13,14 +13,13 @@ from hirelake.functions.labels import CHARTED_LEVELS, UNKNOWN_LEVEL
 from hirelake.functions.salary import is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold
-from hirelake.models.features import FIT_SETTINGS, fit_stages, token_flags, tokens
+from hirelake.models.features import FIT_SETTINGS, PENALTY, fit_stages, token_flags, tokens
 from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
 TOKEN_FLAGS = 2**14
 PAY_BANDS_PER_DOUBLING = 4
-PENALTY = 3e-4
 
 
 def infer_unknown_level(postings: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -76,9 +75,10 @@ def suggest_level(inputs: DataFrame, folder: str) -> DataFrame:
 
 
 def _fit(training: DataFrame, levels: list[str]) -> PipelineModel:
+    penalty = PENALTY / training.count()
     stages = [
         token_flags(TOKEN_FLAGS),
-        LogisticRegression(family="multinomial", regParam=PENALTY, **FIT_SETTINGS),
+        LogisticRegression(family="multinomial", regParam=penalty, **FIT_SETTINGS),
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels),
     ]
     label = F.array_position(F.lit(levels), F.col("level")) - 1

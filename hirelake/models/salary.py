@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from hirelake.functions.salary import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE, is_plausible
 from hirelake.functions.tags import posting_tags
 from hirelake.functions.text import fold, words
-from hirelake.models.features import FIT_SETTINGS, fit_stages, token_flags, tokens
+from hirelake.models.features import FIT_SETTINGS, PENALTY, fit_stages, token_flags, tokens
 from hirelake.models.holdout import report_quality, split_by_date
 from hirelake.operators.sizing import spread
 from hirelake.workspace import materialize
 
 TOKEN_FLAGS = 2**16
-PENALTY = 3e-4
 # Feeds send this where they know no date.
 PLACEHOLDER_DATE = date(1970, 1, 1)
 # Pay drifts with time. Steps of age are about two months long at first, and longer further back.
@@ -69,8 +68,8 @@ def estimate_salary(inputs: DataFrame, folder: str) -> DataFrame:
 
 def _fit(training: DataFrame) -> PipelineModel:
     """Ridge regression on the logarithm of pay, since role, level and place act as factors."""
-    stages = [
-        token_flags(TOKEN_FLAGS),
-        LinearRegression(regParam=PENALTY, solver="l-bfgs", **FIT_SETTINGS),
-    ]
-    return fit_stages(stages, training.withColumn("label", F.log("average_salary")))
+    training = training.withColumn("label", F.log("average_salary"))
+    # Spark divides the penalty by the labels' standard deviation, which this undoes.
+    penalty = PENALTY * training.agg(F.stddev_pop("label") / F.count("*")).first()[0]
+    regression = LinearRegression(regParam=penalty, solver="l-bfgs", **FIT_SETTINGS)
+    return fit_stages([token_flags(TOKEN_FLAGS), regression], training)

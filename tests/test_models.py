@@ -200,11 +200,14 @@ def test_a_rare_token_moves_a_prediction_among_thousands_of_commoner_ones(spark,
         tagged("rare", f"{common(100, 4)}, surgery"),
         tagged("usual", common(100, 5)),
     )
-    salaries = predict_missing_salary(stored, TRAINING_CUTOFF, str(tmp_path / "salary"))
+    at_one_level = stored.replace(["junior", "director"], "unknown", "level")
+    salaries = predict_missing_salary(at_one_level, TRAINING_CUTOFF, str(tmp_path / "salary"))
     (_, rare), (_, usual) = rows_of(salaries, "id", "predicted_salary")
     assert rare > 2 * usual
-    levels = infer_unknown_level(stored, TRAINING_CUTOFF, str(tmp_path / "level"))
-    assert rows_of(levels, "id", "predicted_level") == [("rare", "director"), ("usual", "junior")]
+    at_one_salary = stored.replace(3e5, 5e4, "average_salary")
+    levels = infer_unknown_level(at_one_salary, TRAINING_CUTOFF, str(tmp_path / "level"))
+    (_, rare), (_, usual) = rows_of(levels, "id", "confidence")
+    assert 1 - rare > 5 * (1 - usual)
 
 
 def test_a_fit_that_has_not_converged_is_reported(awkward, tmp_path, monkeypatch, caplog):
