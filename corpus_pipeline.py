@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The `text` beside the whole `document`, so that no verdict replaces one of its columns."""
+    """The `text` beside the whole `document`, so that no score replaces one of its columns."""
     return docs.select("text", F.struct("*").alias("document"))
 
 
