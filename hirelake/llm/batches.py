@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.sizing import spread
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+# Spark cuts no file into parts smaller than this.
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split. Any other stays where it is."""
-    return spread(rows, SLICE_BYTES)
+    return spread(rows, LEAST_SPLIT_BYTES)
 
 
 def column_function(
@@ -28,6 +30,8 @@ def column_function(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, slice_bytes))
+            # Arrow would otherwise keep its peak, on top of what NumPy and Python need next.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into a filter, which would run it twice.
     return in_slices.asNondeterministic()
@@ -101,7 +105,7 @@ class Memo(dict):
 
     LONGEST_KEY = 64
 
-    def __init__(self, function: Callable, capacity: int = 400_000):
+    def __init__(self, function: Callable, capacity: int = 500_000):
         super().__init__()
         self._function, self._capacity = function, capacity
 

@@ -19,6 +19,8 @@ from hirelake.operators.skew import lookup
 from hirelake.workspace import discard, materialize
 
 COMMON_SHINGLES = 1_000_000
+# Shingles are noticed as common where they recur within so much neighbouring text.
+NEIGHBOURHOOD_BYTES = 4 * 1024 * 1024
 
 
 def profile_texts(texts: DataFrame, width: int) -> DataFrame:
@@ -41,7 +43,7 @@ def profile_texts(texts: DataFrame, width: int) -> DataFrame:
         return _described(sets, repeats=repeats)
 
     result_type = _described_type("repeats: array<struct<shingle: long, uses: long>>")
-    profiled = column_function(profile, result_type)("text").alias("set")
+    profiled = column_function(profile, result_type, NEIGHBOURHOOD_BYTES)("text").alias("set")
     return texts.select("doc_id", "handle", profiled).select("doc_id", "handle", "set.*")
 
 

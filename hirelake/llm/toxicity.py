@@ -102,7 +102,7 @@ def train_toxicity(
     toxic examples no text is toxic.
     """
     texts, toxic, class_sizes = _sample(documents, labels, sample_documents, sample_bytes)
-    words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 4)] or [texts])])
+    words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 2)] or [texts])])
     originals = _first_of_near_copies(words, toxic)
     words, toxic = words.of_texts(originals), toxic[originals]
     uses = _Uses(np.repeat(np.arange(len(toxic)), words.lengths), words.codes).distinct()
