@@ -103,9 +103,12 @@ def train_toxicity(
     """
     texts, toxic, class_sizes = _sample(documents, labels, sample_documents, sample_bytes)
     words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 2)] or [texts])])
+    del texts
+    pa.default_memory_pool().release_unused()
     originals = _first_of_near_copies(words, toxic)
     words, toxic = words.of_texts(originals), toxic[originals]
-    uses = _Uses(np.repeat(np.arange(len(toxic)), words.lengths), words.codes).distinct()
+    numbers = np.arange(len(toxic), dtype=np.int32)
+    uses = _Uses(np.repeat(numbers, words.lengths), words.codes).distinct()
 
     folds = np.argsort(np.argsort(toxic, kind="stable")) % CALIBRATION_FOLDS
     evidence = np.zeros((len(GAIN_THRESHOLDS), len(toxic), 3))
@@ -142,8 +145,11 @@ class _Uses(NamedTuple):
 
     def distinct(self) -> "_Uses":
         """Each pair once, in the order of the texts."""
-        pairs = np.sort(self.texts * 2**32 + self.words)
-        return self._make(np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32))
+        pairs = self.texts.astype(np.int64) << 32
+        pairs |= self.words
+        pairs.sort()
+        pairs = np.concatenate((pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]))
+        return self._make(((pairs >> 32).astype(np.int32), pairs.astype(np.int32)))
 
     def within(self, texts: np.ndarray) -> "_Uses":
         return self.where(texts[self.texts])
@@ -235,7 +241,9 @@ def _train_dictionaries(words: pa.Array, uses: _Uses, toxic: np.ndarray) -> Toxi
     telling = _telling_words(words, toxic_uses, ordinary_uses)
     toxic_uses = toxic_uses.where(telling[toxic_uses.words])
     ordinary_uses = ordinary_uses.where(~telling[ordinary_uses.words])
-    windows = np.array([b" %b " % word.encode() for word in python_values(words)], object)
+    windows = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+    windows = windows.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    pa.default_memory_pool().release_unused()
     first = ToxicityModel(
         _train_dictionary(windows, toxic_uses, TOXIC_DICTIONARY_BYTES),
         _train_dictionary(windows, ordinary_uses, ORDINARY_DICTIONARY_BYTES),
