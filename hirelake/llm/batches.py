@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.sizing import spread
 
 SLICE_BYTES = 2 * 1024 * 1024
+MEMO_BYTES = 32 * 1024 * 1024
 # Spark cuts no file into parts smaller than this.
 LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -84,6 +85,12 @@ def list_array(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(map(len, parts)), np.concatenate(parts))
 
 
+def in_order(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from parts of it, each given as its places in the whole and its values."""
+    places, values = zip(*parts, strict=True)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places), kind="stable"))
+
+
 def sums_by_part(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sums of consecutive parts of the last axis; 0 for a part without values."""
     sums = np.zeros((*values.shape[:-1], len(lengths)))
@@ -100,19 +107,27 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-class Memo(dict):
-    """The results of a function for short byte strings. It starts afresh whenever it is full."""
-
-    LONGEST_KEY = 64
-
-    def __init__(self, function: Callable, capacity: int = 500_000):
-        super().__init__()
-        self._function, self._capacity = function, capacity
-
-    def __missing__(self, key: bytes):
-        value = self._function(key)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
-            self[key] = value
-        return value
+class Memo:
+    """A function of an array of distinct byte strings that computes only those it has not met.
+
+    Results are kept as Arrow arrays, which take a quarter of the memory of a `dict`. The memo
+    starts afresh whenever they exceed `capacity_bytes`.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], capacity_bytes: int = MEMO_BYTES):
+        self._function, self._capacity_bytes = function, capacity_bytes
+        self._keys, self._values = [], []
+
+    def __call__(self, keys: pa.BinaryArray) -> pa.Array:
+        places = pc.index_in(pa.chunked_array(self._keys, keys.type), keys)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(keys)), known)
+        new_keys = keys.take(new)
+        computed = self._function(new_keys)
+        recalled = pa.chunked_array(self._values, computed.type).filter(places.is_valid())
+        if len(new):
+            self._keys.append(new_keys)
+            self._values.append(computed)
+        if sum(part.nbytes for part in self._keys + self._values) > self._capacity_bytes:
+            self._keys, self._values = [], []
+        return in_order((known, recalled.combine_chunks()), (new, computed))

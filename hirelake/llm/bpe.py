@@ -8,23 +8,27 @@ import base64
 from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
-from itertools import compress, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import Memo, column_function, offsets_of, on_all_cores, python_values
+from hirelake.llm.batches import (
+    Memo,
+    column_function,
+    in_order,
+    offsets_of,
+    on_all_cores,
+    python_values,
+)
 from hirelake.llm.perfect_hash import MinimalPerfectHash
+from hirelake.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from hirelake.llm.texts import text_of
 
-# The pre-tokens of GPT-2's vocabulary and its relatives.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class ByteVocabulary:
     """Tokens by rank, which is also their id. Every single byte must be one of them."""
@@ -33,8 +37,10 @@ class ByteVocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._pair_ranks = [[ranks.get(bytes([a, b])) for b in range(256)] for a in range(256)]
-        self._pattern = regex.compile(pattern)
+        self._merged = Memo(self._merge_each)
+        self._pattern = pattern
         self._hash = MinimalPerfectHash(list(ranks))
         self._id_in_slot = np.empty(len(ranks), np.int32)
         self._id_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
@@ -48,13 +54,12 @@ class ByteVocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, texts: pa.Array, merged: Mapping[bytes, bytes]) -> pa.ListArray:
-        """The ids of texts that are not null. `merged` is a `Memo` of `merge`."""
-        matches = (self._pattern.findall(text, concurrent=False) for text in python_values(texts))
-        cut = [pa.array(own, pa.string()) for own in matches]
-        pre_tokens = pa.concat_arrays(cut).cast(pa.binary()).dictionary_encode()
-        ids = self._ids_of(pre_tokens.dictionary, merged).take(pre_tokens.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(map(len, cut))), ids.values)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of texts that are not null."""
+        cut = split_texts(texts, self._pattern)
+        pre_tokens = cut.values.cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(pre_tokens.dictionary).take(pre_tokens.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cut.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if it is null, or has a null or unknown id."""
@@ -63,24 +68,43 @@ class ByteVocabulary:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def merge(self, piece: bytes) -> bytes:
-        """A pre-token's ids as 32-bit numbers: lowest rank first, and of equals the leftmost.
+    def _ids_of(self, pre_tokens: pa.BinaryArray) -> pa.ListArray:
+        guesses = self._id_in_slot[self._hash.slots(python_values(pre_tokens))]
+        whole = pc.equal(self._tokens.take(guesses), pre_tokens).to_numpy(zero_copy_only=False)
+        hits, misses = np.flatnonzero(whole), np.flatnonzero(~whole)
+        return in_order(
+            (hits, pa.ListArray.from_arrays(np.arange(len(hits) + 1), guesses[hits])),
+            (misses, self._merged(pre_tokens.take(misses))),
+        )
+
+    def _merge_each(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        ids, offsets = array("i"), [0]
+        for piece in python_values(pieces):
+            ids.extend(self._merge(piece))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.int32))
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """A pre-token's ids, by merging the lowest rank first, and of equals the leftmost.
 
         A part is known by its first byte, and `ends` and `previous` link it to its neighbours. A
         heap entry packs a pair's rank and start. It is stale if `ranks` now has another for that.
         """
-        rank_of, size = self._ranks.get, len(piece)
+        rank_of, pair_ranks, size = self._ranks.get, self._pair_ranks, len(piece)
+        ids = [self._byte_ids[byte] for byte in piece]
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        ranks = [self._pair_ranks[first][second] for first, second in pairwise(piece)]
+        ranks = [pair_ranks[first][second] for first, second in pairwise(piece)]
         heap = [rank * size + start for start, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         ranks.append(None)
         while heap:
-            rank, start = divmod(heappop(heap), size)
+            entry = heappop(heap)
+            rank, start = entry // size, entry % size
             if ranks[start] != rank:
                 continue
-            ranks[ends[start]] = None
-            end = ends[start] = ends[ends[start]]
+            absorbed = ends[start]
+            ids[start], ids[absorbed], ranks[absorbed] = rank, None, None
+            end = ends[start] = ends[absorbed]
             previous[end] = start
             rank = ranks[start] = rank_of(piece[start : ends[end]]) if end < size else None
             if rank is not None:
@@ -90,24 +114,7 @@ class ByteVocabulary:
                 rank = ranks[start] = rank_of(piece[start:end])
                 if rank is not None:
                     heappush(heap, rank * size + start)
-
-        ids, start = array("i"), 0
-        while start < size:
-            ids.append(rank_of(piece[start : ends[start]]))
-            start = ends[start]
-        return ids.tobytes()
-
-    def _ids_of(self, pre_tokens: pa.BinaryArray, merged: Mapping[bytes, bytes]) -> pa.ListArray:
-        pieces = python_values(pre_tokens)
-        guesses = self._id_in_slot[self._hash.slots(pieces)]
-        whole = pc.equal(self._tokens.take(guesses), pre_tokens).to_numpy(zero_copy_only=False)
-        others = [merged[piece] for piece in compress(pieces, (~whole).tolist())]
-
-        lengths = np.ones(len(pre_tokens), np.int64)
-        lengths[~whole] = np.fromiter(map(len, others), np.int64) // guesses.itemsize
-        ids = np.repeat(guesses, lengths)
-        ids[np.repeat(~whole, lengths)] = np.frombuffer(b"".join(others), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(lengths), ids)
+        return [token for token in ids if token is not None]
 
 
 def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -116,8 +123,7 @@ def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
     A null text is empty and has no ids. Every row stays, repeated or not, with all its columns but
     an earlier `token_ids`. No rows give no rows.
     """
-    merged = Memo(vocabulary.merge)
-    encode = column_function(lambda texts: vocabulary.encode(texts, merged), "array<int>")
+    encode = column_function(vocabulary.encode, "array<int>")
     return on_all_cores(documents).withColumn("token_ids", encode(text_of()))
 
 
@@ -133,10 +139,9 @@ def decode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFr
 
 def round_trip(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """`encode_documents` and then `decode_documents`, with one Python worker a task and not two."""
-    merged = Memo(vocabulary.merge)
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
-        ids = vocabulary.encode(texts, merged)
+        ids = vocabulary.encode(texts)
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "bytes"])
 
     both = column_function(there_and_back, "struct<ids: array<int>, bytes: binary>")

@@ -17,8 +17,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hirelake.llm.batches import column_function, on_all_cores
-from hirelake.llm.bpe import SPLIT_PATTERN
 from hirelake.llm.budget import most_used
+from hirelake.llm.pre_tokens import SPLIT_PATTERN
 from hirelake.llm.texts import WORD, text_of
 from hirelake.workspace import materialize
 

@@ -69,11 +69,11 @@ class ToxicityModel:
         return pa.array(_logistic(evidence @ self.weights))
 
     def gains(self, words: pa.Array) -> np.ndarray:
-        """The gain of each word's window; for a word too long for one, the best of its windows."""
-        return np.fromiter(map(self._gain_of, python_values(words.cast(pa.binary()))), np.int32)
+        """The gain of each distinct word's window; for a word too long for one, of its best."""
+        return self._gains_of(words.cast(pa.binary())).to_numpy()
 
     @cached_property
-    def _gain_of(self) -> Callable[[bytes], int]:
+    def _gains_of(self) -> Memo:
         toxic, ordinary = _compressor(self.toxic_dictionary), _compressor(self.ordinary_dictionary)
 
         def gain(word: bytes) -> int:
@@ -82,10 +82,10 @@ class ToxicityModel:
             windows = (spaced[start : start + WINDOW_BYTES] + PADDING for start in starts)
             return max(len(ordinary(window)) - len(toxic(window)) for window in windows)
 
-        return Memo(gain).__getitem__
+        return Memo(lambda words: pa.array(np.fromiter(map(gain, python_values(words)), np.int32)))
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_gain_of"}
+        return {name: value for name, value in vars(self).items() if name != "_gains_of"}
 
 
 def train_toxicity(

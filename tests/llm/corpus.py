@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hirelake.llm.bpe import SPLIT_PATTERN
+from hirelake.llm.pre_tokens import SPLIT_PATTERN
 from hirelake.llm.tables import tokenizer_file
 from tests.support import frame
 

@@ -1,5 +1,7 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,10 +34,20 @@ def test_parts_without_values_sum_to_zero():
     assert sums_by_part(np.arange(1, 5), np.array([0, 3, 0, 1, 0])).tolist() == [0, 6, 0, 4, 0]
 
 
-def test_a_memo_stays_within_its_capacity():
-    memo = Memo(len, capacity=3)
-    assert [memo[b"x" * length] for length in range(100)] == list(range(100))
-    assert len(memo) <= 3
+@pytest.mark.parametrize(
+    ("capacity_bytes", "expected"), [(1000, [3, 0, 1, 50]), (60, [3, 0, 1, 50, 1, 50])]
+)
+def test_a_memo_computes_each_key_once_until_it_is_full(capacity_bytes, expected):
+    computed = []
+
+    def lengths_of(keys: pa.Array) -> pa.Array:
+        computed.extend(map(len, keys.to_pylist()))
+        return pc.binary_length(keys)
+
+    memo = Memo(lengths_of, capacity_bytes)
+    for lengths in ([], [3, 0], [1, 0, 3], [], [3, 50], [1, 50]):
+        assert memo(pa.array([b"x" * size for size in lengths], pa.binary())).to_pylist() == lengths
+    assert computed == expected
 
 
 @settings(deadline=None)

@@ -1,19 +1,23 @@
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import Memo
 from hirelake.llm.bpe import ByteVocabulary, decode_documents, encode_documents, round_trip
 from hirelake.llm.perfect_hash import MinimalPerfectHash
+from hirelake.llm.pre_tokens import CONTRACTIONS, SPLIT_PATTERN, split_texts
 from hirelake.llm.tables import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, library_encoding
 from tests.support import frame, plan_of, rows_of
 
+FRAGMENTS = [*"  ''aSé語😀1².\0\n\x1c\x85\xa0\u0301\u2003\u2014", *CONTRACTIONS]
+
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def both(request) -> tuple[ByteVocabulary, tiktoken.Encoding]:
@@ -30,14 +34,28 @@ def test_the_hash_is_perfect_and_minimal(keys):
 @given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ab 's\n1."))
 def test_any_text_has_the_ids_that_tiktoken_gives(both, text):
     vocabulary, library = both
-    ids = vocabulary.encode(pa.array([text]), Memo(vocabulary.merge))
+    ids = vocabulary.encode(pa.array([text]))
     assert ids.to_pylist() == [library.encode_ordinary(text)]
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+ ?|\W"])
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()))
+def test_a_slice_of_texts_is_cut_as_the_pattern_cuts_each_whole_text(pattern, texts):
+    cut = split_texts(pa.array(["before ", *texts, " after"])[1:-1], pattern)
+    assert cut.to_pylist() == [regex.findall(pattern, text) for text in texts]
+
+
+def test_every_short_text_is_cut_as_the_pattern_cuts_it():
+    texts = ["".join(text) for size in range(7) for text in product(" \n'sle1.", repeat=size)]
+    expected = map(regex.compile(SPLIT_PATTERN).findall, texts)
+    assert split_texts(pa.array(texts)).to_pylist() == list(expected)
+
+
 def test_a_whole_token_is_found_even_if_no_merges_lead_to_it():
     vocabulary = ByteVocabulary({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
-    ids = vocabulary.encode(pa.array(["abc", "abcd"]), Memo(vocabulary.merge))
+    ids = vocabulary.encode(pa.array(["abc", "abcd"]))
     assert ids.to_pylist() == [[256], list(b"abcd")]
 
 
