@@ -3,8 +3,9 @@
 One zstandard dictionary is trained on toxic text and one on ordinary text. A window's gain is the
 number of bytes by which the toxic dictionary compresses it better. Windows are a word wide, because
 even a toxic document is mostly ordinary words, and these drown the difference in a wider window.
-Two thresholds are calibrated on documents that the dictionaries have not seen: the gain from which
-a window counts, and the total that makes a passage of a given length toxic.
+A passage's windows are counted at a ladder of gain thresholds. The weight of each threshold, and
+the total that makes a passage of a given length toxic, are calibrated on documents that the
+dictionaries have not seen.
 """
 
 import math
@@ -50,22 +51,22 @@ LEAST_ENRICHMENT = 10
 LEAST_TOXIC_TEXTS = 3
 CALIBRATION_FOLDS = 3
 GAIN_THRESHOLDS = range(1, 8)
+EMPTY_EVIDENCE = (*(0.0 for _ in GAIN_THRESHOLDS), 0.0, 1.0)
 RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the gain from which a window counts, and the weights of `_evidence`."""
+    """Two dictionaries, and the calibrated weights of `_evidence`."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    least_gain: int = 1
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = ()
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """For texts that are not null, the chance that each is toxic."""
         words = letter_words(texts)
-        evidence = _evidence(words, self.gains(words.distinct), self.least_gain)
+        evidence = _evidence(words, self.gains(words.distinct))
         return pa.array(_logistic(evidence @ self.weights))
 
     def gains(self, words: pa.Array) -> np.ndarray:
@@ -111,20 +112,18 @@ def train_toxicity(
     uses = _Uses(np.repeat(numbers, words.lengths), words.codes).distinct()
 
     folds = np.argsort(np.argsort(toxic, kind="stable")) % CALIBRATION_FOLDS
-    evidence = np.zeros((len(GAIN_THRESHOLDS), len(toxic), 3))
+    evidence = np.zeros((len(toxic), len(EMPTY_EVIDENCE)))
     for fold in range(CALIBRATION_FOLDS):
         unseen = folds == fold
         model = _train_dictionaries(words.distinct, uses.within(~unseen), toxic)
         asked, gains = np.unique(uses.within(unseen).words), np.zeros(len(words.distinct))
         gains[asked] = model.gains(words.distinct.take(asked))
-        evidence[:, unseen] = [_evidence(words, gains, least)[unseen] for least in GAIN_THRESHOLDS]
+        evidence[unseen] = _evidence(words.of_texts(unseen), gains)
 
     sampled = np.bincount(toxic, minlength=2)
     importance = class_sizes[toxic] / sampled[toxic] * len(toxic) / max(class_sizes.sum(), 1)
-    fits = [_fit_logistic(candidate, toxic, importance) for candidate in evidence]
-    (_, weights), least_gain = min(zip(fits, GAIN_THRESHOLDS, strict=True))
     model = _train_dictionaries(words.distinct, uses, toxic)
-    return replace(model, least_gain=least_gain, weights=weights)
+    return replace(model, weights=_fit_logistic(evidence, toxic, importance))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -158,27 +157,29 @@ class _Uses(NamedTuple):
         return self._make(column[chosen] for column in self)
 
 
-def _evidence(words: Words, gains: np.ndarray, least_gain: int) -> np.ndarray:
-    """Per text: the excess gain of its worst passage, that passage's length, and a constant.
+def _evidence(words: Words, gains: np.ndarray) -> np.ndarray:
+    """Per text: the most windows in a passage at each threshold, its length, and a constant.
 
     Passages overlap by half, and a window counts once in each. So a toxic passage is not diluted by
     the text around it, and one doubtful word does not add up by being repeated.
     """
-    offsets, worst = offsets_of(words.lengths), np.zeros(len(words.lengths))
+    offsets = offsets_of(words.lengths)
+    worst = np.zeros((len(GAIN_THRESHOLDS), len(words.lengths)))
 
     def text_at(places: np.ndarray) -> np.ndarray:
         return np.searchsorted(offsets, places, side="right") - 1
 
-    hits = np.flatnonzero((gains >= least_gain)[words.codes])
+    hits = np.flatnonzero((gains >= GAIN_THRESHOLDS[0])[words.codes])
     into_text = hits - offsets[text_at(hits)]
     for shift in (0, PASSAGE_WORDS // 2):
         into_passage = np.minimum((into_text + shift) % PASSAGE_WORDS, into_text)
         uses = _Uses(hits - into_passage, words.codes[hits]).distinct()
         starts, passages = np.unique(uses.texts, return_inverse=True)
-        excess = np.bincount(passages, gains[uses.words] - least_gain + 1)
-        np.maximum.at(worst, text_at(starts), excess)
+        for most, threshold in zip(worst, GAIN_THRESHOLDS, strict=True):
+            windows = np.bincount(passages, gains[uses.words] >= threshold)
+            np.maximum.at(most, text_at(starts), windows)
     lengths = np.minimum(words.lengths, PASSAGE_WORDS)
-    return np.column_stack([np.log1p(worst), np.log1p(lengths / 100), np.ones(len(worst))])
+    return np.column_stack([*np.log1p(worst), np.log1p(lengths / 100), np.ones(len(lengths))])
 
 
 def _sample(
@@ -311,25 +312,26 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 def _fit_logistic(
     evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray
-) -> tuple[float, tuple[float, ...]]:
-    """The loss and the weights of a ridge regression. The empty text is added as ordinary."""
-    evidence = np.vstack([evidence, [0, 0, 1]])
+) -> tuple[float, ...]:
+    """The weights of a ridge regression. The empty text is added as ordinary."""
+    evidence = np.vstack([evidence, EMPTY_EVIDENCE])
     toxic, importance = np.append(toxic, 0), np.append(importance, 1)
 
     def loss(weights: np.ndarray) -> float:
         misfit = np.logaddexp(0, (1 - 2 * toxic) * (evidence @ weights))
         return importance @ misfit + RIDGE / 2 * weights @ weights
 
-    weights, step = np.zeros(3), np.ones(3)
+    size = len(EMPTY_EVIDENCE)
+    weights, step, ridge = np.zeros(size), np.ones(size), RIDGE * np.eye(size)
     while np.abs(step).max() > 1e-6:
         chance = _logistic(evidence @ weights)
         slope = evidence.T @ (importance * (chance - toxic)) + RIDGE * weights
-        curvature = evidence.T * (importance * chance * (1 - chance)) @ evidence + RIDGE * np.eye(3)
+        curvature = evidence.T * (importance * chance * (1 - chance)) @ evidence + ridge
         step = np.linalg.solve(curvature, slope)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return loss(weights), tuple(weights.tolist())
+    return tuple(weights.tolist())
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
