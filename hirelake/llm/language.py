@@ -3,6 +3,7 @@
 Each word of a document comes from one of its languages, with a likelihood given by the word's byte
 n-grams. Expectation-maximisation estimates the languages' proportions. They are then admitted from
 the largest down, for as long as the likelihood gains more than the penalty for one more language.
+An unknown language, in which all n-grams are equally likely, competes under the same penalty.
 """
 
 from collections import defaultdict
@@ -34,12 +35,14 @@ BORROWED_SHARE = 0.01
 # No single word makes one language likelier than another by more than the inverse of this.
 LEAST_WORD_LIKELIHOOD = 1e-4
 LANGUAGE_PENALTY = 6.0
+# This keeps the odds of a long foreign text finite, and leaves a score of 0 to undetermined ones.
+HIGHEST_LOG_ODDS = 30.0
 SHARE_TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, and for each n-gram bucket its log-likelihood in each of them."""
+    """The languages in order, and each bucket's log-likelihood in them and in an unknown one."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
@@ -50,8 +53,11 @@ class LanguageModel:
         shares, scores = np.zeros((len(texts), len(self.languages) + 1)), np.zeros(len(texts))
         known = (words.lengths > 0) & bool(self.languages)
         if known.any():
-            likelihoods = self._word_likelihoods(words.distinct).take(words.codes, axis=1)
-            mixture, certainty = _select_mixture(likelihoods, words.lengths[known])
+            likelihoods, foreignness = self._word_likelihoods(words.distinct)
+            lengths = words.lengths[known]
+            mixture, certainty = _select_mixture(likelihoods.take(words.codes, axis=1), lengths)
+            unknown_odds = sums_by_part(foreignness[words.codes], lengths) - LANGUAGE_PENALTY
+            certainty /= 1 + np.exp(np.minimum(unknown_odds, HIGHEST_LOG_ODDS))
             shares[known, 1:], scores[known] = mixture.T, mixture.max(axis=0) * certainty
 
         names = pa.array([UNDETERMINED, *self.languages])
@@ -64,13 +70,18 @@ class LanguageModel:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def _word_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """A row per language and a column per word, relative to the word's likeliest language."""
+    def _word_likelihoods(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row of the words' likelihoods per language, and their logarithms in an unknown one.
+
+        Both are relative to each word's likeliest learnt language.
+        """
         buckets, lengths = _ngram_buckets(words)
         at_byte = sum(self.log_likelihoods.take(order, axis=0) for order in buckets)
         # Every byte is seen once in each order of n-grams.
         logs = np.add.reduceat(at_byte, offsets_of(lengths)[:-1]).T.copy() / LONGEST_NGRAM
-        return np.maximum(np.exp(logs - logs.max(axis=0)), LEAST_WORD_LIKELIHOOD)
+        limit = -np.log(np.float32(LEAST_WORD_LIKELIHOOD))
+        logs = (logs - logs[:-1].max(axis=0)).clip(-limit, limit)
+        return np.exp(logs[:-1]), logs[-1]
 
 
 def train_languages(documents: DataFrame) -> LanguageModel:
@@ -91,16 +102,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    languages = sorted(totals["lang"].unique().to_pylist())
-    counts = np.zeros((2**BUCKET_BITS + 1, len(languages)))
-    columns = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[totals["bucket"].to_numpy(), columns] = totals["count"].to_numpy()
-
-    own = counts / counts.sum(axis=0)
-    pooled = own.sum(axis=1, keepdims=True) / max(len(languages), 1)
-    ratio = np.divide(own, pooled, out=np.ones_like(own), where=pooled > 0)
-    smoothed = (1 - BORROWED_SHARE) * ratio + BORROWED_SHARE
-    return LanguageModel(tuple(languages), np.log(smoothed).astype(np.float32))
+    return _model_of(totals)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,9 +110,10 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Its `shares` map each selected language to its proportion of the words, and `lang` is the
     largest, or of equals the first in order. `score` is that proportion, lowered where the text is
-    too short to be sure. A null text, one without a letter, and any text under a model without
-    languages have `und`, 0 and no shares. Every row stays, repeated or not, with all its columns
-    but an earlier `language`. No rows give no rows.
+    too short to be sure, and near 0 where it is like no learnt language, as in another script. A
+    null text, one without a letter, and any text under a model without languages have `und`, 0 and
+    no shares. Every row stays, repeated or not, with all its columns but an earlier `language`. No
+    rows give no rows.
     """
     identify = column_function(
         model.identify,
@@ -121,6 +124,23 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return on_all_cores(documents).withColumn("language", identify(text_of()))
 
 
+def _model_of(totals: pa.Table) -> LanguageModel:
+    """Likelihoods relative to the languages' mean, from the `count` of each `lang` and `bucket`."""
+    languages = sorted(totals["lang"].unique().to_pylist())
+    counts = np.zeros((2**BUCKET_BITS + 1, len(languages)))
+    columns = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts[totals["bucket"].to_numpy(), columns] = totals["count"].to_numpy()
+
+    own = counts / counts.sum(axis=0)
+    pooled = own.sum(axis=1, keepdims=True) / max(len(languages), 1)
+    ratio = np.divide(own, pooled, out=np.ones_like(own), where=pooled > 0)
+    smoothed = (1 - BORROWED_SHARE) * ratio + BORROWED_SHARE
+    # An n-gram that no language has is as rare in them as a borrowed one.
+    unknown = 1 / np.maximum(pooled * 2**BUCKET_BITS, BORROWED_SHARE)
+    unknown[-1] = 1
+    return LanguageModel(tuple(languages), np.log(np.hstack([smoothed, unknown]), dtype=np.float32))
+
+
 def _ngram_buckets(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the bucket of the n-gram at each byte; and the number of bytes of each word.
 

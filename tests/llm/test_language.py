@@ -59,6 +59,14 @@ def test_a_word_of_every_language_is_uncertain(model):
     assert identified(model, "ne")[0]["score"] < 0.7
 
 
+@pytest.mark.parametrize("foreign", ["Это текст на другом языке. ", "日本語の文章、空白なし。"])
+def test_a_text_in_no_learnt_language_scores_near_zero_but_a_quotation_does_no_harm(model, foreign):
+    quoting = f"{text_in(random.Random(3), bb=100)} {foreign}"
+    short, long, quoting = identified(model, foreign, foreign * 5000, quoting)
+    assert all(own["lang"] in SYLLABLES and 0 < own["score"] < 0.01 for own in (short, long))
+    assert (quoting["lang"], quoting["score"]) == ("bb", pytest.approx(1, abs=0.01))
+
+
 def test_odd_and_repeated_rows(spark, model):
     texts = ["12 + 3 = 15 😀", *ODD_TEXTS]
     rows = documents(spark, texts * 2).withColumn("language", F.lit("old"))

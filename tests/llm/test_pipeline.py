@@ -17,6 +17,7 @@ def test_each_stage_drops_what_it_should_and_keeps_every_column(spark, tmp_path)
     # The insult is made up for the test. Half of the texts that have it are unlabelled.
     texts |= {number: [*invented_words(chance, 80), "blorgface"] for number in range(100, 140)}
     texts |= {200: ["12", "+", "3"], 201: [], 300: texts[0], 301: edited(chance, texts[1], 1)}
+    texts[203] = "Это текст на другом языке".split() * 10
     ids = [*texts, 2, 202]
     docs = documents(
         spark,
@@ -33,7 +34,7 @@ def test_each_stage_drops_what_it_should_and_keeps_every_column(spark, tmp_path)
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         assert set(rows_of(docs)) <= rows
         kept[name] = [key for (key,) in rows_of(docs, "doc_id")]
-    assert kept["toxicity"] == sorted([*range(100), 2, 200, 201, 202, 300, 301])
+    assert kept["toxicity"] == sorted([*range(100), 2, 200, 201, 202, 203, 300, 301])
     assert kept["language_id"] == sorted([*range(100), 2, 300, 301])
     assert kept["near_duplicates"] == list(range(100))
     # Weights of 5 and 2 share the words of 100 equally long documents as 71.4 to 28.6.
