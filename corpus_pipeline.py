@@ -34,8 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter or a clear language, as learnt from the documents' own `lang`.
 
-    A document with a null `lang` is judged like any other, and repeats stay. If no document has a
-    `lang` there is nothing to judge by, and all stay.
+    A document with a null `lang` is judged like any other, so it goes if it is like no learnt
+    language. Repeats stay. If no document has a `lang` there is nothing to judge by, and all stay.
     """
     model = train_languages(docs)
     if not model.languages:
