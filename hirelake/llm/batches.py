@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.sizing import spread
 
-SLICE_BYTES = 2 * 1024 * 1024
+# The arrays that are worked out from a text take up to fifty times its size.
+SLICE_BYTES = 512 * 1024
 MEMO_BYTES = 32 * 1024 * 1024
 # Spark cuts no file into parts smaller than this.
 LEAST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -110,13 +111,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class Memo:
     """A function of an array of distinct byte strings that computes only those it has not met.
 
-    Results are kept as Arrow arrays, which take a quarter of the memory of a `dict`. The memo
-    starts afresh whenever they exceed `capacity_bytes`.
+    Results are kept as Arrow arrays, which take far less memory than a `dict`. The memo starts
+    afresh whenever they exceed `capacity_bytes`.
     """
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], capacity_bytes: int = MEMO_BYTES):
         self._function, self._capacity_bytes = function, capacity_bytes
-        self._keys, self._values = [], []
+        self._keys, self._values, self._bytes = [], [], 0
 
     def __call__(self, keys: pa.BinaryArray) -> pa.Array:
         places = pc.index_in(pa.chunked_array(self._keys, keys.type), keys)
@@ -128,6 +129,7 @@ class Memo:
         if len(new):
             self._keys.append(new_keys)
             self._values.append(computed)
-        if sum(part.nbytes for part in self._keys + self._values) > self._capacity_bytes:
-            self._keys, self._values = [], []
+            self._bytes += new_keys.nbytes + computed.nbytes
+        if self._bytes > self._capacity_bytes:
+            self._keys, self._values, self._bytes = [], [], 0
         return in_order((known, recalled.combine_chunks()), (new, computed))

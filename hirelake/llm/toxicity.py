@@ -103,7 +103,7 @@ def train_toxicity(
     toxic examples no text is toxic.
     """
     texts, toxic, class_sizes = _sample(documents, labels, sample_documents, sample_bytes)
-    words = Words.joined([*map(letter_words, [*slices(texts, SLICE_BYTES // 2)] or [texts])])
+    words = Words.joined([*map(letter_words, [*slices(texts, 2 * SLICE_BYTES)] or [texts])])
     del texts
     pa.default_memory_pool().release_unused()
     originals = _first_of_near_copies(words, toxic)
