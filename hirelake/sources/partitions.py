@@ -1,6 +1,7 @@
 """Writing tables that are split into one folder per day or month."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 
 def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -12,6 +13,16 @@ def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions for which there are rows, and no others."""
-    return partitioned(rows, *columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replacing_partitions(rows: DataFrame, *columns: str, rebalance: bool = True) -> DataFrameWriter:
+    """A writer that replaces the partitions for which there are rows, and no others.
+
+    Without `rebalance` nothing is shuffled, and each task writes its own piece of a partition.
+    """
+    writer = partitioned(rows, *columns) if rebalance else rows.write.partitionBy(*columns)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+def count_rows_and_pieces(rows: DataFrame, *columns: str) -> tuple[int, int]:
+    """The number of rows, and of pieces: a piece is what one task holds of one partition."""
+    pieces = rows.select(*columns).groupBy(F.spark_partition_id(), *columns).count()
+    return tuple(pieces.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())

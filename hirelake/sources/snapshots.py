@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.feeds import FEEDS, Feed, union_feeds
 from hirelake.operators.listings import to_listings
 from hirelake.sources import files
-from hirelake.sources.partitions import replacing_partitions
+from hirelake.sources.partitions import count_rows_and_pieces, replacing_partitions
 
 # RFC 4180 on both sides, so that quotes, commas, line breaks and outer spaces survive.
 _CSV = {
@@ -23,6 +23,10 @@ _CSV = {
 }
 # A file with line breaks inside quotes cannot be split, so its size decides that of a reading task.
 ROWS_PER_FILE = 1_000_000
+# Files that have this many rows on average are not worth a shuffle of all rows to merge them.
+ENOUGH_ROWS_PER_FILE = 10_000
+# A write of this many rows is gzipped. No file can be split anyway, so readers lose nothing by it.
+COMPRESSED_FROM_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,9 +66,18 @@ class SnapshotFolder:
         self._refuse((feed, day) for feed in wanted for day in asked[feed] - present[feed])
 
     def write(self, feed: Feed, staged: DataFrame) -> None:
-        """Replace the snapshot of each `run_date` in `staged`. Other days are left alone."""
-        writer = replacing_partitions(staged.select(*feed.staged_schema.fieldNames()), "run_date")
-        writer.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE).csv(self._feed_folder(feed))
+        """Replace the snapshot of each `run_date` in `staged`. Other days are left alone.
+
+        The dates are scanned first. The rows are shuffled only if they would otherwise end up in
+        small files, and a large write gives `.csv.gz` files.
+        """
+        rows = staged.select(*feed.staged_schema.fieldNames())
+        total, pieces = count_rows_and_pieces(rows, "run_date")
+        scattered = total < pieces * ENOUGH_ROWS_PER_FILE
+        compression = "gzip" if total >= COMPRESSED_FROM_ROWS else None
+        writer = replacing_partitions(rows, "run_date", rebalance=scattered)
+        writer = writer.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE)
+        writer.csv(self._feed_folder(feed), compression=compression)
 
     def write_empty(self, feed: Feed, days: Iterable[date]) -> None:
         """Give each day a snapshot that has only a header, in place of any earlier one."""

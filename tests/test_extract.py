@@ -1,9 +1,11 @@
 """Snapshots, and the job that writes them. The broken bodies are made up for the tests."""
 
+import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.feeds import ARRAY, ENVELOPE
 from hirelake.plans.extract import extract, restage_late_days
@@ -41,6 +43,17 @@ def csv_files(snapshots, on: int) -> set[Path]:
     return set(Path(snapshots.root).glob(f"*/run_date={day(on)}/*.csv"))
 
 
+def many_staged(spark, count: int, tasks: int):
+    """Numbered rows, of which every task holds some for day 1 and some for day 2."""
+    fields = (F.concat(F.lit(f"{name} "), "id").alias(name) for name in ARRAY.snapshot_columns)
+    run_date = F.when(F.col("id") % 2 == 0, day(1)).otherwise(day(2))
+    return spark.range(count, numPartitions=tasks).select(*fields, run_date.alias("run_date"))
+
+
+def part_files(snapshots, on: int) -> list[Path]:
+    return list(Path(snapshots.root).glob(f"*/run_date={day(on)}/part-*"))
+
+
 def test_any_text_survives_a_snapshot(spark, snapshots):
     rows = [
         {**dict.fromkeys(ARRAY.snapshot_columns, text), "run_date": day(1)} for text in HARD_TEXTS
@@ -56,6 +69,39 @@ def test_writing_a_day_again_replaces_only_that_day(spark, snapshots):
     assert rows_of(snapshots.read(ARRAY, [day(2)]), "id") == [("c",)]
 
 
+def test_a_large_write_is_compressed_and_any_text_survives_it(spark, snapshots):
+    hard = [
+        {**dict.fromkeys(ARRAY.snapshot_columns, text), "run_date": day(1)} for text in HARD_TEXTS
+    ]
+    rows = many_staged(spark, 100_000, tasks=2).union(frame(spark, hard, ARRAY.staged_schema))
+    snapshots.write(ARRAY, rows)
+    assert rows_of(snapshots.read(ARRAY)) == rows_of(rows)
+    stored = [file.read_bytes() for file in part_files(snapshots, 1)]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(ARRAY.snapshot_columns)}
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 3
+
+
+def test_rows_that_fill_their_files_are_written_without_a_shuffle(spark, snapshots):
+    snapshots.write(ARRAY, staged(spark, ("stale", 1), ("kept", 3)))
+    rows = many_staged(spark, 120_000, tasks=3)
+    snapshots.write(ARRAY, rows)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).cast("int")
+    written = snapshots.read(ARRAY, [day(1), day(2)]).select("id", "run_date", task)
+    assert rows_of(written) == rows_of(rows.select("id", "run_date", F.spark_partition_id()))
+    assert rows_of(snapshots.read(ARRAY).groupBy("run_date").count()) == [
+        (day(1), 60_000),
+        (day(2), 60_000),
+        (day(3), 1),
+    ]
+
+
+def test_scattered_rows_are_brought_together_in_few_files(spark, snapshots):
+    snapshots.write(ARRAY, many_staged(spark, 2_000, tasks=20))
+    assert [len(csv_files(snapshots, on)) for on in (1, 2)] == [1, 1]
+    assert snapshots.read(ARRAY).count() == 2_000
+
+
 def test_a_missing_snapshot_is_named(spark, snapshots):
     snapshots.write(ARRAY, staged(spark, ("a", 1)))
     with pytest.raises(FileNotFoundError, match=f"feed=array/run_date={day(2)}"):
